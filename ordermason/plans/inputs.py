@@ -1,0 +1,73 @@
+"""The input tables of the jobs, raw and staged."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermason.operators import marts, staging
+from ordermason.session import configure
+from ordermason.sources import files
+from ordermason.sources.schemas import FEEDS, INPUT_SCHEMAS
+
+
+class Inputs:
+    """A folder in which each input table is a Parquet file or folder named ``<table>.parquet``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = configure(spark)
+        self.folder = files.qualified(spark, str(folder))
+
+    def path(self, table: str) -> str:
+        """Where ``table`` lies."""
+        return f"{self.folder}/{table}.parquet"
+
+    def table(self, table: str) -> DataFrame:
+        """``table`` as delivered, with its declared schema."""
+        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+
+    def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
+        """``table`` as a stream of its files, oldest first."""
+        # The file source takes a single file only through a glob, which matches a folder as well.
+        return (
+            self.spark.readStream.schema(INPUT_SCHEMAS[table])
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
+            .parquet(self.path(f"{{{table}}}"))
+        )
+
+    def raw_feeds(self) -> dict[str, DataFrame]:
+        """The raw table of each feed."""
+        return {feed: self.table(f"raw_{feed}") for feed in FEEDS}
+
+    def orders(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The staged orders, with the raw columns in ``keep``."""
+        return staging.stg_orders(self.table("raw_orders"), keep)
+
+    def items(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The staged order lines, with the raw columns in ``keep``."""
+        return staging.stg_order_items(self.table("raw_order_items"), keep)
+
+    def contractors(self, as_of: date) -> DataFrame:
+        """The staged contractor rows, repeated ids included."""
+        return staging.stg_contractors(self.table("raw_contractors"), as_of)
+
+    def current_contractors(self) -> DataFrame:
+        """One staged row per contractor."""
+        return staging.current_contractors(self.table("raw_contractors"))
+
+    def fact(self) -> DataFrame:
+        """The order fact, computed on the fly."""
+        return marts.fct_orders(self.orders(), self.items())
+
+    def models(self, as_of: date) -> dict[str, DataFrame]:
+        """The three staging models and the three marts by name, all computed on the fly."""
+        orders, contractors, items = self.orders(), self.contractors(as_of), self.items()
+        dim = marts.dim_contractors(contractors, orders, as_of)
+        return {
+            "stg_orders": orders,
+            "stg_contractors": contractors,
+            "stg_order_items": items,
+            "fct_orders": marts.fct_orders(orders, items),
+            "dim_contractors": dim,
+            "mart_contractor_metrics": marts.contractor_metrics(dim, orders),
+        }

@@ -1,0 +1,30 @@
+"""The columns of the feeds and of the input tables."""
+
+# The three CSV feeds. Every field is text, and the first is the record's own id.
+FEED_COLUMNS = {
+    "orders": ("order_id", "contractor_id", "created_at", "status", "total_amount"),
+    "contractors": ("contractor_id", "name", "region", "plan_type", "created_at"),
+    "order_items": ("item_id", "order_id", "product_id", "quantity", "unit_price"),
+}
+FEEDS = tuple(FEED_COLUMNS)
+
+
+def feed_schema(feed: str) -> str:
+    """The declared columns of ``feed`` as a DDL string."""
+    return ", ".join(f"{name} string" for name in FEED_COLUMNS[feed])
+
+
+INPUT_SCHEMAS = {
+    **{f"raw_{feed}": f"{feed_schema(feed)}, loaded_at timestamp" for feed in FEEDS},
+    "feed_lines": "file_path string, line_no bigint, line_text string",
+    "order_changes": f"change_id bigint, {feed_schema('orders')}, changed_at timestamp",
+    "contractor_updates": f"update_id bigint, {feed_schema('contractors')}, updated_at timestamp",
+    "feature_history": (
+        "record_id string, event_time date, write_id bigint, plan_type string, region string, "
+        "days_since_last_order bigint, orders_l7d bigint, orders_l30d bigint, "
+        "orders_l90d bigint, spend_l90d double"
+    ),
+    "label_requests": "request_id bigint, record_id string, label_date date",
+    "job_logs": "log_id bigint, ts timestamp, job string, run_id bigint, message string",
+    "job_metrics": "run_id bigint, ts timestamp, job string, elapsed_ms bigint",
+}

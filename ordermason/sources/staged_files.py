@@ -1,0 +1,29 @@
+"""The staging zone's files: one growing folder of Snappy Parquet per feed."""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ordermason.functions.frames import quoted
+
+PARTITION_COLUMNS = {"orders": ["created_month"], "contractors": [], "order_items": []}
+
+
+def append_staged(rows: DataFrame, folder: str, feed: str) -> None:
+    """Add ``rows`` to the staged files of ``feed``; orders without a month get a partition too."""
+    partition_by = PARTITION_COLUMNS[feed]
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.parquet(folder, mode="append", partitionBy=partition_by, compression="snappy")
+
+
+def read_staged(spark: SparkSession, folder: str, expected: StructType) -> DataFrame:
+    """Old and new files as one table: the ``expected`` columns, then any that a file adds."""
+    try:
+        found = spark.read.parquet(folder, mergeSchema=True).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], expected)
+    schema = StructType([*expected, *[field for field in found if field.name not in expected.names]])
+    return spark.read.schema(schema).parquet(folder).select(*map(quoted, schema.names))
