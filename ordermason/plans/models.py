@@ -30,6 +30,18 @@ def register_raw_table(warehouse: Warehouse, inputs: Inputs, feed: str) -> None:
     warehouse.publish_view("raw", feed, f"SELECT * FROM parquet.{quoted(inputs.path(f'raw_{feed}'))}")
 
 
+def ensure_raw_tables(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Give the catalog the raw tables it lacks: loaded ones where they exist, else the inputs."""
+    for feed in FEEDS:
+        loaded = warehouse.table("raw", feed)
+        if warehouse.spark.catalog.tableExists(loaded.name):
+            continue
+        if loaded.exists():
+            loaded.publish()
+        else:
+            register_raw_table(warehouse, inputs, feed)
+
+
 def publish_staging_view(warehouse: Warehouse, feed: str, as_of: date) -> DataFrame:
     """Publish ``staging.stg_<feed>``, a view that cleans whatever ``raw.<feed>`` holds when read."""
     query = staging.view_sql(feed, warehouse.name("raw", feed), as_of)

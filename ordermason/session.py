@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -26,6 +26,17 @@ PREFERRED_SETTINGS = {
 }
 
 
+def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session for these jobs, or join the running one. The cluster decides its size."""
+    startup = {
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    builder = SparkSession.builder.appName("ordermason").config(map={**startup, **(settings or {})})
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Put the session on UTC and apply the preferred settings that the cluster has left open.
 

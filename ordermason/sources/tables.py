@@ -114,7 +114,9 @@ class Table:
         already been applied is not written again. Either way, the new rows are returned as stored.
         """
         state = self._journal.latest()
-        if batch_id is None or state.get("batch_id") != batch_id:
+        if batch_id is not None and state.get("batch_id") == batch_id:
+            self.publish()
+        else:
             gone = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
             update = self._append(state, rows, gone) if state else self._rewrite(rows.where(~gone))
             notes = {**state.get("notes", {}), **(notes or {})}
@@ -128,6 +130,10 @@ class Table:
             built = self._rewrite(candidate.read())
         self._commit(self._journal.latest(), built, notes={})
 
+    def publish(self) -> None:
+        """Enter the table in the catalog again, as is needed where the catalog is not persistent."""
+        self._publish(self._journal.latest())
+
     def _rewrite(self, rows: DataFrame) -> dict:
         base = write_new_folder(rows, self.folder, self.partition_by)
         return {"schema": _stored_schema(rows.schema), "base": base, "upserts": [], "written": base}
@@ -144,9 +150,12 @@ class Table:
 
     def _commit(self, previous: dict, update: dict, notes: Mapping, batch_id=None) -> dict:
         state = self._journal.add(previous, **{**update, "batch_id": batch_id, "notes": notes})
+        self._publish(state)
+        return state
+
+    def _publish(self, state: dict) -> None:
         if self.name:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._view_sql(state)}")
-        return state
 
     def _file_schema(self, state: dict) -> StructType:
         return StructType.fromJson(state["schema"]).add("_write", "long").add("_deleted", "boolean")
