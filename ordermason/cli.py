@@ -1,9 +1,10 @@
 """Run one job from the command line. The exit status is 1 if a blocking check failed."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -20,12 +21,13 @@ from ordermason.plans import (
     scoring,
 )
 from ordermason.plans.daily import DailyRefresh
-from ordermason.plans.inputs import Inputs
+from ordermason.plans.quality import Outcome
 from ordermason.queries.index import QUERIES
+from ordermason.schemas import FEEDS
 from ordermason.session import open_session
 from ordermason.sources.csv_files import export_result
 from ordermason.sources.drifting_csv import read_lines
-from ordermason.sources.schemas import FEEDS
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import ENVIRONMENTS, Warehouse
 from ordermason.streaming.alarms import JobFailureAlarm, JobRunawayAlarm
 from ordermason.streaming.churn_alerts import ChurnRiskAlerts
@@ -37,200 +39,222 @@ _DATED_STREAMS = (LiveFeatures, LiveChurnScores, ChurnRiskAlerts)
 _UNDATED_STREAMS = (LiveRevenue, OrderReconciliation, DropQuality, JobFailureAlarm, JobRunawayAlarm)
 _STREAMS = {job.name: job for job in (*_DATED_STREAMS, *_UNDATED_STREAMS)}
 
-_COMMANDS: dict[str, Callable] = {}
+_SHOWN_ROWS = 50
 
 
-def _command(name: str) -> Callable:
-    """Register a function of a warehouse, the inputs and any of the options, by their names."""
-    return lambda run: _COMMANDS.setdefault(name, run)
+def _day(text: str) -> date:
+    return datetime.now(timezone.utc).date() if text == "today" else date.fromisoformat(text)
 
 
-@_command("daily")
-def _daily(warehouse, as_of, run_id, multiline):
+def _instant(text: str) -> datetime:
+    instant = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+    return instant.replace(tzinfo=instant.tzinfo or timezone.utc).astimezone(timezone.utc)
+
+
+_OPTIONS = {
+    "--as-of": {"type": _day, "default": "today", "help": "the day to report on (default: today)"},
+    "--now": {"type": _instant, "default": "now", "help": "the time of the check, in UTC"},
+    "--loaded-before": {"type": _instant, "help": "leave later loads for the next run"},
+    "--run-id": {"help": "a new name under which to redo a finished day"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted CSV fields"},
+    "--every": {"help": "keep running, and look for new files this often, e.g. '1 minute'"},
+    "--export": {"action": "store_true", "help": "store the result as CSV in results/<query>"},
+    "csv_folder": {"help": "a folder of files named <feed>/<drop>/<file>.csv"},
+    "feed": {"choices": FEEDS},
+    "dates": {"type": _day, "nargs": "+"},
+    "live_table": {"choices": sorted(_STREAMS)},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+}
+
+
+@dataclass(frozen=True)
+class Command:
+    """A job, which may return a report to show, and the options that it takes."""
+
+    run: Callable[[Warehouse, Inputs, Namespace], DataFrame | Outcome | None]
+    options: Sequence[str]
+
+
+COMMANDS: dict[str, Command] = {}
+
+
+def _command(name: str, *options: str) -> Callable:
+    def register(run: Callable) -> Callable:
+        COMMANDS[name] = Command(run, options)
+        return run
+
+    return register
+
+
+@_command("daily", "--as-of", "--run-id", "--multiline")
+def _daily(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> Outcome:
     """Run the whole day: ingest, marts, tests and features; resumes a stopped run."""
-    return DailyRefresh(warehouse, as_of, run_id, multiline).run()
+    return DailyRefresh(warehouse, args.as_of, args.run_id, args.multiline).run()
 
 
-@_command("ingest")
-def _ingest(warehouse, multiline):
+@_command("ingest", "--multiline")
+def _ingest(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Clean the new CSV files in drops/<feed> into the staging zone."""
-    ingest.ingest_feeds(warehouse, multiline=multiline)
+    print(*ingest.ingest_feeds(warehouse, multiline=args.multiline), sep="\n")
 
 
-@_command("crawl")
-def _crawl(warehouse, csv_folder):
+@_command("crawl", "csv_folder")
+def _crawl(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Add the new branch drops to each feed's merged schema."""
-    return branch_files.crawl_folder(warehouse, csv_folder)
+    return branch_files.crawl_folder(warehouse, args.csv_folder)
 
 
-@_command("load-raw")
-def _load_raw(warehouse, csv_folder):
+@_command("load-raw", "csv_folder")
+def _load_raw(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Replace the raw tables by the CSV files of a folder, with inferred types."""
-    return branch_files.load_raw_tables(warehouse, read_lines(warehouse.spark, csv_folder))
+    return branch_files.load_raw_tables(warehouse, read_lines(warehouse.spark, args.csv_folder))
 
 
-@_command("combine-branches")
-def _combine_branches(warehouse, csv_folder, feed):
+@_command("combine-branches", "csv_folder", "feed")
+def _combine_branches(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Store one feed's branch files, whatever their headers, as one table of text."""
-    branch_files.combine_files(warehouse, read_lines(warehouse.spark, csv_folder, [feed]), feed)
+    lines = read_lines(warehouse.spark, args.csv_folder, [args.feed])
+    branch_files.combine_files(warehouse, lines, args.feed)
 
 
-@_command("ingest-branches")
-def _ingest_branches(warehouse, csv_folder):
+@_command("ingest-branches", "csv_folder")
+def _ingest_branches(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Clean the new branch files, whatever their headers, into staged files."""
-    return branch_files.ingest_drifting_feeds(warehouse, read_lines(warehouse.spark, csv_folder))
+    lines = read_lines(warehouse.spark, args.csv_folder)
+    return branch_files.ingest_drifting_feeds(warehouse, lines)
 
 
 @_command("rejects")
-def _rejects(warehouse, inputs):
+def _rejects(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Store the raw rows that staging drops, with the reasons."""
     return models.store_rejects(warehouse, inputs).groupBy("feed", "reason").count()
 
 
-@_command("build-marts")
-def _build_marts(warehouse, inputs, as_of):
+@_command("build-marts", "--as-of")
+def _build_marts(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Publish the staging views and the marts from the raw tables, without testing them."""
     models.ensure_raw_tables(warehouse, inputs)
-    models.build_marts(warehouse, as_of)
+    models.build_marts(warehouse, args.as_of)
     return models.control_totals(warehouse)
 
 
-@_command("refresh-fact")
-def _refresh_fact(warehouse, inputs, loaded_before):
+@_command("refresh-fact", "--loaded-before")
+def _refresh_fact(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Rebuild only the orders that new loads touch."""
-    facts.refresh_fact(warehouse, inputs, loaded_before)
+    facts.refresh_fact(warehouse, inputs, args.loaded_before)
 
 
 @_command("merge-order-changes")
-def _merge_order_changes(warehouse, inputs):
+def _merge_order_changes(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Give each order in the stored fact the state of its newest event."""
-    facts.merge_order_changes(warehouse, inputs.table("order_changes"), inputs.items())
+    facts.merge_order_changes(warehouse, inputs, inputs.table("order_changes"))
 
 
 @_command("merge-contractor-updates")
-def _merge_contractor_updates(warehouse, inputs):
+def _merge_contractor_updates(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Apply the account edits to the contractor list, and rebuild the plan history."""
     contractors.merge_contractor_updates(warehouse, inputs, inputs.table("contractor_updates"))
     contractors.store_plan_history(warehouse, inputs)
 
 
-@_command("quality-gate")
-def _quality_gate(warehouse, inputs, now):
+@_command("quality-gate", "--now")
+def _quality_gate(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> Outcome:
     """Build the marts, run all data tests, and publish only if none ends in an error."""
-    return quality.quality_gate(warehouse, inputs, now)
+    return quality.quality_gate(warehouse, inputs, args.now)
 
 
-@_command("quarantine")
-def _quarantine(warehouse, inputs, now):
+@_command("quarantine", "--now")
+def _quarantine(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Publish the sound fact rows, and set aside those that fail a blocking check."""
-    return quality.quarantine_fact(warehouse, inputs, now).groupBy("failed_checks").count()
+    return quality.quarantine_fact(warehouse, inputs, args.now).groupBy("failed_checks").count()
 
 
-@_command("freshness")
-def _freshness(inputs, now):
+@_command("freshness", "--now")
+def _freshness(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> Outcome:
     """Check the age of each feed's newest load."""
-    return quality.check_freshness(inputs, now)
+    return quality.check_freshness(inputs, args.now)
 
 
-@_command("features")
-def _features(warehouse, inputs, as_of):
+@_command("features", "--as-of")
+def _features(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Store a day's churn features, add them to the offline store and renew the serving table."""
     store = features.FeatureStore(warehouse)
-    store.append(features.store_features(warehouse, inputs, as_of))
+    store.append(features.store_features(warehouse, inputs, args.as_of))
     features.publish_latest_features(warehouse, store.read())
 
 
-@_command("backfill")
-def _backfill(warehouse, inputs, dates):
+@_command("import-features")
+def _import_features(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
+    """Take over an earlier system's feature history into the offline store."""
+    features.FeatureStore(warehouse).import_history(inputs.table("feature_history"))
+
+
+@_command("backfill", "dates")
+def _backfill(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Store the churn features of past snapshot dates."""
-    features.backfill_features(warehouse, inputs, dates)
+    features.backfill_features(warehouse, inputs, args.dates)
 
 
-@_command("training-set")
-def _training_set(warehouse, inputs, as_of):
+@_command("training-set", "--as-of")
+def _training_set(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Store the requested training examples."""
-    features.store_training_set(warehouse, inputs, as_of)
+    features.store_training_set(warehouse, inputs, args.as_of)
 
 
-@_command("train")
-def _train(warehouse, inputs, as_of):
+@_command("train", "--as-of")
+def _train(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Train a churn model, test it on the following quarter and save it."""
-    scoring.train_and_test_model(warehouse, inputs, *scoring.decided_snapshots(as_of, 2), as_of)
+    train_on, test_on = scoring.decided_snapshots(args.as_of, 2)
+    scoring.train_and_test_model(warehouse, inputs, train_on, test_on, args.as_of)
 
 
-@_command("tune")
-def _tune(warehouse, inputs, as_of):
+@_command("tune", "--as-of")
+def _tune(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Compare churn models over the last four quarters and save the best."""
-    return scoring.tune_model(warehouse, inputs, scoring.decided_snapshots(as_of, 4), as_of)
+    dates = scoring.decided_snapshots(args.as_of, 4)
+    return scoring.tune_model(warehouse, inputs, dates, args.as_of)
 
 
-@_command("score")
-def _score(warehouse, inputs, as_of):
+@_command("score", "--as-of")
+def _score(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Rank all contractors by spend at risk with the saved model."""
-    return scoring.score_contractors(warehouse, inputs, as_of).orderBy("risk_rank")
+    return scoring.score_contractors(warehouse, inputs, args.as_of).orderBy("risk_rank")
 
 
-@_command("notify")
-def _notify(warehouse, inputs):
+@_command("notify", "--now")
+def _notify(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Add the new alarm notifications to the outbox."""
-    return monitoring.queue_notifications(warehouse, inputs)
+    return monitoring.queue_notifications(warehouse, inputs, args.now)
 
 
-@_command("stream")
-def _stream(warehouse, inputs, live_table, as_of, every):
+@_command("stream", "live_table", "--as-of", "--every")
+def _stream(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame | None:
     """Bring a live table up to date, or keep it so."""
-    kind = _STREAMS[live_table]
-    job = kind(warehouse, inputs, as_of) if kind in _DATED_STREAMS else kind(warehouse, inputs)
-    return job.start(every).awaitTermination() if every else job.catch_up()
+    kind = _STREAMS[args.live_table]
+    job = kind(warehouse, inputs, args.as_of) if kind in _DATED_STREAMS else kind(warehouse, inputs)
+    return job.start(args.every).awaitTermination() if args.every else job.catch_up()
 
 
-@_command("query")
-def _query(warehouse, inputs, query, as_of, export):
+@_command("query", "query", "--as-of", "--export")
+def _query(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Show the result of a ready-made query."""
-    run = QUERIES[query]
-    dated = {"as_of": as_of} if "as_of" in inspect.signature(run).parameters else {}
-    result = run(warehouse.spark, inputs.folder, **dated)
-    return export_result(result, warehouse.folder("results", query)) if export else result
+    query = QUERIES[args.query]
+    dated = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(warehouse.spark, inputs.folder, **dated)
+    return export_result(result, warehouse.folder("results", args.query)) if args.export else result
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
-
-
-def _options() -> dict[str, tuple[str, dict]]:
-    now = datetime.now(timezone.utc)
-    day, switch = {"type": date.fromisoformat}, {"action": "store_true"}
-    options = {
-        "--as-of": {**day, "default": now.date(), "help": "the day to report on (default: today)"},
-        "--now": {"type": _instant, "default": now, "help": "the time of the check, in UTC"},
-        "--loaded-before": {"type": _instant, "help": "leave later loads for the next run"},
-        "--run-id": {"help": "a new name under which to redo a finished day"},
-        "--multiline": {**switch, "help": "allow line breaks inside quoted CSV fields"},
-        "--every": {"help": "keep running, and look for new files this often, e.g. '1 minute'"},
-        "--export": {**switch, "help": "store the whole result as CSV under results/<query>"},
-        "csv_folder": {"help": "a folder of files named <feed>/<drop>/<file>.csv"},
-        "feed": {"choices": FEEDS},
-        "dates": {**day, "nargs": "+"},
-        "live_table": {"choices": sorted(_STREAMS)},
-        "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
-    }
-    return {flag.lstrip("-").replace("-", "_"): (flag, spec) for flag, spec in options.items()}
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ordermason", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ordermason", description=__doc__)
     parser.add_argument("--root", required=True, help="the folder that holds dev/ and prod/")
     parser.add_argument("--env", type=str.lower, choices=ENVIRONMENTS, default="dev")
-    parser.add_argument("--inputs", help="the folder of input tables (default: <root>/<env>/inputs)")
-    commands, options = parser.add_subparsers(required=True, metavar="command"), _options()
-    for name, run in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for parameter in inspect.signature(run).parameters:
-            if parameter in options:
-                flag, spec = options[parameter]
-                command.add_argument(flag, **spec)
+    parser.add_argument("--inputs", help="the input tables (default: <root>/<env>/inputs)")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in COMMANDS.items():
+        purpose = command.run.__doc__
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
+        for option in command.options:
+            subparser.add_argument(option, **_OPTIONS[option])
     return parser
 
 
@@ -243,9 +267,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse.for_environment(spark, args.root, args.env)
     inputs = Inputs(spark, args.inputs or warehouse.folder("inputs"))
 
-    available = {**vars(args), "warehouse": warehouse, "inputs": inputs}
-    result = args.run(*[available[name] for name in inspect.signature(args.run).parameters])
-    outcome = result if isinstance(result, quality.Outcome) else quality.Outcome(result, passed=True)
-    if isinstance(outcome.report, DataFrame):
-        outcome.report.show(50, truncate=60)
-    return 0 if outcome.passed else 1
+    report, passed = COMMANDS[args.command].run(warehouse, inputs, args), True
+    if isinstance(report, Outcome):
+        report, passed = report.report, report.passed
+    if report is not None:
+        report.show(_SHOWN_ROWS, truncate=60)
+    return 0 if passed else 1

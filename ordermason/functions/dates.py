@@ -44,6 +44,6 @@ def month_label(day: Column | str) -> Column:
 
 
 def calendar(spark: SparkSession, name: str, first: date, last: date, step: str) -> DataFrame:
-    """One row per ``step`` (``day`` or ``month``) from ``first`` to ``last``, in column ``name``."""
+    """The dates from ``first`` to ``last``, a ``day`` or ``month`` apart, as column ``name``."""
     dates = F.sequence(F.lit(first), F.lit(last), F.expr(f"INTERVAL 1 {step}"))
     return spark.range(1, numPartitions=1).select(F.explode(dates).alias(name))

@@ -18,39 +18,52 @@ _ZONE_PATTERN = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _TIME_PATTERN = rf"{DATE_PATTERN}(?:[ T]{CLOCK_PATTERN}(?:\.\d+)?{_ZONE_PATTERN}?)?"
 
 
+def matches(text: str, pattern: str) -> str:
+    """Whether all of ``text`` matches ``pattern``."""
+    return rf"{text} RLIKE r'^{pattern}\z'"
+
+
 def cast_if_matching(text: str, pattern: str, data_type: str) -> str:
     """``text`` as ``data_type`` where all of it matches ``pattern`` and fits the type."""
-    return rf"CASE WHEN {text} RLIKE r'^{pattern}\z' THEN try_cast({text} AS {data_type}) END"
+    return f"CASE WHEN {matches(text, pattern)} THEN try_cast({text} AS {data_type}) END"
 
 
-def money(text: str) -> str:
+def money(column: str) -> str:
     """A decimal number, rounded half away from zero to cents."""
-    return cast_if_matching(text, rf"\s*{NUMBER_PATTERN}\s*", MONEY)
-
-
-def quantity(text: str) -> str:
+    text = f"string({column})"
+    # Nearly every amount is unpadded ASCII with two decimals. On such text the cast is as strict
+    # as the pattern, which takes several times as long.
+    is_usual = (
+        f"substr({text}, -3, 1) = '.' AND length({text}) = octet_length({text}) "
+        f"AND {text} >= '0' AND substr({text}, -1) >= '0'"
+    )
+    is_number = matches(text, rf"\s*{NUMBER_PATTERN}\s*")
+    return f"CASE WHEN ({is_usual}) OR {is_number} THEN try_cast({text} AS {MONEY}) END"
+
+
+def quantity(column: str) -> str:
     """A 32-bit whole number; ``2.5`` is unreadable rather than rounded."""
-    return f"try_cast(string({text}) AS int)"
+    return f"try_cast(string({column}) AS int)"
 
 
-def iso_time(text: str) -> str:
+def iso_time(column: str) -> str:
     """An ISO date, optionally with a time, a fraction and a zone. A date alone is midnight."""
-    return cast_if_matching(text, rf"\s*{_TIME_PATTERN}\s*", "timestamp")
+    return cast_if_matching(column, rf"\s*{_TIME_PATTERN}\s*", "timestamp")
 
 
-def plain_time(text: str) -> str:
+def plain_time(column: str) -> str:
     """Exactly ``yyyy-MM-dd HH:mm:ss``, the form that the order feed is meant to use."""
-    return cast_if_matching(text, f"{DATE_PATTERN} {CLOCK_PATTERN}", "timestamp")
+    return cast_if_matching(column, f"{DATE_PATTERN} {CLOCK_PATTERN}", "timestamp")
 
 
-def written_date(text: str) -> str:
+def written_date(column: str) -> str:
     """The date as written in a readable ISO time; a zone offset does not move it."""
-    return f"CASE WHEN {iso_time(text)} IS NOT NULL THEN try_cast({text} AS date) END"
+    return f"CASE WHEN {iso_time(column)} IS NOT NULL THEN try_cast({column} AS date) END"
 
 
-def category(text: str) -> str:
+def category(column: str) -> str:
     """A status, region or plan without its padding and case."""
-    return f"lower(trim({text}))"
+    return f"lower(trim({column}))"
 
 
 def parse_once(expressions: Mapping[str, str]) -> str:

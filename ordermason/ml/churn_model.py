@@ -1,20 +1,16 @@
-"""The churn model: how features are prepared for it, and how it is trained, judged and kept."""
-
-from collections.abc import Mapping
+"""The churn model: how features are prepared for it, and how it is trained and applied."""
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.domain import PLAN_TIERS, REGIONS
-from ordermason.sources import files
-from ordermason.sources.warehouse import Warehouse
 
 # These have long tails, so the model sees their logarithms. Missing and negative values count as 0.
-_LONG_TAILED = (
+LONG_TAILED = (
     "days_since_last_order",
     "days_on_platform",
     "orders_l30d",
@@ -26,21 +22,22 @@ _LONG_TAILED = (
     "avg_days_between_orders",
     "stddev_days_between_orders",
 )
+# Each known value is a flag of its own, and an unknown one sets none.
+CATEGORIES = {"plan_type": tuple(PLAN_TIERS), "region": REGIONS}
 
 MODEL_INPUTS = {
-    **{f"log_{name}": f"log1p(greatest({name}, 0))" for name in _LONG_TAILED},
+    **{f"log_{name}": f"log1p(greatest({name}, 0))" for name in LONG_TAILED},
+    **{
+        f"is_{value}": f"double({name} <=> '{value}')"
+        for name, values in CATEGORIES.items()
+        for value in values
+    },
     "never_bought": "double(orders_lifetime = 0)",
     "has_no_rhythm": "double(avg_days_between_orders IS NULL)",
     # The present silence, measured in the contractor's own usual gaps.
     "log_gaps_missed": "log1p(coalesce(days_since_last_order / (avg_days_between_orders + 1), 0))",
-    # An unknown plan or region sets none of these flags.
-    **{f"on_{plan}": f"double(plan_type <=> '{plan}')" for plan in PLAN_TIERS},
-    **{f"in_{region}": f"double(region <=> '{region}')" for region in REGIONS},
 }
 
-# Probabilities closer together than one step count as ties in the area under the ROC curve.
-_PROBABILITY_STEPS = 10_000
-
 
 def logistic_regression(penalty: float = 0.01) -> LogisticRegression:
     """The default classifier: well calibrated, and cheap to fit and to apply."""
@@ -48,7 +45,7 @@ def logistic_regression(penalty: float = 0.01) -> LogisticRegression:
 
 
 def train(examples: DataFrame, classifier: Estimator | None = None) -> PipelineModel:
-    """Fit feature preparation and a classifier, as one model, on features with a ``churned`` label."""
+    """Fit feature preparation and a classifier, as one model, on features labelled ``churned``."""
     if examples.isEmpty():
         raise ValueError("There are no labelled examples to train on.")
     prepared = ", ".join(f"{sql} AS {name}" for name, sql in MODEL_INPUTS.items())
@@ -66,63 +63,3 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     # A model that has never seen churn knows only one class.
     churn = F.coalesce(F.get(probability, 1), F.lit(0.0))
     return model.transform(features).select(*features.columns, churn.alias("churn_probability"))
-
-
-def measure(scored: DataFrame) -> dict:
-    """The size, churn rate, area under the ROC curve, Brier score and log loss of scored examples.
-
-    The area is ``None`` unless both labels occur.
-    """
-    churned, probability = F.col("churned"), F.col("churn_probability")
-    error = F.abs(churned - probability)
-    steps = scored.groupBy(F.floor(probability * _PROBABILITY_STEPS).alias("step")).agg(
-        F.sum(churned).alias("lost"),
-        F.sum(1 - churned).alias("kept"),
-        F.sum(error * error).alias("squared_error"),
-        F.sum(-F.log(F.greatest(1 - error, F.lit(1e-15)))).alias("surprise"),
-    )
-    lost, kept = F.col("lost"), F.col("kept")
-    examples = F.sum(lost + kept)
-    kept_below = F.sum(kept).over(Window.orderBy("step")) - kept / 2
-    pairs = F.sum(lost).cast("double") * F.sum(kept)
-    measures = steps.withColumn("kept_below", kept_below).agg(
-        examples.alias("examples"),
-        (F.sum(lost) / examples).alias("churn_rate"),
-        F.try_divide(F.sum(lost * F.col("kept_below")), pairs).alias("roc_auc"),
-        (F.sum("squared_error") / examples).alias("brier_score"),
-        (F.sum("surprise") / examples).alias("log_loss"),
-    )
-    return measures.first().asDict()
-
-
-class ModelStore:
-    """Numbered churn models under ``models/churn``, each with a ``measures.json`` beside it."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.folder = warehouse.folder("models", "churn")
-        self._journal = files.Journal(self.spark, f"{self.folder}/_journal")
-
-    def save(self, model: PipelineModel, measures: Mapping) -> int:
-        """Make ``model`` the current one, and return its version. Earlier ones stay loadable."""
-        folder = files.new_subfolder(self.folder)
-        model.save(f"{folder}/model")
-        files.write_json(self.spark, f"{folder}/measures.json", dict(measures))
-        return self._journal.add(self._journal.latest(), folder=folder)["number"]
-
-    def current_version(self) -> int:
-        """The version that was saved last."""
-        if not (latest := self._journal.latest()):
-            raise FileNotFoundError(f"No churn model has been saved in {self.folder}.")
-        return latest["number"]
-
-    def load(self, version: int | None = None) -> PipelineModel:
-        """A saved model with its feature preparation; by default the current one."""
-        return PipelineModel.load(f"{self._folder_of(version)}/model")
-
-    def measures(self, version: int | None = None) -> dict:
-        """What was recorded about a model when it was saved."""
-        return files.read_json(self.spark, f"{self._folder_of(version)}/measures.json")
-
-    def _folder_of(self, version: int | None) -> str:
-        return self._journal.entry(version or self.current_version())["folder"]

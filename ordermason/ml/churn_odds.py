@@ -1,13 +1,20 @@
-"""How strongly each of a few features bears on the odds of churn."""
+"""How strongly each of a few features bears on the odds of churn.
+
+Here the weights are the result, so they are fitted with Newton's method. With so few of them it
+reaches the exact minimum in about six aggregations, where the optimiser of Spark ML takes several
+times as many passes and stops at seven digits.
+"""
 
 import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermason.functions.frames import literal_rows
-from ordermason.ml.scaling import with_standardized_logs
+from ordermason.ml.scaling import standardized_logs
 from ordermason.session import materialize
 
 EXPLAINING_FEATURES = (
@@ -19,6 +26,10 @@ EXPLAINING_FEATURES = (
     "days_on_platform",
 )
 
+_MAX_PASSES = 100
+# The error left after a step is about the square of that step.
+_FINAL_STEP = 1e-7
+
 
 def odds_ratios(
     examples: DataFrame, features: Sequence[str] = EXPLAINING_FEATURES, penalty: float = 0.01
@@ -30,14 +41,52 @@ def odds_ratios(
     average contractor. There are no rows unless both labels occur.
     """
     examples = materialize(examples.select(*features, "churned"))
-    weights = {}
-    if examples.select("churned").distinct().count() == 2:
-        model = LogisticRegression(
-            labelCol="churned", regParam=penalty, standardization=False, tol=1e-12, maxIter=500
-        ).fit(with_standardized_logs(examples, features))
-        weights = {**dict(zip(features, model.coefficients)), "intercept": model.intercept}
+    terms, weights = [*features, "intercept"], []
+    if examples.agg(F.min("churned") < F.max("churned")).first()[0]:
+        scaled = standardized_logs(examples, features)
+        points = examples.select(*scaled, F.lit(1.0).alias("intercept"), "churned")
+        weights = _fit(points, terms, penalties=np.array([penalty] * len(features) + [0]))
     return literal_rows(
         examples.sparkSession,
-        [{"term": term, "odds_ratio": math.exp(weight)} for term, weight in weights.items()],
+        [{"term": term, "odds_ratio": math.exp(weight)} for term, weight in zip(terms, weights)],
         "term string, odds_ratio double",
     )
+
+
+def _fit(points: DataFrame, terms: Sequence[str], penalties: np.ndarray) -> np.ndarray:
+    weights, step, least_loss = np.zeros(len(terms)), np.zeros(len(terms)), math.inf
+    for _ in range(_MAX_PASSES):
+        trial = weights + step
+        loss, slope, curvature = _log_loss(points, terms, trial)
+        loss += penalties @ trial**2 / 2
+        if loss > least_loss and not math.isclose(loss, least_loss):
+            step /= 2
+            continue
+        weights, least_loss = trial, loss
+        step = -np.linalg.solve(curvature + np.diag(penalties), slope + penalties * weights)
+        if np.abs(step).max() < _FINAL_STEP:
+            return weights + step
+    raise ArithmeticError(f"The weights have not settled after {_MAX_PASSES} passes.")
+
+
+def _log_loss(
+    points: DataFrame, terms: Sequence[str], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss at ``weights`` with its first and second derivatives, in one pass."""
+    margin = " + ".join(f"{term} * {weight:.17e}" for term, weight in zip(terms, weights))
+    slopes = [f"avg((chance - churned) * {term})" for term in terms]
+    pairs = combinations_with_replacement(terms, 2)
+    curvatures = [f"avg(chance * (1 - chance) * {one} * {other})" for one, other in pairs]
+    loss, slope, upper_half = (
+        points.withColumn("margin", F.expr(margin))
+        .withColumn("chance", F.expr("1 / (1 + exp(-margin))"))
+        .selectExpr(
+            "avg(greatest(margin, 0) - churned * margin + log1p(exp(-abs(margin))))",
+            f"array({', '.join(slopes)})",
+            f"array({', '.join(curvatures)})",
+        )
+        .first()
+    )
+    curvature = np.zeros((len(terms), len(terms)))
+    curvature[np.triu_indices(len(terms))] = upper_half
+    return loss, np.array(slope), curvature + np.triu(curvature, 1).T

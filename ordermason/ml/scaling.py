@@ -2,23 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_standardized_logs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the vector ``features``: ln(1 + x) of each column, less its mean, over its deviation.
+def standardized_logs(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """For each column, ln(1 + x) less its mean, over its deviation; a constant one becomes 0.
 
-    A constant column becomes 0. This reads ``rows`` once, to find the means and deviations.
+    This reads ``rows`` once, to find the means and deviations.
     """
     logs = [F.log1p(name) for name in columns]
     spreads = [
         F.struct(F.avg(log), F.when(F.min(log) < F.max(log), F.stddev_samp(log))) for log in logs
     ]
-    scaled = [
-        (log - mean) / deviation if deviation else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, rows.agg(*spreads).first())
+    return [
+        ((log - mean) / deviation if deviation else F.lit(0.0)).alias(name)
+        for name, log, (mean, deviation) in zip(columns, logs, rows.agg(*spreads).first())
     ]
-    vector = array_to_vector(F.array(*scaled))
-    return rows.withColumn("features", vector)

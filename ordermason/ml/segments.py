@@ -1,11 +1,11 @@
 """Group buying contractors by recency, frequency and spend."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermason.ml.scaling import with_standardized_logs
+from ordermason.ml.scaling import standardized_logs
 from ordermason.session import materialize
 
 _FIGURES = ("days_since_last_order", "orders_lifetime", "spend_lifetime")
@@ -17,12 +17,14 @@ def rfm_segments(features: DataFrame, segments: int = 5) -> DataFrame:
 
     Fewer segments are used only if there are fewer distinct contractors to tell apart.
     """
-    buyers = materialize(features.where(F.col("orders_lifetime") > 0).select("record_id", *_FIGURES))
+    has_bought = F.col("orders_lifetime") > 0
+    buyers = materialize(features.where(has_bought).select("record_id", *_FIGURES))
     wanted = buyers.select(*_FIGURES).distinct().limit(segments).count()
     if wanted < 2:
         return buyers.withColumn("segment", F.lit(1))
 
-    points = with_standardized_logs(buyers, _FIGURES)
+    coordinates = F.array(*standardized_logs(buyers, _FIGURES))
+    points = buyers.withColumn("features", array_to_vector(coordinates))
     # K-means can end with an empty cluster; another start then fills it.
     for seed in _SEEDS:
         model = KMeans(k=wanted, seed=seed, maxIter=100, tol=0.01).fit(points)

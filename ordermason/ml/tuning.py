@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.domain import CHURN_DAYS
-from ordermason.ml.churn_model import logistic_regression, measure, score, train
+from ordermason.ml.churn_model import logistic_regression, score, train
+from ordermason.ml.evaluation import measure
 from ordermason.session import side_by_side
 
 
@@ -40,15 +41,19 @@ def time_splits(dates: Sequence[date]) -> list[tuple[date, date]]:
 def compare(examples: DataFrame, candidates: Mapping[str, Estimator]) -> list[dict]:
     """The test measures of every candidate on every time split of the stored ``examples``."""
     snapshot = F.col("event_time")
-    splits = time_splits([row.event_time for row in examples.select(snapshot).distinct().collect()])
+    splits = time_splits([day for (day,) in examples.select(snapshot).distinct().collect()])
     if not splits:
         raise ValueError(f"Tuning needs examples from snapshots at least {CHURN_DAYS} days apart.")
 
     def trial(setting: tuple[str, tuple[date, date]]) -> dict:
         name, (trained_through, tested_on) = setting
         model = train(examples.where(snapshot <= trained_through), candidates[name].copy())
-        measures = measure(score(model, examples.where(snapshot == tested_on)))
-        return {"candidate": name, "trained_through": trained_through, "tested_on": tested_on, **measures}
+        return {
+            "candidate": name,
+            "trained_through": trained_through,
+            "tested_on": tested_on,
+            **measure(score(model, examples.where(snapshot == tested_on))),
+        }
 
     return list(side_by_side(examples.sparkSession, trial, product(candidates, splits)).values())
 

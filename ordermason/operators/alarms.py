@@ -1,7 +1,6 @@
 """Alarms on the data jobs themselves, from their log lines and run-time samples.
 
-The two period aggregates work on batch and streaming DataFrames alike. A period without data has
-no row and is no breach.
+A period without data has no row and is no breach.
 """
 
 from pyspark.sql import DataFrame
@@ -16,28 +15,35 @@ FAILURE_PERIOD = "5 minutes"
 RUNAWAY_PERIOD = "1 hour"
 
 
-def _distinct_lines(logs: DataFrame, failure_text: str, *keep: str) -> DataFrame:
-    """Log lines without redeliveries; the message is reduced to a flag before the shuffle."""
-    is_failure = F.col("message").contains(failure_text).alias("is_failure")
-    return logs.select("log_id", "ts", is_failure, *keep).distinct()
+def flag_failures(logs: DataFrame, failure_text: str = FAILURE_TEXT) -> DataFrame:
+    """Log lines with ``is_failure`` in place of the message, which is too long to shuffle."""
+    return logs.withColumn("is_failure", F.col("message").contains(failure_text)).drop("message")
 
 
-def failure_periods(logs: DataFrame, failure_text: str = FAILURE_TEXT) -> DataFrame:
-    """Lines and failures per five minutes, over all jobs; a single failure is a breach."""
+def count_lines(lines: DataFrame) -> DataFrame:
+    """Lines and failures per five minutes, over all jobs. ``lines`` are flagged and distinct."""
     return (
-        _distinct_lines(logs, failure_text)
-        .groupBy(F.window("ts", FAILURE_PERIOD))
+        lines.groupBy(F.window("ts", FAILURE_PERIOD))
         .agg(F.count("*").alias("line_count"), F.count_if("is_failure").alias("failure_count"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "line_count",
             "failure_count",
-            (F.col("failure_count") >= 1).alias("is_breach"),
         )
     )
 
 
+def mark_breaches(counts: DataFrame) -> DataFrame:
+    """Add ``is_breach`` to :func:`count_lines`; a single failure is one."""
+    return counts.withColumn("is_breach", F.col("failure_count") >= 1)
+
+
+def failure_periods(logs: DataFrame, failure_text: str = FAILURE_TEXT) -> DataFrame:
+    """The failure alarm over a whole log. A line that was delivered twice counts once."""
+    return mark_breaches(count_lines(flag_failures(logs, failure_text).distinct()))
+
+
 def runaway_periods(samples: DataFrame, limit_ms: int = RUNAWAY_MS) -> DataFrame:
     """The longest run time seen per job and clock hour; above the limit it is a breach."""
     return (
@@ -90,9 +96,8 @@ def _state_changes(periods: DataFrame, *key: str) -> DataFrame:
 
 def job_run_summary(logs: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per run found in either source, to trace an alarm back to the runs behind it."""
-    lines = _distinct_lines(logs, FAILURE_TEXT, "run_id", "job")
     return (
-        union_all([lines, samples])
+        union_all([flag_failures(logs).distinct(), samples])
         .where(F.col("run_id").isNotNull())
         .groupBy("run_id")
         .agg(

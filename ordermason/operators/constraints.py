@@ -29,16 +29,30 @@ class Constraints:
     accepted: Mapping[str, Sequence[str]] = field(default_factory=dict)
     parents: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
+    def check_names(self, model: str) -> list[str]:
+        """The checks that these promises give a table named ``model``, as ``kind:model.column``."""
+        checked = {
+            "unique": [self.key],
+            "not_null": self.required,
+            "accepted_values": self.accepted,
+            "relationships": self.parents,
+        }
+        return [f"{kind}:{model}.{column}" for kind in checked for column in checked[kind]]
+
 
 def failed_names(conditions: Mapping[str, Column]) -> Column:
-    """An array with the names of the conditions that hold for a row."""
-    return F.array_compact(F.array(*[F.when(fails, name) for name, fails in conditions.items()]))
+    """The names of the conditions that hold, separated by commas; empty text if none does."""
+    return F.concat_ws(",", *[F.when(fails, name) for name, fails in conditions.items()])
 
 
 def failing_rows(rows: DataFrame, conditions: Mapping[str, Column], name: str) -> DataFrame:
     """Each row once per condition that it meets, with that condition's ``name``, in one scan."""
-    fails_any = reduce(or_, conditions.values())
-    return rows.where(fails_any).withColumn(name, F.explode(failed_names(conditions)))
+    failed = F.array(*[F.when(fails, check) for check, fails in conditions.items()])
+    return (
+        rows.where(reduce(or_, conditions.values()))
+        .withColumn(name, F.explode(failed))
+        .where(F.col(name).isNotNull())
+    )
 
 
 def repeated_keys(rows: DataFrame, column: str) -> DataFrame:
@@ -52,6 +66,25 @@ def repeated_keys(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
+    """Each repeated key with the columns in which its rows disagree; a null differs from a value.
+
+    Where ``conflicting_columns`` is empty the rows are copies, and all but one can safely go.
+    """
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    differs = {
+        name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in rows.columns if name != key
+    }
+    return (
+        lookup(rows, repeated, [key], "left_semi")
+        .groupBy(F.col(key).cast("string").alias("key_value"))
+        .agg(
+            F.count("*").alias("row_count"),
+            failed_names(differs).alias("conflicting_columns"),
+        )
+    )
+
+
 def null_values(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """The ``key`` of every row with a null, once for each of ``columns`` that holds one."""
     is_null = {name: F.col(name).isNull() for name in columns}
@@ -90,7 +123,7 @@ def orphans(
 
 @dataclass(frozen=True)
 class DeclaredChecks:
-    """The checks that ``constraints`` declare for named ``tables``; violations name the ``model``."""
+    """The checks that ``constraints`` declare for ``tables``; each violation names its model."""
 
     tables: Mapping[str, DataFrame]
     constraints: Mapping[str, Constraints]
@@ -133,29 +166,18 @@ class DeclaredChecks:
         }
         return union_labelled("model", found)
 
-    def names(self) -> list[str]:
-        """Every declared check, as ``kind:model.column``."""
-        return [
-            f"{kind}:{model}.{column}"
-            for model, declared in self.constraints.items()
-            for kind, columns in (
-                ("unique", [declared.key]),
-                ("not_null", declared.required),
-                ("accepted_values", declared.accepted),
-                ("relationships", declared.parents),
-            )
-            for column in columns
-        ]
-
-    def violations(self) -> DataFrame:
-        """The ``check_name`` of every violation of every kind."""
-        listings = {
-            "unique": self.unique,
-            "not_null": self.not_null,
-            "accepted_values": self.accepted_values,
-            "relationships": self.relationships,
-        }
-        in_use = {name.partition(":")[0] for name in self.names()}
-        found = {kind: listing() for kind, listing in listings.items() if kind in in_use}
-        name = F.concat("kind", F.lit(":"), "model", F.lit("."), "column_name")
-        return union_labelled("kind", found).select(name.alias("check_name"))
+    def violations(self) -> dict[str, DataFrame]:
+        """For each kind of check that is declared, the ``check_name`` of every violation."""
+        declared = self.constraints.values()
+        found = {"unique": self.unique()}
+        if any(promises.required for promises in declared):
+            found["not_null"] = self.not_null()
+        if any(promises.accepted for promises in declared):
+            found["accepted_values"] = self.accepted_values()
+        if any(promises.parents for promises in declared):
+            found["relationships"] = self.relationships()
+        return {kind: rows.select(_check_name(kind)) for kind, rows in found.items()}
+
+
+def _check_name(kind: str) -> Column:
+    return F.concat(F.lit(f"{kind}:"), "model", F.lit("."), "column_name").alias("check_name")

@@ -3,18 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermason.functions.frames import union_all
-from ordermason.functions.numbers import or_zero, percentage, rounded_ratio, total
+from ordermason.functions.numbers import or_zero, percentage, rounded_ratio
+from ordermason.operators.order_history import history_on, history_over
 
 # The recency given to a contractor without any order.
 NO_ORDER_RECENCY = 999
 
-_WINDOW_DAYS = (30, 60, 90)
-_LIFETIME_SUMS = ("placed", "cancelled", "orders", "spend", "squared_gap")
-
 
 def churn_features(contractors: DataFrame, orders: DataFrame, dates: Sequence[date]) -> DataFrame:
     """One feature row per contractor (``record_id``) and snapshot date (``event_time``).
@@ -23,16 +20,20 @@ def churn_features(contractors: DataFrame, orders: DataFrame, dates: Sequence[da
     so no row can see its own future. Recency follows orders of any status, whereas counts, spend
     and gaps follow completed orders. A window of N days includes both of its ends.
     """
-    if not dates:
-        raise ValueError("At least one snapshot date is needed.")
-    history = _history(contractors.select("contractor_id"), orders, sorted(set(dates)))
+    match sorted(set(dates)):
+        case []:
+            raise ValueError("At least one snapshot date is needed.")
+        case [snapshot]:
+            history = history_on(contractors, orders, snapshot)
+        case snapshots:
+            history = history_over(contractors, orders, snapshots)
 
     tenure = F.datediff("event_time", "created_date")
     recency = F.coalesce(F.datediff("event_time", "last_placed"), F.lit(NO_ORDER_RECENCY))
     order_count, spend = F.col("orders_lifetime"), F.col("spend_lifetime")
     cancellation_rate = percentage(F.col("cancelled_lifetime"), F.col("placed_lifetime"), 2)
     mean_gap, gap_deviation = _gap_statistics()
-    return contractors.join(history, "contractor_id").select(
+    return history.select(
         F.col("contractor_id").alias("record_id"),
         "event_time",
         "plan_type",
@@ -74,73 +75,3 @@ def _gap_statistics() -> tuple[Column, Column]:
     span = F.datediff("last_bought", "first_bought").cast("double")
     variance = (gaps * F.col("squared_gap_lifetime") - span * span) / (gaps * (gaps - 1))
     return F.when(gaps >= 1, span / gaps), F.when(gaps >= 2, F.sqrt(variance))
-
-
-def _order_days(ids: DataFrame, orders: DataFrame, through: date) -> DataFrame:
-    """One row per contractor and day with orders, plus one without a day for every id.
-
-    After this step the calendar bounds the rows of a contractor, however many orders it has.
-    """
-    daily = (
-        orders.where(F.col("created_date") <= through)
-        .groupBy("contractor_id", F.col("created_date").alias("day"))
-        .agg(
-            F.count("*").alias("placed"),
-            F.count_if("is_cancelled").alias("cancelled"),
-            F.count_if("is_completed").alias("orders"),
-            total("total_amount", F.col("is_completed")).alias("spend"),
-        )
-        .withColumn("bought_on", F.when(F.col("orders") > 0, F.col("day")))
-    )
-    earlier = (
-        Window.partitionBy("contractor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    gap = F.datediff("bought_on", F.max("bought_on").over(earlier)).cast("bigint")
-    return union_all([daily, ids]).withColumn("squared_gap", gap * gap)
-
-
-def _history(ids: DataFrame, orders: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Windowed and lifetime figures per contractor and snapshot date.
-
-    A day is handed only to the snapshots whose windows reach it and to the first snapshot after it.
-    Lifetime figures are running totals over the snapshots, so a long backfill does not go through
-    all of history for every date. The row without a day gives each id all its snapshots.
-    """
-    snapshots = F.arrays_zip(
-        F.lit(list(dates)).alias("event_time"),
-        F.lit([None, *dates[:-1]]).cast("array<date>").alias("previous_snapshot"),
-    )
-    age = F.datediff("event_time", "day")
-    is_new = F.col("previous_snapshot").isNull() | (F.col("day") > F.col("previous_snapshot"))
-    is_needed = (age >= 0) & (is_new | (age <= max(_WINDOW_DAYS)))
-    windowed = [
-        or_zero(F.sum(F.when(age <= days, F.col(figure)))).alias(f"{figure}_l{days}d")
-        for figure in ("orders", "spend")
-        for days in _WINDOW_DAYS
-    ]
-    per_snapshot = (
-        _order_days(ids, orders, dates[-1])
-        .select("*", F.inline(snapshots))
-        .where(F.col("day").isNull() | is_needed)
-        .groupBy("contractor_id", "event_time")
-        .agg(
-            *windowed,
-            *[F.sum(F.when(is_new, F.col(figure))).alias(figure) for figure in _LIFETIME_SUMS],
-            F.max("day").alias("last_placed"),
-            F.min("bought_on").alias("first_bought"),
-            F.max("bought_on").alias("last_bought"),
-        )
-    )
-    so_far = (
-        Window.partitionBy("contractor_id")
-        .orderBy("event_time")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return per_snapshot.withColumns(
-        {
-            **{f"{name}_lifetime": or_zero(F.sum(name).over(so_far)) for name in _LIFETIME_SUMS},
-            "last_placed": F.max("last_placed").over(so_far),
-            "first_bought": F.min("first_bought").over(so_far),
-            "last_bought": F.max("last_bought").over(so_far),
-        }
-    )

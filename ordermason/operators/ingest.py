@@ -14,7 +14,9 @@ from ordermason.functions import parsing
 from ordermason.functions.frames import quoted
 from ordermason.functions.numbers import total
 from ordermason.operators import staging
-from ordermason.sources.schemas import FEED_COLUMNS
+from ordermason.schemas import FEED_COLUMNS
+
+STAGED_PARTITIONS = {"orders": ["created_month"], "contractors": [], "order_items": []}
 
 _MODEL_NAMES = {"name": "contractor_name", "created_at": "created_date"}
 

@@ -6,6 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermason.functions.frames import union_all
+from ordermason.functions.numbers import or_zero
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -44,6 +47,19 @@ def newer_than(
     return candidates.join(applied, list(key), "left").where(is_news).select(*candidates.columns)
 
 
+def add_to_totals(differences: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new totals of the keys in ``differences``, all of whose other columns are figures."""
+    figures = [name for name in differences.columns if name not in key]
+    sums = [or_zero(F.sum(name)).alias(name) for name in figures]
+    return (
+        union_all([differences.withColumn("_changed", F.lit(True)), totals])
+        .groupBy(*key)
+        .agg(*sums, F.bool_or("_changed").alias("_changed"))
+        .where("_changed")
+        .drop("_changed")
+    )
+
+
 def measure_at_dates(
     contractors: DataFrame,
     orders: DataFrame,

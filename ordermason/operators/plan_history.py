@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermason.functions.dates import month_label
 from ordermason.functions.frames import union_all
 from ordermason.functions.numbers import total
 from ordermason.operators.as_of import hourly_as_of_join
 from ordermason.operators.keys import latest_per_key, lookup
 from ordermason.operators.orders import purchases, spend_by
+from ordermason.operators.staging import plan_tier
 
 _HOUR_KEY = ["contractor_id", "hour"]
+_BEFORE_ALL_HOURS = -(2**62)
 
 
 def plan_history(contractors: DataFrame, edits: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def _states(contractors: DataFrame, edits: DataFrame) -> DataFrame:
         ["contractor_id", "updated_at"],
         ["update_id"],
     ).select("contractor_id", "plan_type", F.col("updated_at").alias("valid_from"))
-    hour = F.coalesce(F.floor(F.unix_seconds("valid_from") / 3600), F.lit(-(2**62)))
+    hour = F.coalesce(F.floor(F.unix_seconds("valid_from") / 3600), F.lit(_BEFORE_ALL_HOURS))
     return union_all([edited, contractors.select("contractor_id", "plan_type")]).withColumn(
         "hour", hour
     )
@@ -91,6 +94,32 @@ def _hour_seams(runs: DataFrame) -> DataFrame:
     )
 
 
+def plan_migrations(history: DataFrame) -> DataFrame:
+    """Per month, the moves from one plan to another in a :func:`plan_history`.
+
+    A move is an ``upgrade`` or a ``downgrade`` if both plans have a tier, else ``other``.
+    """
+    left_behind = history.where(~F.col("is_current")).selectExpr(
+        "contractor_id", "version + 1 AS version", "plan_type AS from_plan"
+    )
+    old_tier, new_tier = F.expr(plan_tier("from_plan")), F.expr(plan_tier("to_plan"))
+    direction = (
+        F.when(F.least(old_tier, new_tier) == 0, "other")
+        .when(new_tier > old_tier, "upgrade")
+        .otherwise("downgrade")
+    )
+    return (
+        history.withColumnRenamed("plan_type", "to_plan")
+        .join(left_behind, ["contractor_id", "version"])
+        .groupBy(month_label("valid_from").alias("month"), "from_plan", "to_plan")
+        .agg(
+            direction.alias("direction"),
+            F.count("*").alias("move_count"),
+            F.count_distinct("contractor_id").alias("contractor_count"),
+        )
+    )
+
+
 def revenue_by_plan_at_order(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly orders, buyers and spend under the plan that was in force when each was placed.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermason.functions.numbers import total
+from ordermason.functions.numbers import or_zero, total
 from ordermason.operators.keys import lookup
 
 # Price bands are about 0.4% wide, which covers every possible price with fewer than 11,000 bands.
@@ -50,7 +50,9 @@ def median_prices(items: DataFrame) -> DataFrame:
     No task sees all the prices of a product. Counts per price band show which band holds the
     middle line, and only the distinct prices of that band are then put in order.
     """
-    band = F.floor(F.log("unit_price") * _BANDS_PER_LOG_UNIT)
+    # A band that could be null would get its own filter in each use of the prices, and Spark
+    # could then not share one scan between them.
+    band = or_zero(F.floor(F.log("unit_price") * _BANDS_PER_LOG_UNIT))
     prices = (
         items.groupBy("product_id", "unit_price")
         .agg(F.count("*").alias("lines"))
@@ -66,7 +68,7 @@ def median_prices(items: DataFrame) -> DataFrame:
 
 
 def _holding_position(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group, the ``value`` whose lines include line ``position``, and that line's place there."""
+    """Per group, the ``value`` whose lines include line ``position``, and its place among them."""
     earlier = F.sum("lines").over(Window.partitionBy(*group).orderBy(value)) - F.col("lines")
     return (
         counts.withColumn("position", F.col("position") - earlier)

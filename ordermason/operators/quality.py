@@ -14,12 +14,23 @@ from ordermason.domain import (
     PLAN_TIERS,
     REGIONS,
 )
-from ordermason.functions.frames import literal_rows, union_all
-from ordermason.functions.numbers import or_zero
-from ordermason.operators.constraints import Constraints, DeclaredChecks, failed_names, failing_rows
+from ordermason.functions.frames import union_all
+from ordermason.operators import staging
+from ordermason.operators.constraints import (
+    Constraints,
+    DeclaredChecks,
+    failed_names,
+    failing_rows,
+    key_conflicts,
+)
 from ordermason.operators.keys import lookup
 from ordermason.operators.spikes import monthly_volume_spikes
+from ordermason.schemas import FEED_COLUMNS
 
+_DELIVERED_FIELDS = {
+    **FEED_COLUMNS,
+    "contractors": ("contractor_id", "contractor_name", "region", "plan_type", "created_date"),
+}
 _SEGMENTS = {"region": REGIONS, "plan_type": tuple(PLAN_TIERS)}
 
 MODEL_CONSTRAINTS = {
@@ -121,39 +132,34 @@ def with_failed_checks(fact: DataFrame, contractors: DataFrame, now: datetime) -
         DUPLICATE_ORDER: F.col("_repeated"),
         UNKNOWN_CONTRACTOR: F.col("_known").isNull(),
     }
-    failed = F.array_join(failed_names({name: checks[name] for name in sorted(checks)}), ",")
+    failed = failed_names({name: checks[name] for name in sorted(checks)})
     marked = lookup(lookup(fact, repeated, ["order_id"]), known, ["contractor_id"])
     return marked.select(*fact.columns, failed.alias("failed_checks"))
 
 
-def quality_report(models: Mapping[str, DataFrame], now: datetime) -> DataFrame:
-    """One row per data test of the six models, passing ones included, with its failure count.
+def feed_conflicts(raw: DataFrame, feed: str) -> DataFrame:
+    """The repeated keys among a feed's staged rows, and the delivered fields that conflict.
 
-    ``status`` is ``pass``, or else the check's severity: ``error`` or ``warn``.
+    Values are compared as cleaned, so padding, case and number formats are no conflict.
     """
-    declared = DeclaredChecks(models, MODEL_CONSTRAINTS)
-    fact = models["fct_orders"]
-    suites = error_suite(fact, models["dim_contractors"], now).union(warning_suite(fact, now.date()))
-    failures = (
-        declared.violations()
-        .union(suites.select("test_name"))
-        .groupBy("check_name")
-        .agg(F.count("*").alias("failures"))
-    )
-    severities = {
-        "error": [*declared.names(), DUPLICATE_ORDER, UNKNOWN_CONTRACTOR, *_row_errors(now)],
-        "warn": [AMOUNT_DISCREPANCY, VOLUME_SPIKE],
+    key, *fields = _DELIVERED_FIELDS[feed]
+    return key_conflicts(staging.MODELS[feed].clean(raw).select(key, *fields), key)
+
+
+def check_severities(now: datetime) -> dict[str, str]:
+    """The name of every data test of the six models, and whether it is an ``error`` or ``warn``."""
+    declared = [
+        name for model in MODEL_CONSTRAINTS for name in MODEL_CONSTRAINTS[model].check_names(model)
+    ]
+    errors = [*declared, DUPLICATE_ORDER, UNKNOWN_CONTRACTOR, *_row_errors(now)]
+    return dict.fromkeys(errors, "error") | {AMOUNT_DISCREPANCY: "warn", VOLUME_SPIKE: "warn"}
+
+
+def all_violations(models: Mapping[str, DataFrame], now: datetime) -> dict[str, DataFrame]:
+    """For each group of data tests, the ``check_name`` of every violation in the six models."""
+    fact, check_name = models["fct_orders"], F.col("test_name").alias("check_name")
+    return {
+        **DeclaredChecks(models, MODEL_CONSTRAINTS).violations(),
+        "fact_errors": error_suite(fact, models["dim_contractors"], now).select(check_name),
+        "fact_warnings": warning_suite(fact, now.date()).select(check_name),
     }
-    checks = literal_rows(
-        fact.sparkSession,
-        [
-            {"check_name": name, "severity": severity}
-            for severity, names in severities.items()
-            for name in names
-        ],
-        "check_name string, severity string",
-    )
-    status = F.when(F.col("failures") > 0, F.col("severity")).otherwise("pass")
-    return checks.join(failures, "check_name", "left").withColumns(
-        {"failures": or_zero("failures"), "status": status}
-    )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from ordermason.functions import parsing
 from ordermason.functions.numbers import total
-from ordermason.sources.schemas import FEED_COLUMNS
+from ordermason.schemas import FEED_COLUMNS
 
 
 def recent_orders(raw: DataFrame, count: int = 100) -> DataFrame:
-    """The ``count`` newest rows by the time that ``created_at`` stands for; the text breaks ties."""
+    """The ``count`` newest rows by the time that ``created_at`` stands for; text breaks ties."""
     columns = FEED_COLUMNS["orders"]
     return (
         raw.withColumn("_time", F.expr(parsing.iso_time("created_at")))

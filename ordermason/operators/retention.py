@@ -37,7 +37,7 @@ def first_order_cohorts(orders: DataFrame) -> DataFrame:
 def retention_flags(
     orders: DataFrame, contractors: DataFrame, horizons: Sequence[int] = RETENTION_DAYS
 ) -> DataFrame:
-    """Per buying contractor and plan it is listed under: 1 or 0 for a repeat within each horizon."""
+    """Per buying contractor and plan it is listed under: 1 or 0 for a repeat in each horizon."""
     members = contractors.select("contractor_id", "plan_type").distinct()
     flags = {
         f"retained_{days}d": F.when(F.col("days_to_repeat") <= days, 1).otherwise(0)

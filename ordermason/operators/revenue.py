@@ -163,7 +163,8 @@ def _spend_steps(orders: DataFrame, first: date, last: date) -> DataFrame:
 
     in_order = Window.partitionBy("contractor_id").orderBy("month")
     previous_month, next_month = F.lag("month").over(in_order), F.add_months("month", 1)
-    carried = F.when(F.add_months(previous_month, 1) == F.col("month"), F.lag("spend").over(in_order))
+    follows_on = F.add_months(previous_month, 1) == F.col("month")
+    carried = F.when(follows_on, F.lag("spend").over(in_order))
     arrival = F.struct(
         "month",
         or_zero(carried).alias("before"),
@@ -184,6 +185,46 @@ def _spend_steps(orders: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def net_revenue_retention(
+    orders: DataFrame, contractors: DataFrame, as_of: date, months: int = 6
+) -> DataFrame:
+    """Per month and plan, what the buyers of the same month a year earlier spend now.
+
+    ``contractors`` has one row per id. The net rate sets their spend now against their spend then,
+    so growth can make up for losses. The gross rate counts nobody above their earlier spend.
+    """
+    first, last = month_start(as_of, 1 - months), month_start(as_of)
+    month, amount = F.col("created_month"), F.col("total_amount")
+    # A purchase is spend in its own month, and a base for the same month of the next year.
+    roles = F.stack(F.lit(2), month, F.lit(False), F.add_months(month, 12), F.lit(True))
+    per_contractor = (
+        purchases(orders)
+        .where(month.between(month_start(first, -12), last))
+        .select("contractor_id", amount, roles.alias("month", "is_base"))
+        .where(F.col("month").between(first, last))
+        .groupBy("contractor_id", "month")
+        .agg(
+            total_or_zero(amount, F.col("is_base")).alias("before"),
+            total_or_zero(amount, ~F.col("is_base")).alias("after"),
+        )
+        .where(F.col("before") > 0)
+    )
+    base, kept = total("before"), total(F.least("before", "after"))
+    return (
+        per_contractor.join(contractors, "contractor_id")
+        .groupBy("month", "plan_type")
+        .agg(
+            F.count("*").alias("base_contractors"),
+            F.count_if(F.col("after") > 0).alias("retained_contractors"),
+            base.alias("base_mrr"),
+            total("after").alias("retained_mrr"),
+            percentage(total("after"), base).alias("net_retention_pct"),
+            percentage(kept, base).alias("gross_retention_pct"),
+        )
+        .withColumn("month", month_label("month"))
+    )
+
+
 def revenue_by_segment(orders: DataFrame, contractors: DataFrame) -> DataFrame:
     """Monthly orders, cancellations, spend and buyers by region and plan, with subtotals.
 

@@ -4,26 +4,26 @@ They take the files as lines; :func:`ordermason.sources.drifting_csv.read_lines`
 """
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.functions.frames import quoted, union_labelled
-from ordermason.operators.ingest import clean_feed, staged_name
+from ordermason.operators.column_types import drop_statistics, merged_columns
+from ordermason.operators.ingest import STAGED_PARTITIONS, clean_feed, staged_name
 from ordermason.operators.keys import lookup
 from ordermason.plans.ingest import staged
+from ordermason.schemas import FEED_COLUMNS, FEEDS
 from ordermason.session import materialize, side_by_side
-from ordermason.sources import files
+from ordermason.sources import files, parquet_files
 from ordermason.sources.drifting_csv import (
     DriftingFiles,
     collect_columns,
     drop_of,
     feed_of,
-    merged_columns,
     read_lines,
 )
-from ordermason.sources.schemas import FEED_COLUMNS, FEEDS
-from ordermason.sources.staged_files import append_staged
 from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def crawl(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     if crawled.exists():
         known = crawled.read().select("drop_folder").distinct()
         lines = lookup(lines.withColumn("drop_folder", drop_of()), known, ["drop_folder"], "anti")
-    crawled.upsert(DriftingFiles(lines).column_statistics())
+    crawled.upsert(_statistics(DriftingFiles(lines)))
     catalog = warehouse.table("raw", "feed_columns").replace(merged_columns(crawled.read()))
     for column in collect_columns(catalog.where(F.col("state") == "vanished")):
         _log_vanished(column.feed, column.column_name)
@@ -56,7 +56,7 @@ def crawl_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     drops = {"/".join(path.split("/")[-2:]) for path in paths}
     if crawled.exists():
         # There is one drop per feed and day, so the list stays short.
-        drops -= {row.drop_folder for row in crawled.read().select("drop_folder").distinct().collect()}
+        drops -= {drop for (drop,) in crawled.read().select("drop_folder").distinct().collect()}
     if not drops:
         return warehouse.table("raw", "feed_columns").read()
     return crawl(warehouse, read_lines(warehouse.spark, folder, sorted(drops)))
@@ -75,14 +75,14 @@ def load_raw_tables(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     file, nothing is replaced.
     """
     drops = DriftingFiles(lines.where(feed_of().isin(*FEEDS)))
-    statistics = materialize(drops.column_statistics())
+    statistics = materialize(_statistics(drops))
     types = _column_types(merged_columns(statistics))
     if missing := [feed for feed in FEEDS if feed not in types]:
         raise FileNotFoundError(f"No CSV file with a header was found for: {', '.join(missing)}.")
 
     def load(feed: str) -> DataFrame:
-        declared_first = {name: types[feed][name] for name in FEED_COLUMNS[feed] if name in types[feed]}
-        rows = drops.records(feed, declared_first | types[feed])
+        usual = {name: types[feed][name] for name in FEED_COLUMNS[feed] if name in types[feed]}
+        rows = drops.records(feed, usual | types[feed])
         return warehouse.table("raw", feed).replace(rows).agg(F.count("*").alias("row_count"))
 
     sizes = union_labelled("feed", side_by_side(warehouse.spark, load, FEEDS))
@@ -109,7 +109,7 @@ def combine_files(warehouse: Warehouse, lines: DataFrame, feed: str) -> DataFram
     for name, in_newest_file in columns.items():
         if not in_newest_file:
             _log_vanished(feed, name)
-    rows = drops.records(feed, dict.fromkeys([*FEED_COLUMNS[feed], *columns], "string"), _SOURCE)
+    rows = _text_records(drops, feed, columns)
     rows = rows.withColumnsRenamed({"file_path": "source_file_path", _SOURCE: "file_path"})
     return warehouse.table("raw", f"branch_{feed}").replace(rows)
 
@@ -124,16 +124,26 @@ def ingest_drifting_feeds(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     def ingest(feed: str) -> DataFrame:
         delivered = list(columns.get(feed, {}))
-        raw = drops.records(feed, dict.fromkeys([*FEED_COLUMNS[feed], *delivered], "string"), _SOURCE)
+        raw = _text_records(drops, feed, delivered)
         earlier = staged(warehouse, feed, BRANCH_ZONE)
         if _SOURCE in earlier.columns:
             raw = lookup(raw, earlier.select(_SOURCE).distinct(), [_SOURCE], "anti")
-        append_staged(clean_feed(raw, feed), warehouse.folder(BRANCH_ZONE, feed), feed)
+        folder = warehouse.folder(BRANCH_ZONE, feed)
+        parquet_files.append(clean_feed(raw, feed), folder, STAGED_PARTITIONS[feed])
         return _fill_rates(staged(warehouse, feed, BRANCH_ZONE), feed, delivered)
 
     return union_labelled("feed", side_by_side(warehouse.spark, ingest, FEEDS))
 
 
+def _statistics(drops: DriftingFiles) -> DataFrame:
+    return drop_statistics(drops.files(), drops.header_names(), drops.values())
+
+
+def _text_records(drops: DriftingFiles, feed: str, delivered: Iterable[str]) -> DataFrame:
+    """The records of ``feed`` with their file, its usual columns and all others ``delivered``."""
+    return drops.records(feed, dict.fromkeys([*FEED_COLUMNS[feed], *delivered], "string"), _SOURCE)
+
+
 def _fill_rates(rows: DataFrame, feed: str, delivered: list[str]) -> DataFrame:
     stored = [staged_name(feed, name) for name in delivered]
     filled = [F.count(quoted(name) if name in rows.columns else F.lit(None)) for name in stored]

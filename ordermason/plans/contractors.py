@@ -1,7 +1,6 @@
 """Apply account edits: keep each contractor's newest state, and the history of its plan."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermason.operators.changes import (
     CONTRACTOR_RECENCY,
@@ -10,11 +9,13 @@ from ordermason.operators.changes import (
 )
 from ordermason.operators.keys import newer_than
 from ordermason.operators.plan_history import plan_history
-from ordermason.plans.inputs import Inputs
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 
-def merge_contractor_updates(warehouse: Warehouse, inputs: Inputs, raw_edits: DataFrame) -> DataFrame:
+def merge_contractor_updates(
+    warehouse: Warehouse, inputs: Inputs, raw_edits: DataFrame
+) -> DataFrame:
     """Overwrite each edited contractor's row in ``marts.contractors``, and return that table.
 
     The table starts from the feed's current rows. Unknown contractors are added, none is deleted,
@@ -22,8 +23,8 @@ def merge_contractor_updates(warehouse: Warehouse, inputs: Inputs, raw_edits: Da
     """
     table = warehouse.table("marts", "contractors", key=["contractor_id"], internal=["updated_at"])
     if not table.exists():
-        unedited = {"updated_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")}
-        table.replace(inputs.current_contractors().withColumns(unedited))
+        no_edit = ("timestamp(NULL) AS updated_at", "bigint(NULL) AS update_id")
+        table.replace(inputs.current_contractors().selectExpr("*", *no_edit))
     newest = newest_contractor_states(raw_edits)
     table.upsert(newer_than(newest, table.read(), table.key, CONTRACTOR_RECENCY))
     return table.read().drop(*table.internal)

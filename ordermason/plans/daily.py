@@ -1,6 +1,7 @@
 """The whole day in one run: from CSV drops to staged files, marts, tests and features."""
 
 import logging
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 
 from ordermason.functions.dates import end_of_day
 from ordermason.functions.frames import union_labelled
+from ordermason.operators.features import churn_features
+from ordermason.operators.marts import fact_as_orders
 from ordermason.operators.quality import error_suite, warning_suite
-from ordermason.plans.features import FEATURE_TABLE, features_on
+from ordermason.plans.features import FEATURE_TABLE
 from ordermason.plans.ingest import staged
-from ordermason.plans.inputs import Inputs
 from ordermason.plans.quality import CandidateMarts, Outcome
+from ordermason.schemas import FEEDS
 from ordermason.session import side_by_side
 from ordermason.sources import files
-from ordermason.sources.schemas import FEEDS
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.ingest import new_rows, start_archiving, start_staging
@@ -49,13 +52,15 @@ class DailyRefresh:
 
         The report counts the rows of every output, including those that are held back.
         """
-        for stage in (self.ingest, self.build_models, self.test_models, self.build_features):
-            self._once(stage)
+        self._once("ingest", self.ingest)
+        self._once("model", self.build_models)
+        self._once("test", self.test_models)
+        self._once("features", self.build_features)
         passed = self.errors.read().isEmpty()
         if passed:
-            self._once(self.release)
+            self._once("release", self.release)
         else:
-            log.error("Blocking checks failed; the marts and features of %s are held back.", self.as_of)
+            log.error("Blocking checks failed; marts and features of %s are held back.", self.as_of)
         return Outcome(self._report(passed), passed)
 
     def ingest(self) -> None:
@@ -63,8 +68,11 @@ class DailyRefresh:
 
         def take(feed: str) -> None:
             raw = new_rows(self.warehouse, feed, multiline=self.multiline)
-            for start in (start_staging, start_archiving):
-                start(self.warehouse, feed, raw).awaitTermination()
+            side_by_side(
+                self.spark,
+                lambda start: start(self.warehouse, feed, raw).awaitTermination(),
+                (start_staging, start_archiving),
+            )
 
         side_by_side(self.spark, take, FEEDS)
 
@@ -74,9 +82,9 @@ class DailyRefresh:
 
     def test_models(self) -> None:
         """Run both suites on the new fact, and publish their findings in the ``quality`` zone."""
-        fact, dim, _ = self.marts.read().values()
+        fact = self.marts.fact.read()
         suites = {
-            self.errors: error_suite(fact, dim, end_of_day(self.as_of)),
+            self.errors: error_suite(fact, self.marts.dim.read(), end_of_day(self.as_of)),
             self.warnings: warning_suite(fact, self.as_of),
         }
         side_by_side(self.spark, lambda table: table.replace(suites[table]), suites)
@@ -84,35 +92,41 @@ class DailyRefresh:
         self.warehouse.table("quality", "fact_warnings").adopt(self.warnings)
 
     def build_features(self) -> None:
-        """Build the day's feature snapshot where no reader sees it yet."""
-        self.features.replace(features_on(self.inputs, self.as_of))
+        """Build the day's feature snapshot from the new fact, where no reader sees it yet."""
+        contractors = self.inputs.current_contractors()
+        orders = fact_as_orders(self.marts.fact.read())
+        self.features.replace(churn_features(contractors, orders, [self.as_of]))
 
     def release(self) -> None:
         """Show the marts and the features to readers."""
         self.marts.publish()
         self.warehouse.table(*FEATURE_TABLE).adopt(self.features)
 
-    def _once(self, stage) -> None:
-        marker = f"{self.folder}/_finished/{stage.__name__}.json"
+    def _once(self, stage: str, work: Callable[[], None]) -> None:
+        marker = f"{self.folder}/_finished/{stage}.json"
         if files.exists(self.spark, marker):
-            log.info("Skipping %s, which an earlier start has finished.", stage.__name__)
+            log.info("Skipping the %s stage, which an earlier start has finished.", stage)
             return
-        stage()
+        work()
         files.write_json(self.spark, marker, {"as_of": self.as_of})
 
     def _report(self, passed: bool) -> DataFrame:
-        def counted(outputs: dict[str, DataFrame], released: bool) -> DataFrame:
-            counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in outputs.items()}
-            return union_labelled("output", counts).withColumn("released", F.lit(released))
-
-        ingested = {f"ingest_{feed}": staged(self.warehouse, feed) for feed in FEEDS}
-        findings = {"fact_error_suite": self.errors.read(), "fact_warning_suite": self.warnings.read()}
-        return union_labelled(
-            "stage",
-            {
-                "ingest": counted(ingested, released=True),
-                "model": counted(self.marts.read(), released=passed),
-                "test": counted(findings, released=True),
-                "features": counted({"churn_features": self.features.read()}, released=passed),
-            },
-        )
+        ingested = {
+            f"ingest_{feed}": staged(self.warehouse, feed, find_extras=False) for feed in FEEDS
+        }
+        findings = {
+            "fact_error_suite": self.errors.read(),
+            "fact_warning_suite": self.warnings.read(),
+        }
+        stages = {
+            "ingest": _row_counts(ingested, released=True),
+            "model": _row_counts(self.marts.read(), released=passed),
+            "test": _row_counts(findings, released=True),
+            "features": _row_counts({"churn_features": self.features.read()}, released=passed),
+        }
+        return union_labelled("stage", stages)
+
+
+def _row_counts(outputs: Mapping[str, DataFrame], released: bool) -> DataFrame:
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in outputs.items()}
+    return union_labelled("output", counts).withColumn("released", F.lit(released))

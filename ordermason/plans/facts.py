@@ -1,30 +1,31 @@
 """Three ways to keep ``marts.fct_orders`` current: a full build, new drops, and order events."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.functions.frames import union_all, union_labelled
-from ordermason.operators import marts
+from ordermason.operators import marts, staging
 from ordermason.operators.changes import ORDER_RECENCY, newest_order_states
-from ordermason.operators.keys import newer_than
-from ordermason.plans.inputs import Inputs
+from ordermason.operators.keys import lookup, newer_than
 from ordermason.session import materialize
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
 
 FACT_PARTITIONS = ["created_month"]
 
+_FACT_FEEDS = ("orders", "order_items")
 # Which incremental run or which event wrote a row. Readers of the catalog do not see these.
 _LINEAGE = {"written_in_run": "int", "changed_at": "timestamp", "change_id": "bigint"}
 
 
 def fact_table(warehouse: Warehouse) -> Table:
     """The stored fact, partitioned by month and upserted by order id."""
-    return warehouse.table(
-        "marts", "fct_orders", key=["order_id"], partition_by=FACT_PARTITIONS, internal=list(_LINEAGE)
-    )
+    layout = {"key": ["order_id"], "partition_by": FACT_PARTITIONS, "internal": list(_LINEAGE)}
+    return warehouse.table("marts", "fct_orders", **layout)
 
 
 def fact_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def store_fact(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> Dat
     return fact_table(warehouse).merge(fact_rows(orders, items)).select(*marts.FACT_COLUMNS)
 
 
-def refresh_fact(warehouse: Warehouse, inputs: Inputs, loaded_before: datetime | None = None) -> None:
+def refresh_fact(
+    warehouse: Warehouse, inputs: Inputs, loaded_before: datetime | None = None
+) -> None:
     """Rebuild only the orders with a header or a line that was loaded since the last refresh.
 
     So a late line corrects an old order, and a late header finds its earlier lines. The newest
@@ -49,58 +52,55 @@ def refresh_fact(warehouse: Warehouse, inputs: Inputs, loaded_before: datetime |
     does nothing. ``loaded_before`` leaves later loads, such as one in progress, for the next run.
     """
     table = fact_table(warehouse)
-    progress = table.notes()
+    last_run, seen = table.notes().get("run", 0), table.notes().get("loaded_through", {})
     is_due = F.lit(True) if loaded_before is None else F.col("loaded_at") < loaded_before
-    loaded_through = _newest_loads(inputs, is_due)
-    if loaded_through == progress.get("loaded_through"):
-        return
-    notes = {"run": progress.get("run", 0) + 1, "loaded_through": loaded_through}
-
-    orders = inputs.orders(keep=["loaded_at"]).where(is_due)
-    items = inputs.items(keep=["loaded_at"]).where(is_due)
-    if table.exists():
-        touched = _touched_orders({"orders": orders, "order_items": items}, progress)
-        items = items.join(touched, "order_id", "left_semi")
-        orders = _overridden_by_events(orders.join(touched, "order_id", "left_semi"), table, touched)
-    table.upsert(fact_rows(orders.withColumn("written_in_run", F.lit(notes["run"])), items), notes=notes)
-
-
-def _newest_loads(inputs: Inputs, is_due: Column) -> dict[str, int | None]:
-    """The newest load of orders and of lines, in microseconds since 1970."""
-    newest = {
-        feed: inputs.table(f"raw_{feed}").where(is_due).agg(F.unix_micros(F.max("loaded_at")))
-        for feed in ("orders", "order_items")
+    new_loads = {
+        feed: inputs.table(f"raw_{feed}").where(is_due & _loaded_after(seen.get(feed)))
+        for feed in _FACT_FEEDS
     }
-    return dict(union_labelled("feed", newest).collect())
-
-
-def _touched_orders(feeds: dict[str, DataFrame], progress: dict) -> DataFrame:
-    """The order ids in new loads. They are written out, so Spark knows their size when joining."""
-
-    def is_new(feed: str) -> Column:
-        seen = progress.get("loaded_through", {}).get(feed)
-        return F.lit(True) if seen is None else F.col("loaded_at") > F.timestamp_micros(F.lit(seen))
-
-    ids = union_all(rows.where(is_new(feed)).select("order_id") for feed, rows in feeds.items())
-    return materialize(ids.distinct())
-
+    newest = _newest_loads(new_loads)
+    if last_run and not newest:
+        return
 
-def _overridden_by_events(orders: DataFrame, table: Table, touched: DataFrame) -> DataFrame:
-    """``orders``, except that a header merged from an event stays in force over the feed's."""
-    stored = marts.fact_as_orders(table.read(matching=touched))
-    events = stored.where(F.col("change_id").isNotNull()).select(
-        *orders.drop("loaded_at").columns, *ORDER_RECENCY
-    )
-    return union_all([orders.join(events, "order_id", "left_anti"), events])
+    touched = _touched_orders(new_loads) if table.exists() else None
+    orders = inputs.orders(["loaded_at"], order_ids=touched).where(is_due).drop("loaded_at")
+    items = inputs.items(["loaded_at"], order_ids=touched).where(is_due)
+    if touched is not None:
+        orders = _overridden_by_events(orders, table.read(matching=touched))
+    rows = fact_rows(orders.withColumn("written_in_run", F.lit(last_run + 1)), items)
+    table.upsert(rows, notes={"run": last_run + 1, "loaded_through": seen | newest})
 
 
-def merge_order_changes(warehouse: Warehouse, raw_events: DataFrame, items: DataFrame) -> None:
+def merge_order_changes(warehouse: Warehouse, inputs: Inputs, raw_events: DataFrame) -> None:
     """Give each order in the stored fact the state of its newest event, adding unknown orders.
 
     The time of the event is stored with the row, so an older event that comes in a later merge
     changes nothing.
     """
     table = fact_table(warehouse)
-    news = newer_than(newest_order_states(raw_events), table.read(), ["order_id"], ORDER_RECENCY)
-    news = materialize(news)
-    table.upsert(fact_rows(news, items.join(news, "order_id", "left_semi")))
+    newest = newest_order_states(raw_events)
+    news = materialize(newer_than(newest, table.read(), table.key, ORDER_RECENCY))
+    table.upsert(fact_rows(news, inputs.items(order_ids=news.select("order_id"))))
+
+
+def _loaded_after(micros: int | None) -> Column:
+    return F.lit(True) if micros is None else F.col("loaded_at") > F.timestamp_micros(F.lit(micros))
+
+
+def _newest_loads(feeds: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The newest load of each feed that has rows, in microseconds since 1970."""
+    loads = union_labelled("feed", {feed: rows.select("loaded_at") for feed, rows in feeds.items()})
+    return dict(loads.groupBy("feed").agg(F.unix_micros(F.max("loaded_at"))).collect())
+
+
+def _touched_orders(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The order ids of the staged rows. They are written out, so that joins know their size."""
+    ids = [staging.MODELS[feed].clean(rows).select("order_id") for feed, rows in feeds.items()]
+    return materialize(union_all(ids).distinct())
+
+
+def _overridden_by_events(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """``orders``, except that a stored header that came from an event stays in force."""
+    from_events = marts.fact_as_orders(stored).where(F.col("change_id").isNotNull())
+    events = from_events.select(*orders.columns, *ORDER_RECENCY)
+    return union_all([lookup(orders, events, ["order_id"], "left_anti"), events])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermason.operators.features import churn_features
 from ordermason.operators.keys import latest_per_key
 from ordermason.operators.labels import training_set
-from ordermason.plans.inputs import Inputs
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 FEATURE_TABLE = ("curated", "contractor_churn_features")
@@ -41,6 +41,9 @@ FEATURE_TYPES = {
     "orders_l30d_share": "double",
     "spend_l90d_share": "double",
 }
+# Columns of the earlier system that are no longer filled.
+RETIRED_FEATURES = ("orders_l7d", "write_id")
+
 _IDENTITY = ("record_id", "event_time")
 
 
@@ -75,15 +78,17 @@ class FeatureStore:
         self,
         warehouse: Warehouse,
         features: Mapping[str, str] = FEATURE_TYPES,
-        retired: Sequence[str] = (),
+        retired: Sequence[str] = RETIRED_FEATURES,
     ):
         self.features = features
         self.retired = retired
         self._table = warehouse.snapshots("curated", "feature_store", "snapshot")
 
     def import_history(self, history: DataFrame) -> None:
-        """Take over the rows of an earlier system as they are. No daily snapshot replaces them."""
-        self._table.write(history.withColumn("snapshot", F.lit("imported")))
+        """Take over all rows and columns of an earlier system. No daily snapshot replaces them."""
+        shared = [name for name in history.columns if name in self.features]
+        typed = history.withColumns({name: _conform(name, self.features[name]) for name in shared})
+        self._table.write(typed.withColumn("snapshot", F.lit("imported")))
 
     def append(self, rows: DataFrame) -> None:
         """Add the days in ``rows``; a day that is added again is still there only once.
@@ -91,10 +96,10 @@ class FeatureStore:
         Nothing is stored if a row has no ``record_id`` or ``event_time``.
         """
         allowed = {*self.features, *self.retired, "snapshot"}
-        if deleted := [name for name in self._table.schema().names if name not in allowed]:
-            raise ValueError(f"Stored features can be retired but not deleted: {', '.join(deleted)}.")
-        conformed = rows.select(*[_conform(*feature) for feature in self.features.items()])
-        self._table.write(conformed.withColumn("snapshot", F.col("event_time").cast("string")))
+        if deleted := ", ".join(name for name in self._table.schema().names if name not in allowed):
+            raise ValueError(f"Stored features can be retired but not deleted: {deleted}.")
+        typed = rows.select(*[_conform(*feature) for feature in self.features.items()])
+        self._table.write(typed.withColumn("snapshot", F.col("event_time").cast("string")))
 
     def read(self) -> DataFrame:
         """All rows of the store: the declared features first, then the retired ones."""

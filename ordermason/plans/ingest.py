@@ -6,11 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermason.functions.frames import literal_rows
 from ordermason.operators.ingest import clean_feed
+from ordermason.schemas import FEED_COLUMNS, FEEDS
 from ordermason.session import side_by_side
-from ordermason.sources.schemas import FEEDS, feed_schema
-from ordermason.sources.staged_files import read_staged
+from ordermason.sources import parquet_files
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.ingest import new_rows, start_staging
 
@@ -28,27 +27,38 @@ class IngestCounts:
     rows_staged: int
 
 
+def ingest_feed(warehouse: Warehouse, feed: str, multiline: bool = False) -> tuple[int, int]:
+    """Stage the files that no earlier run has taken. Returns the rows read and the rows written."""
+    query = start_staging(warehouse, feed, new_rows(warehouse, feed, multiline=multiline))
+    query.awaitTermination()
+    batches = [batch.observedMetrics for batch in query.recentProgress if batch.observedMetrics]
+    read, written = (sum(batch[name].rows for batch in batches) for name in ("read", "written"))
+    log.info("Staged %d of %d new %s rows.", written, read, feed)
+    return read, written
+
+
 def ingest_feeds(
     warehouse: Warehouse, feeds: Sequence[str] = FEEDS, multiline: bool = False
 ) -> list[IngestCounts]:
-    """Stage the files that no earlier run has taken, and account for every row in them.
+    """Run :func:`ingest_feed` for all feeds at once, and account for every row.
 
     Each feed has its own record of progress, so a run stopped between feeds picks up where it was.
     """
 
     def ingest(feed: str) -> IngestCounts:
-        query = start_staging(warehouse, feed, new_rows(warehouse, feed, multiline=multiline))
-        query.awaitTermination()
-        batches = [batch.observedMetrics for batch in query.recentProgress if batch.observedMetrics]
-        read, written = (sum(batch[name].rows for batch in batches) for name in ("read", "written"))
-        counts = IngestCounts(feed, read, written, read - written, staged(warehouse, feed).count())
-        log.info("%s", counts)
-        return counts
+        read, written = ingest_feed(warehouse, feed, multiline)
+        in_folder = staged(warehouse, feed, find_extras=False).count()
+        return IngestCounts(feed, read, written, read - written, in_folder)
 
     return list(side_by_side(warehouse.spark, ingest, feeds).values())
 
 
-def staged(warehouse: Warehouse, feed: str, zone: str = "staging") -> DataFrame:
-    """All staged rows of ``feed``, with every column that was ever passed through."""
-    no_rows = literal_rows(warehouse.spark, [], feed_schema(feed))
-    return read_staged(warehouse.spark, warehouse.folder(zone, feed), clean_feed(no_rows, feed).schema)
+def staged(
+    warehouse: Warehouse, feed: str, zone: str = "staging", find_extras: bool = True
+) -> DataFrame:
+    """All staged rows of ``feed``; with ``find_extras``, also every column ever passed through."""
+    no_rows = warehouse.spark.range(0).selectExpr(
+        *[f"string(NULL) AS {name}" for name in FEED_COLUMNS[feed]]
+    )
+    folder, expected = warehouse.folder(zone, feed), clean_feed(no_rows, feed).schema
+    return parquet_files.read_growing(warehouse.spark, folder, expected, find_extras)

@@ -9,9 +9,9 @@ from ordermason.functions.frames import quoted, union_labelled
 from ordermason.functions.numbers import total_or_zero
 from ordermason.operators import marts, staging
 from ordermason.plans.facts import store_fact
-from ordermason.plans.inputs import Inputs
+from ordermason.schemas import FEED_COLUMNS, FEEDS
 from ordermason.session import side_by_side
-from ordermason.sources.schemas import FEED_COLUMNS, FEEDS
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 # Per model: its zone, its own id, and the column whose sum serves as a control total.
@@ -27,23 +27,27 @@ _CONTROLS = {
 
 def register_raw_table(warehouse: Warehouse, inputs: Inputs, feed: str) -> None:
     """Make the feed's input table known as ``raw.<feed>``, without copying it."""
-    warehouse.publish_view("raw", feed, f"SELECT * FROM parquet.{quoted(inputs.path(f'raw_{feed}'))}")
+    path = inputs.path(f"raw_{feed}")
+    warehouse.publish_view("raw", feed, f"SELECT * FROM parquet.{quoted(path)}")
 
 
 def ensure_raw_tables(warehouse: Warehouse, inputs: Inputs) -> None:
     """Give the catalog the raw tables it lacks: loaded ones where they exist, else the inputs."""
-    for feed in FEEDS:
+
+    def ensure(feed: str) -> None:
         loaded = warehouse.table("raw", feed)
         if warehouse.spark.catalog.tableExists(loaded.name):
-            continue
+            return
         if loaded.exists():
             loaded.publish()
         else:
             register_raw_table(warehouse, inputs, feed)
 
+    side_by_side(warehouse.spark, ensure, FEEDS)
+
 
 def publish_staging_view(warehouse: Warehouse, feed: str, as_of: date) -> DataFrame:
-    """Publish ``staging.stg_<feed>``, a view that cleans whatever ``raw.<feed>`` holds when read."""
+    """Publish ``staging.stg_<feed>``, a view that cleans what ``raw.<feed>`` holds when read."""
     query = staging.view_sql(feed, warehouse.name("raw", feed), as_of)
     warehouse.publish_view("staging", f"stg_{feed}", query)
     return warehouse.read("staging", f"stg_{feed}")
@@ -91,7 +95,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def store_rejects(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Store the raw rows that staging drops as ``rejects.<feed>``, and list them for the senders."""
+    """Store the raw rows that staging drops as ``rejects.<feed>``, and list them for repair."""
 
     def store(feed: str) -> DataFrame:
         rejects = staging.MODELS[feed].rejects(inputs.table(f"raw_{feed}"))

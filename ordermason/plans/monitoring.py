@@ -1,19 +1,27 @@
 """Hand alarm notifications to whatever delivers them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermason.operators.alarms import notifications
-from ordermason.plans.inputs import Inputs
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 
-def queue_notifications(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+def queue_notifications(
+    warehouse: Warehouse, inputs: Inputs, now: datetime | None = None
+) -> DataFrame:
     """Add the notifications that ``monitoring.outbox`` does not hold yet, and return those.
 
-    One that is in the outbox may already have been sent, so it is never changed or withdrawn.
+    One that is in the outbox may already have been sent, so it is never changed or withdrawn. While
+    the log is still growing, ``now`` holds back those whose period is not over.
     """
     outbox = warehouse.table("monitoring", "outbox", key=["alarm", "job", "notified_at"])
     due = notifications(inputs.table("job_logs"), inputs.table("job_metrics"))
+    if now is not None:
+        due = due.where(F.col("notified_at") <= now)
     if outbox.exists():
         sent = outbox.read()
         due = due.join(sent, [due[name].eqNullSafe(sent[name]) for name in outbox.key], "left_anti")

@@ -2,27 +2,25 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermason.functions.frames import literal_rows
 from ordermason.operators import marts
 from ordermason.operators.freshness import source_freshness
 from ordermason.operators.keys import lookup
-from ordermason.operators.quality import quality_report, with_failed_checks
+from ordermason.operators.quality import all_violations, check_severities, with_failed_checks
 from ordermason.plans.facts import FACT_PARTITIONS, fact_rows, fact_table
-from ordermason.plans.inputs import Inputs
-from ordermason.session import materialize
+from ordermason.session import cached, materialize, side_by_side
 from ordermason.sources import files
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MARTS = ("fct_orders", "dim_contractors", "mart_contractor_metrics")
 _LOG_LEVELS = {"pass": logging.DEBUG, "warn": logging.WARNING, "error": logging.ERROR}
 
 
@@ -34,34 +32,62 @@ class Outcome:
     passed: bool
 
 
+@dataclass(frozen=True)
+class CheckResult:
+    """One data test. Its ``status`` is ``pass``, or else its severity: ``error`` or ``warn``."""
+
+    check_name: str
+    severity: str
+    failures: int
+    status: str
+
+
 class CandidateMarts:
     """The three marts, built in a folder of their own where no reader looks."""
 
     def __init__(self, warehouse: Warehouse, folder: str):
         self.warehouse = warehouse
-        layouts = {"fct_orders": FACT_PARTITIONS}
-        self.tables = {
-            name: Table(warehouse.spark, f"{folder}/{name}", partition_by=layouts.get(name, ()))
-            for name in MARTS
-        }
+        self.fact = Table(warehouse.spark, f"{folder}/fct_orders", partition_by=FACT_PARTITIONS)
+        self.dim = Table(warehouse.spark, f"{folder}/dim_contractors")
+        self.metrics = Table(warehouse.spark, f"{folder}/mart_contractor_metrics")
 
     def build(self, inputs: Inputs, as_of: date) -> None:
         """Store the fact, then the dimension from it, then the mart from both."""
-        fact, dim, metrics = self.tables.values()
-        orders = marts.fact_as_orders(fact.replace(fact_rows(inputs.orders(), inputs.items())))
-        contractors = dim.replace(marts.dim_contractors(inputs.contractors(as_of), orders, as_of))
-        metrics.replace(marts.contractor_metrics(contractors, orders))
+        orders = marts.fact_as_orders(self.fact.replace(fact_rows(inputs.orders(), inputs.items())))
+        dim = self.dim.replace(marts.dim_contractors(inputs.contractors(as_of), orders, as_of))
+        self.metrics.replace(marts.contractor_metrics(dim, orders))
 
-    def read(self) -> Mapping[str, DataFrame]:
+    def read(self) -> dict[str, DataFrame]:
         """The built marts by name."""
-        return {name: table.read() for name, table in self.tables.items()}
+        return {
+            "fct_orders": self.fact.read(),
+            "dim_contractors": self.dim.read(),
+            "mart_contractor_metrics": self.metrics.read(),
+        }
 
     def publish(self) -> None:
         """Point the names of the ``marts`` zone at these files."""
-        fact, *others = MARTS
-        fact_table(self.warehouse).adopt(self.tables[fact])
-        for name in others:
-            self.warehouse.table("marts", name).adopt(self.tables[name])
+        fact_table(self.warehouse).adopt(self.fact)
+        self.warehouse.table("marts", "dim_contractors").adopt(self.dim)
+        self.warehouse.table("marts", "mart_contractor_metrics").adopt(self.metrics)
+
+
+def run_checks(models: Mapping[str, DataFrame], now: datetime) -> list[CheckResult]:
+    """Run and log every data test of the six models; a failing one does not stop the others."""
+    groups = all_violations(models, now)
+
+    def count_per_check(group: str) -> list:
+        return groups[group].groupBy("check_name").count().collect()
+
+    counted = side_by_side(models["fct_orders"].sparkSession, count_per_check, groups)
+    failures = {name: count for counts in counted.values() for name, count in counts}
+    results = [
+        CheckResult(name, severity, failures.get(name, 0), severity if name in failures else "pass")
+        for name, severity in check_severities(now).items()
+    ]
+    for result in results:
+        log.log(_LOG_LEVELS[result.status], "%s: %d failures", result.check_name, result.failures)
+    return results
 
 
 def quality_gate(warehouse: Warehouse, inputs: Inputs, now: datetime) -> Outcome:
@@ -72,28 +98,24 @@ def quality_gate(warehouse: Warehouse, inputs: Inputs, now: datetime) -> Outcome
     """
     candidate = CandidateMarts(warehouse, files.new_subfolder(warehouse.folder("candidates")))
     candidate.build(inputs, now.date())
-    # The report has one row per declared check, whatever the size of the data.
-    checks = quality_report({**inputs.models(now.date()), **candidate.read()}, now).collect()
-    for check in checks:
-        log.log(_LOG_LEVELS[check.status], "%s: %d failures", check.check_name, check.failures)
-    passed = all(check.status != "error" for check in checks)
+    results = run_checks(inputs.staging_models(now.date()) | candidate.read(), now)
+    passed = all(result.status != "error" for result in results)
     if passed:
         candidate.publish()
     report = literal_rows(
         warehouse.spark,
-        [{**check.asDict(), "published": passed} for check in checks],
+        [{**asdict(result), "published": passed} for result in results],
         "check_name string, severity string, failures bigint, status string, published boolean",
     )
     return Outcome(warehouse.table("quality", "report").replace(report), passed)
 
 
 def check_freshness(inputs: Inputs, now: datetime) -> Outcome:
-    """Check the age of each feed's newest load at ``now``."""
-    freshness = source_freshness(inputs.raw_feeds(), now)
-    report = materialize(freshness)
-    feeds = report.collect()
-    for feed in feeds:
-        log.log(_LOG_LEVELS[feed.status], "%s was last loaded %s hours ago", feed.feed, feed.age_hours)
+    """Check and log the age of each feed's newest load at ``now``."""
+    report = materialize(source_freshness(inputs.raw_feeds(), now))
+    feeds = report.select("feed", "age_hours", "status").collect()
+    for feed, age_hours, status in feeds:
+        log.log(_LOG_LEVELS[status], "The %s feed was last loaded %s hours ago.", feed, age_hours)
     return Outcome(report, all(feed.status != "error" for feed in feeds))
 
 
@@ -104,10 +126,10 @@ def quarantine_fact(warehouse: Warehouse, inputs: Inputs, now: datetime) -> Data
     Returns the quarantine.
     """
     fact = materialize(fact_rows(inputs.orders(), inputs.items()))
-    judged = with_failed_checks(fact.select(*marts.FACT_COLUMNS), inputs.contractors(now.date()), now)
-    failing = judged.where(F.col("failed_checks") != "")
+    judged = with_failed_checks(fact, inputs.contractors(now.date()), now)
+    failing = judged.where("failed_checks != ''").select(*marts.FACT_COLUMNS, "failed_checks")
     quarantine = warehouse.table("quality", "fct_orders_quarantine").replace(failing)
     # An id is either unique or fails with all its rows, so ids are enough to tell the two apart.
-    sound = lookup(fact, quarantine.select("order_id").distinct(), ["order_id"], "left_anti")
-    fact_table(warehouse).replace(sound)
+    with cached(quarantine.select("order_id").distinct()) as failing_ids:
+        fact_table(warehouse).replace(lookup(fact, failing_ids, ["order_id"], "left_anti"))
     return quarantine

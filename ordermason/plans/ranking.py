@@ -1,0 +1,26 @@
+"""Rank a whole table. A window without partitions would do so in a single task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ordermason.session import cached, materialize
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in a total ``order``.
+
+    A distributed sort numbers the rows within each range, and every range is then shifted by the
+    sizes of those before it. Spark reads the rows once to sample the range bounds, so they are
+    cached; it could choose other bounds on a second evaluation, so the sorted rows are written out.
+    """
+    place = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    with cached(rows):
+        placed = materialize(rows.orderBy(*order).withColumns(place))
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_range"))
+    shifts = placed.groupBy("_range").agg((rows_so_far - F.max("_id")).alias("_shift"))
+    # There is one row per shuffle partition to broadcast, whatever the size of the data.
+    return placed.join(F.broadcast(shifts), "_range").select(
+        *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
+    )

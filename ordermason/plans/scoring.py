@@ -4,17 +4,20 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.domain import CHURN_DAYS
 from ordermason.functions.frames import literal_rows
 from ordermason.ml import tuning
-from ordermason.ml.churn_model import ModelStore, measure, score, train
+from ordermason.ml.churn_model import score, train
+from ordermason.ml.evaluation import measure
+from ordermason.ml.model_store import ModelStore
 from ordermason.operators.labels import labelled_features
 from ordermason.plans.features import features_on
-from ordermason.plans.inputs import Inputs
+from ordermason.plans.ranking import number_rows
 from ordermason.session import materialize
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 _TRIAL_SCHEMA = (
@@ -34,7 +37,9 @@ def examples_on(inputs: Inputs, dates: Sequence[date], observed_through: date) -
     return labelled_features(inputs.current_contractors(), inputs.orders(), dates, observed_through)
 
 
-def train_model(warehouse: Warehouse, inputs: Inputs, train_on: date, observed_through: date) -> int:
+def train_model(
+    warehouse: Warehouse, inputs: Inputs, train_on: date, observed_through: date
+) -> int:
     """Train on one snapshot and save the model as the current one. Returns its version."""
     model = train(materialize(examples_on(inputs, [train_on], observed_through)))
     return ModelStore(warehouse).save(model, {"trained_through": train_on})
@@ -48,7 +53,7 @@ def train_and_test_model(
     Returns the test examples with their true label and their probability.
     """
     if train_on + timedelta(days=CHURN_DAYS) > test_on:
-        raise ValueError(f"The labels of {train_on} reach past {test_on} and would leak its future.")
+        raise ValueError(f"The labels of {train_on} reach past {test_on} and leak its future.")
     examples = materialize(examples_on(inputs, [train_on, test_on], observed_through))
     model = train(examples.where(F.col("event_time") == train_on))
     tested = score(model, examples.where(F.col("event_time") == test_on))
@@ -73,12 +78,11 @@ def tune_model(
     trials = tuning.compare(examples, candidates)
     losses = tuning.mean_log_losses(trials)
     best = min(losses, key=losses.get)
-    ModelStore(warehouse).save(train(examples, candidates[best]), {"candidate": best, "trials": trials})
-    rows = [
-        {**trial, "mean_log_loss": losses[trial["candidate"]], "is_best": trial["candidate"] == best}
-        for trial in trials
-    ]
-    return literal_rows(warehouse.spark, rows, _TRIAL_SCHEMA)
+    for trial in trials:
+        trial.update(mean_log_loss=losses[trial["candidate"]], is_best=trial["candidate"] == best)
+    model = train(examples, candidates[best])
+    ModelStore(warehouse).save(model, {"candidate": best, "trials": trials})
+    return literal_rows(warehouse.spark, trials, _TRIAL_SCHEMA)
 
 
 def score_contractors(warehouse: Warehouse, inputs: Inputs, snapshot: date) -> DataFrame:
@@ -97,22 +101,3 @@ def score_contractors(warehouse: Warehouse, inputs: Inputs, snapshot: date) -> D
     scores = warehouse.snapshots("curated", "churn_scores", "snapshot_date")
     scores.write(ranked.withColumn("snapshot_date", F.lit(snapshot)))
     return scores.read().where(F.col("snapshot_date") == snapshot).drop("snapshot_date")
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows from 1 in a total ``order``, without bringing them into one task.
-
-    A distributed sort numbers the rows within each range, and every range is then shifted by the
-    sizes of those before it. The sorted rows are written out, because Spark samples the range
-    bounds and could choose others on a second evaluation.
-    """
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        )
-    )
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last_id")
-    # There is one row per shuffle partition to broadcast, whatever the size of the data.
-    shifts = F.broadcast(ranges.select("_range", shift.alias("_shift")))
-    return placed.join(shifts, "_range").select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermason.functions.dates import month_start
-from ordermason.ml import churn_odds, segments
+from ordermason.ml import churn_odds, drift, evaluation, segments
 from ordermason.operators import activity
 from ordermason.plans import scoring
 from ordermason.plans.features import features_on
-from ordermason.plans.inputs import Inputs
 from ordermason.queries import REPORT_DATE
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.order_events import LiveChurnScores
 
@@ -34,6 +34,17 @@ def churn_model_train(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return scoring.train_and_test_model(Warehouse.scratch(spark), inputs, train_on, test_on, as_of)
 
 
+def churn_calibration(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Per band of predicted risk, the churn that followed and the share of all churn caught."""
+    return evaluation.calibration(churn_model_train(spark, data_dir, as_of))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How far each model feature has moved between the training snapshot and ``as_of``."""
+    inputs, (train_on,) = Inputs(spark, data_dir), scoring.decided_snapshots(as_of, 1)
+    return drift.feature_drift(features_on(inputs, train_on, as_of), train_on, as_of)
+
+
 def churn_model_tuning(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The measures of several models on three successive time splits, and which one is kept."""
     inputs, dates = Inputs(spark, data_dir), scoring.decided_snapshots(as_of, 4)

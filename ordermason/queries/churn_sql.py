@@ -1,5 +1,7 @@
-"""The result of :mod:`ordermason.queries.churn` that needs no fitted model, in DuckDB SQL."""
+"""The results of :mod:`ordermason.queries.churn` that need no fitted model, in DuckDB SQL."""
 
+from ordermason.ml.churn_model import CATEGORIES, LONG_TAILED
+from ordermason.queries.features_sql import features_of
 from ordermason.queries.staging_sql import WITH_STAGING
 
 CHURN_FLAG_BACKTEST = f"""
@@ -22,3 +24,32 @@ CHURN_FLAG_BACKTEST = f"""
            true_positives / nullif(true_positives + false_negatives, 0) AS flag_recall
     FROM members GROUP BY snapshot_date, plan_type
 """
+
+_BANDS = {
+    **{name: name for name in CATEGORIES},
+    **{name: f"floor(log2(floor({name}) + 1.5))::VARCHAR" for name in LONG_TAILED},
+}
+_BANDED = " UNION ALL ".join(
+    f"SELECT event_time, '{name}' AS feature, {band} AS band FROM members"
+    for name, band in _BANDS.items()
+)
+
+FEATURE_DRIFT = f"""
+    {WITH_STAGING},
+    members AS (
+        FROM ({features_of("staged_orders", "[DATE '2024-04-01', DATE '2024-06-30']")})
+        WHERE days_on_platform >= 0
+    ),
+    shares AS (
+        SELECT feature, trained / sum(trained) OVER (PARTITION BY feature) AS before,
+               scored / sum(scored) OVER (PARTITION BY feature) AS now
+        FROM (SELECT feature, count(*) FILTER (event_time = '2024-04-01') + 0.5 AS trained,
+                     count(*) FILTER (event_time = '2024-06-30') + 0.5 AS scored
+              FROM ({_BANDED}) GROUP BY feature, band)
+    )
+    SELECT feature, count(*) AS bands,
+           round(sum((now - before) * ln(now / before)), 6) AS stability_index,
+           CASE WHEN stability_index > 0.25 THEN 'drifted'
+                WHEN stability_index > 0.1 THEN 'shifting' ELSE 'stable' END AS status
+    FROM shares GROUP BY feature
+"""

@@ -3,12 +3,13 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermason.functions.dates import weekly_dates
 from ordermason.operators import labels
 from ordermason.plans import features
-from ordermason.plans.inputs import Inputs
 from ordermason.queries import REPORT_DATE
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 _BACKFILL_WEEKS = 26
@@ -58,12 +59,7 @@ def feature_store_evolve(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The earlier system's history followed by a snapshot with today's wider feature set."""
-    inputs = Inputs(spark, data_dir)
-    store = features.FeatureStore(
-        Warehouse.scratch(spark),
-        features={**features.FEATURE_TYPES, "event_time": "date"},
-        retired=["orders_l7d", "write_id"],
-    )
+    inputs, store = Inputs(spark, data_dir), features.FeatureStore(Warehouse.scratch(spark))
     store.import_history(inputs.table("feature_history"))
     store.append(features.features_on(inputs, as_of))
-    return store.read()
+    return store.read().withColumn("event_time", F.col("event_time").cast("date"))

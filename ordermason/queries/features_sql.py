@@ -10,12 +10,15 @@ def features_of(orders: str, dates: str) -> str:
     return f"""
         WITH snapshots AS (SELECT *, unnest({dates}) AS event_time FROM current_contractors),
         seen AS (
-            SELECT s.*, event_time - o.created_date AS age, is_completed, is_cancelled, total_amount,
+            SELECT s.*, event_time - o.created_date AS age,
+                   is_completed, is_cancelled, total_amount,
                    o.created_date - lag(o.created_date) OVER (
-                       PARTITION BY s.contractor_id, event_time, is_completed ORDER BY o.created_date
+                       PARTITION BY s.contractor_id, event_time, is_completed
+                       ORDER BY o.created_date
                    ) AS gap
             FROM snapshots s
-            LEFT JOIN {orders} o ON o.contractor_id = s.contractor_id AND o.created_date <= event_time
+            LEFT JOIN {orders} o
+                ON o.contractor_id = s.contractor_id AND o.created_date <= event_time
         )
         SELECT contractor_id AS record_id, event_time, plan_type, plan_tier, region,
                (event_time - created_date)::INTEGER AS days_on_platform,
@@ -47,7 +50,8 @@ def features_of(orders: str, dates: str) -> str:
 def _in_store_types(dates: str, time_type: str) -> str:
     whole = ("plan_tier", "days_on_platform", "months_on_platform", "days_since_last_order")
     money = ("spend_l30d", "spend_l90d", "spend_lifetime", "spend_mom_delta")
-    types = {"event_time": time_type} | dict.fromkeys(whole, "BIGINT") | dict.fromkeys(money, "DOUBLE")
+    types = dict.fromkeys(whole, "BIGINT") | dict.fromkeys(money, "DOUBLE")
+    types["event_time"] = time_type
     casts = ", ".join(f"{name}::{data_type} AS {name}" for name, data_type in types.items())
     return f"SELECT * REPLACE ({casts}) FROM ({features_of('staged_orders', dates)})"
 
@@ -55,7 +59,8 @@ def _in_store_types(dates: str, time_type: str) -> str:
 def _churned(day: str) -> str:
     return f"""
         CASE WHEN EXISTS (FROM purchases o WHERE o.contractor_id = r.record_id
-                          AND o.created_date BETWEEN {day} + 1 AND least({day} + 90, '2024-06-30'))
+                          AND o.created_date BETWEEN {day} + 1 AND {day} + 90
+                          AND o.created_date <= '2024-06-30')
              THEN 0 WHEN r.record_id IS NOT NULL AND {day} + 90 <= '2024-06-30' THEN 1 END
     """
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ordermason.functions.frames import union_labelled
 from ordermason.operators import estimates, raw_reports
 from ordermason.plans import branch_files, models
-from ordermason.plans.inputs import Inputs
+from ordermason.schemas import FEED_COLUMNS
 from ordermason.sources.csv_files import export_result
 from ordermason.sources.drifting_csv import DriftingFiles
-from ordermason.sources.schemas import FEED_COLUMNS
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 

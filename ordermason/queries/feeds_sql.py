@@ -16,7 +16,9 @@ _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _FEEDS = "('orders', 'contractors', 'order_items')"
 
 _WITH_CELLS = f"""
-    WITH files AS (SELECT DISTINCT file_path, split_part(file_path, '/', 1) AS feed FROM feed_lines),
+    WITH files AS (
+        SELECT DISTINCT file_path, split_part(file_path, '/', 1) AS feed FROM feed_lines
+    ),
     lines AS (
         SELECT *, split_part(file_path, '/', 1) AS feed,
                line_no = min(line_no) OVER (PARTITION BY file_path) AS is_header,
@@ -98,9 +100,10 @@ INGEST_DRIFTING_FEEDS = f"""
     kept AS (
         SELECT feed, file_path, line_no FROM cells GROUP BY ALL
         HAVING CASE feed
-            WHEN 'orders' THEN {_cell("order_id")} IS NOT NULL AND {_cell("contractor_id")} IS NOT NULL
-                AND {money(_cell("total_amount"))} >= 0
-            WHEN 'contractors' THEN {_cell("contractor_id")} IS NOT NULL AND {_cell("name")} IS NOT NULL
+            WHEN 'orders' THEN {_cell("order_id")} IS NOT NULL
+                AND {_cell("contractor_id")} IS NOT NULL AND {money(_cell("total_amount"))} >= 0
+            WHEN 'contractors' THEN {_cell("contractor_id")} IS NOT NULL
+                AND {_cell("name")} IS NOT NULL
             ELSE {_cell("item_id")} IS NOT NULL AND {_cell("order_id")} IS NOT NULL
                 AND {quantity(_cell("quantity"))} > 0 AND {money(_cell("unit_price"))} > 0 END
     ),
@@ -116,8 +119,10 @@ INGEST_DRIFTING_FEEDS = f"""
     SELECT feed, column_name, (SELECT count(*) FROM kept k WHERE k.feed = c.feed) AS staged_rows,
            coalesce(filled_rows, 0) AS filled_rows,
            NOT list_contains(CASE feed
-               WHEN 'orders' THEN ['order_id', 'contractor_id', 'created_at', 'status', 'total_amount']
-               WHEN 'contractors' THEN ['contractor_id', 'name', 'region', 'plan_type', 'created_at']
+               WHEN 'orders'
+               THEN ['order_id', 'contractor_id', 'created_at', 'status', 'total_amount']
+               WHEN 'contractors'
+               THEN ['contractor_id', 'name', 'region', 'plan_type', 'created_at']
                ELSE ['item_id', 'order_id', 'product_id', 'quantity', 'unit_price']
            END, column_name) AS passed_through
     FROM (SELECT DISTINCT feed, column_name FROM header_columns WHERE feed IN {_FEEDS}) c

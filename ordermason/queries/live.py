@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermason.plans.inputs import Inputs
 from ordermason.queries import REPORT_DATE
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.churn_alerts import ChurnRiskAlerts
 from ordermason.streaming.drop_quality import DropQuality

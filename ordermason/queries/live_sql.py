@@ -19,7 +19,8 @@ ORDER_RECONCILIATION_STREAM = f"""
                 WHEN abs(header_amount - amount) > 0.01 THEN 'amount_discrepancy' END AS issue,
            header_amount, coalesce(amount, 0) AS line_total, coalesce(lines, 0) AS line_item_count,
            header_amount - line_total AS amount_variance
-    FROM (SELECT order_id, first(total_amount ORDER BY loaded_at DESC, total_amount DESC) AS header_amount
+    FROM (SELECT order_id,
+                 first(total_amount ORDER BY loaded_at DESC, total_amount DESC) AS header_amount
           FROM staged_orders GROUP BY order_id)
     FULL JOIN (SELECT order_id, sum(line_amount) AS amount, count(*) AS lines
                FROM staged_items GROUP BY order_id) USING (order_id)
@@ -29,8 +30,10 @@ ORDER_RECONCILIATION_STREAM = f"""
 CHURN_RISK_ALERT_STREAM = f"""
     {WITH_STAGING}
     SELECT contractor_id, created_date AS last_order_date, created_date + 61 AS alert_date,
-           lead(created_date) OVER (PARTITION BY contractor_id ORDER BY created_date) AS recovered_date
-    FROM (SELECT DISTINCT contractor_id, created_date FROM purchases WHERE created_date <= '2024-06-30')
+           lead(created_date) OVER (PARTITION BY contractor_id ORDER BY created_date)
+               AS recovered_date
+    FROM (SELECT DISTINCT contractor_id, created_date FROM purchases
+          WHERE created_date <= '2024-06-30')
     QUALIFY alert_date < coalesce(recovered_date, '2024-07-01')
 """
 
@@ -43,7 +46,8 @@ DROP_QUALITY_STREAM = f"""
     )
     SELECT loaded_at, row_count, row_count - count(order_id) AS dropped_rows,
            count(order_id) FILTER (created_at IS NULL) AS undated_rows,
-           count(*) FILTER (status NOT IN ('completed', 'cancelled', 'pending')) AS invalid_status_rows,
+           count(*) FILTER (status NOT IN ('completed', 'cancelled', 'pending'))
+               AS invalid_status_rows,
            count(*) FILTER (is_unknown) AS unknown_contractor_rows,
            count(*) FILTER (is_repeat) AS repeated_id_rows
     FROM (SELECT {utc("loaded_at")} AS loaded_at, count(*) AS row_count FROM raw_orders GROUP BY 1)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ordermason.functions.dates import month_start
 from ordermason.operators import marts
 from ordermason.plans import contractors, facts, models
-from ordermason.plans.inputs import Inputs
 from ordermason.queries import REPORT_DATE
-from ordermason.sources.schemas import FEEDS
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 
@@ -54,8 +53,7 @@ def mart_contractor_metrics(
 def build_marts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Publish all six models, and report the control totals that a reader then finds."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    for feed in FEEDS:
-        models.register_raw_table(warehouse, inputs, feed)
+    models.ensure_raw_tables(warehouse, inputs)
     models.build_marts(warehouse, as_of)
     return models.control_totals(warehouse)
 
@@ -75,7 +73,7 @@ def order_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging the order events, with the id of the event behind a changed row."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     facts.store_fact(warehouse, inputs.orders(), inputs.items())
-    facts.merge_order_changes(warehouse, inputs.table("order_changes"), inputs.items())
+    facts.merge_order_changes(warehouse, inputs, inputs.table("order_changes"))
     return facts.fact_table(warehouse).read().select(*marts.FACT_COLUMNS, "change_id")
 
 

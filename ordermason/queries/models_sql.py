@@ -11,7 +11,8 @@ def fact_of(orders: str, extra: str = "") -> str:
                coalesce(amount, 0)::DECIMAL(38, 2) AS calculated_total_amount,
                (total_amount - coalesce(amount, 0))::DECIMAL(38, 2) AS amount_variance,
                abs(total_amount - coalesce(amount, 0)) > 0.01 AS has_amount_discrepancy,
-               coalesce(lines, 0) AS line_item_count, coalesce(units, 0)::BIGINT AS total_units, {extra}
+               coalesce(lines, 0) AS line_item_count, coalesce(units, 0)::BIGINT AS total_units,
+               {extra}
         FROM {orders}
         LEFT JOIN (SELECT order_id, count(*) AS lines, sum(quantity) AS units,
                           sum(line_amount) AS amount
@@ -49,7 +50,7 @@ WITH_MODELS = f"""
         LEFT JOIN (SELECT contractor_id, min(created_date) AS earliest, max(created_date) AS latest,
                           count(*) AS bought, sum(total_amount) AS spend,
                           (DATE '2024-06-30' - max(created_date))::INTEGER AS idle
-                   FROM staged_orders WHERE is_completed GROUP BY contractor_id) USING (contractor_id)
+                   FROM staged_orders WHERE is_completed GROUP BY 1) USING (contractor_id)
     ),
     order_gaps AS (
         SELECT contractor_id, created_date - lag(created_date)
@@ -57,8 +58,8 @@ WITH_MODELS = f"""
         FROM purchases
     ),
     mart_contractor_metrics AS (
-        SELECT contractor_id, contractor_name, region, plan_type, plan_tier, contractor_created_date,
-               days_on_platform, activity_status, is_at_churn_risk,
+        SELECT contractor_id, contractor_name, region, plan_type, plan_tier,
+               contractor_created_date, days_on_platform, activity_status, is_at_churn_risk,
                coalesce(placed, 0) AS total_orders, coalesce(bought, 0) AS completed_orders,
                coalesce(cancelled, 0) AS cancelled_orders, coalesce(spend, 0) AS total_spend,
                smallest AS min_order_amount, largest AS max_order_amount,
@@ -67,7 +68,8 @@ WITH_MODELS = f"""
                {ratio("100 * cancelled", "placed", 1)}::DOUBLE AS cancellation_rate_pct,
                earliest AS first_order_date, latest AS last_order_date, days_since_last_order
         FROM dim_contractors
-        LEFT JOIN (SELECT contractor_id, count(*) AS placed, count(*) FILTER (is_completed) AS bought,
+        LEFT JOIN (SELECT contractor_id, count(*) AS placed,
+                          count(*) FILTER (is_completed) AS bought,
                           count(*) FILTER (is_cancelled) AS cancelled,
                           {total("total_amount", "is_completed")} AS spend,
                           min(total_amount) FILTER (is_completed) AS smallest,
@@ -135,16 +137,18 @@ WITH_PLAN_PERIODS = f"""
         SELECT contractor_id, plan_type, NULL::TIMESTAMP AS valid_from FROM current_contractors
         UNION ALL
         SELECT contractor_id, plan_type, updated_at FROM edits
-        QUALIFY row_number() OVER (PARTITION BY contractor_id, updated_at ORDER BY update_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY contractor_id, updated_at ORDER BY update_id DESC) = 1
     ),
     starts AS (
         SELECT * FROM states
         WINDOW timeline AS (PARTITION BY contractor_id ORDER BY valid_from NULLS FIRST)
-        QUALIFY row_number() OVER timeline = 1 OR lag(plan_type) OVER timeline IS DISTINCT FROM plan_type
+        QUALIFY row_number() OVER timeline = 1
+            OR lag(plan_type) OVER timeline IS DISTINCT FROM plan_type
     ),
     periods AS (
-        SELECT contractor_id, (row_number() OVER in_order)::INTEGER AS version, plan_type, valid_from,
-               lead(valid_from) OVER in_order AS valid_to,
+        SELECT contractor_id, (row_number() OVER in_order)::INTEGER AS version, plan_type,
+               valid_from, lead(valid_from) OVER in_order AS valid_to,
                lead(valid_from) OVER in_order IS NULL AS is_current
         FROM starts
         WINDOW in_order AS (PARTITION BY contractor_id ORDER BY valid_from NULLS FIRST)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermason.operators import alarms
-from ordermason.plans.inputs import Inputs
 from ordermason.plans.monitoring import queue_notifications
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.alarms import JobFailureAlarm, JobRunawayAlarm
 

@@ -5,11 +5,12 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermason.functions.dates import end_of_day
+from ordermason.functions.frames import union_labelled
 from ordermason.operators import freshness, marts, products, quality, spikes
 from ordermason.operators.constraints import DeclaredChecks
 from ordermason.plans import quality as gates
-from ordermason.plans.inputs import Inputs
 from ordermason.queries import REPORT_DATE
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 
@@ -43,6 +44,13 @@ def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _declared_checks(spark, data_dir).unique()
 
 
+def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key that a feed has sent more than once, with the columns in which its rows disagree."""
+    feeds = Inputs(spark, data_dir).raw_feeds()
+    found = {feed: quality.feed_conflicts(raw, feed) for feed, raw in feeds.items()}
+    return union_labelled("feed", found)
+
+
 def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a null in a column that their model declares as required."""
     return _declared_checks(spark, data_dir).not_null()

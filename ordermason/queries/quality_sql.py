@@ -6,6 +6,7 @@ from ordermason.queries.staging_sql import WITH_STAGING, total, utc
 _STATUSES = "('completed', 'cancelled', 'pending')"
 _REGIONS = "('northeast', 'southeast', 'midwest', 'west', 'southwest')"
 _PLANS = "('starter', 'professional', 'enterprise')"
+_PROFILE = ("contractor_name", "region", "plan_type", "created_date")
 
 # The required columns of each model; the first is its key.
 _REQUIRED = {
@@ -64,7 +65,9 @@ _RELATIONSHIPS = {
 
 _FAILS_WHEN = {
     "completed_order_no_line_items": "is_completed AND line_item_count = 0",
-    "duplicate_order_id": "order_id IN (SELECT order_id FROM fct_orders GROUP BY 1 HAVING count(*) > 1)",
+    "duplicate_order_id": (
+        "order_id IN (SELECT order_id FROM fct_orders GROUP BY 1 HAVING count(*) > 1)"
+    ),
     "future_dated_order": "created_at > TIMESTAMP '2024-06-30 23:59:59'",
     "invalid_status": f"status NOT IN {_STATUSES}",
     "missing_contractor_in_dim": "contractor_id NOT IN (SELECT contractor_id FROM stg_contractors)",
@@ -104,9 +107,9 @@ def _all_of(checks: dict[str, str]) -> str:
     return WITH_MODELS + " UNION ALL ".join(checks.values())
 
 
-def _counted(checks: dict[str, str], severity: str) -> str:
+def _counted(checks: dict[str, str], level: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS check_name, '{severity}' AS severity, count(*) AS failures FROM ({sql})"
+        f"FROM ({sql}) SELECT '{name}' AS check_name, '{level}' AS severity, count(*) AS failures"
         for name, sql in checks.items()
     )
 
@@ -118,6 +121,25 @@ RELATIONSHIP_CHECKS = _all_of(_RELATIONSHIPS)
 FACT_ERROR_SUITE = _all_of(_ERRORS)
 FACT_WARNING_SUITE = _all_of(_WARNINGS)
 
+
+def _conflicts(feed: str, key: str, *fields: str) -> str:
+    names = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in fields)
+    return f"""
+        SELECT '{feed}' AS feed, {key} AS key_value, count(*) AS row_count,
+               concat_ws(',', {names}) AS conflicting_columns
+        FROM stg_{feed} GROUP BY {key} HAVING count(*) > 1
+    """
+
+
+REPEATED_KEY_CONFLICTS = f"""
+    {WITH_MODELS}
+    {_conflicts("orders", "order_id", "contractor_id", "created_at", "status", "total_amount")}
+    UNION ALL
+    {_conflicts("order_items", "item_id", "order_id", "product_id", "quantity", "unit_price")}
+    UNION ALL
+    {_conflicts("contractors", "contractor_id", *_PROFILE)}
+"""
+
 QUALITY_GATE = f"""
     {WITH_MODELS}
     SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status,
@@ -148,7 +170,8 @@ _WITH_LOADS = f"""
 SOURCE_FRESHNESS = f"""
     {_WITH_LOADS}
     SELECT feed, max(loaded_at) AS last_loaded_at,
-           date_diff('microsecond', last_loaded_at, TIMESTAMP '2024-07-01 12:00:00') / 3.6e9 AS age_hours,
+           date_diff('microsecond', last_loaded_at, TIMESTAMP '2024-07-01 12:00:00') / 3.6e9
+               AS age_hours,
            CASE WHEN coalesce(age_hours > 48, true) THEN 'error' WHEN age_hours > 24 THEN 'warn'
                 ELSE 'pass' END AS status
     FROM (VALUES ('orders'), ('contractors'), ('order_items')) feeds(feed)
@@ -188,7 +211,8 @@ SPIKE_FACTOR_BACKTEST = f"""
     )
     SELECT region, plan_type, factor, count(*) AS eligible_weeks,
            count(*) FILTER (12 * placed > factor * earlier) AS flagged_weeks,
-           count(DISTINCT contractor_id) FILTER (12 * placed > factor * earlier) AS flagged_contractors,
+           count(DISTINCT contractor_id) FILTER (12 * placed > factor * earlier)
+               AS flagged_contractors,
            flagged_weeks / eligible_weeks AS flag_rate
     FROM (SELECT *, unnest([2, 3, 4, 5]) AS factor FROM weeks)
     JOIN current_contractors USING (contractor_id)

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermason.operators import activity, estimates, retention
-from ordermason.plans.inputs import Inputs
 from ordermason.queries import REPORT_DATE
+from ordermason.sources.inputs import Inputs
 
 
 def first_order_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,8 +97,8 @@ _WITH_TRANSITIONS = f"""
     ),
     transitions AS (
         SELECT month_end, plan_type, from_status, status AS to_status, count(*) AS contractor_count
-        FROM (SELECT *, lag(status) OVER (PARTITION BY contractor_id ORDER BY month_end) AS from_status
-              FROM statuses)
+        FROM (SELECT *, lag(status) OVER in_order AS from_status FROM statuses
+              WINDOW in_order AS (PARTITION BY contractor_id ORDER BY month_end))
         WHERE from_status IS NOT NULL GROUP BY ALL
     )
 """
@@ -109,17 +109,19 @@ _EACH_STATUS = "unnest(['never_ordered', 'active', 'at_risk', 'churned'])"
 
 ACTIVITY_STATUS_FORECAST = f"""
     {_WITH_TRANSITIONS},
-    by_target AS (SELECT *, {_EACH_STATUS} AS target FROM transitions),
+    by_target AS (
+        SELECT *, if(to_status = target, contractor_count, 0) AS arrivals
+        FROM (SELECT *, {_EACH_STATUS} AS target FROM transitions)
+    ),
     chances AS (
         SELECT plan_type, source, target,
-               coalesce(sum(contractor_count * (to_status = target)::INTEGER) FILTER (from_status = source)
+               coalesce(sum(arrivals) FILTER (from_status = source)
                             / sum(contractor_count) FILTER (from_status = source),
                         (source = target)::INTEGER) AS chance
         FROM (SELECT *, {_EACH_STATUS} AS source FROM by_target) GROUP BY 1, 2, 3
     ),
     forecast(plan_type, months_ahead, activity_status, expected_contractors) AS (
-        SELECT plan_type, 0, target,
-               sum(contractor_count * (to_status = target AND month_end = '2024-06-30')::INTEGER)::DOUBLE
+        SELECT plan_type, 0, target, (sum(arrivals) FILTER (month_end = '2024-06-30'))::DOUBLE
         FROM by_target GROUP BY plan_type, target
         UNION ALL
         SELECT f.plan_type, months_ahead + 1, target, sum(expected_contractors * chance)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermason.operators import estimates, plan_history, products, revenue
 from ordermason.plans.contractors import store_plan_history
-from ordermason.plans.inputs import Inputs
 from ordermason.queries import REPORT_DATE
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 
@@ -21,6 +21,14 @@ def mrr_movements(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
     return revenue.mrr_movements(Inputs(spark, data_dir).orders(), as_of)
 
 
+def net_revenue_retention(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Per month and plan, how much of the revenue of a year earlier the same buyers still bring."""
+    inputs = Inputs(spark, data_dir)
+    return revenue.net_revenue_retention(inputs.orders(), inputs.current_contractors(), as_of)
+
+
 def mrr_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each month's revenue changed after its close, because orders arrived late."""
     return revenue.mrr_restatement(Inputs(spark, data_dir).orders(keep=["loaded_at"]))
@@ -53,6 +61,12 @@ def revenue_by_plan_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_history.revenue_by_plan_at_order(inputs.orders(), history)
 
 
+def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the upgrades, downgrades and other moves between plans."""
+    history = store_plan_history(Warehouse.scratch(spark), Inputs(spark, data_dir))
+    return plan_history.plan_migrations(history)
+
+
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value per region and plan."""
     inputs = Inputs(spark, data_dir)

@@ -33,6 +33,27 @@ MRR_MOVEMENTS = f"""
     FROM spend GROUP BY spend.month
 """
 
+NET_REVENUE_RETENTION = f"""
+    {WITH_STAGING},
+    monthly AS (
+        SELECT contractor_id, created_month, sum(total_amount) AS spend FROM purchases GROUP BY ALL
+    ),
+    pairs AS (
+        SELECT base.contractor_id, strftime(base.created_month, '2024-%m') AS month,
+               base.spend AS before, coalesce(later.spend, 0) AS now
+        FROM monthly base
+        LEFT JOIN monthly later ON later.contractor_id = base.contractor_id
+            AND later.created_month = base.created_month + INTERVAL 1 YEAR
+        WHERE base.created_month BETWEEN '2023-01-01' AND '2023-06-01' AND base.spend > 0
+    )
+    SELECT month, plan_type, count(*) AS base_contractors,
+           count(*) FILTER (now > 0) AS retained_contractors,
+           {total("before")} AS base_mrr, {total("now")} AS retained_mrr,
+           {ratio("100 * retained_mrr", "base_mrr", 1)}::DOUBLE AS net_retention_pct,
+           {ratio("100 * sum(least(before, now))", "base_mrr", 1)}::DOUBLE AS gross_retention_pct
+    FROM pairs JOIN current_contractors USING (contractor_id) GROUP BY month, plan_type
+"""
+
 MRR_RESTATEMENT = f"""
     {WITH_STAGING}
     SELECT strftime(created_month, '%Y-%m') AS month,
@@ -47,7 +68,8 @@ MRR_RESTATEMENT = f"""
 DAILY_REVENUE_CALENDAR = f"""
     {WITH_STAGING}
     SELECT calendar_date, count(*) FILTER (created_date = calendar_date) AS order_count,
-           count(DISTINCT contractor_id) FILTER (created_date = calendar_date) AS active_contractors,
+           count(DISTINCT contractor_id) FILTER (created_date = calendar_date)
+               AS active_contractors,
            {total("total_amount", "created_date = calendar_date")} AS spend,
            {total("total_amount")} AS spend_l30d,
            {total("total_amount", "created_month = date_trunc('month', calendar_date)")}
@@ -92,16 +114,32 @@ REVENUE_BY_PLAN_AT_ORDER = f"""
     GROUP BY created_month, plan_type
 """
 
+_PLANS = "['starter', 'professional', 'enterprise']"
+
+PLAN_MIGRATIONS = f"""
+    {WITH_PLAN_PERIODS},
+    moves AS (
+        SELECT *, lag(plan_type) OVER (PARTITION BY contractor_id ORDER BY version) AS from_plan,
+               list_position({_PLANS}, plan_type) - list_position({_PLANS}, from_plan) AS rise
+        FROM periods QUALIFY version > 1
+    )
+    SELECT strftime(valid_from, '%Y-%m') AS month, from_plan, plan_type AS to_plan,
+           CASE WHEN rise > 0 THEN 'upgrade' WHEN rise < 0 THEN 'downgrade' ELSE 'other'
+           END AS direction,
+           count(*) AS move_count, count(DISTINCT contractor_id) AS contractor_count
+    FROM moves GROUP BY ALL
+"""
+
 TOP_PRODUCTS_BY_REGION = f"""
     {WITH_STAGING}
-    SELECT region,
-           (row_number() OVER (PARTITION BY region ORDER BY sum(line_amount) DESC, product_id))::INTEGER
-               AS spend_rank,
+    SELECT region, (row_number() OVER by_spend)::INTEGER AS spend_rank,
            product_id, sum(line_amount) AS line_spend, sum(quantity)::BIGINT AS total_units,
            count(DISTINCT order_id) AS order_count
     FROM staged_items
     JOIN (SELECT DISTINCT order_id, region
           FROM staged_orders JOIN current_contractors USING (contractor_id)
           WHERE is_completed) USING (order_id)
-    GROUP BY region, product_id QUALIFY spend_rank <= 10
+    GROUP BY region, product_id
+    WINDOW by_spend AS (PARTITION BY region ORDER BY sum(line_amount) DESC, product_id)
+    QUALIFY spend_rank <= 10
 """

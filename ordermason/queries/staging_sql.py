@@ -1,7 +1,7 @@
 """The cleaning rules in DuckDB SQL, on which the other ``_sql`` modules build.
 
-These statements say what a result is in the plainest way, without regard for scale. They expect each
-input table as a view under its own name.
+These statements say what a result is in the plainest way, without regard for scale. They expect
+each input table as a view under its own name.
 """
 
 NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -118,10 +118,13 @@ WITH_STAGING = f"""
                      plan_type DESC NULLS LAST, created_date DESC NULLS LAST) = 1
     ),
     purchases AS (SELECT * FROM staged_orders WHERE is_completed AND created_date IS NOT NULL),
-    order_events AS ({clean_orders("order_changes", f"{utc('changed_at')} AS changed_at, change_id")}),
+    order_events AS (
+        {clean_orders("order_changes", f"{utc('changed_at')} AS changed_at, change_id")}
+    ),
     winning_events AS (
         SELECT * FROM order_events
-        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1
     ),
     orders_after_events AS (
         SELECT * FROM staged_orders WHERE order_id NOT IN (SELECT order_id FROM winning_events)

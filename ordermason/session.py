@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
+# Settings that only take effect when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream batch generates more classes than the default cache holds, and would compile them
+    # again every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 PREFERRED_SETTINGS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,17 +33,15 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs, or join the running one. The cluster decides its size."""
-    startup = {
-        "spark.ui.enabled": "false",
-        # Recording the Python call site of every column expression doubles the time to build a plan.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("ordermason").config(map={**startup, **(settings or {})})
+    builder = SparkSession.builder.appName("ordermason")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
@@ -43,7 +51,11 @@ def configure(spark: SparkSession) -> SparkSession:
     Feed times carry no zone and mean UTC, so any other session zone would shift days and months.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if _is_local(spark):
+        # The default of 200 would give every stream 200 state stores on a single machine.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -53,7 +65,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = tempfile.mkdtemp(prefix="ordermason-")
         spark.sparkContext.setCheckpointDir(shared)
@@ -69,9 +81,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for one block; lost partitions are recomputed."""
+    """Keep ``rows`` on the executors for one block; lost partitions are recomputed.
+
+    They are computed up front, so that Spark knows their true size when it plans a join with them.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
@@ -81,7 +97,10 @@ def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Submit the independent Spark jobs of ``work(item)`` at once, so they share the cluster."""
-    items = list(items)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return {item: future.result() for item, future in zip(items, running)}
+        jobs = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: job.result() for item, job in jobs.items()}
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ordermason.schemas import FEED_COLUMNS
 from ordermason.sources import files
-from ordermason.sources.schemas import FEED_COLUMNS
 
 # Quotes inside a field are doubled, and padding is data.
 _DIALECT = {
@@ -20,7 +20,7 @@ _DIALECT = {
 _READING = {
     **_DIALECT,
     "recursiveFileLookup": True,
-    # Spark places fields by position. This makes it fail on a file whose header is not the schema's.
+    # Spark places fields by position. This makes it fail on a file with another header.
     "enforceSchema": False,
     # With a marker that never occurs, an empty field is null while "" stays empty text.
     "nullValue": "\u0000",
@@ -49,12 +49,6 @@ def export_result(rows: DataFrame, results: str) -> DataFrame:
     return read_csv(rows.sparkSession, folder, rows.schema, multiline=True)
 
 
-def read_feed(spark: SparkSession, folder: str, feed: str, multiline: bool = False) -> DataFrame:
-    """All CSV files of ``feed`` under ``folder``, as text columns with lower-case names."""
-    schema = _layout(spark, folder, feed)
-    return _with_clean_names(read_csv(spark, folder, schema, multiline))
-
-
 def stream_feed(
     spark: SparkSession,
     folder: str,
@@ -62,34 +56,37 @@ def stream_feed(
     multiline: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Like :func:`read_feed`, as a stream of new files. A file must not change once it is there."""
-    reader = spark.readStream.schema(_layout(spark, folder, feed))
+    """The new CSV files of ``feed`` under ``folder``, as text columns with lower-case names.
+
+    A file must not change once it is there. The header may change between two starts of a stream,
+    but the files that one start finds must share it.
+    """
+    layout = _layout(spark, folder, feed)
+    reader = spark.readStream.schema(layout)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     reader = reader.options(**_READING, multiLine=multiline, maxFileAge=files.ANY_AGE)
-    return _with_clean_names(reader.csv(folder))
+    return reader.csv(folder).toDF(*map(_clean_name, layout.names))
 
 
 def _layout(spark: SparkSession, folder: str, feed: str) -> StructType:
     """The header of the newest file, which must name all the feed's columns and may add others."""
-    newest = files.exists(spark, folder) and (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .orderBy(F.desc("modificationTime"), F.desc("path"))
-        .select("path")
-        .first()
-    )
-    if not newest:
+    newest = _newest_file(spark, folder)
+    if newest is None:
         raise FileNotFoundError(f"The {feed} feed has no file in {folder}.")
-    header = next(csv.reader([files.first_line(spark, unquote(newest.path))]))
+    header = next(csv.reader([files.first_line(spark, newest)]))
     if missing := set(FEED_COLUMNS[feed]) - set(map(_clean_name, header)):
-        raise ValueError(f"{newest.path} lacks the columns {', '.join(sorted(missing))}.")
+        raise ValueError(f"{newest} lacks the columns {', '.join(sorted(missing))}.")
     return StructType([StructField(name, StringType()) for name in header])
 
 
-def _clean_name(name: str) -> str:
-    return name.strip(" ").lower()
+def _newest_file(spark: SparkSession, folder: str) -> str | None:
+    if not files.exists(spark, folder):
+        return None
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    newest = listing.orderBy(F.desc("modificationTime"), F.desc("path")).select("path").first()
+    return unquote(newest.path) if newest else None
 
 
-def _with_clean_names(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*map(_clean_name, rows.columns))
+def _clean_name(name: str) -> str:
+    return name.strip(" ").lower()

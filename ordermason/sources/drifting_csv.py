@@ -1,13 +1,13 @@
 """CSV files whose headers differ from file to file, as the branch offices send them.
 
 Spark's CSV reader places fields by position, which swaps values as soon as one file orders its
-columns differently. Here files are handled as lines (``file_path``, ``line_no``, ``line_text``), and
-each line is joined to its own file's header. Any number of layouts takes one pass, and a large file
-is spread over many tasks.
+columns differently. Here files are handled as lines (``file_path``, ``line_no``, ``line_text``),
+and each line is joined to its own file's header. Any number of layouts takes one pass, and a large
+file is spread over many tasks.
 
-A path is ``<feed>/<drop>/<file>``. The first line that is not blank is the header, whose names count
-trimmed and lower-cased. No field spans lines, and an empty field is null. A line is malformed if its
-quoting is broken or if it has more or fewer fields than the header.
+A path is ``<feed>/<drop>/<file>``. The first line that is not blank is the header, whose names
+count trimmed and lower-cased. No field spans lines, and an empty field is null. A line is malformed
+if its quoting is broken or if it has more or fewer fields than the header.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,23 +15,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermason.functions import parsing
-from ordermason.functions.numbers import or_zero
+from ordermason.operators.keys import lookup
 from ordermason.session import materialize
 from ordermason.sources import files
 
 # More distinct names than this mean that data lines are being taken for headers.
 MAX_COLUMNS = 10_000
 
-# Inferable types, narrowest first, each with its bit in the set of types that a value fits.
-_TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "timestamp": 8}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def read_lines(spark: SparkSession, root: str, drops: Sequence[str] = ("",)) -> DataFrame:
-    """The lines of the CSV files in some ``drops`` under ``root``, with paths relative to ``root``.
+    """The numbered lines of the CSV files in some ``drops`` under ``root``, with relative paths.
 
-    ``line_no`` orders the lines of a file but does not count them.
+    A task sees only its own block of a file, so it numbers lines on from where the blocks before it
+    end. The lines are written out once, because a second read could cut the blocks differently.
     """
     root = files.qualified(spark, root)
     folders = [f"{root}/{drop}" for drop in drops]
@@ -39,11 +37,18 @@ def read_lines(spark: SparkSession, root: str, drops: Sequence[str] = ("",)) ->
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     # Spark may spell the scheme's slashes differently, so the root is dropped by its depth.
     depth = len([part for part in root.split("/") if part])
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return text.select(
-        F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "").alias("file_path"),
-        position.alias("line_no"),
-        F.col("value").alias("line_text"),
+    lines = materialize(
+        text.select(
+            F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("block"))
+    shifts = lines.groupBy("file_path", "block").agg((lines_so_far - F.max("id")).alias("shift"))
+    return lookup(lines, shifts, ["file_path", "block"], "inner").select(
+        "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
@@ -72,11 +77,23 @@ class DriftingFiles:
         self._lines = lines
         self._headers = materialize(_headers(lines))
 
+    def files(self) -> DataFrame:
+        """The ``feed``, ``drop_folder`` and ``file_path`` of every file."""
+        return self._headers.select("feed", "drop_folder", "file_path")
+
+    def header_names(self) -> DataFrame:
+        """:meth:`files`, once per ``column_name``; of a repeated name, the first counts."""
+        return (
+            self._headers.select("*", F.posexplode("names").alias("position", "column_name"))
+            .where("column_name != '' AND position = array_position(names, column_name) - 1")
+            .select("feed", "drop_folder", "file_path", "position", "column_name")
+        )
+
     def columns(self) -> dict[str, dict[str, bool]]:
         """Per feed, the names in any header, oldest first, and whether the newest file has them."""
         is_current = F.col("last_file") == F.max("last_file").over(Window.partitionBy("feed"))
         appearances = (
-            self._named_columns()
+            self.header_names()
             .groupBy("feed", "column_name")
             .agg(
                 F.min(F.struct("file_path", "position")).alias("first_seen"),
@@ -89,7 +106,9 @@ class DriftingFiles:
             names.setdefault(column.feed, {})[column.column_name] = column.is_current
         return names
 
-    def records(self, feed: str, columns: Mapping[str, str], source: str | None = None) -> DataFrame:
+    def records(
+        self, feed: str, columns: Mapping[str, str], source: str | None = None
+    ) -> DataFrame:
         """The well-formed lines of ``feed`` as a table with the given column names and types.
 
         A column that a file lacks is null there. ``source`` names an extra column for the path.
@@ -97,7 +116,7 @@ class DriftingFiles:
 
         def field(name: str, data_type: str) -> Column:
             text = F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-            return F.nullif(text, F.lit("")).try_cast(data_type).alias(name)
+            return F.when(~text.isin("", '""'), _unquoted(text)).try_cast(data_type).alias(name)
 
         path = [F.col("file_path").alias(source)] if source else []
         return (
@@ -106,6 +125,18 @@ class DriftingFiles:
             .select(*path, *[field(name, data_type) for name, data_type in columns.items()])
         )
 
+    def values(self) -> DataFrame:
+        """The ``file_path``, ``position`` and ``value`` of every field of every record.
+
+        A malformed line gives a single row without a position.
+        """
+        fields = F.when(F.col("is_record"), F.col("fields"))
+        return (
+            self._body()
+            .select("file_path", F.posexplode_outer(fields).alias("position", "value"))
+            .withColumn("value", _unquoted(F.col("value")))
+        )
+
     def malformed_lines(self) -> DataFrame:
         """The lines that are left out of every table, with what is wrong with each."""
         found, expected = F.array_size("fields"), F.array_size("names")
@@ -121,44 +152,6 @@ class DriftingFiles:
             .select("feed", "file_path", "line_no", problem.alias("problem"), "line_text")
         )
 
-    def column_statistics(self) -> DataFrame:
-        """What each drop folder holds per column; :func:`merged_columns` adds such rows up.
-
-        Each folder also has a row without a ``column_name``. It covers all the folder's files, and
-        its ``value_count`` is the number of malformed lines.
-        """
-        fields = F.when(F.col("is_record"), F.col("fields"))
-        values = (
-            self._body()
-            .select("file_path", F.posexplode_outer(fields).alias("position", "value"))
-            .withColumns({"position": F.coalesce("position", F.lit(-1)), "value": F.trim("value")})
-            .where(~F.col("value").eqNullSafe(""))
-            .groupBy("file_path", "position")
-            .agg(F.count("*").alias("value_count"), F.bit_and(_types_fitting("value")).alias("fits"))
-        )
-        whole_files = self._headers.select("feed", "file_path", F.lit(-1).alias("position"))
-        return (
-            self._named_columns()
-            .unionByName(whole_files, allowMissingColumns=True)
-            .join(values, ["file_path", "position"], "left")
-            .groupBy("feed", drop_of().alias("drop_folder"), "column_name")
-            .agg(
-                F.count("*").alias("file_count"),
-                F.min("file_path").alias("first_file"),
-                F.max("file_path").alias("last_file"),
-                or_zero(F.sum("value_count")).alias("value_count"),
-                F.bit_and("fits").alias("fits"),
-            )
-        )
-
-    def _named_columns(self) -> DataFrame:
-        """The named columns of every file; of a repeated name, the first counts."""
-        return (
-            self._headers.select("*", F.posexplode("names").alias("position", "column_name"))
-            .where("column_name != '' AND position = array_position(names, column_name) - 1")
-            .select("feed", "file_path", "position", "column_name")
-        )
-
     def _body(self) -> DataFrame:
         """The lines after the header that are not blank, split into ``fields``."""
         is_record = (F.array_size("fields") == F.array_size("names")).eqNullSafe(True)
@@ -171,76 +164,25 @@ class DriftingFiles:
         )
 
 
-def merged_columns(statistics: DataFrame) -> DataFrame:
-    """One row per feed and column, with the narrowest type that fits all its values.
-
-    ``state`` is ``vanished`` if the feed's newest file lacks the column, else ``added`` if its
-    oldest file does, else ``stable``.
-    """
-    whole_feed = Window.partitionBy("feed")
-    fitting = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
-    state = (
-        F.when(F.col("last_file") < F.max("last_file").over(whole_feed), "vanished")
-        .when(F.col("first_file") > F.min("first_file").over(whole_feed), "added")
-        .otherwise("stable")
-    )
-    return (
-        statistics.groupBy("feed", "column_name")
-        .agg(
-            F.sum("file_count").alias("file_count"),
-            F.min("first_file").alias("first_file"),
-            F.max("last_file").alias("last_file"),
-            F.sum("value_count").alias("value_count"),
-            F.bit_and("fits").alias("fits"),
-        )
-        .select(
-            "feed",
-            "column_name",
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-            state.alias("state"),
-            "file_count",
-            "first_file",
-            "last_file",
-            "value_count",
-        )
-        .where(F.col("column_name").isNotNull())
-    )
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     written_at = F.when(F.trim("line_text") != "", F.col("line_no"))
-    names = F.transform(_split_fields(F.col("header")), lambda name: F.lower(F.trim(name)))
-    return (
-        lines.groupBy("file_path")
-        .agg(F.min(written_at).alias("header_no"), F.min_by("line_text", written_at).alias("header"))
-        .select("file_path", feed_of().alias("feed"), "header_no", names.alias("names"))
+    header = F.min_by("line_text", written_at)
+    names = F.transform(_split_fields(header), lambda name: F.lower(F.trim(_unquoted(name))))
+    return lines.groupBy("file_path").agg(
+        feed_of().alias("feed"),
+        drop_of().alias("drop_folder"),
+        F.min(written_at).alias("header_no"),
+        names.alias("names"),
     )
 
 
 def _split_fields(line: Column) -> Column:
-    """The fields of a line without their quoting, or null if the quoting is broken."""
+    """The fields of a line, still in their quotes, or null if the quoting is broken."""
+    is_well_quoted = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, fields)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), F.transform(as_written, unquoted)
-    )
-
-
-def _types_fitting(text: str) -> Column:
-    """The bits of all types that can hold ``text``."""
-
-    def reads_as(pattern: str, data_type: str) -> Column:
-        return F.expr(parsing.cast_if_matching(text, pattern, data_type)).isNotNull()
-
-    bigint, double, date, timestamp = _TYPE_BITS.values()
-    return (
-        F.when(reads_as(r"[+-]?\d+", "bigint"), bigint | double)
-        .when(reads_as(parsing.NUMBER_PATTERN, "string"), double)
-        .when(reads_as(parsing.DATE_PATTERN, "date"), date | timestamp)
-        .when(F.expr(parsing.plain_time(text)).isNotNull(), timestamp)
-        .otherwise(0)
-    )
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

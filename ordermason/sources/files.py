@@ -4,21 +4,13 @@ import json
 import uuid
 from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # For a file stream's maxFileAge, which by default skips a file dated a week before the newest one.
 ANY_AGE = "36500d"
 
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _open_text(spark: SparkSession, path: str):
-    file_system, location = _locate(spark, path)
-    java_io = spark._jvm.java.io
-    return java_io.BufferedReader(java_io.InputStreamReader(file_system.open(location), "UTF-8"))
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -38,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The number of bytes in all files under ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The sorted paths that match a glob ``pattern``, or only the ``last`` few of them."""
     file_system, location = _locate(spark, pattern)
@@ -48,9 +46,11 @@ def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list
 
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file that is not blank; empty text if it has none."""
-    reader = _open_text(spark, path)
+    file_system, location = _locate(spark, path)
+    decoded = _java_class(spark, "java.io.InputStreamReader")(file_system.open(location), "UTF-8")
+    reader = _java_class(spark, "java.io.BufferedReader")(decoded)
     try:
-        lines = (line.removeprefix("﻿") for line in iter(reader.readLine, None))
+        lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
         return next((line for line in lines if line.strip()), "")
     finally:
         reader.close()
@@ -74,27 +74,10 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(f"{path} was written by another run.")
 
 
-class Journal:
-    """Numbered JSON entries in a folder, of which the newest is in force. It has one writer."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def entry(self, number: int) -> dict:
-        """The entry with that ``number``; the first is 1, and entry 0 is empty."""
-        return read_json(self.spark, self._path(number)) if number else {}
-
-    def latest(self) -> dict:
-        """The newest entry; empty if there is none."""
-        newest = matching(self.spark, f"{self.folder}/*.json", last=1)
-        return read_json(self.spark, newest[0]) if newest else {}
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
-    def add(self, previous: dict, **changes) -> dict:
-        """Follow the entry ``previous`` with a changed copy; fails if it is no longer the newest."""
-        entry = {**previous, **changes, "number": previous.get("number", 0) + 1}
-        write_json(self.spark, self._path(entry["number"]), entry)
-        return entry
 
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:010d}.json"
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

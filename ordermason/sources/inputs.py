@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermason.operators import marts, staging
+from ordermason.schemas import FEEDS, INPUT_SCHEMAS
 from ordermason.session import configure
 from ordermason.sources import files
-from ordermason.sources.schemas import FEEDS, INPUT_SCHEMAS
 
 
 class Inputs:
@@ -39,13 +40,13 @@ class Inputs:
         """The raw table of each feed."""
         return {feed: self.table(f"raw_{feed}") for feed in FEEDS}
 
-    def orders(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The staged orders, with the raw columns in ``keep``."""
-        return staging.stg_orders(self.table("raw_orders"), keep)
+    def orders(self, keep: Sequence[str] = (), order_ids: DataFrame | None = None) -> DataFrame:
+        """The staged orders, or those in ``order_ids``, with the raw columns in ``keep``."""
+        return staging.stg_orders(_of_orders(self.table("raw_orders"), order_ids), keep)
 
-    def items(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The staged order lines, with the raw columns in ``keep``."""
-        return staging.stg_order_items(self.table("raw_order_items"), keep)
+    def items(self, keep: Sequence[str] = (), order_ids: DataFrame | None = None) -> DataFrame:
+        """The staged order lines, or those of ``order_ids``, with the raw columns in ``keep``."""
+        return staging.stg_order_items(_of_orders(self.table("raw_order_items"), order_ids), keep)
 
     def contractors(self, as_of: date) -> DataFrame:
         """The staged contractor rows, repeated ids included."""
@@ -59,15 +60,28 @@ class Inputs:
         """The order fact, computed on the fly."""
         return marts.fct_orders(self.orders(), self.items())
 
+    def staging_models(self, as_of: date) -> dict[str, DataFrame]:
+        """The three staging models by name."""
+        return {
+            "stg_orders": self.orders(),
+            "stg_contractors": self.contractors(as_of),
+            "stg_order_items": self.items(),
+        }
+
     def models(self, as_of: date) -> dict[str, DataFrame]:
         """The three staging models and the three marts by name, all computed on the fly."""
-        orders, contractors, items = self.orders(), self.contractors(as_of), self.items()
+        staged = self.staging_models(as_of)
+        orders, contractors, items = staged.values()
         dim = marts.dim_contractors(contractors, orders, as_of)
-        return {
-            "stg_orders": orders,
-            "stg_contractors": contractors,
-            "stg_order_items": items,
+        return staged | {
             "fct_orders": marts.fct_orders(orders, items),
             "dim_contractors": dim,
             "mart_contractor_metrics": marts.contractor_metrics(dim, orders),
         }
+
+
+def _of_orders(raw: DataFrame, order_ids: DataFrame | None) -> DataFrame:
+    """Pick raw rows before they are cleaned, so that the others are never parsed."""
+    if order_ids is None:
+        return raw
+    return raw.join(order_ids, F.trim(raw["order_id"]) == order_ids["order_id"], "left_semi")

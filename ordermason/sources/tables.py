@@ -1,9 +1,9 @@
 """Replacing and upserting plain Parquet tables safely.
 
 Parquet has no ``MERGE``, and overwriting a folder in place loses rows if the job stops midway. So
-every write goes to a new folder, and only then does a small journal entry say which folders make up
-the table. Readers see the old table or the new one, never a mixture, and a stopped run can simply
-be repeated. Superseded folders are left for the storage's own expiry rules.
+every write goes to a new folder, and only then does a journal entry say which folders make up the
+table. Readers see the old table or the new one, never a mixture, and a stopped run can simply be
+repeated. An upsert writes only its own rows; reading anti-joins away the rows that they replace.
 """
 
 import posixpath
@@ -11,42 +11,29 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from ordermason.functions.frames import quoted
-from ordermason.sources import files
+from ordermason.operators.keys import lookup
+from ordermason.sources import files, parquet_files
+from ordermason.sources.journal import Journal
 
-# Upserts that may pile up before the next one rewrites the table to fold them in.
-MAX_PENDING_UPSERTS = 32
+# Beyond this many folders, the upserts are gathered in one.
+MAX_UPSERT_FOLDERS = 32
+# If they have by then grown to this share of the table, the table is rewritten to absorb them.
+REWRITE_SHARE = 0.1
 
 _IS_LIVE = "_deleted IS NOT TRUE"
 
 
-def write_new_folder(rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> str:
-    """Write Snappy Parquet to a new folder under ``parent`` and return that folder."""
-    folder = files.new_subfolder(parent)
-    if not partition_by:
-        rows.write.parquet(folder, compression="snappy")
-        return folder
-    # Rebalancing gathers each partition's rows into few files, yet splits a partition that is large.
-    rows.hint("rebalance", *partition_by).write.parquet(
-        folder, partitionBy=list(partition_by), compression="snappy"
-    )
-    if not files.matching(rows.sparkSession, f"{folder}/*=*", last=1):
-        # A partitioned write of no rows leaves no file from which a reader could take the schema.
-        rows.limit(0).write.parquet(folder, mode="append")
-    return folder
-
-
-def _stored_schema(fields: Sequence[StructField]) -> dict:
-    return StructType([StructField(field.name, field.dataType) for field in fields]).jsonValue()
-
-
 class Table:
     """A Parquet table that can be replaced whole or, if it has a ``key``, upserted.
 
     A key may have several rows; an upsert replaces them all. With a ``name`` the table is also
     published in the catalog, without its ``internal`` bookkeeping columns.
+
+    A journal entry holds the ``schema``, the ``base`` folder, the folders of later ``upserts``, the
+    folder ``written`` last, the stream batch that wrote it, and the writers' ``notes``.
     """
 
     def __init__(
@@ -65,7 +52,7 @@ class Table:
         self.key = key
         self.partition_by = partition_by
         self.internal = internal
-        self._journal = files.Journal(spark, f"{folder}/_journal")
+        self._journal = Journal(spark, folder)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -75,6 +62,10 @@ class Table:
         """What the writers have recorded together with the rows, such as how far loading came."""
         return self._journal.latest().get("notes", {})
 
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether the last write came from that stream batch."""
+        return batch_id is not None and self._journal.latest().get("batch_id") == batch_id
+
     def read(self, matching: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """The stored rows, or those that agree with a row of ``matching`` in all its columns.
 
@@ -82,7 +73,7 @@ class Table:
         batch repeated after a stop sees what it saw the first time.
         """
         state = self._journal.latest()
-        if before_batch is not None and state.get("batch_id") == before_batch:
+        if self.has_batch(before_batch):
             state = self._journal.entry(state["number"] - 1)
         if not state:
             raise FileNotFoundError(f"No table has been written to {self.folder}.")
@@ -91,7 +82,7 @@ class Table:
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         previous = self._journal.latest()
-        return self._rows(self._commit(previous, self._rewrite(rows), notes=notes or {}))
+        return self._rows(self._commit(previous, self._write_base(rows), notes or {}))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Upsert by rewriting the table: the better way when ``rows`` cover much of it."""
@@ -113,56 +104,64 @@ class Table:
         A row for which ``deleted`` holds only clears its key. A stream batch whose ``batch_id`` has
         already been applied is not written again. Either way, the new rows are returned as stored.
         """
+        if not self.key:
+            raise ValueError(f"The table in {self.folder} has no key to upsert by.")
         state = self._journal.latest()
-        if batch_id is not None and state.get("batch_id") == batch_id:
+        notes = {**state.get("notes", {}), **(notes or {})}
+        is_gone = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        if self.has_batch(batch_id):
             self.publish()
+        elif state:
+            state = self._commit(state, self._write_upsert(state, rows, is_gone), notes, batch_id)
         else:
-            gone = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-            update = self._append(state, rows, gone) if state else self._rewrite(rows.where(~gone))
-            notes = {**state.get("notes", {}), **(notes or {})}
-            state = self._commit(state, update, batch_id=batch_id, notes=notes)
+            state = self._commit(state, self._write_base(rows.where(~is_gone)), notes, batch_id)
         return self._scan(state, [state["written"]]).where(_IS_LIVE).drop("_write", "_deleted")
 
     def adopt(self, candidate: "Table") -> None:
-        """Publish the rows of a table that was built and checked elsewhere, without copying them."""
+        """Publish a table that was built and checked elsewhere, without copying its files."""
         built = candidate._journal.latest()
         if built["upserts"]:
-            built = self._rewrite(candidate.read())
+            built = self._write_base(candidate.read())
         self._commit(self._journal.latest(), built, notes={})
 
     def publish(self) -> None:
-        """Enter the table in the catalog again, as is needed where the catalog is not persistent."""
-        self._publish(self._journal.latest())
-
-    def _rewrite(self, rows: DataFrame) -> dict:
-        base = write_new_folder(rows, self.folder, self.partition_by)
-        return {"schema": _stored_schema(rows.schema), "base": base, "upserts": [], "written": base}
-
-    def _append(self, state: dict, rows: DataFrame, gone: Column) -> dict:
-        if not self.key:
-            raise ValueError(f"The table in {self.folder} has no key to upsert by.")
-        marked = rows.withColumns({"_write": F.lit(state["number"] + 1), "_deleted": gone})
-        folder = write_new_folder(marked.to(self._file_schema(state)), self.folder)
-        update = {"upserts": [*state["upserts"], folder]}
-        if len(update["upserts"]) > MAX_PENDING_UPSERTS:
-            update = self._rewrite(self._rows({**state, **update}))
-        return {**update, "written": folder}
-
-    def _commit(self, previous: dict, update: dict, notes: Mapping, batch_id=None) -> dict:
-        state = self._journal.add(previous, **{**update, "batch_id": batch_id, "notes": notes})
-        self._publish(state)
-        return state
-
-    def _publish(self, state: dict) -> None:
+        """Enter the table in the catalog. Writes do so too, but not every catalog is persistent."""
         if self.name:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._view_sql(state)}")
+            query = self._view_sql(self._journal.latest())
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
+    def _write_base(self, rows: DataFrame) -> dict:
+        folder = parquet_files.write_new_folder(rows, self.folder, self.partition_by)
+        schema = parquet_files.schema_json(rows.schema)
+        return {"schema": schema, "base": folder, "upserts": [], "written": folder}
+
+    def _write_upsert(self, state: dict, rows: DataFrame, is_gone: Column) -> dict:
+        marked = rows.withColumns({"_write": F.lit(state["number"] + 1), "_deleted": is_gone})
+        folder = parquet_files.write_new_folder(marked.to(self._file_schema(state)), self.folder)
+        state = {**state, "upserts": [*state["upserts"], folder]}
+        if len(state["upserts"]) > MAX_UPSERT_FOLDERS:
+            state |= self._compact(state)
+        return {**state, "written": folder}
+
+    def _compact(self, state: dict) -> dict:
+        upsert_bytes = sum(files.size(self.spark, folder) for folder in state["upserts"])
+        if upsert_bytes > REWRITE_SHARE * files.size(self.spark, state["base"]):
+            return self._write_base(self._rows(state))
+        upserts = self._scan(state, state["upserts"])
+        return {"upserts": [parquet_files.write_new_folder(upserts, self.folder)]}
+
+    def _commit(
+        self, previous: dict, written: dict, notes: Mapping, batch_id: int | None = None
+    ) -> dict:
+        state = self._journal.add(previous, {**written, "batch_id": batch_id, "notes": notes})
+        self.publish()
+        return state
 
     def _file_schema(self, state: dict) -> StructType:
         return StructType.fromJson(state["schema"]).add("_write", "long").add("_deleted", "boolean")
 
     def _scan(self, state: dict, folders: Sequence[str]) -> DataFrame:
-        schema = self._file_schema(state)
-        return self.spark.read.schema(schema).parquet(*folders).select(*map(quoted, schema.names))
+        return parquet_files.read(self.spark, folders, self._file_schema(state))
 
     def _same_key(self) -> str:
         return " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
@@ -173,7 +172,7 @@ class Table:
             upserts = self._scan(state, state["upserts"])
             rows = rows.union(upserts.where(_IS_LIVE))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = lookup(rows, matching, matching.columns, "left_semi").select(*rows.columns)
         if state["upserts"]:
             newest = upserts.groupBy(*self.key).agg(F.max("_write").alias("_write"))
             superseded = F.expr(f"{self._same_key()} AND old._write < new._write")
@@ -182,11 +181,12 @@ class Table:
 
     def _view_sql(self, state: dict) -> str:
         """:meth:`_rows` as a query, for readers that know the table only by its name."""
-        columns = ", ".join(
-            f"CAST(old.{quoted(field.name)} AS {field.dataType.simpleString()}) {quoted(field.name)}"
+        types = {
+            quoted(field.name): field.dataType.simpleString()
             for field in StructType.fromJson(state["schema"])
             if field.name not in self.internal
-        )
+        }
+        columns = ", ".join(f"CAST(old.{name} AS {types[name]}) AS {name}" for name in types)
         base = f"SELECT {columns} FROM parquet.{quoted(state['base'])} old"
         if not state["upserts"]:
             return base
@@ -202,67 +202,5 @@ class Table:
 
 
 def _as_glob(siblings: Sequence[str]) -> str:
-    return f"{posixpath.dirname(siblings[0])}/{{{','.join(map(posixpath.basename, siblings))}}}"
-
-
-class SnapshotTable:
-    """A catalog table with one partition per snapshot, such as a date.
-
-    Writing a snapshot again replaces it and leaves all others alone. New columns widen the table
-    and are null in older snapshots, whose files are never rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, name: str, snapshot_column: str):
-        self.spark = spark
-        self.folder = folder
-        self.name = name
-        self.snapshot_column = snapshot_column
-        self._journal = files.Journal(spark, f"{folder}/_journal")
-
-    def schema(self) -> StructType:
-        """All columns ever written; none before the first write."""
-        return StructType.fromJson(self._journal.latest().get("schema", {"fields": []}))
-
-    def read(self) -> DataFrame:
-        """The rows of all snapshots."""
-        state = self._journal.latest()
-        if not state:
-            raise FileNotFoundError(f"No snapshot has been written to {self.folder}.")
-        if not self.spark.catalog.tableExists(self.name):
-            self._register(state, moved=[])
-        return self.spark.table(self.name).select(*StructType.fromJson(state["schema"]).names)
-
-    def write(self, rows: DataFrame) -> None:
-        """Store the snapshots found in ``rows``; refuses to change the type of a stored column."""
-        previous = self._journal.latest()
-        fields = {field.name: field for field in self.schema()}
-        for field in rows.schema:
-            if fields.setdefault(field.name, field).dataType != field.dataType:
-                raise ValueError(f"Column {field.name} of {self.name} cannot change its type.")
-        folder = write_new_folder(rows, self.folder, [self.snapshot_column])
-        paths = files.matching(self.spark, f"{folder}/{self.snapshot_column}=*")
-        stored, written = previous.get("snapshots", {}), {p.rpartition("=")[2]: p for p in paths}
-        state = self._journal.add(
-            previous, schema=_stored_schema(fields.values()), snapshots={**stored, **written}
-        )
-        self._register(state, moved=[snapshot for snapshot in written if snapshot in stored])
-
-    def _register(self, state: dict, moved: Sequence[str]) -> None:
-        schema = StructType.fromJson(state["schema"])
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({self.snapshot_column}) LOCATION '{self.folder}'"
-        )
-        known = self.spark.table(self.name).columns
-        if added := StructType([field for field in schema if field.name not in known]):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        partitions = {
-            snapshot: (f"PARTITION ({self.snapshot_column} = '{snapshot}')", f"LOCATION '{path}'")
-            for snapshot, path in state["snapshots"].items()
-        }
-        if partitions:
-            listed = " ".join(" ".join(partition) for partition in partitions.values())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
-        for snapshot in moved:
-            self.spark.sql(f"ALTER TABLE {self.name} {' SET '.join(partitions[snapshot])}")
-        self.spark.catalog.refreshTable(self.name)
+    names = ",".join(map(posixpath.basename, siblings))
+    return f"{posixpath.dirname(siblings[0])}/{{{names}}}"

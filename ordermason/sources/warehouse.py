@@ -1,12 +1,14 @@
 """Where the jobs keep their data: one root folder, divided into zones."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermason.session import configure, scratch_folder
 from ordermason.sources import files
-from ordermason.sources.tables import SnapshotTable, Table
+from ordermason.sources.snapshots import SnapshotTable
+from ordermason.sources.tables import Table
 
 ENVIRONMENTS = ("dev", "prod")
 
@@ -24,15 +26,15 @@ class Warehouse:
         self.prefix = prefix
 
     @classmethod
-    def for_environment(cls, spark: SparkSession, root: str, environment: str = "dev") -> "Warehouse":
+    def for_environment(cls, spark: SparkSession, root: str, environment: str = "dev") -> Self:
         """The warehouse of ``dev`` or ``prod``, in any case. Production is never the default."""
         name = environment.lower()
         if name not in ENVIRONMENTS:
-            raise ValueError(f"Unknown environment {environment!r}; use {' or '.join(ENVIRONMENTS)}.")
+            raise ValueError(f"Unknown environment {environment!r}; use dev or prod.")
         return cls(spark, f"{root}/{name}", prefix=f"{name}_")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty warehouse in shared scratch space, for a run that must not touch real tables."""
         return cls(spark, scratch_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
@@ -50,18 +52,19 @@ class Warehouse:
 
     def table(self, zone: str, table: str, **layout) -> Table:
         """A stored table, written or not; ``layout`` takes the keywords of :class:`Table`."""
-        return Table(self.spark, self.folder(zone, table), self._claim(zone, table), **layout)
+        self._create_namespace(zone)
+        return Table(self.spark, self.folder(zone, table), self.name(zone, table), **layout)
 
-    def snapshots(self, zone: str, table: str, snapshot_column: str) -> SnapshotTable:
-        """A stored table with one partition per value of ``snapshot_column``."""
-        name = self._claim(zone, table)
-        return SnapshotTable(self.spark, self.folder(zone, table), name, snapshot_column)
+    def snapshots(self, zone: str, table: str, column: str) -> SnapshotTable:
+        """A stored table with one partition per value of ``column``."""
+        self._create_namespace(zone)
+        return SnapshotTable(self.spark, self.folder(zone, table), self.name(zone, table), column)
 
     def publish_view(self, zone: str, view: str, query: str) -> None:
         """Give ``query`` a name. It stores nothing and is evaluated on every read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._claim(zone, view)} AS {query}")
+        self._create_namespace(zone)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(zone, view)} AS {query}")
 
-    def _claim(self, zone: str, table: str) -> str:
+    def _create_namespace(self, zone: str) -> None:
         namespace, folder = f"{self.prefix}{zone}", self.folder(zone)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{folder}'")
-        return self.name(zone, table)

@@ -1,19 +1,39 @@
 """The two job alarms as streams. They have no watermark, because a late line must still count."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermason.operators.alarms import failure_periods, runaway_periods
+from ordermason.operators.alarms import count_lines, flag_failures, mark_breaches, runaway_periods
 from ordermason.streaming.job import StreamJob
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first delivers it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle, and a row is new as long as it has been seen at only one batch time.
+    """
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class JobFailureAlarm(StreamJob):
     """Keeps ``live.job_failure_alarm``: log lines and failures per five minutes."""
 
     name = "job_failure_alarm"
-    key = ("window_start",)
+    key = ("window_start", "window_end")
 
     def stream(self) -> DataFrame:
-        return failure_periods(self.inputs.stream("job_logs"))
+        lines = flag_failures(self.inputs.stream("job_logs"))
+        return first_deliveries(lines.select("log_id", "ts", "is_failure"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(mark_breaches(self.new_totals(count_lines(batch))), batch_id=batch_id)
 
 
 class JobRunawayAlarm(StreamJob):

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.domain import CHURN_RISK_DAYS
+from ordermason.functions.frames import union_all
 from ordermason.operators import staging
 from ordermason.operators.orders import purchases
-from ordermason.plans.inputs import Inputs
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.job import StreamJob
 
+_CLOCK_START = date(1970, 1, 1)
+
 
 def purchase_calendars(orders: DataFrame) -> DataFrame:
     """Each contractor's distinct purchase ``days`` in order: at most one entry per calendar day."""
@@ -57,7 +60,7 @@ class ChurnRiskAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.calendars.upsert(batch, batch_id=batch_id)
         so_far = F.filter("days", lambda day: day <= self.today)
-        latest = changed.agg(F.max(F.array_max(so_far))).first()[0] or date.min
+        latest = changed.agg(F.max(F.array_max(so_far))).first()[0] or _CLOCK_START
         self._update(max(latest, self._clock()), changed, batch_id)
 
     def catch_up(self) -> DataFrame:
@@ -67,17 +70,19 @@ class ChurnRiskAlerts(StreamJob):
         return self.table.read()
 
     def _clock(self) -> date:
-        return date.fromisoformat(self.table.notes().get("clock", str(date.min)))
+        return date.fromisoformat(self.table.notes().get("clock", str(_CLOCK_START)))
 
     def _update(self, clock: date, changed: DataFrame, batch_id: int | None = None) -> None:
-        """Rewrite the alerts of contractors that sent orders, or on which the clock has caught up."""
+        """Rewrite the alerts of contractors that sent orders, or that the clock has overtaken."""
         if self.table.exists():
             has_come_due = F.greatest("alert_date", "recovered_date") > self._clock()
             due = alerts_on(self.calendars.read(), clock).where(has_come_due)
             ids = changed.select(*self.key).union(due.select(*self.key)).distinct()
             changed = self.calendars.read(matching=ids)
         # The bare id clears the stored alerts of a contractor that has none left.
-        rows = alerts_on(changed, clock).unionByName(changed.select(*self.key), allowMissingColumns=True)
         self.table.upsert(
-            rows, deleted=F.col("alert_date").isNull(), batch_id=batch_id, notes={"clock": str(clock)}
+            union_all([alerts_on(changed, clock), changed.select(*self.key)]),
+            deleted=F.col("alert_date").isNull(),
+            batch_id=batch_id,
+            notes={"clock": str(clock)},
         )

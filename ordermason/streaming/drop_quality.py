@@ -5,27 +5,17 @@ from pyspark.sql import functions as F
 
 from ordermason.domain import ORDER_STATUSES
 from ordermason.functions.frames import union_all
-from ordermason.functions.numbers import or_zero
 from ordermason.operators import staging
 from ordermason.operators.keys import lookup
-from ordermason.plans.inputs import Inputs
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.job import StreamJob
 
-_FIGURES = (
-    "row_count",
-    "dropped_rows",
-    "undated_rows",
-    "invalid_status_rows",
-    "unknown_contractor_rows",
-    "repeated_id_rows",
-)
-
 
 class DropQuality(StreamJob):
     """Keeps ``live.drop_quality``, a scorecard with one row per ``loaded_at``.
 
-    Every figure is a sum of contributions, so a drop may be spread over batches. The drop that first
+    Every figure is a sum of differences, so a drop may be spread over batches. The drop that first
     staged each order id is remembered, and corrected if an older drop turns up later.
     """
 
@@ -43,19 +33,12 @@ class DropQuality(StreamJob):
         rows = F.count("*")
         staged = staging.stg_orders(batch, keep=["loaded_at"])
         # Rows count as dropped until they turn up staged, and as repeats until they turn out first.
-        contributions = [
+        differences = [
             batch.groupBy("loaded_at").agg(rows.alias("row_count"), rows.alias("dropped_rows")),
             self._staged_figures(staged),
             self._first_sightings(staged, batch_id),
         ]
-        if self.table.exists():
-            contributions.append(self.table.read())
-        scorecard = (
-            union_all(contributions)
-            .groupBy("loaded_at")
-            .agg(*[or_zero(F.sum(name)).alias(name) for name in _FIGURES])
-        )
-        self.table.upsert(scorecard, batch_id=batch_id)
+        self.table.upsert(self.new_totals(union_all(differences)), batch_id=batch_id)
 
     def _staged_figures(self, staged: DataFrame) -> DataFrame:
         contractors = staging.CONTRACTORS.clean(self.inputs.table("raw_contractors"))
@@ -77,14 +60,14 @@ class DropQuality(StreamJob):
     def _first_sightings(self, staged: DataFrame, batch_id: int) -> DataFrame:
         """One repeat less for the first drop of each id, and one more for the drop that held it."""
         sightings = staged.groupBy("order_id").agg(F.min("loaded_at").alias("first_drop"))
-        if self.first_drops.exists():
-            held = self.first_drops.read().selectExpr("order_id", "first_drop AS displaced_drop")
-            is_first = ~(F.col("displaced_drop") <= F.col("first_drop")).eqNullSafe(True)
-            sightings = sightings.join(held, "order_id", "left").where(is_first)
-        else:
-            sightings = sightings.withColumn("displaced_drop", F.lit(None).cast("timestamp"))
+        stored = self.first_drops.read() if self.first_drops.exists() else sightings.limit(0)
+        held = stored.selectExpr("order_id", "first_drop AS displaced_drop")
+        first, displaced = F.col("first_drop"), F.col("displaced_drop")
+        is_first = displaced.isNull() | (first < displaced)
+        news = sightings.join(held, "order_id", "left").where(is_first)
+        corrections = F.stack(F.lit(2), first, F.lit(-1), displaced, F.lit(1))
         return (
-            self.first_drops.upsert(sightings, batch_id=batch_id)
-            .selectExpr("stack(2, first_drop, -1, displaced_drop, 1) AS (loaded_at, repeated_id_rows)")
+            self.first_drops.upsert(news, batch_id=batch_id)
+            .select(corrections.alias("loaded_at", "repeated_id_rows"))
             .where(F.col("loaded_at").isNotNull())
         )

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermason.functions import parsing
-from ordermason.operators.ingest import clean_feed
+from ordermason.operators.ingest import STAGED_PARTITIONS, clean_feed
+from ordermason.schemas import FEED_COLUMNS
 from ordermason.sources.csv_files import stream_feed
-from ordermason.sources.schemas import FEED_COLUMNS
-from ordermason.sources.staged_files import PARTITION_COLUMNS
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.job import triggered
 
@@ -28,13 +27,14 @@ def start_staging(
     """Clean the stream ``raw`` and append it to ``staging/<feed>``.
 
     Each batch reports the observed metrics ``read`` and ``written``, both with a field ``rows``.
+    A drop holds few months, so the rows are written where they are read, without a shuffle.
     """
     rows = F.count("*").alias("rows")
     staged = clean_feed(raw.observe("read", rows), feed).observe("written", rows)
     return triggered(staged.writeStream, every).start(
         warehouse.folder("staging", feed),
         format="parquet",
-        partitionBy=PARTITION_COLUMNS[feed],
+        partitionBy=STAGED_PARTITIONS[feed],
         compression="snappy",
         checkpointLocation=warehouse.folder("state", "staging", feed),
     )

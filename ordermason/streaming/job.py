@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordermason.plans.inputs import Inputs
+from ordermason.operators.keys import add_to_totals
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
 
@@ -19,41 +20,26 @@ class StreamJob(ABC):
     """Keeps one table of the ``live`` zone current from a stream of input files.
 
     Spark repeats the batch that was under way at a stop. Every write therefore carries its batch
-    id, and stored rows are read as they were before the batch, so nothing is lost or counted twice.
+    id, and a table takes each id once, so nothing is lost or counted twice.
     """
 
     name: str
     key: tuple[str, ...]
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, inputs: Inputs):
         self.warehouse = warehouse
         self.inputs = inputs
         self.table = warehouse.table("live", self.name, key=self.key)
-
-    def state(self, name: str, *key: str) -> Table:
-        """A table that only this job reads."""
-        return Table(self.warehouse.spark, self.warehouse.folder("state", self.name, name), key=key)
-
-    def prepare(self) -> None:
-        """Create the tables that must be there before the first batch, unless they exist."""
-
-    @abstractmethod
-    def stream(self) -> DataFrame:
-        """The streaming rows whose batches :meth:`apply` receives."""
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one batch."""
-        self.table.upsert(batch, batch_id=batch_id)
+        self._tables = [self.table]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job; see :func:`triggered` for ``every``."""
         self.prepare()
         writer = (
             self.stream()
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", self.warehouse.folder("state", self.name, "checkpoint"))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._take_batch)
         )
         return triggered(writer, every).start()
 
@@ -61,3 +47,33 @@ class StreamJob(ABC):
         """Process all input that has arrived, and return the table."""
         self.start().awaitTermination()
         return self.table.read()
+
+    def prepare(self) -> None:
+        """Create the tables that must be there before the first batch, unless they exist."""
+
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """The streaming rows whose batches :meth:`apply` receives."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the table up to date with one batch."""
+        self.table.upsert(batch, batch_id=batch_id)
+
+    def state(self, name: str, *key: str) -> Table:
+        """A table that only this job reads."""
+        folder = self.warehouse.folder("state", self.name, name)
+        table = Table(self.warehouse.spark, folder, key=key)
+        self._tables.append(table)
+        return table
+
+    def new_totals(self, differences: DataFrame) -> DataFrame:
+        """The table's rows that ``differences`` change, with those added to their figures."""
+        stored = self.table.read() if self.table.exists() else differences.limit(0)
+        return add_to_totals(differences, stored, self.key)
+
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if any(table.has_batch(batch_id) for table in self._tables):
+            # A table does not read a batch that it has taken before, but Spark saves the state of
+            # a streaming aggregate only while the batch is read.
+            batch.write.format("noop").mode("append").save()
+        self.apply(batch, batch_id)

@@ -4,22 +4,23 @@ Each job starts from the daily feed and keeps its own copy of the orders' curren
 replaces all rows of its order unless a newer one has been applied, so arrival order is irrelevant.
 """
 
+from abc import abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.functions.dates import month_label
-from ordermason.functions.frames import union_all
-from ordermason.functions.numbers import total
-from ordermason.ml.churn_model import ModelStore, score
+from ordermason.functions.numbers import or_zero, total
+from ordermason.ml.churn_model import score
+from ordermason.ml.model_store import ModelStore
 from ordermason.operators.changes import ORDER_RECENCY, order_events
 from ordermason.operators.features import churn_features
 from ordermason.operators.keys import latest_per_key, newer_than
 from ordermason.operators.orders import purchases
 from ordermason.operators.revenue import monthly_revenue
-from ordermason.plans.inputs import Inputs
-from ordermason.session import materialize
+from ordermason.session import cached
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.job import StreamJob
 
@@ -32,6 +33,7 @@ _ORDER_STATE = (
     "is_cancelled",
     "total_amount",
 )
+_BUYER_IN_MONTH = ["created_month", "contractor_id"]
 
 
 class OrderEventJob(StreamJob):
@@ -43,19 +45,18 @@ class OrderEventJob(StreamJob):
 
     def prepare(self) -> None:
         if not self.orders.exists():
-            self.orders.replace(
-                self.inputs.orders().selectExpr(
-                    *_ORDER_STATE, "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"
-                )
-            )
+            no_event = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
+            self.orders.replace(self.inputs.orders().selectExpr(*_ORDER_STATE, *no_event))
 
     def stream(self) -> DataFrame:
-        return order_events(self.inputs.stream("order_changes")).select(*_ORDER_STATE, *ORDER_RECENCY)
+        events = order_events(self.inputs.stream("order_changes"))
+        return events.select(*_ORDER_STATE, *ORDER_RECENCY)
 
     def apply_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Upsert a batch. Returns the rows that came (``sign`` 1) and that went (``sign`` -1)."""
         newest = latest_per_key(batch, ["order_id"], ORDER_RECENCY)
-        news = newer_than(newest, self.orders.read(before_batch=batch_id), ["order_id"], ORDER_RECENCY)
+        stored = self.orders.read(before_batch=batch_id)
+        news = newer_than(newest, stored, ["order_id"], ORDER_RECENCY)
         came = self.orders.upsert(news, batch_id=batch_id)
         went = self.orders.read(matching=came.select("order_id"), before_batch=batch_id)
         return came.withColumn("sign", F.lit(1)).union(went.withColumn("sign", F.lit(-1)))
@@ -73,102 +74,109 @@ class LiveRevenue(OrderEventJob):
             self.table.replace(monthly_revenue(self.orders.read()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        differences = self._differences(purchases(self.apply_events(batch, batch_id)))
-        months = (
-            union_all([self.table.read(before_batch=batch_id), differences])
-            .groupBy("month")
-            .agg(
-                total("mrr").alias("mrr"),
-                F.sum("order_count").alias("order_count"),
-                F.sum("active_contractors").alias("active_contractors"),
-            )
+        moves = purchases(self.apply_events(batch, batch_id))
+        net = moves.groupBy(*_BUYER_IN_MONTH).agg(
+            total(F.col("total_amount") * F.col("sign")).alias("mrr"),
+            F.sum("sign").alias("order_count"),
         )
-        self.table.upsert(months, deleted=F.col("order_count") == 0, batch_id=batch_id)
-
-    def _differences(self, moves: DataFrame) -> DataFrame:
-        """What the moved purchases add to each figure, per month and contractor."""
-        buyer = ["created_month", "contractor_id"]
-        net = materialize(
-            moves.groupBy(*buyer).agg(
-                total(F.col("total_amount") * F.col("sign")).alias("mrr"),
-                F.sum("sign").alias("order_count"),
-            )
-        )
-        # A contractor enters or leaves a month's buyers only when its orders there start or end at 0.
-        recounted = net.where(F.col("order_count") != 0).select(*buyer)
-        counts = purchases(self.orders.read(matching=recounted)).groupBy(*buyer).count()
-        now = F.coalesce("count", F.lit(0))
-        joined = (now > 0).cast("int") - (now - F.col("order_count") > 0).cast("int")
-        return net.join(counts, buyer, "left").select(
+        with cached(net):
+            months = self.new_totals(self._with_buyer_changes(net))
+            self.table.upsert(months, deleted=F.col("order_count") == 0, batch_id=batch_id)
+
+    def _with_buyer_changes(self, net: DataFrame) -> DataFrame:
+        """A contractor joins or leaves a month's buyers when its orders there start or end at 0."""
+        recounted = net.where(F.col("order_count") != 0).select(*_BUYER_IN_MONTH)
+        counts = purchases(self.orders.read(matching=recounted)).groupBy(*_BUYER_IN_MONTH).count()
+        now = or_zero("count")
+        is_buyer, was_buyer = now > 0, now - F.col("order_count") > 0
+        return net.join(counts, _BUYER_IN_MONTH, "left").select(
             month_label("created_month").alias("month"),
             "mrr",
             "order_count",
-            joined.alias("active_contractors"),
+            (is_buyer.cast("int") - was_buyer.cast("int")).alias("active_contractors"),
         )
 
 
-class _FeatureJob(OrderEventJob):
-    """A job that works out the churn features again for the contractors that a batch affects."""
+class FeatureJob(OrderEventJob):
+    """A job that works out the churn features again for the contractors that a batch affects.
+
+    Its table describes the day ``snapshot``. Time alone changes everybody's features, so a start
+    with another day first rebuilds the whole table from the stored orders.
+    """
 
     key = ("record_id",)
 
     def __init__(self, warehouse: Warehouse, inputs: Inputs, snapshot: date):
         super().__init__(warehouse, inputs)
         self.snapshot = snapshot
-        started_on = self.table.notes().get("snapshot", str(snapshot))
-        if started_on != str(snapshot):
-            raise ValueError(f"{self.table.name} holds features of {started_on}, not of {snapshot}.")
 
-    def all_features(self) -> DataFrame:
-        """The features of every contractor over the stored orders."""
-        return churn_features(self.inputs.current_contractors(), self.orders.read(), [self.snapshot])
+    def prepare(self) -> None:
+        super().prepare()
+        if self.table.notes().get("snapshot") != str(self.snapshot):
+            contractors = self.inputs.current_contractors()
+            features = churn_features(contractors, self.orders.read(), [self.snapshot])
+            self.start_day(features, notes={"snapshot": str(self.snapshot)})
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        affected = self.apply_events(batch, batch_id).select("contractor_id").distinct()
+        with cached(affected):
+            contractors = self.inputs.current_contractors().join(affected, "contractor_id", "semi")
+            orders = self.orders.read(matching=affected)
+            self.update(churn_features(contractors, orders, [self.snapshot]), batch_id)
+
+    @abstractmethod
+    def start_day(self, features: DataFrame, notes: dict) -> None:
+        """Replace the table, together with ``notes``, from the features of all contractors."""
 
-    def changed_features(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch, and return the features of the contractors that gained or lost a row."""
-        affected = materialize(self.apply_events(batch, batch_id).select("contractor_id").distinct())
-        contractors = self.inputs.current_contractors().join(affected, "contractor_id", "left_semi")
-        return churn_features(contractors, self.orders.read(matching=affected), [self.snapshot])
+    @abstractmethod
+    def update(self, features: DataFrame, batch_id: int) -> None:
+        """Upsert the rows of the contractors that gained or lost an order in a batch."""
 
 
-class LiveFeatures(_FeatureJob):
+class LiveFeatures(FeatureJob):
     """Keeps ``live.churn_features``, the serving table with one row per known contractor."""
 
     name = "churn_features"
 
-    def prepare(self) -> None:
-        super().prepare()
-        if not self.table.exists():
-            self.table.replace(self.all_features(), notes={"snapshot": str(self.snapshot)})
+    def start_day(self, features: DataFrame, notes: dict) -> None:
+        self.table.replace(features, notes)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.changed_features(batch, batch_id), batch_id=batch_id)
+    def update(self, features: DataFrame, batch_id: int) -> None:
+        self.table.upsert(features, batch_id=batch_id)
 
 
-class LiveChurnScores(_FeatureJob):
-    """Keeps ``live.churn_scores``: each contractor's score now, and before any event.
+class LiveChurnScores(FeatureJob):
+    """Keeps ``live.churn_scores``: each contractor's score now, and at the start of the day.
 
-    The job stays with the model that was current at its first start, so its scores remain
-    comparable even if a newer model is saved in the meantime.
+    A day stays with the model that was current when it began, so its scores remain comparable
+    even if a newer model is saved and the job is restarted.
     """
 
     name = "churn_scores"
-    _SHOWN = ("record_id", "days_since_last_order", "orders_l30d", "spend_l90d")
 
-    def prepare(self) -> None:
-        super().prepare()
-        models = ModelStore(self.warehouse)
-        version = self.table.notes().get("model") or models.current_version()
-        self.model = models.load(version)
-        if not self.table.exists():
-            scores = score(self.model, self.all_features()).select(
-                *self._SHOWN, F.col("churn_probability").alias("initial_probability"), "churn_probability"
-            )
-            self.table.replace(scores, notes={"snapshot": str(self.snapshot), "model": version})
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        initial = self.table.read(before_batch=batch_id).select("record_id", "initial_probability")
-        scores = score(self.model, self.changed_features(batch, batch_id))
-        # A contractor that signed up after the start has no earlier score than its first one.
-        first_score = F.coalesce("initial_probability", "churn_probability")
-        rows = scores.join(initial, "record_id", "left").withColumn("initial_probability", first_score)
-        self.table.upsert(rows, batch_id=batch_id)
+    def __init__(self, warehouse: Warehouse, inputs: Inputs, snapshot: date):
+        super().__init__(warehouse, inputs, snapshot)
+        models, notes = ModelStore(warehouse), self.table.notes()
+        is_same_day = notes.get("snapshot") == str(snapshot)
+        self.model_version = notes["model"] if is_same_day else models.current_version()
+        self.model = models.load(self.model_version)
+
+    def start_day(self, features: DataFrame, notes: dict) -> None:
+        scores = score(self.model, features).withColumn("initial_probability", F.lit(None))
+        self.table.replace(self._score_rows(scores), {**notes, "model": self.model_version})
+
+    def update(self, features: DataFrame, batch_id: int) -> None:
+        initial = self.table.read().select("record_id", "initial_probability")
+        scores = score(self.model, features).join(initial, "record_id", "left")
+        self.table.upsert(self._score_rows(scores), batch_id=batch_id)
+
+    @staticmethod
+    def _score_rows(scores: DataFrame) -> DataFrame:
+        return scores.select(
+            "record_id",
+            "days_since_last_order",
+            "orders_l30d",
+            "spend_l90d",
+            F.coalesce("initial_probability", "churn_probability").alias("initial_probability"),
+            "churn_probability",
+        )

@@ -16,7 +16,10 @@ def reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
     Headers and lines meet in one aggregate instead of a stream-to-stream join. The state is then a
     few numbers per order rather than all its rows, and either side may be late by any time.
     """
-    headers = orders.select("order_id", F.struct("loaded_at", "total_amount").alias("header"))
+    # The latest load wins, then the greatest amount. As one number rather than a pair, this order
+    # lets Spark aggregate by hashing instead of sorting; an amount has at most 16 whole digits.
+    recency = F.unix_micros("loaded_at").cast("decimal(18,0)") * 10**16 + F.col("total_amount")
+    headers = orders.select("order_id", "total_amount", recency.alias("recency"))
     variance = F.col("header_amount") - F.col("line_total")
     issue = (
         F.when(F.col("header_amount").isNull(), "no_header")
@@ -27,7 +30,7 @@ def reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
         union_all([headers, items.select("order_id", "line_amount")])
         .groupBy("order_id")
         .agg(
-            F.max("header")["total_amount"].alias("header_amount"),
+            F.max_by("total_amount", "recency").alias("header_amount"),
             total_or_zero("line_amount").alias("line_total"),
             F.count("line_amount").alias("line_item_count"),
         )

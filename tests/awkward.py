@@ -21,8 +21,14 @@ ODD_AMOUNTS = (
     *("-0.004", "-0.005", "0.004", "0.005", "+7", "1.5e2", "2E-1", " 20.005\t", "\n30"),
     *("9999999999999999.99", "9999999999999999.995"),
 )
-ODD_QUANTITIES = (None, "", "0", "-1", "2.0", "1e2", "two", "+3", " 4\t", "2147483647", "2147483648")
-ODD_STATUSES = (None, "", " ", " COMPLETED ", "completed\t", "Cancelled", "ANNULÉ", 'held, "a\\b"\nc')
+ODD_QUANTITIES = (
+    *(None, "", "0", "-1", "2.0", "1e2", "two", "+3", " 4\t"),
+    *("2147483647", "2147483648"),
+)
+ODD_STATUSES = (
+    *(None, "", " ", " COMPLETED ", "completed\t", "Cancelled", "ANNULÉ"),
+    *('held, "a\\b"\nc', "on\r\nhold", "late\r", "#1"),
+)
 PLANS = ("starter", "professional", "enterprise", " Starter", "premium", None)
 REGIONS = ("West", "Midwest", "northeast ", "RÉGION SUD", None)
 NAMES = ("Oak & Ash", ' "Big" Joe, Inc. ', "Żuraw 建設", "back\\slash", "two\nlines", " ", "", None)
@@ -132,7 +138,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return rows
 
     jobs = ("load", "Load", "état")
-    # Contractors with a steady past and a busy last week, and some that bought once and fell silent.
+    # Contractors with a steady past and a busy last week, and some that bought only once.
     ages = {f"C{70 + burst}": [*range(8, 80, 3), *[2] * burst] for burst in (6, 7, 30)}
     ages |= {f"C{200 + age}": [age] for age in BOUNDARY_DAYS}
     patterned = [

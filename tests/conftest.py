@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from ordermason.plans.inputs import Inputs
 from ordermason.session import open_session
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            # So that the bytes of a shuffle are a measure of its rows.
+            "spark.shuffle.compress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }
@@ -51,3 +53,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def deliver(spark, tmp_path):
     """Add rows to this test's input tables, and return the inputs."""
     return lambda **tables: Inputs(spark, write_tables(tmp_path / "inputs", **tables))
+
+
+@pytest.fixture
+def ask(spark, deliver):
+    """Add rows to this test's input tables, and run a ready-made query on them."""
+    return lambda query, **tables: query(spark, deliver(**tables).folder)

@@ -1,19 +1,24 @@
 """Build small input tables and compare results. All ids, names and log lines are made up."""
 
 import csv
+import inspect
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
-from ordermason.sources.schemas import INPUT_SCHEMAS
+from ordermason.schemas import INPUT_SCHEMAS
 
 TODAY = date(2024, 6, 30)
 
@@ -51,7 +56,12 @@ def order(
 
 
 def item(
-    order_id="O1", quantity="1", price="10.00", product="P1", item_id="I1", loaded="2024-07-01 06:30"
+    order_id="O1",
+    quantity="1",
+    price="10.00",
+    product="P1",
+    item_id="I1",
+    loaded="2024-07-01 06:30",
 ) -> tuple:
     return item_id, order_id, product, quantity, price, at(loaded)
 
@@ -80,7 +90,7 @@ def lines_of(files: dict[str, Sequence[str]]) -> list[tuple]:
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
-    """Add one file to each given table in ``folder``; tables never given get a file without rows."""
+    """Add one file to each given table in ``folder``; those never given get an empty one."""
     for name, ddl in INPUT_SCHEMAS.items():
         table = folder / f"{name}.parquet"
         if name in tables or not table.exists():
@@ -88,7 +98,14 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
             schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
             rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
             table.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{uuid.uuid4()}.parquet")
+    return str(folder)
+
+
+def write_text_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
+    for path, lines in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return str(folder)
 
 
@@ -132,6 +149,37 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def run_ahead(request, test: Callable, work: Callable) -> Iterator[dict]:
+    """For a fixture: the future of ``work`` for each selected case of a parametrised ``test``.
+
+    On small tables planning takes most of the time, so several cases are run at once.
+    """
+    names = list(inspect.signature(work).parameters)
+    selected = [item.callspec.params for item in request.session.items if item.function is test]
+    cases = [tuple(params[name] for name in names) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(work, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def stopping_at(owner, method: str, call: int = 1):
+    """Expect the block to be stopped by that ``call`` of a method or function of ``owner``."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stop_or_go_on(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stop_or_go_on), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}

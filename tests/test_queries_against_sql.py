@@ -1,17 +1,16 @@
-"""Every query with an exact result gives the rows of its DuckDB statement, on every set of tables."""
+"""Every query with an exact result gives the rows of its DuckDB statement, on all table sets."""
 
-import importlib
-from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
 from ordermason.queries.index import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_ahead, run_sql
 
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 # The columns that fix the order of the queries whose rows are sorted.
@@ -30,25 +29,20 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """Run the selected cases several at a time: on small tables, planning takes most of the time."""
-
     def run(name: str, tables: str):
         frame = QUERIES[name](spark, folders[tables])
         return frame, frame.collect()
 
-    cases = [
-        (test.callspec.params["name"], test.callspec.params["tables"])
-        for test in request.session.items
-        if test.function is test_query_gives_the_rows_of_its_statement
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, test_query_gives_the_rows_of_its_statement, run)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
 def test_query_gives_the_rows_of_its_statement(results, folders, name, tables):
+    if (name, tables) == ("load_raw_tables", "empty"):
+        with pytest.raises(FileNotFoundError, match="orders, contractors, order_items"):
+            results[name, tables].result()
+        return
     frame, rows = results[name, tables].result()
     columns, expected = run_sql(STATEMENTS[name], folders[tables])
 
@@ -57,7 +51,7 @@ def test_query_gives_the_rows_of_its_statement(results, folders, name, tables):
     assert rows or tables != "awkward", "the hard cases should give every query something to find"
     for position in map(columns.index, SORTED_BY.get(name, [])):
         assert [row[position] for row in rows] == [row[position] for row in expected]
-    plan = frame._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(frame)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
@@ -67,6 +61,7 @@ def test_only_estimates_and_fitted_models_have_no_statement():
         "order_value_quantiles",
         "raw_column_profile",
         "churn_batch_scoring",
+        "churn_calibration",
         "churn_model_train",
         "churn_model_tuning",
         "churn_odds_ratios",
