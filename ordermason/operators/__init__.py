@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They neither read nor write nor start a job."""
+"""Transformations from DataFrames to DataFrames. They read no input and publish nothing.
+
+All are lazy, except those built on :mod:`ordermason.operators.ranges`, which sort when called.
+"""

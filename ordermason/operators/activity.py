@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermason.domain import ACTIVE_DAYS, ACTIVITY_STATUSES, CHURN_DAYS, CHURN_RISK_DAYS
 from ordermason.functions.dates import days_until, month_ends, month_start
 from ordermason.functions.numbers import or_zero
-from ordermason.operators.keys import lookup, measure_at_dates
+from ordermason.operators.keys import lookup, measure_at_dates, sort_spreading_ties
 from ordermason.operators.marts import activity_status
 from ordermason.operators.orders import dated_between, purchases, spend_by
 
@@ -43,20 +43,17 @@ def lapsed_contractors(
         .agg(F.min("created_month").alias("since"), F.max("created_date").alias("last_order_date"))
         .where((F.col("since") == last_month) & (idle_days >= days))
     )
-    return (
-        lookup(contractors, lapsed, ["contractor_id"], "inner")
-        .select(
-            "contractor_id",
-            "contractor_name",
-            "region",
-            "plan_type",
-            "last_order_date",
-            idle_days.alias("days_since_last_order"),
-            activity_status(idle_days).alias("activity_status"),
-            F.lit(f"lapsed_last_{days}d").alias("flag"),
-        )
-        .orderBy(F.desc("days_since_last_order"))
+    call_list = lookup(contractors, lapsed, ["contractor_id"], "inner").select(
+        "contractor_id",
+        "contractor_name",
+        "region",
+        "plan_type",
+        "last_order_date",
+        idle_days.alias("days_since_last_order"),
+        activity_status(idle_days).alias("activity_status"),
+        F.lit(f"lapsed_last_{days}d").alias("flag"),
     )
+    return sort_spreading_ties(call_list, F.desc("days_since_last_order"))
 
 
 def status_transitions(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermason.functions.frames import union_all
-from ordermason.operators.keys import latest_per_key
+from ordermason.operators.ranges import in_ranges
 
 
 def as_of_join(
@@ -20,43 +20,49 @@ def as_of_join(
 
     A null ``since`` means since always, and a key has at most one version per time. A version is
     carried whole, so a null in it never inherits an older value. One task sorts each key, so use
-    this where a key has few rows, such as one per day; otherwise use :func:`hourly_as_of_join`.
+    this where a key has few rows, such as one per day; otherwise use :func:`ranged_as_of_join`.
     """
-    carried = [name for name in versions.columns if name not in key]
-    timeline = union_all(
-        [
-            rows.withColumn("_time", F.col(at)),
-            versions.select(*key, F.col(since).alias("_time"), F.struct(*carried).alias("_state")),
-        ]
-    ).withColumn("_is_row", F.col("_state").isNull())
-    so_far = (
-        Window.partitionBy(*key)
-        .orderBy("_time", "_is_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-        .where("_is_row")
-        .select(*rows.columns, "_state.*")
-    )
+    timeline = _timeline(rows, versions, key, at, since)
+    return _carry_versions(timeline, key).select(*rows.columns, "_version.*")
 
 
-def hourly_as_of_join(
+def ranged_as_of_join(
     rows: DataFrame, versions: DataFrame, key: Sequence[str], at: str, since: str
 ) -> DataFrame:
-    """The result of :func:`as_of_join` on timestamps, for keys with any number of rows.
+    """The result of :func:`as_of_join`, for keys with any number of distinct times.
 
-    Each key's timeline is cut into hours. A first join, on one row per key and hour, finds the
-    version with which each hour opens; every hour is then resolved on its own.
+    The timeline is cut into ranges, and each is given a copy of the last version before it.
     """
-    rows = rows.withColumn("_hour", F.date_trunc("hour", at))
-    versions = versions.withColumn("_hour", F.date_trunc("hour", since))
-    hour_key = [*key, "_hour"]
-    closing = (
-        latest_per_key(versions, hour_key, [since])
-        .withColumn("_next_hour", F.col("_hour") + F.expr("INTERVAL 1 HOUR"))
-        .drop("_hour")
+    timeline = in_ranges(_timeline(rows, versions, key, at, since), [*key, "_time", "_is_row"])
+    entry = F.struct(*key, "_time", "_is_row", "_version")
+    last_version = F.max_by(entry, F.when(~F.col("_is_row"), F.col("_id")))
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        timeline.groupBy("_range")
+        .agg(F.last(last_version, ignorenulls=True).over(earlier_ranges).alias("entry"))
+        .dropna()
+        .select("_range", "entry.*")
+    )
+    resolved = _carry_versions(union_all([timeline, handed_on]), ["_range", *key])
+    return resolved.select(*rows.columns, "_version.*")
+
+
+def _timeline(
+    rows: DataFrame, versions: DataFrame, key: Sequence[str], at: str, since: str
+) -> DataFrame:
+    version = F.struct(*[name for name in versions.columns if name not in key]).alias("_version")
+    entries = [
+        rows.withColumn("_time", F.col(at)),
+        versions.select(*key, F.col(since).alias("_time"), version),
+    ]
+    return union_all(entries).withColumn("_is_row", F.col("_version").isNull())
+
+
+def _carry_versions(timeline: DataFrame, within: Sequence[str]) -> DataFrame:
+    so_far = (
+        Window.partitionBy(*within)
+        .orderBy("_time", "_is_row")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    opening = as_of_join(rows.select(*hour_key).distinct(), closing, key, "_hour", "_next_hour")
-    in_force = versions.unionByName(opening.drop("_next_hour"))
-    return as_of_join(rows, in_force, hour_key, at, since).drop("_hour")
+    in_force = F.last("_version", ignorenulls=True).over(so_far)
+    return timeline.withColumn("_version", in_force).where("_is_row")

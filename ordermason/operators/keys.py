@@ -12,7 +12,9 @@ from ordermason.functions.numbers import or_zero
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, on: list[str] | Column, how: str = "left"
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
@@ -20,7 +22,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
     nothing hides that partitioning. The aggregate is then broadcast if it turns out small, and
     otherwise shuffled so that the rows of a hot key can be spread over many tasks.
     """
-    return rows.join(per_key.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(on), how)
+    return rows.join(per_key.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+
+
+def sort_spreading_ties(rows: DataFrame, *order: Column) -> DataFrame:
+    """Sort ``rows``. Ties stay apart by the task they come from, instead of meeting in one."""
+    return rows.orderBy(*order, F.spark_partition_id())
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:

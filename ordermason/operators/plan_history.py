@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from ordermason.functions.dates import month_label
 from ordermason.functions.frames import union_all
 from ordermason.functions.numbers import total
-from ordermason.operators.as_of import hourly_as_of_join
+from ordermason.operators.as_of import ranged_as_of_join
 from ordermason.operators.keys import latest_per_key, lookup
 from ordermason.operators.orders import purchases, spend_by
+from ordermason.operators.ranges import in_ranges
 from ordermason.operators.staging import plan_tier
 
-_HOUR_KEY = ["contractor_id", "hour"]
-_BEFORE_ALL_HOURS = -(2**62)
+# A stretch is the part of one contractor's timeline that lies in one range of the sorted states.
+_STRETCH = ["contractor_id", "_range"]
 
 
 def plan_history(contractors: DataFrame, edits: DataFrame) -> DataFrame:
@@ -21,14 +22,15 @@ def plan_history(contractors: DataFrame, edits: DataFrame) -> DataFrame:
     ``contractors`` has one row per id and gives the plan since always (a null ``valid_from``).
     ``edits`` are cleaned account edits; those that keep the plan start no period.
 
-    A contractor may have any number of edits, so they are put in order hour by hour, and the hours
-    are then stitched together from one summary row each.
+    A contractor may have any number of edits, so its periods are found stretch by stretch, and the
+    stretches are then stitched together from one summary row each.
     """
-    runs = _runs_within_hours(_states(contractors, edits))
+    states = in_ranges(_states(contractors, edits), ["contractor_id", "valid_from"])
+    runs = _runs_within_stretches(states)
     return (
-        lookup(runs, _hour_seams(runs), _HOUR_KEY, "inner")
+        runs.join(_seams(runs), _STRETCH)
         .where((F.col("run_no") > 1) | ~F.col("continues"))
-        .withColumn("valid_to", F.coalesce("next_in_hour", "next_after_hour"))
+        .withColumn("valid_to", F.coalesce("next_in_stretch", "next_after_stretch"))
         .select(
             "contractor_id",
             (F.col("version_offset") + F.col("run_no")).cast("int").alias("version"),
@@ -41,56 +43,53 @@ def plan_history(contractors: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def _states(contractors: DataFrame, edits: DataFrame) -> DataFrame:
-    """One plan per contractor and instant; the feed row lies in an hour before all others."""
+    """One plan per contractor and instant; the feed row has no time and so sorts first."""
     edited = latest_per_key(
         edits.select("contractor_id", "updated_at", "update_id", "plan_type"),
         ["contractor_id", "updated_at"],
         ["update_id"],
     ).select("contractor_id", "plan_type", F.col("updated_at").alias("valid_from"))
-    hour = F.coalesce(F.floor(F.unix_seconds("valid_from") / 3600), F.lit(_BEFORE_ALL_HOURS))
-    return union_all([edited, contractors.select("contractor_id", "plan_type")]).withColumn(
-        "hour", hour
-    )
+    return union_all([edited, contractors.select("contractor_id", "plan_type")])
 
 
-def _runs_within_hours(states: DataFrame) -> DataFrame:
-    """The first state of each hour, and every state that changes the plan within the hour."""
-    in_hour = Window.partitionBy(*_HOUR_KEY).orderBy("valid_from")
+def _runs_within_stretches(states: DataFrame) -> DataFrame:
+    """The first state of each stretch, and every state that changes the plan within it."""
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("valid_from")
     # In a struct, a missing plan differs from a missing predecessor.
     plan = F.struct("plan_type")
     return (
-        states.withColumn("starts_run", ~F.lag(plan).over(in_hour).eqNullSafe(plan))
+        states.withColumn("starts_run", ~F.lag(plan).over(in_stretch).eqNullSafe(plan))
         .where("starts_run")
-        .withColumn("run_no", F.row_number().over(in_hour))
-        .withColumn("next_in_hour", F.lead("valid_from").over(in_hour))
+        .withColumn("run_no", F.row_number().over(in_stretch))
+        .withColumn("next_in_stretch", F.lead("valid_from").over(in_stretch))
     )
 
 
-def _hour_seams(runs: DataFrame) -> DataFrame:
-    """Per hour: whether it opens in an earlier period, its version offset and the next start."""
-    hours = runs.groupBy(*_HOUR_KEY).agg(
+def _seams(runs: DataFrame) -> DataFrame:
+    """Per stretch: whether it opens in an earlier period, its version offset and the next start."""
+    stretches = runs.groupBy(*_STRETCH).agg(
         F.count("*").alias("runs"),
         F.min_by(F.struct("plan_type"), "run_no").alias("opening"),
         F.max_by(F.struct("plan_type"), "run_no").alias("closing"),
         F.min("valid_from").alias("first_run_from"),
-        F.min("next_in_hour").alias("second_run_from"),
+        F.min("next_in_stretch").alias("second_run_from"),
     )
-    forwards = Window.partitionBy("contractor_id").orderBy("hour")
-    later_hours = (
+    forwards = Window.partitionBy("contractor_id").orderBy("_range")
+    later_stretches = (
         Window.partitionBy("contractor_id")
-        .orderBy(F.desc("hour"))
+        .orderBy(F.desc("_range"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     continues = F.col("continues")
     periods_so_far = F.sum(F.col("runs") - continues.cast("int")).over(forwards)
     first_start = F.when(continues, F.col("second_run_from")).otherwise(F.col("first_run_from"))
-    return hours.withColumn(
+    return stretches.withColumn(
         "continues", F.lag("closing").over(forwards).eqNullSafe(F.col("opening"))
     ).select(
-        *_HOUR_KEY,
+        *_STRETCH,
         continues,
         (periods_so_far - F.col("runs")).alias("version_offset"),
-        F.min(first_start).over(later_hours).alias("next_after_hour"),
+        F.min(first_start).over(later_stretches).alias("next_after_stretch"),
     )
 
 
@@ -137,7 +136,7 @@ def revenue_by_plan_at_order(orders: DataFrame, history: DataFrame) -> DataFrame
     marked = lookup(purchases(orders), months_with_change, ["contractor_id", "created_month"])
     sales = spend_by(marked, "contractor_id", "created_month", moment.alias("moment"))
     return (
-        hourly_as_of_join(sales, periods, ["contractor_id"], "moment", "valid_from")
+        ranged_as_of_join(sales, periods, ["contractor_id"], "moment", "valid_from")
         .groupBy("created_month", "plan_type")
         .agg(
             F.sum("order_count").alias("order_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermason.functions.frames import union_all, union_labelled
 from ordermason.operators import marts, staging
 from ordermason.operators.changes import ORDER_RECENCY, newest_order_states
-from ordermason.operators.keys import lookup, newer_than
+from ordermason.operators.keys import newer_than
 from ordermason.session import materialize
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.tables import Table
@@ -62,11 +62,12 @@ def refresh_fact(
     if last_run and not newest:
         return
 
-    touched = _touched_orders(new_loads) if table.exists() else None
-    orders = inputs.orders(["loaded_at"], order_ids=touched).where(is_due).drop("loaded_at")
+    if table.exists():
+        touched = _touched_orders(new_loads)
+        orders = _current_headers(inputs, table, touched, is_due)
+    else:
+        touched, orders = None, inputs.orders(["loaded_at"]).where(is_due)
     items = inputs.items(["loaded_at"], order_ids=touched).where(is_due)
-    if touched is not None:
-        orders = _overridden_by_events(orders, table.read(matching=touched))
     rows = fact_rows(orders.withColumn("written_in_run", F.lit(last_run + 1)), items)
     table.upsert(rows, notes={"run": last_run + 1, "loaded_through": seen | newest})
 
@@ -99,8 +100,11 @@ def _touched_orders(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return materialize(union_all(ids).distinct())
 
 
-def _overridden_by_events(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """``orders``, except that a stored header that came from an event stays in force."""
-    from_events = marts.fact_as_orders(stored).where(F.col("change_id").isNotNull())
-    events = from_events.select(*orders.columns, *ORDER_RECENCY)
-    return union_all([lookup(orders, events, ["order_id"], "left_anti"), events])
+def _current_headers(inputs: Inputs, fact: Table, ids: DataFrame, is_due: Column) -> DataFrame:
+    """The feed's headers of some orders, except that one merged from an event stays in force."""
+    from_events = fact.read(matching=ids).where(F.col("change_id").isNotNull())
+    other_ids = ids.join(from_events, "order_id", "left_anti")
+    from_feed = inputs.orders(["loaded_at"], order_ids=other_ids).where(is_due).drop("loaded_at")
+    return union_all(
+        [from_feed, marts.fact_as_orders(from_events).select(*from_feed.columns, *ORDER_RECENCY)]
+    )

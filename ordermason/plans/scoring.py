@@ -14,9 +14,9 @@ from ordermason.ml.churn_model import score, train
 from ordermason.ml.evaluation import measure
 from ordermason.ml.model_store import ModelStore
 from ordermason.operators.labels import labelled_features
+from ordermason.operators.ranges import number_rows
 from ordermason.plans.features import features_on
-from ordermason.plans.ranking import number_rows
-from ordermason.session import materialize
+from ordermason.session import cached, materialize
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
@@ -97,7 +97,9 @@ def score_contractors(warehouse: Warehouse, inputs: Inputs, snapshot: date) -> D
         "churn_probability",
         (F.col("churn_probability") * F.col("spend_l90d")).alias("spend_at_risk"),
     )
-    ranked = number_rows(scored, [F.desc("spend_at_risk"), F.asc("record_id")], "risk_rank")
+    # Sorting reads its input twice, first for a sample.
+    with cached(scored):
+        ranked = number_rows(scored, [F.desc("spend_at_risk"), "record_id"], "risk_rank")
     scores = warehouse.snapshots("curated", "churn_scores", "snapshot_date")
     scores.write(ranked.withColumn("snapshot_date", F.lit(snapshot)))
     return scores.read().where(F.col("snapshot_date") == snapshot).drop("snapshot_date")

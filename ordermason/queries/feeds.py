@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermason.functions.frames import union_labelled
 from ordermason.operators import estimates, raw_reports
+from ordermason.operators.keys import sort_spreading_ties
 from ordermason.plans import branch_files, models
 from ordermason.schemas import FEED_COLUMNS
 from ordermason.sources.csv_files import export_result
@@ -69,4 +70,4 @@ def contractor_spend_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed spend per contractor straight from the raw feed, exported as CSV."""
     spend = raw_reports.contractor_spend(Inputs(spark, data_dir).table("raw_orders"))
     stored = export_result(spend, Warehouse.scratch(spark).folder("results"))
-    return stored.orderBy(F.desc_nulls_last("total_spend"))
+    return sort_spreading_ties(stored, F.desc_nulls_last("total_spend"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermason.functions.dates import month_start
 from ordermason.operators import marts
+from ordermason.operators.keys import sort_spreading_ties
 from ordermason.plans import contractors, facts, models
 from ordermason.queries import REPORT_DATE
 from ordermason.sources.inputs import Inputs
@@ -47,7 +48,7 @@ def mart_contractor_metrics(
     inputs = Inputs(spark, data_dir)
     dim = marts.dim_contractors(inputs.contractors(as_of), inputs.orders(), as_of)
     stored = models.store_metrics(Warehouse.scratch(spark), dim, inputs.orders())
-    return stored.orderBy(F.desc("total_spend"))
+    return sort_spreading_ties(stored, F.desc("total_spend"))
 
 
 def build_marts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermason.operators import marts, staging
+from ordermason.operators.keys import lookup
 from ordermason.schemas import FEEDS, INPUT_SCHEMAS
 from ordermason.session import configure
 from ordermason.sources import files
@@ -84,4 +85,4 @@ def _of_orders(raw: DataFrame, order_ids: DataFrame | None) -> DataFrame:
     """Pick raw rows before they are cleaned, so that the others are never parsed."""
     if order_ids is None:
         return raw
-    return raw.join(order_ids, F.trim(raw["order_id"]) == order_ids["order_id"], "left_semi")
+    return lookup(raw, order_ids, F.trim(raw["order_id"]) == order_ids["order_id"], "left_semi")

@@ -22,6 +22,9 @@ from ordermason.schemas import INPUT_SCHEMAS
 
 TODAY = date(2024, 6, 30)
 
+# Without this, Spark puts all of a small table in one range, and no seam is ever stitched.
+MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -182,14 +185,17 @@ def stopping_at(owner, method: str, call: int = 1):
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _same(left, right) -> bool:

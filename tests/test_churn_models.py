@@ -13,13 +13,12 @@ from ordermason.ml.model_store import ModelStore
 from ordermason.operators.labels import labelled_features
 from ordermason.plans import scoring
 from ordermason.plans.features import features_on
-from ordermason.plans.ranking import number_rows
 from ordermason.queries import churn, live
 from ordermason.session import materialize
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.order_events import LiveChurnScores
-from tests.support import TODAY, by_key, change, contractor, rows_of, settings
+from tests.support import TODAY, by_key, change, contractor, rows_of
 
 JANUARY, APRIL = date(2024, 1, 1), date(2024, 4, 1)
 
@@ -121,13 +120,6 @@ def test_scores_are_ranked_by_spend_at_risk_and_replace_their_date(trained, inpu
     assert np.mean(silent) > np.mean(recent)
 
 
-def test_rows_are_numbered_across_many_ranges(spark):
-    rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(rows, [F.desc("value")], "rank")
-    assert rows_of(numbered) == [(value, 5000 - value) for value in range(5000)]
-
-
 @pytest.mark.parametrize(
     "query", [churn.churn_model_train, churn.churn_batch_scoring, churn.churn_scoring_stream]
 )

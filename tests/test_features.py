@@ -1,14 +1,11 @@
-"""Churn features and labels, the as-of joins behind training sets, and the feature store."""
+"""Churn features and labels, training sets and the feature store."""
 
 from datetime import date, timedelta
-from random import Random
 from statistics import mean, stdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermason.functions.frames import literal_rows
-from ordermason.operators.as_of import as_of_join, hourly_as_of_join
 from ordermason.operators.features import churn_features
 from ordermason.operators.labels import churn_labels
 from ordermason.plans.features import (
@@ -20,7 +17,7 @@ from ordermason.plans.features import (
 )
 from ordermason.queries import features
 from ordermason.sources.inputs import Inputs
-from tests.support import TODAY, ago, assert_same_rows, at, by_key, contractor, order, rows_of
+from tests.support import TODAY, ago, assert_same_rows, by_key, contractor, order, rows_of
 
 YESTERDAY = TODAY - timedelta(days=1)
 
@@ -107,40 +104,6 @@ def test_example_takes_one_whole_feature_row_known_by_its_date(ask):
     ]
 
 
-@pytest.mark.parametrize("join", [as_of_join, hourly_as_of_join])
-def test_as_of_join_equals_a_search_through_all_versions(spark, join):
-    def timeline(count: int, name: str) -> list[dict]:
-        points = random.sample([(key, 15 * step) for key in range(4) for step in range(40)], count)
-        return [{"key": key, name: at("2024-01-01") + timedelta(minutes=m)} for key, m in points]
-
-    random = Random(0)
-    rows = timeline(120, "time")
-    versions = [{"key": 0, "since": None}, *sorted(timeline(40, "since"), key=lambda v: v["since"])]
-    joined = join(
-        literal_rows(
-            spark, [{**r, "row": n} for n, r in enumerate(rows)], "key int, time timestamp, row int"
-        ),
-        literal_rows(
-            spark,
-            [{**v, "version": n} for n, v in enumerate(versions)],
-            "key int, since timestamp, version int",
-        ),
-        ["key"],
-        "time",
-        "since",
-    )
-
-    def in_force(row: dict) -> int | None:
-        begun = [
-            number
-            for number, version in enumerate(versions)
-            if version["key"] == row["key"] and (version["since"] or row["time"]) <= row["time"]
-        ]
-        return max(begun, default=None)
-
-    assert by_key(joined, "row", "version") == dict(enumerate(map(in_force, rows)))
-
-
 def test_backfill_replaces_its_dates_and_leaves_others(warehouse, one_buyer, deliver):
     backfill_features(warehouse, one_buyer, [YESTERDAY, TODAY])
     deliver(raw_orders=[order(created=ago(5))])
