@@ -1,6 +1,6 @@
 """The churn model: how features are prepared for it, and how it is trained and applied."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -44,20 +44,26 @@ def logistic_regression(penalty: float = 0.01) -> LogisticRegression:
     return LogisticRegression(labelCol="churned", family="binomial", regParam=penalty, tol=1e-4)
 
 
+def preparation() -> PipelineModel:
+    """The steps from a feature row to the vector ``features``. They learn nothing from the data."""
+    inputs = ", ".join(f"{sql} AS {name}" for name, sql in MODEL_INPUTS.items())
+    return PipelineModel(
+        [
+            SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
+            VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features"),
+        ]
+    )
+
+
 def train(examples: DataFrame, classifier: Estimator | None = None) -> PipelineModel:
     """Fit feature preparation and a classifier, as one model, on features labelled ``churned``."""
     if examples.isEmpty():
         raise ValueError("There are no labelled examples to train on.")
-    prepared = ", ".join(f"{sql} AS {name}" for name, sql in MODEL_INPUTS.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
-        VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features"),
-        classifier or logistic_regression(),
-    ]
+    stages = [*preparation().stages, classifier or logistic_regression()]
     return Pipeline(stages=stages).fit(examples)
 
 
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score(model: Model, features: DataFrame) -> DataFrame:
     """``features`` with each row's ``churn_probability``."""
     probability = vector_to_array(F.col("probability"))
     # A model that has never seen churn knows only one class.

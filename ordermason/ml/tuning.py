@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.domain import CHURN_DAYS
-from ordermason.ml.churn_model import logistic_regression, score, train
+from ordermason.ml.churn_model import logistic_regression, preparation, score
 from ordermason.ml.evaluation import measure
-from ordermason.session import side_by_side
+from ordermason.session import cached, side_by_side
 
 
 def default_candidates() -> dict[str, Estimator]:
@@ -45,17 +45,21 @@ def compare(examples: DataFrame, candidates: Mapping[str, Estimator]) -> list[di
     if not splits:
         raise ValueError(f"Tuning needs examples from snapshots at least {CHURN_DAYS} days apart.")
 
+    prepared = preparation().transform(examples).select(snapshot, "features", "churned")
+
     def trial(setting: tuple[str, tuple[date, date]]) -> dict:
         name, (trained_through, tested_on) = setting
-        model = train(examples.where(snapshot <= trained_through), candidates[name].copy())
+        model = candidates[name].copy().fit(prepared.where(snapshot <= trained_through))
         return {
             "candidate": name,
             "trained_through": trained_through,
             "tested_on": tested_on,
-            **measure(score(model, examples.where(snapshot == tested_on))),
+            **measure(score(model, prepared.where(snapshot == tested_on))),
         }
 
-    return list(side_by_side(examples.sparkSession, trial, product(candidates, splits)).values())
+    with cached(prepared):
+        trials = side_by_side(examples.sparkSession, trial, product(candidates, splits))
+    return list(trials.values())
 
 
 def mean_log_losses(trials: Sequence[Mapping]) -> dict[str, float]:

@@ -4,7 +4,8 @@ Every check returns its violations, so no rows means a pass. Only the check of r
 objects to a null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -29,15 +30,34 @@ class Constraints:
     accepted: Mapping[str, Sequence[str]] = field(default_factory=dict)
     parents: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
-    def check_names(self, model: str) -> list[str]:
-        """The checks that these promises give a table named ``model``, as ``kind:model.column``."""
-        checked = {
-            "unique": [self.key],
-            "not_null": self.required,
-            "accepted_values": self.accepted,
-            "relationships": self.parents,
-        }
-        return [f"{kind}:{model}.{column}" for kind in checked for column in checked[kind]]
+
+@dataclass(frozen=True)
+class Check:
+    """One promise about one column of one table."""
+
+    kind: str
+    model: str
+    column: str
+
+    @property
+    def name(self) -> str:
+        """The check as a report calls it, such as ``unique:stg_orders.order_id``."""
+        return f"{self.kind}:{self.model}.{self.column}"
+
+
+def declared_checks(constraints: Mapping[str, Constraints]) -> list[Check]:
+    """Every check that the constraints of some named tables call for."""
+    return [
+        Check(kind, model, column)
+        for model, declared in constraints.items()
+        for kind, columns in (
+            ("unique", [declared.key]),
+            ("not_null", declared.required),
+            ("accepted_values", declared.accepted),
+            ("relationships", declared.parents),
+        )
+        for column in columns
+    ]
 
 
 def failed_names(conditions: Mapping[str, Column]) -> Column:
@@ -78,10 +98,7 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
     return (
         lookup(rows, repeated, [key], "left_semi")
         .groupBy(F.col(key).cast("string").alias("key_value"))
-        .agg(
-            F.count("*").alias("row_count"),
-            failed_names(differs).alias("conflicting_columns"),
-        )
+        .agg(F.count("*").alias("row_count"), failed_names(differs).alias("conflicting_columns"))
     )
 
 
@@ -166,18 +183,54 @@ class DeclaredChecks:
         }
         return union_labelled("model", found)
 
-    def violations(self) -> dict[str, DataFrame]:
-        """For each kind of check that is declared, the ``check_name`` of every violation."""
-        declared = self.constraints.values()
-        found = {"unique": self.unique()}
-        if any(promises.required for promises in declared):
-            found["not_null"] = self.not_null()
-        if any(promises.accepted for promises in declared):
-            found["accepted_values"] = self.accepted_values()
-        if any(promises.parents for promises in declared):
-            found["relationships"] = self.relationships()
-        return {kind: rows.select(_check_name(kind)) for kind, rows in found.items()}
-
-
-def _check_name(kind: str) -> Column:
-    return F.concat(F.lit(f"{kind}:"), "model", F.lit("."), "column_name").alias("check_name")
+    def failure_counts(self) -> DataFrame:
+        """For each ``check_name`` that fails, how many rows the four listings would give it.
+
+        Counting takes one scan per table and no join. Rows hand in the values that checks want to
+        see, equal values of a check meet in one group, and each group is judged by its size.
+        """
+        checks, handed_in = declared_checks(self.constraints), defaultdict(list)
+        for number, check in enumerate(checks):
+            for model, column, is_wanted, is_parent in self._wanted_values(check):
+                value = F.struct(
+                    F.lit(number).alias("check"),
+                    F.col(column).cast("string").alias("value"),
+                    F.lit(is_parent).alias("is_parent"),
+                )
+                handed_in[model].append(F.when(is_wanted, value))
+        groups = (
+            union_all(
+                self.tables[model].select(F.inline(F.array(*values)))
+                for model, values in handed_in.items()
+            )
+            .where(F.col("check").isNotNull())
+            .groupBy("check", "value")
+            .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
+        )
+        kind = F.lit([check.kind for check in checks])[F.col("check")]
+        name = F.lit([check.name for check in checks])[F.col("check")]
+        failures = (
+            F.when(kind == "unique", (F.col("rows") > 1).cast("int"))
+            .when(kind == "accepted_values", 1)
+            .when(~F.col("has_parent"), F.col("rows"))
+        )
+        return (
+            groups.groupBy("check")
+            .agg(name.alias("check_name"), F.sum(failures).alias("failures"))
+            .where(F.col("failures") > 0)
+            .drop("check")
+        )
+
+    def _wanted_values(self, check: Check) -> Iterator[tuple[str, str, Column, bool]]:
+        """The tables and columns that ``check`` needs, in which rows, and whether as parents."""
+        declared, value = self.constraints[check.model], F.col(check.column)
+        match check.kind:
+            case "not_null":
+                is_wanted = value.isNull()
+            case "accepted_values":
+                is_wanted = ~value.isin(*declared.accepted[check.column])
+            case _:
+                is_wanted = value.isNotNull()
+        yield check.model, check.column, is_wanted, False
+        if check.kind == "relationships":
+            yield *declared.parents[check.column], F.lit(True), True

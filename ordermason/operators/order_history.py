@@ -11,15 +11,15 @@ Counts and sums are 0 without orders. A window of N days includes both of its en
 reduced to days before a contractor's rows meet, so the calendar bounds what one task gets.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermason.functions.frames import union_all
-from ordermason.functions.numbers import or_zero, total
-from ordermason.operators.orders import dated_between
+from ordermason.functions.numbers import MONEY_TOTAL, or_zero, total
 
 WINDOW_DAYS = (30, 60, 90)
 
@@ -28,20 +28,19 @@ _LIFETIME_SUMS = ("placed", "cancelled", "orders", "spend", "squared_gap")
 
 def history_on(contractors: DataFrame, orders: DataFrame, snapshot: date) -> DataFrame:
     """The history on one date, from a single aggregation."""
-    completed = F.col("is_completed")
-    bought_on = F.when(completed, F.col("created_date"))
+    bought_on = F.when(F.col("is_completed"), F.col("created_date"))
     sums = {
         "placed_lifetime": F.count("*"),
         "cancelled_lifetime": F.count_if("is_cancelled"),
-        "orders_lifetime": F.count_if(completed),
-        "spend_lifetime": total("total_amount", completed),
+        "orders_lifetime": F.count_if("is_completed"),
+        "spend_lifetime": _sum_where("total_amount", "is_completed").cast(MONEY_TOTAL),
         # The set has at most one entry per calendar day, however many orders there are.
         "squared_gap_lifetime": _squared_gaps(F.sort_array(F.collect_set(bought_on))),
     }
     for days in WINDOW_DAYS:
-        in_window = completed & dated_between(snapshot, -days, 0)
-        sums[f"orders_l{days}d"] = F.count_if(in_window)
-        sums[f"spend_l{days}d"] = total("total_amount", in_window)
+        in_window = f"is_completed AND created_date >= date_sub(DATE '{snapshot}', {days})"
+        sums[f"orders_l{days}d"] = _sum_where("1", in_window)
+        sums[f"spend_l{days}d"] = _sum_where("total_amount", in_window).cast(MONEY_TOTAL)
     history = (
         orders.where(F.col("created_date") <= snapshot)
         .groupBy("contractor_id")
@@ -62,49 +61,68 @@ def history_on(contractors: DataFrame, orders: DataFrame, snapshot: date) -> Dat
 def history_over(contractors: DataFrame, orders: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The history on each of several ascending dates, from one pass over the orders.
 
-    A day is handed only to the snapshots whose windows reach it and to the first snapshot after it.
-    Lifetime figures are running totals over the snapshots, so a long backfill does not go through
-    all of history for every date.
+    Every figure is a running total over the snapshots. A day is added at the first snapshot that
+    sees it, and taken off a window at the first that it has left. So each day is handled at most
+    four times, however long the backfill is.
     """
-    snapshots = F.arrays_zip(
-        F.lit(list(dates)).alias("event_time"),
-        F.lit([None, *dates[:-1]]).cast("array<date>").alias("previous_snapshot"),
-    )
-    age = F.datediff("event_time", "day")
-    is_new = F.col("previous_snapshot").isNull() | (F.col("day") > F.col("previous_snapshot"))
-    is_needed = (age >= 0) & (is_new | (age <= max(WINDOW_DAYS)))
-    windowed = [
-        or_zero(F.sum(F.when(age <= days, F.col(figure)))).alias(f"{figure}_l{days}d")
-        for figure in ("orders", "spend")
-        for days in WINDOW_DAYS
-    ]
-    per_snapshot = (
+    day = F.col("day")
+    turns = {"added_at": _first_snapshot_from(day, dates)}
+    changes = {name: _sum_where(name, "event_time = added_at") for name in _LIFETIME_SUMS}
+    totals = {f"{name}_lifetime": _running_total(name) for name in _LIFETIME_SUMS}
+    for days in WINDOW_DAYS:
+        turns[f"left_{days}d_at"] = _first_snapshot_from(F.date_add(day, days + 1), dates)
+        for name in ("orders", "spend"):
+            expired = f"{name}_expired_{days}d"
+            changes[expired] = _sum_where(name, f"event_time = left_{days}d_at")
+            totals[f"{name}_l{days}d"] = totals[f"{name}_lifetime"] - _running_total(expired)
+
+    turning_points = F.array_distinct(F.array(*turns))
+    snapshots = F.when(day.isNotNull(), turning_points).otherwise(F.lit(list(dates)))
+    history = (
         _order_days(contractors, orders, through=dates[-1])
-        .select("*", F.inline(snapshots))
-        .where(F.col("day").isNull() | is_needed)
+        .withColumns(turns)
+        .withColumn("event_time", F.explode(snapshots))
+        .where(F.col("event_time").isNotNull())
         .groupBy("contractor_id", "event_time")
         .agg(
-            *windowed,
-            *[F.sum(F.when(is_new, F.col(figure))).alias(figure) for figure in _LIFETIME_SUMS],
-            F.max("day").alias("last_placed"),
+            *[change.alias(name) for name, change in changes.items()],
+            F.max(day).alias("last_placed"),
             F.min("bought_on").alias("first_bought"),
             F.max("bought_on").alias("last_bought"),
         )
+        .select(
+            "contractor_id",
+            "event_time",
+            *[figure.alias(name) for name, figure in totals.items()],
+            F.max("last_placed").over(_snapshots_so_far()).alias("last_placed"),
+            F.min("first_bought").over(_snapshots_so_far()).alias("first_bought"),
+            F.max("last_bought").over(_snapshots_so_far()).alias("last_bought"),
+        )
     )
-    so_far = (
-        Window.partitionBy("contractor_id")
-        .orderBy("event_time")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    history = per_snapshot.withColumns(
-        {
-            **{f"{name}_lifetime": or_zero(F.sum(name).over(so_far)) for name in _LIFETIME_SUMS},
-            "last_placed": F.max("last_placed").over(so_far),
-            "first_bought": F.min("first_bought").over(so_far),
-            "last_bought": F.max("last_bought").over(so_far),
-        }
-    )
-    return contractors.join(history.drop(*_LIFETIME_SUMS), "contractor_id")
+    return contractors.join(history, "contractor_id")
+
+
+def _first_snapshot_from(day: Column, dates: Sequence[date]) -> Column:
+    """The first of the ascending ``dates`` that is not before ``day``; null if there is none."""
+    first = F.lit(dates[0])
+    offsets = [(snapshot - dates[0]).days for snapshot in dates]
+    rounded_up = [offsets[bisect_left(offsets, offset)] for offset in range(offsets[-1] + 1)]
+    table = F.expr(f"array({', '.join(map(str, rounded_up))})")
+    return F.date_add(first, F.get(table, F.greatest(F.datediff(day, first), F.lit(0))))
+
+
+def _snapshots_so_far() -> WindowSpec:
+    in_order = Window.partitionBy("contractor_id").orderBy("event_time")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _running_total(name: str) -> Column:
+    return or_zero(F.sum(name).over(_snapshots_so_far()))
+
+
+def _sum_where(figure: str, condition: str) -> Column:
+    """Unlike ``sum(when(...))``, this does no decimal arithmetic for the rows that it skips."""
+    return F.expr(f"sum({figure}) FILTER (WHERE {condition})")
 
 
 def _squared_gaps(days: Column) -> Column:

@@ -19,6 +19,7 @@ from ordermason.operators import staging
 from ordermason.operators.constraints import (
     Constraints,
     DeclaredChecks,
+    declared_checks,
     failed_names,
     failing_rows,
     key_conflicts,
@@ -64,17 +65,17 @@ MODEL_CONSTRAINTS = {
 }
 
 DUPLICATE_ORDER = "duplicate_order_id"
-UNKNOWN_CONTRACTOR = "missing_contractor_in_dim"
 AMOUNT_DISCREPANCY = "amount_discrepancy"
 VOLUME_SPIKE = "volume_spike"
 
 
 def _row_errors(now: datetime) -> dict[str, Column]:
-    """The blocking checks that a fact row can fail by itself."""
+    """The blocking checks on single rows of :func:`_with_known_contractors`."""
     lines = F.col("line_item_count")
     return {
         "null_order_id": F.col("order_id").isNull(),
         "null_contractor_id": F.col("contractor_id").isNull(),
+        "missing_contractor_in_dim": F.col("_is_known").isNull(),
         "null_created_at": F.col("created_at").isNull(),
         "invalid_status": ~F.col("status").isin(*ORDER_STATUSES),
         "negative_order_total": F.col("order_total_amount") < 0,
@@ -84,6 +85,11 @@ def _row_errors(now: datetime) -> dict[str, Column]:
     }
 
 
+def _with_known_contractors(fact: DataFrame, contractors: DataFrame) -> DataFrame:
+    known = contractors.select("contractor_id").distinct().withColumn("_is_known", F.lit(True))
+    return lookup(fact, known, ["contractor_id"])
+
+
 def _repeated_orders(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
 
@@ -97,13 +103,11 @@ def error_suite(fact: DataFrame, contractors: DataFrame, now: datetime) -> DataF
 
     A repeated id is listed once; any other check lists each failing row.
     """
-    known = contractors.select("contractor_id").distinct()
-    strangers = lookup(fact, known, ["contractor_id"], "left_anti")
+    failing = failing_rows(_with_known_contractors(fact, contractors), _row_errors(now), "check")
     return union_all(
         [
-            _violations(failing_rows(fact, _row_errors(now), "check"), "order_id", F.col("check")),
+            _violations(failing, "order_id", F.col("check")),
             _violations(_repeated_orders(fact), "order_id", F.lit(DUPLICATE_ORDER)),
-            _violations(strangers, "order_id", F.lit(UNKNOWN_CONTRACTOR)),
         ]
     )
 
@@ -125,15 +129,10 @@ def with_failed_checks(fact: DataFrame, contractors: DataFrame, now: datetime) -
     The text is empty for a sound row. Every row of a repeated id fails, since nothing tells which
     of them is right.
     """
-    repeated = _repeated_orders(fact).withColumn("_repeated", F.lit(True))
-    known = contractors.select("contractor_id").distinct().withColumn("_known", F.lit(True))
-    checks = {
-        **_row_errors(now),
-        DUPLICATE_ORDER: F.col("_repeated"),
-        UNKNOWN_CONTRACTOR: F.col("_known").isNull(),
-    }
+    repeated = _repeated_orders(fact).withColumn("_is_repeated", F.lit(True))
+    marked = _with_known_contractors(lookup(fact, repeated, ["order_id"]), contractors)
+    checks = {**_row_errors(now), DUPLICATE_ORDER: F.col("_is_repeated")}
     failed = failed_names({name: checks[name] for name in sorted(checks)})
-    marked = lookup(lookup(fact, repeated, ["order_id"]), known, ["contractor_id"])
     return marked.select(*fact.columns, failed.alias("failed_checks"))
 
 
@@ -148,18 +147,14 @@ def feed_conflicts(raw: DataFrame, feed: str) -> DataFrame:
 
 def check_severities(now: datetime) -> dict[str, str]:
     """The name of every data test of the six models, and whether it is an ``error`` or ``warn``."""
-    declared = [
-        name for model in MODEL_CONSTRAINTS for name in MODEL_CONSTRAINTS[model].check_names(model)
-    ]
-    errors = [*declared, DUPLICATE_ORDER, UNKNOWN_CONTRACTOR, *_row_errors(now)]
+    declared = [check.name for check in declared_checks(MODEL_CONSTRAINTS)]
+    errors = [*declared, DUPLICATE_ORDER, *_row_errors(now)]
     return dict.fromkeys(errors, "error") | {AMOUNT_DISCREPANCY: "warn", VOLUME_SPIKE: "warn"}
 
 
-def all_violations(models: Mapping[str, DataFrame], now: datetime) -> dict[str, DataFrame]:
-    """For each group of data tests, the ``check_name`` of every violation in the six models."""
-    fact, check_name = models["fct_orders"], F.col("test_name").alias("check_name")
-    return {
-        **DeclaredChecks(models, MODEL_CONSTRAINTS).violations(),
-        "fact_errors": error_suite(fact, models["dim_contractors"], now).select(check_name),
-        "fact_warnings": warning_suite(fact, now.date()).select(check_name),
-    }
+def failure_counts(models: Mapping[str, DataFrame], now: datetime) -> DataFrame:
+    """The ``check_name`` and number of ``failures`` of every data test that the six models fail."""
+    fact, dim = models["fct_orders"], models["dim_contractors"]
+    violations = error_suite(fact, dim, now).union(warning_suite(fact, now.date()))
+    declared = DeclaredChecks(models, MODEL_CONSTRAINTS).failure_counts()
+    return declared.union(violations.groupBy("test_name").count())

@@ -20,8 +20,8 @@ from ordermason.sources import files, parquet_files
 from ordermason.sources.drifting_csv import (
     DriftingFiles,
     collect_columns,
-    drop_of,
-    feed_of,
+    drop_folder,
+    in_feeds,
     read_lines,
 )
 from ordermason.sources.tables import Table
@@ -41,7 +41,7 @@ def crawl(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     crawled = _crawled_drops(warehouse)
     if crawled.exists():
         known = crawled.read().select("drop_folder").distinct()
-        lines = lookup(lines.withColumn("drop_folder", drop_of()), known, ["drop_folder"], "anti")
+        lines = lookup(lines.select("*", drop_folder()), known, ["drop_folder"], "left_anti")
     crawled.upsert(_statistics(DriftingFiles(lines)))
     catalog = warehouse.table("raw", "feed_columns").replace(merged_columns(crawled.read()))
     for column in collect_columns(catalog.where(F.col("state") == "vanished")):
@@ -65,7 +65,7 @@ def crawl_folder(warehouse: Warehouse, folder: str) -> DataFrame:
 def read_cataloged(warehouse: Warehouse, lines: DataFrame, feed: str) -> DataFrame:
     """The records of ``feed`` under the merged schema that the crawls have stored for it."""
     catalog = warehouse.table("raw", "feed_columns").read().where(F.col("feed") == feed)
-    return DriftingFiles(lines.where(feed_of() == feed)).records(feed, _column_types(catalog)[feed])
+    return DriftingFiles(lines.where(in_feeds(feed))).records(feed, _column_types(catalog)[feed])
 
 
 def load_raw_tables(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def load_raw_tables(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Returns each feed's number of files, columns, rows and malformed lines. If any feed has no
     file, nothing is replaced.
     """
-    drops = DriftingFiles(lines.where(feed_of().isin(*FEEDS)))
+    drops = DriftingFiles(lines.where(in_feeds(*FEEDS)))
     statistics = materialize(_statistics(drops))
     types = _column_types(merged_columns(statistics))
     if missing := [feed for feed in FEEDS if feed not in types]:
@@ -104,7 +104,7 @@ def combine_files(warehouse: Warehouse, lines: DataFrame, feed: str) -> DataFram
 
     The table has every column seen in any file. Those that the newest file lacks are logged.
     """
-    drops = DriftingFiles(lines.where(feed_of() == feed))
+    drops = DriftingFiles(lines.where(in_feeds(feed)))
     columns = drops.columns().get(feed, {})
     for name, in_newest_file in columns.items():
         if not in_newest_file:
@@ -119,7 +119,7 @@ def ingest_drifting_feeds(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     Returns, for each column in any header, how many of the feed's staged rows fill it.
     """
-    drops = DriftingFiles(lines.where(feed_of().isin(*FEEDS)))
+    drops = DriftingFiles(lines.where(in_feeds(*FEEDS)))
     columns = drops.columns()
 
     def ingest(feed: str) -> DataFrame:
@@ -127,7 +127,7 @@ def ingest_drifting_feeds(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         raw = _text_records(drops, feed, delivered)
         earlier = staged(warehouse, feed, BRANCH_ZONE)
         if _SOURCE in earlier.columns:
-            raw = lookup(raw, earlier.select(_SOURCE).distinct(), [_SOURCE], "anti")
+            raw = lookup(raw, earlier.select(_SOURCE).distinct(), [_SOURCE], "left_anti")
         folder = warehouse.folder(BRANCH_ZONE, feed)
         parquet_files.append(clean_feed(raw, feed), folder, STAGED_PARTITIONS[feed])
         return _fill_rates(staged(warehouse, feed, BRANCH_ZONE), feed, delivered)

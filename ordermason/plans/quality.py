@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from ordermason.functions.frames import literal_rows
 from ordermason.operators import marts
 from ordermason.operators.freshness import source_freshness
-from ordermason.operators.keys import lookup
-from ordermason.operators.quality import all_violations, check_severities, with_failed_checks
+from ordermason.operators.quality import check_severities, failure_counts, with_failed_checks
 from ordermason.plans.facts import FACT_PARTITIONS, fact_rows, fact_table
-from ordermason.session import cached, materialize, side_by_side
+from ordermason.session import materialize
 from ordermason.sources import files
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.tables import Table
@@ -74,13 +73,8 @@ class CandidateMarts:
 
 def run_checks(models: Mapping[str, DataFrame], now: datetime) -> list[CheckResult]:
     """Run and log every data test of the six models; a failing one does not stop the others."""
-    groups = all_violations(models, now)
-
-    def count_per_check(group: str) -> list:
-        return groups[group].groupBy("check_name").count().collect()
-
-    counted = side_by_side(models["fct_orders"].sparkSession, count_per_check, groups)
-    failures = {name: count for counts in counted.values() for name, count in counts}
+    # There is at most one row per check, whatever the size of the data.
+    failures = dict(failure_counts(models, now).collect())
     results = [
         CheckResult(name, severity, failures.get(name, 0), severity if name in failures else "pass")
         for name, severity in check_severities(now).items()
@@ -125,11 +119,9 @@ def quarantine_fact(warehouse: Warehouse, inputs: Inputs, now: datetime) -> Data
     Both tables are replaced, the quarantine first, so a row never leaves the fact without a trace.
     Returns the quarantine.
     """
-    fact = materialize(fact_rows(inputs.orders(), inputs.items()))
-    judged = with_failed_checks(fact, inputs.contractors(now.date()), now)
+    fact = fact_rows(inputs.orders(), inputs.items())
+    judged = materialize(with_failed_checks(fact, inputs.contractors(now.date()), now))
     failing = judged.where("failed_checks != ''").select(*marts.FACT_COLUMNS, "failed_checks")
     quarantine = warehouse.table("quality", "fct_orders_quarantine").replace(failing)
-    # An id is either unique or fails with all its rows, so ids are enough to tell the two apart.
-    with cached(quarantine.select("order_id").distinct()) as failing_ids:
-        fact_table(warehouse).replace(lookup(fact, failing_ids, ["order_id"], "left_anti"))
+    fact_table(warehouse).replace(judged.where("failed_checks = ''").drop("failed_checks"))
     return quarantine

@@ -11,6 +11,8 @@ if its quoting is broken or if it has more or fewer fields than the header.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,14 +54,14 @@ def read_lines(spark: SparkSession, root: str, drops: Sequence[str] = ("",)) ->
     )
 
 
-def feed_of(path: str = "file_path") -> Column:
-    """The feed that a file belongs to."""
-    return F.substring_index(path, "/", 1)
+def in_feeds(*feeds: str) -> Column:
+    """Whether a file belongs to one of ``feeds``, in a form that lets a scan skip the others."""
+    return reduce(or_, [F.col("file_path").startswith(f"{feed}/") for feed in feeds])
 
 
-def drop_of(path: str = "file_path") -> Column:
+def drop_folder() -> Column:
     """The drop folder that a file lies in, such as ``orders/2024-06-24``."""
-    return F.substring_index(path, "/", 2)
+    return F.substring_index("file_path", "/", 2).alias("drop_folder")
 
 
 def collect_columns(columns: DataFrame) -> list[Row]:
@@ -116,12 +118,12 @@ class DriftingFiles:
 
         def field(name: str, data_type: str) -> Column:
             text = F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-            return F.when(~text.isin("", '""'), _unquoted(text)).try_cast(data_type).alias(name)
+            return F.nullif(text, F.lit("")).try_cast(data_type).alias(name)
 
         path = [F.col("file_path").alias(source)] if source else []
         return (
             self._body()
-            .where((feed_of() == feed) & F.col("is_record"))
+            .where(in_feeds(feed) & F.col("is_record"))
             .select(*path, *[field(name, data_type) for name, data_type in columns.items()])
         )
 
@@ -130,12 +132,8 @@ class DriftingFiles:
 
         A malformed line gives a single row without a position.
         """
-        fields = F.when(F.col("is_record"), F.col("fields"))
-        return (
-            self._body()
-            .select("file_path", F.posexplode_outer(fields).alias("position", "value"))
-            .withColumn("value", _unquoted(F.col("value")))
-        )
+        fields = F.posexplode_outer(F.when(F.col("is_record"), F.col("fields")))
+        return self._body().select("file_path", fields.alias("position", "value"))
 
     def malformed_lines(self) -> DataFrame:
         """The lines that are left out of every table, with what is wrong with each."""
@@ -167,22 +165,23 @@ class DriftingFiles:
 def _headers(lines: DataFrame) -> DataFrame:
     written_at = F.when(F.trim("line_text") != "", F.col("line_no"))
     header = F.min_by("line_text", written_at)
-    names = F.transform(_split_fields(header), lambda name: F.lower(F.trim(_unquoted(name))))
+    names = F.transform(_split_fields(header), lambda name: F.lower(F.trim(name)))
     return lines.groupBy("file_path").agg(
-        feed_of().alias("feed"),
-        drop_of().alias("drop_folder"),
+        F.substring_index("file_path", "/", 1).alias("feed"),
+        drop_folder(),
         F.min(written_at).alias("header_no"),
         names.alias("names"),
     )
 
 
 def _split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes, or null if the quoting is broken."""
-    is_well_quoted = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, fields)
+    """The fields of a line without their quoting, or null if the quoting is broken."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    is_well_quoted = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    plain_fields, quoted_fields = F.split(line, ","), F.transform(as_written, unquoted)
+    return F.when(~line.contains('"'), plain_fields).when(is_well_quoted, quoted_fields)

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The number of bytes in all files under ``folder``."""
     file_system, location = _locate(spark, folder)

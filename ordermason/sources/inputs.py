@@ -30,11 +30,15 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """``table`` as a stream of its files, oldest first."""
-        # The file source takes a single file only through a glob, which matches a folder as well.
+        path = self.path(table)
+        if files.is_file(self.spark, path):
+            # The file source takes a single file only through a glob. A folder must go without,
+            # or files that another stream has not finished writing would be read too.
+            path = self.path(f"{{{table}}}")
         return (
             self.spark.readStream.schema(INPUT_SCHEMAS[table])
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
-            .parquet(self.path(f"{{{table}}}"))
+            .parquet(path)
         )
 
     def raw_feeds(self) -> dict[str, DataFrame]:

@@ -67,8 +67,12 @@ def test_checks_can_be_declared_for_any_table(spark):
     assert checks.not_null().collect() == [("trucks", "axles", None)]
     assert checks.accepted_values().collect() == [("trucks", "axles", "9", 2)]
     assert checks.relationships().collect() == [("trucks", "depot", "1", "8")]
-    names = [row.check_name for rows in checks.violations().values() for row in rows.collect()]
-    assert names == promises.check_names("trucks")
+    assert dict(checks.failure_counts().collect()) == {
+        "unique:trucks.id": 1,
+        "not_null:trucks.axles": 1,
+        "accepted_values:trucks.axles": 1,
+        "relationships:trucks.depot": 1,
+    }
 
 
 def test_copies_are_told_from_conflicting_rows(spark):
