@@ -1,4 +1,4 @@
-"""Run one job from the command line. The exit status is 1 if a blocking check failed."""
+"""Run one job from the command line. The exit status is 3 if a blocking check failed."""
 
 import inspect
 import logging
@@ -39,6 +39,10 @@ _DATED_STREAMS = (LiveFeatures, LiveChurnScores, ChurnRiskAlerts)
 _UNDATED_STREAMS = (LiveRevenue, OrderReconciliation, DropQuality, JobFailureAlarm, JobRunawayAlarm)
 _STREAMS = {job.name: job for job in (*_DATED_STREAMS, *_UNDATED_STREAMS)}
 
+# Python itself exits with 1 on an error and 2 on wrong arguments. Unlike an error, a failed check
+# is not worth a retry.
+CHECKS_FAILED = 3
+
 _SHOWN_ROWS = 50
 
 
@@ -51,12 +55,17 @@ def _instant(text: str) -> datetime:
     return instant.replace(tzinfo=instant.tzinfo or timezone.utc).astimezone(timezone.utc)
 
 
+def _csv_options(args: Namespace) -> dict[str, bool]:
+    return {"multiline": args.multiline, "mixed_headers": args.mixed_headers}
+
+
 _OPTIONS = {
     "--as-of": {"type": _day, "default": "today", "help": "the day to report on (default: today)"},
     "--now": {"type": _instant, "default": "now", "help": "the time of the check, in UTC"},
     "--loaded-before": {"type": _instant, "help": "leave later loads for the next run"},
     "--run-id": {"help": "a new name under which to redo a finished day"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted CSV fields"},
+    "--mixed-headers": {"action": "store_true", "help": "take new files whose headers differ"},
     "--every": {"help": "keep running, and look for new files this often, e.g. '1 minute'"},
     "--export": {"action": "store_true", "help": "store the result as CSV in results/<query>"},
     "csv_folder": {"help": "a folder of files named <feed>/<drop>/<file>.csv"},
@@ -86,16 +95,16 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-@_command("daily", "--as-of", "--run-id", "--multiline")
+@_command("daily", "--as-of", "--run-id", "--multiline", "--mixed-headers")
 def _daily(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> Outcome:
     """Run the whole day: ingest, marts, tests and features; resumes a stopped run."""
-    return DailyRefresh(warehouse, args.as_of, args.run_id, args.multiline).run()
+    return DailyRefresh(warehouse, args.as_of, args.run_id, **_csv_options(args)).run()
 
 
-@_command("ingest", "--multiline")
+@_command("ingest", "--multiline", "--mixed-headers")
 def _ingest(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Clean the new CSV files in drops/<feed> into the staging zone."""
-    print(*ingest.ingest_feeds(warehouse, multiline=args.multiline), sep="\n")
+    print(*ingest.ingest_feeds(warehouse, **_csv_options(args)), sep="\n")
 
 
 @_command("crawl", "csv_folder")
@@ -272,4 +281,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         report, passed = report.report, report.passed
     if report is not None:
         report.show(_SHOWN_ROWS, truncate=60)
-    return 0 if passed else 1
+    return 0 if passed else CHECKS_FAILED

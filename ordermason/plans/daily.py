@@ -30,16 +30,17 @@ class DailyRefresh:
     """One run for ``as_of``, kept in ``runs/<run_id>``.
 
     Starting the same run again resumes at its first unfinished stage. To redo a finished day, for
-    instance after a late drop, give it a new ``run_id``.
+    instance after a late drop, give it a new ``run_id``. ``csv_options`` are those of
+    :func:`ordermason.sources.csv_files.stream_feed`.
     """
 
     def __init__(
-        self, warehouse: Warehouse, as_of: date, run_id: str | None = None, multiline: bool = False
+        self, warehouse: Warehouse, as_of: date, run_id: str | None = None, **csv_options: bool
     ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.as_of = as_of
-        self.multiline = multiline
+        self.csv_options = csv_options
         self.folder = warehouse.folder("runs", run_id or str(as_of))
         self.inputs = Inputs(self.spark, warehouse.folder("inputs"))
         self.marts = CandidateMarts(warehouse, self.folder)
@@ -67,7 +68,7 @@ class DailyRefresh:
         """Stage the new drops, and archive their raw values for the models."""
 
         def take(feed: str) -> None:
-            raw = new_rows(self.warehouse, feed, multiline=self.multiline)
+            raw = new_rows(self.warehouse, feed, **self.csv_options)
             side_by_side(
                 self.spark,
                 lambda start: start(self.warehouse, feed, raw).awaitTermination(),
@@ -107,6 +108,7 @@ class DailyRefresh:
         if files.exists(self.spark, marker):
             log.info("Skipping the %s stage, which an earlier start has finished.", stage)
             return
+        log.info("Starting the %s stage.", stage)
         work()
         files.write_json(self.spark, marker, {"as_of": self.as_of})
 

@@ -27,9 +27,12 @@ class IngestCounts:
     rows_staged: int
 
 
-def ingest_feed(warehouse: Warehouse, feed: str, multiline: bool = False) -> tuple[int, int]:
-    """Stage the files that no earlier run has taken. Returns the rows read and the rows written."""
-    query = start_staging(warehouse, feed, new_rows(warehouse, feed, multiline=multiline))
+def ingest_feed(warehouse: Warehouse, feed: str, **csv_options: bool) -> tuple[int, int]:
+    """Stage the files that no earlier run has taken. Returns the rows read and the rows written.
+
+    ``csv_options`` are those of :func:`ordermason.sources.csv_files.stream_feed`.
+    """
+    query = start_staging(warehouse, feed, new_rows(warehouse, feed, **csv_options))
     query.awaitTermination()
     batches = [batch.observedMetrics for batch in query.recentProgress if batch.observedMetrics]
     read, written = (sum(batch[name].rows for batch in batches) for name in ("read", "written"))
@@ -38,7 +41,7 @@ def ingest_feed(warehouse: Warehouse, feed: str, multiline: bool = False) -> tup
 
 
 def ingest_feeds(
-    warehouse: Warehouse, feeds: Sequence[str] = FEEDS, multiline: bool = False
+    warehouse: Warehouse, feeds: Sequence[str] = FEEDS, **csv_options: bool
 ) -> list[IngestCounts]:
     """Run :func:`ingest_feed` for all feeds at once, and account for every row.
 
@@ -46,7 +49,7 @@ def ingest_feeds(
     """
 
     def ingest(feed: str) -> IngestCounts:
-        read, written = ingest_feed(warehouse, feed, multiline)
+        read, written = ingest_feed(warehouse, feed, **csv_options)
         in_folder = staged(warehouse, feed, find_extras=False).count()
         return IngestCounts(feed, read, written, read - written, in_folder)
 

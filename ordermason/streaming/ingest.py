@@ -16,7 +16,7 @@ from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.job import triggered
 
 
-def new_rows(warehouse: Warehouse, feed: str, **csv_options) -> DataFrame:
+def new_rows(warehouse: Warehouse, feed: str, **csv_options: bool) -> DataFrame:
     """The stream of a feed's drops; ``csv_options`` are those of :func:`stream_feed`."""
     return stream_feed(warehouse.spark, warehouse.folder("drops", feed), feed, **csv_options)
 

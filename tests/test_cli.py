@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordermason.cli import COMMANDS, main
+from ordermason.cli import CHECKS_FAILED, COMMANDS, main
 from ordermason.schemas import FEED_COLUMNS
 from tests.awkward import BRANCH_FILES
 from tests.support import contractor, item, order, write_csv_file, write_text_files
@@ -58,8 +58,9 @@ def test_all_other_commands_work_on_one_warehouse(spark, run, folders, tmp_path)
     assert set(commands) == set(COMMANDS) - {"ingest", "daily"}
 
     inputs = ["--inputs", folders["awkward"]]
-    failed = [name for name, options in commands.items() if run(*inputs, name, *options) != 0]
-    assert failed == ["quality-gate", "freshness"]
+    statuses = {name: run(*inputs, name, *options) for name, options in commands.items()}
+    failing = dict.fromkeys(["quality-gate", "freshness"], CHECKS_FAILED)
+    assert statuses == dict.fromkeys(commands, 0) | failing
     assert list(tmp_path.glob("dev/results/mrr_trend/*/*.csv"))
     assert not spark.table("dev_serving.latest_features").isEmpty()
 

@@ -80,13 +80,24 @@ def test_later_drop_may_reorder_and_add_columns(warehouse, drop):
     }
 
 
-def test_files_with_different_headers_fail_the_run_instead_of_swapping_values(warehouse, drop):
-    drop("orders", "day 1", [order()])
-    drop("orders", "day 2", [order()], FEED_COLUMNS["orders"][::-1])
+@pytest.mark.parametrize("multiline", [False, True])
+def test_backlog_with_mixed_headers_is_refused_until_it_is_asked_for(warehouse, drop, multiline):
+    drop("orders", "day 1", [order("O1")])
+    header = [*reversed(FEED_COLUMNS["orders"]), "Channel"]
+    drop("orders", "day 2", [(*reversed(order("O2", amount="7")[:5]), "web")], header)
     with pytest.raises(StreamingQueryException):
-        ingest_feed(warehouse, "orders")
+        ingest_feed(warehouse, "orders", multiline=multiline)
     assert staged(warehouse, "orders").isEmpty()
 
+    assert ingest_feed(warehouse, "orders", multiline=multiline, mixed_headers=True) == (2, 2)
+    drop("orders", "day 3", [order("O3")])
+    assert ingest_feed(warehouse, "orders", multiline=multiline) == (1, 1)
+    assert by_key(staged(warehouse, "orders"), "order_id", "total_amount", "channel") == {
+        "O1": (10, None),
+        "O2": (7, "web"),
+        "O3": (10, None),
+    }
+
 
 def test_missing_feed_or_column_is_a_clear_error(warehouse, drop):
     with pytest.raises(FileNotFoundError, match="orders feed has no file"):
