@@ -67,8 +67,9 @@ _OPTIONS = {
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted CSV fields"},
     "--mixed-headers": {"action": "store_true", "help": "take new files whose headers differ"},
     "--every": {"help": "keep running, and look for new files this often, e.g. '1 minute'"},
-    "--export": {"action": "store_true", "help": "store the result as CSV in results/<query>"},
+    "--export": {"action": "store_true", "help": "store the result as CSV under results/"},
     "csv_folder": {"help": "a folder of files named <feed>/<drop>/<file>.csv"},
+    "statement": {"help": "for example 'SELECT count(*) FROM dev_marts.fct_orders'"},
     "feed": {"choices": FEEDS},
     "dates": {"type": _day, "nargs": "+"},
     "live_table": {"choices": sorted(_STREAMS)},
@@ -253,6 +254,16 @@ def _query(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     return export_result(result, warehouse.folder("results", args.query)) if args.export else result
 
 
+@_command("sql", "statement", "--as-of", "--export")
+def _sql(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the raw tables, the staging views and all stored tables."""
+    warehouse.publish_stored_tables()
+    models.ensure_raw_tables(warehouse, inputs)
+    models.publish_staging_views(warehouse, args.as_of)
+    result = warehouse.spark.sql(args.statement)
+    return export_result(result, warehouse.folder("results", "sql")) if args.export else result
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ordermason", description=__doc__)
     parser.add_argument("--root", required=True, help="the folder that holds dev/ and prod/")

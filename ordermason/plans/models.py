@@ -1,6 +1,7 @@
 """Build and publish the model: raw tables, staging views, the fact, the dimension and the mart."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,12 @@ def publish_staging_view(warehouse: Warehouse, feed: str, as_of: date) -> DataFr
     return warehouse.read("staging", f"stg_{feed}")
 
 
+def publish_staging_views(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
+    """Run :func:`publish_staging_view` for every feed."""
+    publish = partial(publish_staging_view, warehouse, as_of=as_of)
+    return side_by_side(warehouse.spark, publish, FEEDS)
+
+
 def store_dimension(
     warehouse: Warehouse, contractors: DataFrame, orders: DataFrame, as_of: date
 ) -> DataFrame:
@@ -72,9 +79,7 @@ def build_marts(warehouse: Warehouse, as_of: date) -> None:
 
     The raw orders are cleaned once, for the fact. The dimension and the mart read the stored fact.
     """
-    staged = side_by_side(
-        warehouse.spark, lambda feed: publish_staging_view(warehouse, feed, as_of), FEEDS
-    )
+    staged = publish_staging_views(warehouse, as_of)
     orders = marts.fact_as_orders(store_fact(warehouse, staged["orders"], staged["order_items"]))
     dim = store_dimension(warehouse, staged["contractors"], orders, as_of)
     store_metrics(warehouse, dim, orders)

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 from ordermason.sources import files
 
+JOURNAL_FOLDER = "_journal"
+
 
 class Journal:
     """Numbered JSON entries in ``<folder>/_journal``, of which the newest is in force.
@@ -13,7 +15,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = f"{folder}/_journal"
+        self._folder = f"{folder}/{JOURNAL_FOLDER}"
         self._newest_seen: dict = {}
 
     def entry(self, number: int) -> dict:

@@ -32,7 +32,7 @@ class SnapshotTable:
         if not self._journal.latest():
             raise FileNotFoundError(f"No snapshot has been written to {self.folder}.")
         if not self.spark.catalog.tableExists(self.name):
-            self._publish(replaced=[])
+            self.publish()
         return self.spark.table(self.name).select(*self.schema().names)
 
     def write(self, rows: DataFrame) -> None:
@@ -47,11 +47,15 @@ class SnapshotTable:
         paths = files.matching(self.spark, f"{folder}/{self.snapshot_column}=*")
         written = {path.rpartition("=")[2]: path for path in paths}
         stored = previous.get("snapshots", {})
-        schema = parquet_files.schema_json(fields.values())
-        self._journal.add(previous, {"schema": schema, "snapshots": stored | written})
-        self._publish(replaced=written.keys() & stored.keys())
+        entry = {
+            "schema": parquet_files.schema_json(fields.values()),
+            "snapshot_column": self.snapshot_column,
+            "snapshots": stored | written,
+        }
+        self._journal.add(previous, entry)
+        self.publish(replaced=written.keys() & stored.keys())
 
-    def _publish(self, replaced: Iterable[str]) -> None:
+    def publish(self, replaced: Iterable[str] = ()) -> None:
         """Bring the catalog's columns and partitions in line with the journal."""
         schema, folders = self.schema(), self._journal.latest()["snapshots"]
         self.spark.sql(

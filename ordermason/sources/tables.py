@@ -32,8 +32,9 @@ class Table:
     A key may have several rows; an upsert replaces them all. With a ``name`` the table is also
     published in the catalog, without its ``internal`` bookkeeping columns.
 
-    A journal entry holds the ``schema``, the ``base`` folder, the folders of later ``upserts``, the
-    folder ``written`` last, the stream batch that wrote it, and the writers' ``notes``.
+    Only writers need to state that layout. A journal entry holds it together with the ``schema``,
+    the ``base`` folder, the folders of later ``upserts``, the folder ``written`` last, the stream
+    batch that wrote it, and the writers' ``notes``.
     """
 
     def __init__(
@@ -89,7 +90,7 @@ class Table:
         if not self.exists():
             return self.replace(rows)
         keys = rows.select(*self.key).distinct().alias("new")
-        kept = self.read().alias("old").join(keys, F.expr(self._same_key()), "left_anti")
+        kept = self.read().alias("old").join(keys, F.expr(_same_key(self.key)), "left_anti")
         return self.replace(kept.unionByName(rows), self.notes())
 
     def upsert(
@@ -153,7 +154,8 @@ class Table:
     def _commit(
         self, previous: dict, written: dict, notes: Mapping, batch_id: int | None = None
     ) -> dict:
-        state = self._journal.add(previous, {**written, "batch_id": batch_id, "notes": notes})
+        about = {"key": self.key, "internal": self.internal, "batch_id": batch_id, "notes": notes}
+        state = self._journal.add(previous, written | about)
         self.publish()
         return state
 
@@ -163,9 +165,6 @@ class Table:
     def _scan(self, state: dict, folders: Sequence[str]) -> DataFrame:
         return parquet_files.read(self.spark, folders, self._file_schema(state))
 
-    def _same_key(self) -> str:
-        return " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
-
     def _rows(self, state: dict, matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(state, [state["base"]]).withColumn("_write", F.lit(0))
         if state["upserts"]:
@@ -174,8 +173,8 @@ class Table:
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi").select(*rows.columns)
         if state["upserts"]:
-            newest = upserts.groupBy(*self.key).agg(F.max("_write").alias("_write"))
-            superseded = F.expr(f"{self._same_key()} AND old._write < new._write")
+            newest = upserts.groupBy(*state["key"]).agg(F.max("_write").alias("_write"))
+            superseded = F.expr(f"{_same_key(state['key'])} AND old._write < new._write")
             rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
         return rows.drop("_write", "_deleted")
 
@@ -184,23 +183,28 @@ class Table:
         types = {
             quoted(field.name): field.dataType.simpleString()
             for field in StructType.fromJson(state["schema"])
-            if field.name not in self.internal
+            if field.name not in state["internal"]
         }
         columns = ", ".join(f"CAST(old.{name} AS {types[name]}) AS {name}" for name in types)
         base = f"SELECT {columns} FROM parquet.{quoted(state['base'])} old"
         if not state["upserts"]:
             return base
-        upserts, key = f"parquet.{quoted(_as_glob(state['upserts']))}", ", ".join(self.key)
+        upserts = f"parquet.{quoted(_as_glob(state['upserts']))}"
+        key, same_key = ", ".join(state["key"]), _same_key(state["key"])
         return f"""
             WITH new AS (SELECT {key}, max(_write) AS _write FROM {upserts} GROUP BY {key})
-            {base} ANTI JOIN new ON {self._same_key()}
+            {base} ANTI JOIN new ON {same_key}
             UNION ALL
             SELECT {columns} FROM {upserts} old
-            SEMI JOIN new ON {self._same_key()} AND old._write = new._write
+            SEMI JOIN new ON {same_key} AND old._write = new._write
             WHERE {_IS_LIVE}
         """
 
 
+def _same_key(key: Sequence[str]) -> str:
+    return " AND ".join(f"old.{name} <=> new.{name}" for name in key)
+
+
 def _as_glob(siblings: Sequence[str]) -> str:
     names = ",".join(map(posixpath.basename, siblings))
     return f"{posixpath.dirname(siblings[0])}/{{{names}}}"

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermason.session import configure, scratch_folder
 from ordermason.sources import files
+from ordermason.sources.journal import JOURNAL_FOLDER, Journal
 from ordermason.sources.snapshots import SnapshotTable
 from ordermason.sources.tables import Table
 
 ENVIRONMENTS = ("dev", "prod")
 
+# Folders under the root that hold the jobs' own state rather than tables for readers.
+_UNPUBLISHED = ("state", "models")
+
 
 class Warehouse:
     """A root folder with a subfolder per zone, and a catalog namespace for each of them.
@@ -65,6 +69,16 @@ class Warehouse:
         self._create_namespace(zone)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(zone, view)} AS {query}")
 
+    def publish_stored_tables(self) -> None:
+        """Enter all stored tables in a catalog that has not kept them from earlier sessions."""
+        for path in files.matching(self.spark, self.folder("*", "*", JOURNAL_FOLDER)):
+            zone, table = path.split("/")[-3:-1]
+            entry = Journal(self.spark, self.folder(zone, table)).latest()
+            if "snapshot_column" in entry:
+                self.snapshots(zone, table, entry["snapshot_column"]).publish()
+            elif entry and zone not in _UNPUBLISHED:
+                self.table(zone, table).publish()
+
     def _create_namespace(self, zone: str) -> None:
         namespace, folder = f"{self.prefix}{zone}", self.folder(zone)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{folder}'")

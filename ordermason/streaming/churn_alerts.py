@@ -74,7 +74,7 @@ class ChurnRiskAlerts(StreamJob):
 
     def _update(self, clock: date, changed: DataFrame, batch_id: int | None = None) -> None:
         """Rewrite the alerts of contractors that sent orders, or that the clock has overtaken."""
-        if self.table.exists():
+        if self.table.exists() and clock > self._clock():
             has_come_due = F.greatest("alert_date", "recovered_date") > self._clock()
             due = alerts_on(self.calendars.read(), clock).where(has_come_due)
             ids = changed.select(*self.key).union(due.select(*self.key)).distinct()

@@ -50,6 +50,7 @@ def test_all_other_commands_work_on_one_warehouse(spark, run, folders, tmp_path)
         "notify": NOW,
         "stream": ["churn_risk_alerts", *DAY],
         "query": ["mrr_trend", *DAY, "--export"],
+        "sql": ["FROM dev_staging.stg_orders JOIN dev_marts.contractors USING (contractor_id)"],
         "crawl": [branches],
         "load-raw": [branches],
         "combine-branches": [branches, "orders"],

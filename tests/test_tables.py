@@ -94,13 +94,17 @@ def test_second_writer_is_refused(spark, tmp_path):
     assert other.latest() == {"writer": "one", "number": 1}
 
 
-def test_snapshots_come_back_in_a_catalog_that_has_forgotten_them(spark, warehouse, frame):
+def test_tables_come_back_in_a_catalog_that_has_forgotten_them(spark, warehouse, table, frame):
     snapshots = warehouse.snapshots("curated", "days", "part")
-    snapshots.write(frame((1, "monday"), (2, "tuesday")))
-    snapshots.write(frame((3, "tuesday")))
+    for rows in (frame((1, "monday"), (2, "tuesday"), (3, "tuesday")), frame((2, "tuesday"))):
+        snapshots.write(rows)
+        table.upsert(rows)
     elsewhere = Warehouse(spark, warehouse.root, prefix=f"other_{warehouse.prefix}")
-    restored = elsewhere.snapshots("curated", "days", "part").read()
-    assert rows_of(restored) == [(1, "monday"), (3, "tuesday")]
+    elsewhere.publish_stored_tables()
+
+    assert rows_of(elsewhere.read("curated", "days")) == [(1, "monday"), (2, "tuesday")]
+    assert rows_of(elsewhere.read("marts", "things"), "id") == [(1,), (2,), (3,)]
+    assert rows_of(elsewhere.table("marts", "things").read(), "id") == [(1,), (2,), (3,)]
 
 
 def test_environment_is_dev_unless_prod_is_asked_for(spark, tmp_path):
