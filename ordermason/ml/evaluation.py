@@ -1,4 +1,4 @@
-"""Judge churn probabilities against the labels that followed.
+"""Compare churn probabilities with the labels that followed.
 
 Examples are counted per step of probability first, so the windows here see a fixed number of rows.
 """

@@ -69,7 +69,9 @@ def refresh_fact(
         touched, orders = None, inputs.orders(["loaded_at"]).where(is_due)
     items = inputs.items(["loaded_at"], order_ids=touched).where(is_due)
     rows = fact_rows(orders.withColumn("written_in_run", F.lit(last_run + 1)), items)
-    table.upsert(rows, notes={"run": last_run + 1, "loaded_through": seen | newest})
+    # Without a record of progress every order is touched, and the table is better rewritten.
+    write = table.upsert if last_run else table.merge
+    write(rows, notes={"run": last_run + 1, "loaded_through": seen | newest})
 
 
 def merge_order_changes(warehouse: Warehouse, inputs: Inputs, raw_events: DataFrame) -> None:

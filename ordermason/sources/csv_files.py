@@ -1,4 +1,4 @@
-"""Headered CSV files with one layout: the daily feeds on the way in, results on the way out."""
+"""Headered CSV files: the daily feeds on the way in, results on the way out."""
 
 import csv
 from collections.abc import Mapping, Sequence

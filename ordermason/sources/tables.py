@@ -85,13 +85,13 @@ class Table:
         previous = self._journal.latest()
         return self._rows(self._commit(previous, self._write_base(rows), notes or {}))
 
-    def merge(self, rows: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Upsert by rewriting the table: the better way when ``rows`` cover much of it."""
         if not self.exists():
-            return self.replace(rows)
+            return self.replace(rows, notes)
         keys = rows.select(*self.key).distinct().alias("new")
         kept = self.read().alias("old").join(keys, F.expr(_same_key(self.key)), "left_anti")
-        return self.replace(kept.unionByName(rows), self.notes())
+        return self.replace(kept.unionByName(rows), {**self.notes(), **(notes or {})})
 
     def upsert(
         self,

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 from ordermason.plans.contractors import merge_contractor_updates
-from ordermason.plans.facts import fact_table, merge_order_changes, refresh_fact
+from ordermason.plans.facts import fact_table, merge_order_changes, refresh_fact, store_fact
 from ordermason.plans.monitoring import queue_notifications
 from ordermason.sources import files
 from tests.support import (
@@ -40,6 +40,17 @@ def test_refresh_rewrites_only_the_orders_that_new_loads_touch(warehouse, delive
     assert runs == {"settled": 1, "late_line": 2, "late_header": 2}
 
 
+def test_refresh_takes_over_from_a_full_build_without_keeping_its_files(warehouse, deliver):
+    inputs = deliver(raw_orders=[order("O1"), order("O2")], order_changes=[change(1, "2024-06-30")])
+    built = store_fact(warehouse, inputs.orders(), inputs.items())
+    merge_order_changes(warehouse, inputs, inputs.table("order_changes"))
+    refresh_fact(warehouse, inputs)
+
+    fact = fact_table(warehouse).read()
+    assert by_key(fact, "order_id", "change_id") == {"O1": 1, "O2": None}
+    assert not set(fact.inputFiles()) & set(built.inputFiles())
+
+
 def test_each_feed_has_its_own_record_of_progress(warehouse, deliver):
     inputs = deliver(raw_orders=[order(loaded="2024-06-09")])
     refresh_fact(warehouse, inputs)
