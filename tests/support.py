@@ -101,7 +101,9 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
             schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
             rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
             table.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{uuid.uuid4()}.parquet")
+            # A running stream must not find the file before it is complete.
+            pq.write_table(pa.Table.from_pylist(rows, schema), table / "_draft")
+            (table / "_draft").rename(table / f"{uuid.uuid4()}.parquet")
     return str(folder)
 
 

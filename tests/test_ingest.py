@@ -11,6 +11,9 @@ from ordermason.plans.daily import DailyRefresh
 from ordermason.plans.features import FEATURE_TABLE
 from ordermason.plans.ingest import IngestCounts, ingest_feed, ingest_feeds, staged
 from ordermason.schemas import FEED_COLUMNS
+from ordermason.sources.inputs import Inputs
+from ordermason.streaming.drop_quality import DropQuality
+from ordermason.streaming.ingest import new_rows, start_archiving
 from tests.support import (
     TODAY,
     by_key,
@@ -121,6 +124,17 @@ def test_run_stopped_between_feeds_neither_loses_nor_repeats_a_row(warehouse, dr
     assert set(local(warehouse.folder("staging")).rglob("*")) == before
 
 
+def test_leftover_of_an_unfinished_archiving_batch_is_never_read(warehouse, sound_drops):
+    for feed in ("orders", "contractors"):
+        start_archiving(warehouse, feed, new_rows(warehouse, feed)).awaitTermination()
+    inputs = Inputs(warehouse.spark, warehouse.folder("inputs"))
+    (archived,) = local(inputs.path("raw_orders")).glob("part*")
+    archived.with_name("leftover.parquet").write_bytes(archived.read_bytes())
+
+    assert inputs.table("raw_orders").count() == 1
+    assert rows_of(DropQuality(warehouse, inputs).catch_up(), "row_count") == [(1,)]
+
+
 def test_day_resumes_at_its_first_unfinished_stage(warehouse, sound_drops):
     for stage in ("build_models", "test_models", "build_features", "release"):
         with stopping_at(DailyRefresh, stage):

@@ -17,6 +17,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     TODAY,
     assert_same_rows,
+    at,
     by_key,
     change,
     contractor,
@@ -91,6 +92,20 @@ def test_stops_and_batch_boundaries_do_not_change_the_table(interrupted, folders
     assert_same_rows(interrupted[name,].result(), expected)
 
 
+def test_job_that_keeps_running_takes_files_as_they_land(warehouse, deliver):
+    job = JobRunawayAlarm(warehouse, deliver())
+    query = job.start(every="100 milliseconds")
+    try:
+        for elapsed_ms, is_breach in ((3_600_000, False), (3_600_001, True)):
+            deliver(job_metrics=[(1, at("2024-06-01 10:00"), "load", elapsed_ms)])
+            # The first call may be answered by a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.table.read(), "is_breach") == [(is_breach,)]
+    finally:
+        query.stop()
+
+
 def test_month_that_its_last_order_leaves_has_no_row(warehouse, deliver):
     job = LiveRevenue(warehouse, deliver(raw_orders=[order(), order()]))
     assert rows_of(job.catch_up()) == [("2024-06", 20, 2, 1)]
