@@ -69,11 +69,16 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a one-line JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(content, default=str).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     output = file_system.create(draft, False)
     try:
-        output.write(json.dumps(content, default=str).encode())
+        output.write(content)
     finally:
         output.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
