@@ -30,7 +30,7 @@ from ordermason.llm.texts import WordCache, per_text, text_of
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 6)
 # The least log-likelihood ratio against chance for a cue, and the most terms counted at a time.
-_LEAST_EVIDENCE = 4.0
+_LEAST_EVIDENCE = 4.5
 _TERMS_IN_MEMORY = 300_000
 
 
@@ -72,13 +72,14 @@ class PositiveUnlabelledTrainer:
     """Fits a :class:`ToxicityModel`.
 
     The fit sees at most ``sample_size`` confirmed and as many unlabelled texts, each reduced to its
-    counts of at most ``max_cues`` cues. ``penalty`` is the L1 cost of a weight, in examples.
+    counts of at most ``max_cues`` cues. The penalties on a weight count missed examples.
     """
 
     sample_size: int = 20_000
     max_cues: int = 2_000
-    penalty: float = 1.0
-    steps: int = 600
+    l1_penalty: float = 0.03
+    l2_penalty: float = 0.01
+    steps: int = 400
     learning_rate: float = 0.1
 
     def fit(
@@ -122,22 +123,18 @@ class PositiveUnlabelledTrainer:
         return [row.term for row in best.select("term").collect()]
 
     def _minimise_risk(self, toxic: "_Sample", unlabelled: "_Sample", prior: float) -> np.ndarray:
-        """The weights, then the bias, by Adam steps on the non-negative risk with logistic loss."""
+        """The weights, then the bias, by Adam steps on the non-negative risk with sigmoid loss."""
         model = np.append(np.zeros(toxic.width), _log_odds(prior))
-        cost = np.append(np.full(toxic.width, self.penalty * prior / toxic.count), 0)
         mean, square = np.zeros_like(model), np.zeros_like(model)
-        for step in range(1, self.steps + 1):
-            of_toxic, of_any = toxic.log_odds(model), unlabelled.log_odds(model)
-            clean_risk = np.logaddexp(0, of_any).mean() - prior * np.logaddexp(0, of_toxic).mean()
-            clean_slope = unlabelled.mean(sigmoid(of_any)) - prior * toxic.mean(sigmoid(of_toxic))
-            if clean_risk >= 0:
-                slope = clean_slope - prior * toxic.mean(sigmoid(-of_toxic)) + cost
-            else:
-                # No true risk is negative, so the model has begun to overfit: step back.
-                slope = cost - clean_slope
+        for step in range(self.steps):
+            caught, caught_slope = toxic.flagged(model)
+            flagged, flagged_slope = unlabelled.flagged(model)
+            clean_risk, clean_slope = flagged - prior * caught, flagged_slope - prior * caught_slope
+            # No true risk is negative. If the estimate is, the model has begun to overfit: go back.
+            slope = clean_slope - prior * caught_slope if clean_risk >= 0 else -clean_slope
+            slope[:-1] += (self.l1_penalty + self.l2_penalty * model[:-1]) * prior / toxic.count
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-            pace = self.learning_rate * (1 - (step - 1) / self.steps)
-            model -= pace * mean / (np.sqrt(square) + 1e-12)
+            model -= self.learning_rate * (1 - step / self.steps) * mean / (np.sqrt(square) + 1e-12)
             model[:-1] = np.maximum(model[:-1], 0)
         return model
 
@@ -168,14 +165,13 @@ class _Sample:
         self._rows = cues.value_parent_indices().to_numpy()
         self._cues, self._values = cues.flatten().to_numpy(), values.flatten().to_numpy()
 
-    def log_odds(self, model: np.ndarray) -> np.ndarray:
-        """Of each text."""
-        return model[-1] + np.bincount(self._rows, self._values * model[self._cues], self.count)
-
-    def mean(self, factors: np.ndarray) -> np.ndarray:
-        """The mean over the texts of a text's factor times its features, the constant one last."""
-        sums = np.bincount(self._cues, self._values * factors[self._rows], self.width)
-        return np.append(sums, factors.sum()) / self.count
+    def flagged(self, model: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean score of the texts, and its slope along each weight and the bias."""
+        sums = np.bincount(self._rows, self._values * model[self._cues], self.count)
+        scores = sigmoid(sums + model[-1])
+        slopes = scores * (1 - scores) / self.count
+        by_cue = np.bincount(self._cues, self._values * slopes[self._rows], self.width)
+        return scores.mean(), np.append(by_cue, slopes.sum())
 
 
 def _texts_per_term(texts: DataFrame) -> DataFrame:
