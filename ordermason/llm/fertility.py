@@ -36,8 +36,8 @@ SCRIPTS = (
 
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 5
-# From so many tokens on, the entropy of prose hardly grows with its length.
-_SATURATING_TOKENS = 256
+# Entropy grows with length, so it is taken within stretches of this many tokens.
+_ENTROPY_STRETCH = 64
 # The measures of a text with this many words are as noisy as documents differ among themselves.
 _NOISY_WORDS = 100
 _MEASURES = (
@@ -60,9 +60,9 @@ class Band:
 
 
 DEFAULT_BANDS = {
-    "chars_per_token": Band(below=5, above=5, floor=0.08),
+    "chars_per_token": Band(below=6, above=6, floor=0.04),
     "byte_fallback_share": Band(below=None, above=5, floor=0.02),
-    "token_entropy": Band(below=5, above=None, floor=0.04),
+    "token_entropy": Band(below=4, above=None, floor=0.008),
 }
 
 
@@ -95,7 +95,7 @@ class FertilityRules:
         - ``script``: that of most letters; a tie goes to the first in ``SCRIPTS``.
         - ``n_tokens`` and ``byte_fallback_share``: the pieces, and the share that are bare bytes.
         - ``chars_per_token``: over both vocabularies. White space between words does not count.
-        - ``token_entropy``: of the pieces, as a share of the most that so short a text could have.
+        - ``token_entropy``: of the pieces in each stretch of 64, as a share of the most possible.
 
         The three ratios are null for a text without words.
         """
@@ -176,8 +176,6 @@ class _Tokenizers:
 
         tokens = np.frombuffer(b"".join(map(self._tokens_of.__getitem__, words)), np.int32)
         pieces = tokens[tokens >= 0]
-        _, uses = np.unique(pieces, return_counts=True)
-        entropy = np.log2(len(pieces)) - uses @ np.log2(uses) / len(pieces)
         return (
             len(words),
             len(code_points),
@@ -186,7 +184,7 @@ class _Tokenizers:
             len(pieces),
             2 * len(code_points) / len(tokens),
             self._is_byte[pieces].mean(),
-            entropy / np.log2(np.clip(len(pieces), 2, _SATURATING_TOKENS)),
+            _relative_entropy(pieces),
         )
 
     @cached_property
@@ -222,6 +220,12 @@ class _Tokenizers:
         return table
 
 
+def _relative_entropy(pieces: np.ndarray) -> float:
+    stretch = np.arange(len(pieces)) // _ENTROPY_STRETCH
+    sizes, (_, uses) = np.bincount(stretch), np.unique((stretch << 32) + pieces, return_counts=True)
+    return 1 - uses @ np.log2(uses) / max(sizes @ np.log2(sizes), 1)
+
+
 def _repeated_words(words: list[bytes]) -> int:
     windows = window_hashes(words, _REPEAT_WINDOW)
     ordered = np.sort(windows)
