@@ -34,6 +34,7 @@ _CONTENT_NAME = re.compile(
 )
 # Names such as "has-sidebar" or "tag-cookies" say what an element has, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
+_TAG_START = re.compile(r"<[A-Za-z/!]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # The open elements that end where one of these starts.
@@ -81,7 +82,9 @@ def content_blocks(html: str) -> tuple[list[Block], bool]:
     """The blocks that may be the page's main text, and whether they are a declared article."""
     reader = _BlockReader()
     # Browsers read a marked section as a comment, while the standard parser can refuse it.
-    reader.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("<![", "<!"))
+    html = html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("<![", "<!")
+    cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+    reader.feed(html[: cut_off.start()] if cut_off else html)
     reader.close()
     reader.end_block()
 
