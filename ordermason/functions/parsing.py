@@ -11,8 +11,7 @@ from ordermason.functions.numbers import MONEY
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_PATTERN = r"\d\d:\d\d:\d\d"
-# The exponent is bounded because even try_cast fails on text such as 1e-999999999.
-NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 _ZONE_PATTERN = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _TIME_PATTERN = rf"{DATE_PATTERN}(?:[ T]{CLOCK_PATTERN}(?:\.\d+)?{_ZONE_PATTERN}?)?"
@@ -38,7 +37,12 @@ def money(column: str) -> str:
         f"AND {text} >= '0' AND substr({text}, -1) >= '0'"
     )
     is_number = matches(text, rf"\s*{NUMBER_PATTERN}\s*")
-    return f"CASE WHEN ({is_usual}) OR {is_number} THEN try_cast({text} AS {MONEY}) END"
+    # The cast refuses 0e50 and fails on 1e-999999999. As a double, any exponent shows the size.
+    size = f"CASE WHEN {is_number} THEN abs(try_cast({text} AS double)) END"
+    return (
+        f"CASE WHEN ({is_usual}) OR ({size} >= 1e-3 AND {size} < 1e17) "
+        f"THEN try_cast({text} AS {MONEY}) WHEN {size} < 1e-3 THEN CAST(0 AS {MONEY}) END"
+    )
 
 
 def quantity(column: str) -> str:

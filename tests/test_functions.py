@@ -22,8 +22,11 @@ MONEY = {
     "+7": Decimal("7.00"),
     ".5": Decimal("0.50"),
     "1.5e2": Decimal("150.00"),
+    **dict.fromkeys(["1e-10000", "-1e-99999999999", "0e50", " 0.0E+99999 "], Decimal("0.00")),
+    "5e-3": Decimal("0.01"),
+    f"0.{'0' * 10_000}25e10001": Decimal("2.50"),
     "9999999999999999.99": Decimal("9999999999999999.99"),
-    **dict.fromkeys(["9999999999999999.995", "1e400", "1e-999999999", "$5", "1,204.50", "NaN", ""]),
+    **dict.fromkeys(["9999999999999999.995", "1e400", "1e9999999999", "$5", "1,204.50", "NaN", ""]),
     **dict.fromkeys(["１２.00", "\x011.50", "1.5\x01"]),
 }
 QUANTITIES = {
