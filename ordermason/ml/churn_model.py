@@ -56,9 +56,14 @@ def preparation() -> PipelineModel:
 
 
 def train(examples: DataFrame, classifier: Estimator | None = None) -> PipelineModel:
-    """Fit feature preparation and a classifier, as one model, on features labelled ``churned``."""
+    """Fit feature preparation and a classifier, as one model, on features labelled ``churned``.
+
+    Without examples nothing is known, and the model gives everybody a probability of one half.
+    """
     if examples.isEmpty():
-        raise ValueError("There are no labelled examples to train on.")
+        even_odds = SQLTransformer(statement="SELECT *, 0.5D AS stays, 0.5D AS goes FROM __THIS__")
+        as_vector = VectorAssembler(inputCols=["stays", "goes"], outputCol="probability")
+        return PipelineModel([even_odds, as_vector])
     stages = [*preparation().stages, classifier or logistic_regression()]
     return Pipeline(stages=stages).fit(examples)
 

@@ -1,23 +1,20 @@
-"""Compare churn probabilities with the labels that followed.
-
-Examples are counted per step of probability first, so the windows here see a fixed number of rows.
-"""
+"""Compare churn probabilities with the labels that followed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Probabilities closer together than one step count as ties in the area under the ROC curve.
-_PROBABILITY_STEPS = 10_000
+from ordermason.operators.ranges import in_ranges
 
 
 def measure(scored: DataFrame) -> dict:
     """The size, churn rate, area under the ROC curve, Brier score and log loss of scored examples.
 
-    The area is ``None`` unless both labels occur.
+    The area is exact, with ties counting half, and ``None`` unless both labels occur. Probabilities
+    are ranked within sorted ranges, and only one row per range meets the others.
     """
     churned, probability = F.col("churned"), F.col("churn_probability")
     error = F.abs(churned - probability)
-    steps = scored.groupBy(F.floor(probability * _PROBABILITY_STEPS).alias("step")).agg(
+    ties = scored.groupBy(probability).agg(
         F.sum(churned).alias("lost"),
         F.sum(1 - churned).alias("kept"),
         F.sum(error * error).alias("squared_error"),
@@ -25,12 +22,21 @@ def measure(scored: DataFrame) -> dict:
     )
     lost, kept = F.col("lost"), F.col("kept")
     examples = F.sum(lost + kept)
-    kept_below = F.sum(kept).over(Window.orderBy("step")) - kept / 2
+    kept_below = F.sum(kept).over(Window.partitionBy("_range").orderBy("_id")) - kept / 2
+    figures = ["lost", "kept", "squared_error", "surprise", "wins"]
+    ranges = (
+        in_ranges(ties, [probability])
+        .withColumn("wins", lost * kept_below)
+        .groupBy("_range")
+        .agg(*[F.sum(name).alias(name) for name in figures])
+    )
+    kept_in_lower_ranges = F.sum(kept).over(Window.orderBy("_range")) - kept
     pairs = F.sum(lost).cast("double") * F.sum(kept)
-    measures = steps.withColumn("kept_below", kept_below).agg(
+    wins = F.col("wins") + lost.cast("double") * kept_in_lower_ranges
+    measures = ranges.withColumn("wins", wins).agg(
         examples.alias("examples"),
         (F.sum(lost) / examples).alias("churn_rate"),
-        F.try_divide(F.sum(lost * F.col("kept_below")), pairs).alias("roc_auc"),
+        F.try_divide(F.sum("wins"), pairs).alias("roc_auc"),
         (F.sum("squared_error") / examples).alias("brier_score"),
         (F.sum("surprise") / examples).alias("log_loss"),
     )

@@ -31,6 +31,8 @@ def rfm_segments(features: DataFrame, segments: int = 5) -> DataFrame:
         clusters = _clusters_by_spend(model, points)
         if len(clusters) == wanted:
             break
+    else:
+        raise RuntimeError(f"K-means left one of {wanted} segments empty from every start.")
     segment = F.array_position(F.lit(clusters), F.col("prediction")).cast("int")
     return model.transform(points).select(*buyers.columns, segment.alias("segment"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermason.functions.frames import literal_rows
 from ordermason.ml import churn_odds, drift, evaluation, segments, tuning
 from ordermason.ml.churn_model import score, train
+from ordermason.ml.evaluation import measure
 from ordermason.ml.model_store import ModelStore
 from ordermason.operators.labels import labelled_features
 from ordermason.plans import scoring
@@ -18,7 +19,7 @@ from ordermason.session import materialize
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.order_events import LiveChurnScores
-from tests.support import TODAY, by_key, change, contractor, rows_of
+from tests.support import MANY_RANGES, TODAY, by_key, change, contractor, rows_of, settings
 
 JANUARY, APRIL = date(2024, 1, 1), date(2024, 4, 1)
 
@@ -128,6 +129,22 @@ def test_null_features_and_unknown_categories_still_get_a_probability(spark, fol
     assert predicted.size and ((0 <= predicted) & (predicted <= 1)).all()
 
 
+def test_model_without_examples_is_saved_and_gives_even_odds(warehouse, deliver):
+    inputs = deliver(raw_contractors=[contractor(signed_up="2024-02-01")])
+    tested = scoring.train_and_test_model(warehouse, inputs, JANUARY, APRIL, TODAY)
+    assert rows_of(tested) == [("C1", 1, 0.5)]
+    assert rows_of(scoring.score_contractors(warehouse, inputs, TODAY), "risk_rank") == [(1,)]
+
+
+def test_area_under_the_curve_is_exact_however_close_the_probabilities(spark):
+    scored = spark.range(300).selectExpr(
+        "int(id * 7919 % 300 < id) AS churned", "0.5D + id DIV 2 * 1e-9 AS churn_probability"
+    )
+    with settings(spark, MANY_RANGES):
+        area = measure(scored)["roc_auc"]
+    assert area == pytest.approx(roc_auc(*matrix(scored, *scored.columns).T), abs=1e-12)
+
+
 def test_live_scores_are_the_model_applied_before_and_after_the_events(spark, trained, inputs):
     warehouse, _ = trained
     model = ModelStore(warehouse).load()
