@@ -3,7 +3,7 @@
 A period without data has no row and is no breach.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermason.functions.frames import union_all, union_labelled
@@ -76,6 +76,25 @@ def notifications(logs: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def unsent(due: DataFrame, sent: DataFrame) -> DataFrame:
+    """Those of the :func:`notifications` that are ``due`` which tell something not yet ``sent``.
+
+    Late lines can move the edges of a series of breaches, or join two series. Such a series has
+    been announced all the same, and it needs an ``OK`` only if the last word on it was ``ALARM``.
+    The windows see at most one row per period.
+    """
+    in_time = Window.partitionBy("alarm", "job").orderBy("notified_at")
+    is_alarm, was_sent = F.col("state") == "ALARM", F.col("origin") == "sent"
+    last_word = F.max_by("state", F.when(was_sent, F.col("notified_at")))
+    return (
+        union_labelled("origin", {"due": due, "sent": sent})
+        .withColumn("series", F.count_if(is_alarm & ~was_sent).over(in_time))
+        .withColumn("last_word", last_word.over(Window.partitionBy("alarm", "job", "series")))
+        .where(~was_sent & (F.isnull("last_word") | (~is_alarm & (F.col("last_word") == "ALARM"))))
+        .select(*due.columns)
+    )
+
+
 def _state_changes(periods: DataFrame, *key: str) -> DataFrame:
     """The period ends at which breaches begin (``ALARM``) and stop (``OK``).
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermason.operators.alarms import notifications
+from ordermason.operators.alarms import notifications, unsent
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
@@ -20,9 +20,8 @@ def queue_notifications(
     """
     outbox = warehouse.table("monitoring", "outbox", key=["alarm", "job", "notified_at"])
     due = notifications(inputs.table("job_logs"), inputs.table("job_metrics"))
+    if outbox.exists():
+        due = unsent(due, outbox.read())
     if now is not None:
         due = due.where(F.col("notified_at") <= now)
-    if outbox.exists():
-        sent = outbox.read()
-        due = due.join(sent, [due[name].eqNullSafe(sent[name]) for name in outbox.key], "left_anti")
     return outbox.upsert(due)
