@@ -17,9 +17,12 @@ from ordermason.plans import (
     ingest,
     models,
     monitoring,
+    published,
     quality,
     scoring,
+    withdrawal,
 )
+from ordermason.plans.cycle import WarehouseCycle
 from ordermason.plans.daily import DailyRefresh
 from ordermason.plans.quality import Outcome
 from ordermason.queries.index import QUERIES
@@ -55,22 +58,19 @@ def _instant(text: str) -> datetime:
     return instant.replace(tzinfo=instant.tzinfo or timezone.utc).astimezone(timezone.utc)
 
 
-def _csv_options(args: Namespace) -> dict[str, bool]:
-    return {"multiline": args.multiline, "mixed_headers": args.mixed_headers}
-
-
 _OPTIONS = {
     "--as-of": {"type": _day, "default": "today", "help": "the day to report on (default: today)"},
     "--now": {"type": _instant, "default": "now", "help": "the time of the check, in UTC"},
     "--loaded-before": {"type": _instant, "help": "leave later loads for the next run"},
     "--run-id": {"help": "a new name under which to redo a finished day"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted CSV fields"},
-    "--mixed-headers": {"action": "store_true", "help": "take new files whose headers differ"},
+    "--changed-before": {"type": _instant, "help": "leave later order events for the next run"},
+    "--from-inputs": {"action": "store_true", "help": "read the raw tables, not the marts"},
     "--every": {"help": "keep running, and look for new files this often, e.g. '1 minute'"},
     "--export": {"action": "store_true", "help": "store the result as CSV under results/"},
     "csv_folder": {"help": "a folder of files named <feed>/<drop>/<file>.csv"},
     "statement": {"help": "for example 'SELECT count(*) FROM dev_marts.fct_orders'"},
     "feed": {"choices": FEEDS},
+    "drop_date": {"type": _day, "help": "the day on which the drop was loaded"},
     "dates": {"type": _day, "nargs": "+"},
     "live_table": {"choices": sorted(_STREAMS)},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
@@ -96,16 +96,29 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-@_command("daily", "--as-of", "--run-id", "--multiline", "--mixed-headers")
+@_command("daily", "--as-of", "--run-id")
 def _daily(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> Outcome:
     """Run the whole day: ingest, marts, tests and features; resumes a stopped run."""
-    return DailyRefresh(warehouse, args.as_of, args.run_id, **_csv_options(args)).run()
+    return DailyRefresh(warehouse, args.as_of, args.run_id).run()
 
 
-@_command("ingest", "--multiline", "--mixed-headers")
+@_command("ingest")
 def _ingest(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Clean the new CSV files in drops/<feed> into the staging zone."""
-    print(*ingest.ingest_feeds(warehouse, **_csv_options(args)), sep="\n")
+    print(*ingest.ingest_feeds(warehouse), sep="\n")
+
+
+@_command("update", "--as-of", "--run-id", "--loaded-before", "--changed-before")
+def _update(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> Outcome:
+    """Run the day from the input tables, and release it only if no data test ends in an error."""
+    cutoffs = args.loaded_before, args.changed_before
+    return WarehouseCycle(warehouse, inputs, args.as_of, args.run_id, *cutoffs).run()
+
+
+@_command("withdraw", "drop_date")
+def _withdraw(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
+    """Take an ingested drop of orders and lines back out, and list the orders that this changes."""
+    return withdrawal.withdraw_drop(warehouse, args.drop_date)
 
 
 @_command("crawl", "csv_folder")
@@ -179,6 +192,12 @@ def _quarantine(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFr
     return quality.quarantine_fact(warehouse, inputs, args.now).groupBy("failed_checks").count()
 
 
+@_command("publish-sound", "--now")
+def _publish_sound(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
+    """Merge the order events, set failing rows aside, and publish all marts from the rest."""
+    return quality.publish_sound_marts(warehouse, inputs, args.now).groupBy("failed_checks").count()
+
+
 @_command("freshness", "--now")
 def _freshness(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> Outcome:
     """Check the age of each feed's newest load."""
@@ -188,9 +207,7 @@ def _freshness(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> Outcome
 @_command("features", "--as-of")
 def _features(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Store a day's churn features, add them to the offline store and renew the serving table."""
-    store = features.FeatureStore(warehouse)
-    store.append(features.store_features(warehouse, inputs, args.as_of))
-    features.publish_latest_features(warehouse, store.read())
+    features.add_snapshot(warehouse, inputs, args.as_of)
 
 
 @_command("import-features")
@@ -207,7 +224,7 @@ def _backfill(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
 
 @_command("training-set", "--as-of")
 def _training_set(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
-    """Store the requested training examples."""
+    """Store the requested training examples, with their features from the offline store."""
     features.store_training_set(warehouse, inputs, args.as_of)
 
 
@@ -245,12 +262,15 @@ def _stream(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame
     return job.start(args.every).awaitTermination() if args.every else job.catch_up()
 
 
-@_command("query", "query", "--as-of", "--export")
+@_command("query", "query", "--as-of", "--export", "--from-inputs")
 def _query(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
-    """Show the result of a ready-made query."""
-    query = QUERIES[args.query]
-    dated = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    result = query(warehouse.spark, inputs.folder, **dated)
+    """Show the result of a ready-made query. The business reports read the published marts."""
+    if args.query in published.REPORTS and not args.from_inputs:
+        result = published.report(warehouse, args.query, args.as_of)
+    else:
+        query = QUERIES[args.query]
+        dated = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+        result = query(warehouse.spark, inputs.folder, **dated)
     return export_result(result, warehouse.folder("results", args.query)) if args.export else result
 
 

@@ -33,6 +33,11 @@ def end_of_day(day: date) -> datetime:
     return datetime.combine(day, time(23, 59, 59), timezone.utc)
 
 
+def midnight_after(day: date, days_later: int = 0) -> datetime:
+    """The first instant, in UTC, after ``day`` or a later day has ended."""
+    return datetime.combine(day + timedelta(days=days_later + 1), time(), timezone.utc)
+
+
 def days_until(as_of: date, day: Column | str) -> Column:
     """Calendar days from ``day`` to ``as_of``; negative for a later day."""
     return F.datediff(F.lit(as_of), day)

@@ -43,11 +43,9 @@ def lapsed_contractors(
         .agg(F.min("created_month").alias("since"), F.max("created_date").alias("last_order_date"))
         .where((F.col("since") == last_month) & (idle_days >= days))
     )
-    call_list = lookup(contractors, lapsed, ["contractor_id"], "inner").select(
-        "contractor_id",
-        "contractor_name",
-        "region",
-        "plan_type",
+    profiles = contractors.select("contractor_id", "contractor_name", "region", "plan_type")
+    call_list = lookup(profiles, lapsed, ["contractor_id"], "inner").select(
+        *profiles.columns,
         "last_order_date",
         idle_days.alias("days_since_last_order"),
         activity_status(idle_days).alias("activity_status"),

@@ -7,7 +7,7 @@ holds, and the event id settles ties.
 from pyspark.sql import DataFrame
 
 from ordermason.operators import staging
-from ordermason.operators.keys import latest_per_key
+from ordermason.operators.keys import latest_per_key, lookup
 
 ORDER_RECENCY = ("changed_at", "change_id")
 CONTRACTOR_RECENCY = ("updated_at", "update_id")
@@ -28,6 +28,14 @@ def newest_order_states(raw_events: DataFrame) -> DataFrame:
     return latest_per_key(order_events(raw_events), ["order_id"], ORDER_RECENCY)
 
 
+def current_orders(states: DataFrame) -> DataFrame:
+    """Of cleaned feed rows and events together: each order's newest event, or else its feed rows."""
+    events = states.where("change_id IS NOT NULL")
+    changed = events.select("order_id").distinct()
+    unchanged = lookup(states.where("change_id IS NULL"), changed, ["order_id"], "left_anti")
+    return unchanged.unionByName(latest_per_key(events, ["order_id"], ORDER_RECENCY))
+
+
 def newest_contractor_states(raw_edits: DataFrame) -> DataFrame:
     """The newest usable edit of each contractor."""
     return latest_per_key(contractor_edits(raw_edits), ["contractor_id"], CONTRACTOR_RECENCY)

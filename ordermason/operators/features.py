@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.functions.numbers import or_zero, percentage, rounded_ratio
-from ordermason.operators.order_history import history_on, history_over
+from ordermason.operators.order_history import day_figures, history_on, history_over
 
 # The recency given to a contractor without any order.
 NO_ORDER_RECENCY = 999
@@ -24,10 +24,13 @@ def churn_features(contractors: DataFrame, orders: DataFrame, dates: Sequence[da
         case []:
             raise ValueError("At least one snapshot date is needed.")
         case [snapshot]:
-            history = history_on(contractors, orders, snapshot)
+            return features_of(history_on(contractors, day_figures(orders), snapshot))
         case snapshots:
-            history = history_over(contractors, orders, snapshots)
+            return features_of(history_over(contractors, orders, snapshots))
 
+
+def features_of(history: DataFrame) -> DataFrame:
+    """The feature row for each row of an :mod:`ordermason.operators.order_history`."""
     tenure = F.datediff("event_time", "created_date")
     recency = F.coalesce(F.datediff("event_time", "last_placed"), F.lit(NO_ORDER_RECENCY))
     order_count, spend = F.col("orders_lifetime"), F.col("spend_lifetime")

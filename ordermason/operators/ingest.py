@@ -14,7 +14,7 @@ from ordermason.functions import parsing
 from ordermason.functions.frames import quoted
 from ordermason.functions.numbers import total
 from ordermason.operators import staging
-from ordermason.schemas import FEED_COLUMNS
+from ordermason.schemas import BATCH_COLUMN, FEED_COLUMNS
 
 STAGED_PARTITIONS = {"orders": ["created_month"], "contractors": [], "order_items": []}
 
@@ -51,7 +51,7 @@ def staged_name(feed: str, column: str) -> str:
 
     An extra column that has the name of a derived one gives way by taking the prefix ``source_``.
     """
-    derived = {*RULES[feed].columns, "staged_at"} - set(FEED_COLUMNS[feed])
+    derived = {*RULES[feed].columns, "staged_at", BATCH_COLUMN} - set(FEED_COLUMNS[feed])
     return f"source_{column}" if column in derived else column
 
 

@@ -30,7 +30,9 @@ def sort_spreading_ties(rows: DataFrame, *order: Column) -> DataFrame:
     return rows.orderBy(*order, F.spark_partition_id())
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], recency: Sequence[Column | str]
+) -> DataFrame:
     """The whole row with the greatest ``recency`` columns per ``key``; nulls rank lowest.
 
     It is an aggregate rather than a window, so each task sends on only one row per key.

@@ -57,12 +57,17 @@ def labelled_features(
     )
 
 
+def write_order() -> list[Column]:
+    """Imported feature rows were written by ``write_id``; appended ones have none and came later."""
+    return [F.col("write_id").isNull(), F.col("write_id")]
+
+
 def point_in_time_join(pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Give each distinct ``record_id`` and ``label_date`` the newest feature row known by then.
 
-    Of several writes for one day, the one with the highest ``write_id`` counts.
+    Of several writes for one day, the last in :func:`write_order` counts.
     """
-    daily = latest_per_key(history, ["record_id", "event_time"], ["write_id"])
+    daily = latest_per_key(history, ["record_id", "event_time"], write_order())
     return as_of_join(pairs, daily, ["record_id"], at="label_date", since="event_time")
 
 

@@ -61,10 +61,15 @@ def fct_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     An order without lines has totals of 0, and lines without an order give no row. Further columns
     of ``orders``, such as the id of the event it came from, follow the fact's own.
     """
+    return with_line_totals(orders, order_item_totals(items))
+
+
+def with_line_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`fct_orders` from the :func:`order_item_totals`, which may have been stored."""
     variance = F.col("order_total_amount") - F.col("calculated_total_amount")
     line_figures = ("line_item_count", "total_units", "calculated_total_amount")
     fact = (
-        lookup(orders, order_item_totals(items), ["order_id"])
+        lookup(orders, totals, ["order_id"])
         .withColumnRenamed("total_amount", "order_total_amount")
         .withColumns({name: or_zero(name) for name in line_figures})
         .withColumn("amount_variance", variance)
@@ -108,23 +113,15 @@ def dim_contractors(contractors: DataFrame, orders: DataFrame, as_of: date) -> D
 
     The activity columns are null, and the flag is set, for a contractor that never bought.
     """
-    activity = order_activity(orders, as_of)
-    profiles = contractors.withColumnRenamed("created_date", "contractor_created_date")
-    idle_days = F.col("days_since_last_order")
-    return lookup(profiles.select(*_PROFILE_COLUMNS), activity, ["contractor_id"]).withColumns(
-        {
-            "is_at_churn_risk": idle_days.isNull() | (idle_days > CHURN_RISK_DAYS),
-            "activity_status": activity_status(idle_days),
-        }
-    )
+    return _with_activity(contractors, order_activity(orders, as_of))
 
 
-def order_summary(orders: DataFrame) -> DataFrame:
+def order_summary(orders: DataFrame, as_of: date) -> DataFrame:
     """Volume, spend, cadence and cancellations of each contractor that has orders.
 
-    Amounts and cadence cover completed orders, and the two dates cover any status. The gaps
-    between successive orders add up to the span from the first to the last, so their mean needs no
-    sorting.
+    Amounts, cadence and the days since cover completed orders, and the two dates cover any status.
+    The gaps between successive orders add up to the span from the first to the last, so their mean
+    needs no sorting.
     """
     completed, cancelled = F.count_if("is_completed"), F.count_if("is_cancelled")
     amount = F.when(F.col("is_completed"), F.col("total_amount"))
@@ -142,25 +139,25 @@ def order_summary(orders: DataFrame) -> DataFrame:
         percentage(cancelled, F.count("*")).alias("cancellation_rate_pct"),
         F.min("created_date").alias("first_order_date"),
         F.max("created_date").alias("last_order_date"),
+        days_until(as_of, F.max(bought_on)).alias("days_since_last_order"),
     )
 
 
-def contractor_metrics(dim: DataFrame, orders: DataFrame) -> DataFrame:
-    """The reporting table: every dimension row with its :func:`order_summary`.
+def contractor_metrics(contractors: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """The reporting table: every staged contractor or dimension row with its :func:`order_summary`.
 
     Counts and spend are 0 without orders, while averages and rates stay null.
     """
-    summary = order_summary(orders)
+    summary = order_summary(orders, as_of)
     additive = ("total_orders", "completed_orders", "cancelled_orders", "total_spend")
     return (
-        lookup(dim.drop("first_order_date", "last_order_date"), summary, ["contractor_id"])
+        _with_activity(contractors, summary)
         .withColumns({name: or_zero(name) for name in additive})
         .select(
             *_PROFILE_COLUMNS,
             "activity_status",
             "is_at_churn_risk",
             *summary.drop("contractor_id").columns,
-            "days_since_last_order",
         )
     )
 
@@ -185,3 +182,15 @@ def amount_variance_by_contractor(fact: DataFrame) -> DataFrame:
         )
         .where(F.col("discrepant_orders") > 0)
     )
+
+
+def _with_activity(contractors: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each contractor row's profile and ``figures``, and the flag and status that they give."""
+    profiles = contractors.withColumnRenamed("created_date", "contractor_created_date")
+    idle_days = F.col("days_since_last_order")
+    return lookup(profiles.select(*_PROFILE_COLUMNS), figures, ["contractor_id"]).withColumns(
+        {
+            "is_at_churn_risk": idle_days.isNull() | (idle_days > CHURN_RISK_DAYS),
+            "activity_status": activity_status(idle_days),
+        }
+    )

@@ -23,30 +23,43 @@ from ordermason.functions.numbers import MONEY_TOTAL, or_zero, total
 
 WINDOW_DAYS = (30, 60, 90)
 
-_LIFETIME_SUMS = ("placed", "cancelled", "orders", "spend", "squared_gap")
+DAY_KEY = ("contractor_id", "day")
+DAY_COUNTS = ("placed", "cancelled", "orders")
 
+_LIFETIME_SUMS = (*DAY_COUNTS, "spend", "squared_gap")
 
-def history_on(contractors: DataFrame, orders: DataFrame, snapshot: date) -> DataFrame:
-    """The history on one date, from a single aggregation."""
-    bought_on = F.when(F.col("is_completed"), F.col("created_date"))
+
+def day_figures(orders: DataFrame) -> DataFrame:
+    """What each order adds to the ``DAY_COUNTS`` and the ``spend`` of its contractor and day."""
+    return orders.selectExpr(
+        "contractor_id",
+        "created_date AS day",
+        "1 AS placed",
+        "int(is_cancelled) AS cancelled",
+        "int(is_completed) AS orders",
+        "if(is_completed, total_amount, NULL) AS spend",
+    )
+
+
+def history_on(contractors: DataFrame, figures: DataFrame, snapshot: date) -> DataFrame:
+    """The history on one date, in a single aggregation of :func:`day_figures` or sums of them."""
+    bought_on = F.when(F.col("orders") > 0, F.col("day"))
     sums = {
-        "placed_lifetime": F.count("*"),
-        "cancelled_lifetime": F.count_if("is_cancelled"),
-        "orders_lifetime": F.count_if("is_completed"),
-        "spend_lifetime": _sum_where("total_amount", "is_completed").cast(MONEY_TOTAL),
+        **{f"{name}_lifetime": F.sum(name) for name in DAY_COUNTS},
+        "spend_lifetime": total("spend"),
         # The set has at most one entry per calendar day, however many orders there are.
         "squared_gap_lifetime": _squared_gaps(F.sort_array(F.collect_set(bought_on))),
     }
     for days in WINDOW_DAYS:
-        in_window = f"is_completed AND created_date >= date_sub(DATE '{snapshot}', {days})"
-        sums[f"orders_l{days}d"] = _sum_where("1", in_window)
-        sums[f"spend_l{days}d"] = _sum_where("total_amount", in_window).cast(MONEY_TOTAL)
+        in_window = f"day >= date_sub(DATE '{snapshot}', {days})"
+        sums[f"orders_l{days}d"] = _sum_where("orders", in_window)
+        sums[f"spend_l{days}d"] = _sum_where("spend", in_window).cast(MONEY_TOTAL)
     history = (
-        orders.where(F.col("created_date") <= snapshot)
+        figures.where(F.col("day") <= snapshot)
         .groupBy("contractor_id")
         .agg(
             *[figure.alias(name) for name, figure in sums.items()],
-            F.max("created_date").alias("last_placed"),
+            F.max("day").alias("last_placed"),
             F.min(bought_on).alias("first_bought"),
             F.max(bought_on).alias("last_bought"),
         )

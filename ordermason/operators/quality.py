@@ -68,21 +68,31 @@ DUPLICATE_ORDER = "duplicate_order_id"
 AMOUNT_DISCREPANCY = "amount_discrepancy"
 VOLUME_SPIKE = "volume_spike"
 
+# The blocking checks on single rows of :func:`_with_known_contractors`.
+_ROW_ERRORS = {
+    "null_order_id": "order_id IS NULL",
+    "null_contractor_id": "contractor_id IS NULL",
+    "missing_contractor_in_dim": "_is_known IS NULL",
+    "null_created_at": "created_at IS NULL",
+    "invalid_status": f"status NOT IN {ORDER_STATUSES}",
+    "negative_order_total": "order_total_amount < 0",
+    "completed_order_no_line_items": "is_completed AND line_item_count = 0",
+    "future_dated_order": "created_at > TIMESTAMP '{now}'",
+    "negative_counts": "line_item_count < 0 OR total_units < 0",
+}
+
+DECLARED_CHECKS = tuple(check.name for check in declared_checks(MODEL_CONSTRAINTS))
+FACT_ERRORS = (DUPLICATE_ORDER, *_ROW_ERRORS)
+FACT_WARNINGS = (AMOUNT_DISCREPANCY, VOLUME_SPIKE)
+# Every data test of the six models, and whether it is an ``error`` or a ``warn``.
+SEVERITIES = {
+    **dict.fromkeys((*DECLARED_CHECKS, *FACT_ERRORS), "error"),
+    **dict.fromkeys(FACT_WARNINGS, "warn"),
+}
+
 
 def _row_errors(now: datetime) -> dict[str, Column]:
-    """The blocking checks on single rows of :func:`_with_known_contractors`."""
-    lines = F.col("line_item_count")
-    return {
-        "null_order_id": F.col("order_id").isNull(),
-        "null_contractor_id": F.col("contractor_id").isNull(),
-        "missing_contractor_in_dim": F.col("_is_known").isNull(),
-        "null_created_at": F.col("created_at").isNull(),
-        "invalid_status": ~F.col("status").isin(*ORDER_STATUSES),
-        "negative_order_total": F.col("order_total_amount") < 0,
-        "completed_order_no_line_items": F.col("is_completed") & (lines == 0),
-        "future_dated_order": F.col("created_at") > F.lit(now),
-        "negative_counts": (lines < 0) | (F.col("total_units") < 0),
-    }
+    return {name: F.expr(check.format(now=now)) for name, check in _ROW_ERRORS.items()}
 
 
 def _with_known_contractors(fact: DataFrame, contractors: DataFrame) -> DataFrame:
@@ -145,16 +155,15 @@ def feed_conflicts(raw: DataFrame, feed: str) -> DataFrame:
     return key_conflicts(staging.MODELS[feed].clean(raw).select(key, *fields), key)
 
 
-def check_severities(now: datetime) -> dict[str, str]:
-    """The name of every data test of the six models, and whether it is an ``error`` or ``warn``."""
-    declared = [check.name for check in declared_checks(MODEL_CONSTRAINTS)]
-    errors = [*declared, DUPLICATE_ORDER, *_row_errors(now)]
-    return dict.fromkeys(errors, "error") | {AMOUNT_DISCREPANCY: "warn", VOLUME_SPIKE: "warn"}
-
+def failure_counts(
+    models: Mapping[str, DataFrame], now: datetime, violations: DataFrame | None = None
+) -> DataFrame:
+    """The ``check_name`` and number of ``failures`` of every data test that the six models fail.
 
-def failure_counts(models: Mapping[str, DataFrame], now: datetime) -> DataFrame:
-    """The ``check_name`` and number of ``failures`` of every data test that the six models fail."""
-    fact, dim = models["fct_orders"], models["dim_contractors"]
-    violations = error_suite(fact, dim, now).union(warning_suite(fact, now.date()))
+    ``violations`` are the rows of both suites, if the caller has them already.
+    """
+    if violations is None:
+        fact, dim = models["fct_orders"], models["dim_contractors"]
+        violations = error_suite(fact, dim, now).union(warning_suite(fact, now.date()))
     declared = DeclaredChecks(models, MODEL_CONSTRAINTS).failure_counts()
     return declared.union(violations.groupBy("test_name").count())

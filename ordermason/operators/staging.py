@@ -5,7 +5,7 @@ categories and repeated keys stay, so that the data checks can report them.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -139,9 +139,14 @@ ORDER_ITEMS = StagingModel(
 MODELS = {"orders": ORDERS, "contractors": CONTRACTORS, "order_items": ORDER_ITEMS}
 
 
-def stg_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Orders with both ids and an amount of at least 0. Their status flags are never null."""
-    return ORDERS.clean(raw, keep)
+def stg_orders(raw: DataFrame, keep: Sequence[str] = (), dated: bool = True) -> DataFrame:
+    """Orders with both ids and an amount of at least 0. Their status flags are never null.
+
+    Spark cannot prune what is parsed once. A caller that needs no order time says so with
+    ``dated=False``; the times are then neither read nor parsed, and their three columns are null.
+    """
+    untimed = replace(ORDERS, parsed={**ORDERS.parsed, "_time": "timestamp(NULL)"})
+    return (ORDERS if dated else untimed).clean(raw, keep)
 
 
 def stg_order_items(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -151,7 +156,12 @@ def stg_order_items(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def stg_contractors(raw: DataFrame, as_of: date) -> DataFrame:
     """Contractor rows with an id and a name, their plan tier and their tenure on ``as_of``."""
-    return CONTRACTORS.clean(raw).selectExpr(*_with_tenure(as_of))
+    return with_tenure(CONTRACTORS.clean(raw), as_of)
+
+
+def with_tenure(cleaned: DataFrame, as_of: date) -> DataFrame:
+    """:func:`stg_contractors` from rows that are already cleaned."""
+    return cleaned.selectExpr(*_with_tenure(as_of))
 
 
 def view_sql(feed: str, raw_table: str, as_of: date) -> str:
@@ -163,9 +173,13 @@ def view_sql(feed: str, raw_table: str, as_of: date) -> str:
 
 
 def current_contractors(raw: DataFrame) -> DataFrame:
+    """The :func:`current_rows` of the raw feed."""
+    return current_rows(CONTRACTORS.clean(raw, keep=["loaded_at"]))
+
+
+def current_rows(loads: DataFrame) -> DataFrame:
     """One cleaned row per contractor: the one loaded last, or the greatest of those that tie."""
     recency = ["loaded_at", "contractor_name", "region", "plan_type", "created_date"]
-    loads = CONTRACTORS.clean(raw, keep=["loaded_at"])
     return latest_per_key(loads, ["contractor_id"], recency).drop("loaded_at")
 
 

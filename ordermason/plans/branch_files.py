@@ -14,16 +14,10 @@ from ordermason.operators.column_types import drop_statistics, merged_columns
 from ordermason.operators.ingest import STAGED_PARTITIONS, clean_feed, staged_name
 from ordermason.operators.keys import lookup
 from ordermason.plans.ingest import staged
-from ordermason.schemas import FEED_COLUMNS, FEEDS
+from ordermason.schemas import FEED_COLUMNS, FEEDS, stored_name
 from ordermason.session import materialize, side_by_side
 from ordermason.sources import files, parquet_files
-from ordermason.sources.drifting_csv import (
-    DriftingFiles,
-    collect_columns,
-    drop_folder,
-    in_feeds,
-    read_lines,
-)
+from ordermason.sources.drifting_csv import DriftingFiles, drop_folder, in_feeds, read_lines
 from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
 
@@ -44,7 +38,7 @@ def crawl(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         lines = lookup(lines.select("*", drop_folder()), known, ["drop_folder"], "left_anti")
     crawled.upsert(_statistics(DriftingFiles(lines)))
     catalog = warehouse.table("raw", "feed_columns").replace(merged_columns(crawled.read()))
-    for column in collect_columns(catalog.where(F.col("state") == "vanished")):
+    for column in catalog.where(F.col("state") == "vanished").toLocalIterator():
         _log_vanished(column.feed, column.column_name)
     return catalog
 
@@ -145,7 +139,7 @@ def _text_records(drops: DriftingFiles, feed: str, delivered: Iterable[str]) ->
 
 
 def _fill_rates(rows: DataFrame, feed: str, delivered: list[str]) -> DataFrame:
-    stored = [staged_name(feed, name) for name in delivered]
+    stored = [staged_name(feed, stored_name(name)) for name in delivered]
     filled = [F.count(quoted(name) if name in rows.columns else F.lit(None)) for name in stored]
     by_name = F.map_from_arrays(F.lit(delivered), F.array(*filled)).cast("map<string, bigint>")
     return (
@@ -166,7 +160,7 @@ def _crawled_drops(warehouse: Warehouse) -> Table:
 
 def _column_types(catalog: DataFrame) -> dict[str, dict[str, str]]:
     types: dict[str, dict[str, str]] = {}
-    for column in collect_columns(catalog.orderBy("first_file", "column_name")):
+    for column in catalog.orderBy("first_file", "column_name").collect():
         types.setdefault(column.feed, {})[column.column_name] = column.inferred_type
     return types
 

@@ -1,118 +1,45 @@
 """The whole day in one run: from CSV drops to staged files, marts, tests and features."""
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermason.functions.dates import end_of_day
 from ordermason.functions.frames import union_labelled
-from ordermason.operators.features import churn_features
-from ordermason.operators.marts import fact_as_orders
-from ordermason.operators.quality import error_suite, warning_suite
-from ordermason.plans.features import FEATURE_TABLE
-from ordermason.plans.ingest import staged
-from ordermason.plans.quality import CandidateMarts, Outcome
+from ordermason.operators.quality import FACT_ERRORS
+from ordermason.plans.cycle import WarehouseCycle
+from ordermason.plans.ingest import ingest_feed, ingested_inputs, staged
+from ordermason.plans.quality import Outcome
 from ordermason.schemas import FEEDS
 from ordermason.session import side_by_side
-from ordermason.sources import files
-from ordermason.sources.inputs import Inputs
-from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
-from ordermason.streaming.ingest import new_rows, start_archiving, start_staging
 
-log = logging.getLogger(__name__)
 
+class DailyRefresh(WarehouseCycle):
+    """The warehouse's day, preceded by the ingest of the new CSV drops.
 
-class DailyRefresh:
-    """One run for ``as_of``, kept in ``runs/<run_id>``.
-
-    Starting the same run again resumes at its first unfinished stage. To redo a finished day, for
-    instance after a late drop, give it a new ``run_id``. ``csv_options`` are those of
-    :func:`ordermason.sources.csv_files.stream_feed`.
+    All data tests are reported, but only the blocking checks on the fact hold a release back.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, as_of: date, run_id: str | None = None, **csv_options: bool
-    ):
-        self.spark = warehouse.spark
-        self.warehouse = warehouse
-        self.as_of = as_of
-        self.csv_options = csv_options
-        self.folder = warehouse.folder("runs", run_id or str(as_of))
-        self.inputs = Inputs(self.spark, warehouse.folder("inputs"))
-        self.marts = CandidateMarts(warehouse, self.folder)
-        self.errors = Table(self.spark, f"{self.folder}/fact_error_suite")
-        self.warnings = Table(self.spark, f"{self.folder}/fact_warning_suite")
-        self.features = Table(self.spark, f"{self.folder}/churn_features")
+    def __init__(self, warehouse: Warehouse, as_of: date, run_id: str | None = None):
+        super().__init__(warehouse, ingested_inputs(warehouse), as_of, run_id)
 
     def run(self) -> Outcome:
-        """Finish all stages, then release the marts and features unless a blocking check failed.
-
-        The report counts the rows of every output, including those that are held back.
-        """
         self._once("ingest", self.ingest)
-        self._once("model", self.build_models)
-        self._once("test", self.test_models)
-        self._once("features", self.build_features)
-        passed = self.errors.read().isEmpty()
-        if passed:
-            self._once("release", self.release)
-        else:
-            log.error("Blocking checks failed; marts and features of %s are held back.", self.as_of)
-        return Outcome(self._report(passed), passed)
+        return super().run()
 
     def ingest(self) -> None:
-        """Stage the new drops, and archive their raw values for the models."""
-
-        def take(feed: str) -> None:
-            raw = new_rows(self.warehouse, feed, **self.csv_options)
-            side_by_side(
-                self.spark,
-                lambda start: start(self.warehouse, feed, raw).awaitTermination(),
-                (start_staging, start_archiving),
-            )
-
-        side_by_side(self.spark, take, FEEDS)
-
-    def build_models(self) -> None:
-        """Build the three marts where no reader sees them yet."""
-        self.marts.build(self.inputs, self.as_of)
-
-    def test_models(self) -> None:
-        """Run both suites on the new fact, and publish their findings in the ``quality`` zone."""
-        fact = self.marts.fact.read()
-        suites = {
-            self.errors: error_suite(fact, self.marts.dim.read(), end_of_day(self.as_of)),
-            self.warnings: warning_suite(fact, self.as_of),
-        }
-        side_by_side(self.spark, lambda table: table.replace(suites[table]), suites)
-        self.warehouse.table("quality", "fact_errors").adopt(self.errors)
-        self.warehouse.table("quality", "fact_warnings").adopt(self.warnings)
-
-    def build_features(self) -> None:
-        """Build the day's feature snapshot from the new fact, where no reader sees it yet."""
-        contractors = self.inputs.current_contractors()
-        orders = fact_as_orders(self.marts.fact.read())
-        self.features.replace(churn_features(contractors, orders, [self.as_of]))
-
-    def release(self) -> None:
-        """Show the marts and the features to readers."""
-        self.marts.publish()
-        self.warehouse.table(*FEATURE_TABLE).adopt(self.features)
+        """Stage the new drops, and keep their raw values for the models."""
+        side_by_side(self.spark, partial(ingest_feed, self.warehouse), FEEDS)
 
-    def _once(self, stage: str, work: Callable[[], None]) -> None:
-        marker = f"{self.folder}/_finished/{stage}.json"
-        if files.exists(self.spark, marker):
-            log.info("Skipping the %s stage, which an earlier start has finished.", stage)
-            return
-        log.info("Starting the %s stage.", stage)
-        work()
-        files.write_json(self.spark, marker, {"as_of": self.as_of})
+    def may_release(self, failures: Mapping[str, int]) -> bool:
+        return not any(failures[name] for name in FACT_ERRORS)
 
-    def _report(self, passed: bool) -> DataFrame:
+    def report(self, after_run: int, failures: Mapping[str, int]) -> DataFrame:
+        """The rows of every output, including those that are held back."""
+        passed = self.may_release(failures)
         ingested = {
             f"ingest_{feed}": staged(self.warehouse, feed, find_extras=False) for feed in FEEDS
         }

@@ -1,112 +1,179 @@
-"""Three ways to keep ``marts.fct_orders`` current: a full build, new drops, and order events."""
+"""Three ways to keep ``marts.fct_orders`` current: a full build, new drops, and order events.
+
+An order that an event has changed keeps that state through all three, until a newer event comes.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermason.functions.frames import union_all, union_labelled
+from ordermason.functions.frames import union_all
 from ordermason.operators import marts, staging
-from ordermason.operators.changes import ORDER_RECENCY, newest_order_states
-from ordermason.operators.keys import newer_than
-from ordermason.session import materialize
-from ordermason.sources.inputs import Inputs
+from ordermason.operators.changes import (
+    ORDER_RECENCY,
+    current_orders,
+    newest_order_states,
+    order_events,
+)
+from ordermason.operators.keys import add_to_totals, newer_than
+from ordermason.session import cached, materialize
+from ordermason.sources import files
+from ordermason.sources.inputs import Inputs, of_orders
+from ordermason.sources.loads import LoadTracker
 from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
 
-FACT_PARTITIONS = ["created_month"]
-
-_FACT_FEEDS = ("orders", "order_items")
+FACT_FEEDS = ("orders", "order_items")
 # Which incremental run or which event wrote a row. Readers of the catalog do not see these.
 _LINEAGE = {"written_in_run": "int", "changed_at": "timestamp", "change_id": "bigint"}
+FACT_LAYOUT = {"key": ["order_id"], "partition_by": ["created_month"], "internal": list(_LINEAGE)}
 
 
 def fact_table(warehouse: Warehouse) -> Table:
-    """The stored fact, partitioned by month and upserted by order id."""
-    layout = {"key": ["order_id"], "partition_by": FACT_PARTITIONS, "internal": list(_LINEAGE)}
-    return warehouse.table("marts", "fct_orders", **layout)
+    """The published fact, partitioned by month and upserted by order id."""
+    return warehouse.table("marts", "fct_orders", **FACT_LAYOUT)
+
 
+def working_fact_table(warehouse: Warehouse) -> Table:
+    """The fact that the daily runs keep up to date, whether or not they may publish it."""
+    return Table(warehouse.spark, warehouse.folder("state", "working_fact"), **FACT_LAYOUT)
 
-def fact_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
+
+def fact_rows(orders: DataFrame, line_totals: DataFrame) -> DataFrame:
     """The fact as it is stored: with the lineage that ``orders`` carry, and nulls for the rest."""
     lineage = [
         (F.col(name) if name in orders.columns else F.lit(None)).cast(data_type).alias(name)
         for name, data_type in _LINEAGE.items()
     ]
-    return marts.fct_orders(orders, items).select(*marts.FACT_COLUMNS, *lineage)
+    return marts.with_line_totals(orders, line_totals).select(*marts.FACT_COLUMNS, *lineage)
+
+
+def rebuilt_fact(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The fact rows of staged ``orders`` and of the events merged into the published fact."""
+    current = _with_merged_events(orders, fact_table(warehouse))
+    return fact_rows(current, marts.order_item_totals(items))
 
 
 def store_fact(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Replace the stored rows of all given orders, keep those of others, and return the fact."""
-    return fact_table(warehouse).merge(fact_rows(orders, items)).select(*marts.FACT_COLUMNS)
+    rows = rebuilt_fact(warehouse, orders, items)
+    # Which loads these rows came from is not known, so a later refresh has to start over.
+    return fact_table(warehouse).merge(rows, {"progress": None}).select(*marts.FACT_COLUMNS)
 
 
 def refresh_fact(
     warehouse: Warehouse, inputs: Inputs, loaded_before: datetime | None = None
 ) -> None:
-    """Rebuild only the orders with a header or a line that was loaded since the last refresh.
+    """Rewrite only the orders with a header or a line that no earlier refresh has taken.
 
-    So a late line corrects an old order, and a late header finds its earlier lines. The newest
-    load time of each feed is recorded in the same step as the rows, and a run without new loads
-    does nothing. ``loaded_before`` leaves later loads, such as one in progress, for the next run.
+    ``loaded_before`` leaves later loads for the next run.
     """
-    table = fact_table(warehouse)
-    last_run, seen = table.notes().get("run", 0), table.notes().get("loaded_through", {})
-    is_due = F.lit(True) if loaded_before is None else F.col("loaded_at") < loaded_before
-    new_loads = {
-        feed: inputs.table(f"raw_{feed}").where(is_due & _loaded_after(seen.get(feed)))
-        for feed in _FACT_FEEDS
-    }
-    newest = _newest_loads(new_loads)
-    if last_run and not newest:
-        return
-
-    if table.exists():
-        touched = _touched_orders(new_loads)
-        orders = _current_headers(inputs, table, touched, is_due)
-    else:
-        touched, orders = None, inputs.orders(["loaded_at"]).where(is_due)
-    items = inputs.items(["loaded_at"], order_ids=touched).where(is_due)
-    rows = fact_rows(orders.withColumn("written_in_run", F.lit(last_run + 1)), items)
-    # Without a record of progress every order is touched, and the table is better rewritten.
-    write = table.upsert if last_run else table.merge
-    write(rows, notes={"run": last_run + 1, "loaded_through": seen | newest})
+    cutoffs = {f"raw_{feed}": loaded_before for feed in FACT_FEEDS}
+    IncrementalFact(warehouse, inputs, fact_table(warehouse)).take_loads(cutoffs)
 
 
 def merge_order_changes(warehouse: Warehouse, inputs: Inputs, raw_events: DataFrame) -> None:
     """Give each order in the stored fact the state of its newest event, adding unknown orders.
 
     The time of the event is stored with the row, so an older event that comes in a later merge
-    changes nothing.
+    changes nothing. The daily runs' own fact gets the events too, so their next release has them.
     """
-    table = fact_table(warehouse)
-    newest = newest_order_states(raw_events)
-    news = materialize(newer_than(newest, table.read(), table.key, ORDER_RECENCY))
-    table.upsert(fact_rows(news, inputs.items(order_ids=news.select("order_id"))))
+    working = working_fact_table(warehouse)
+    for table in [working] * working.exists() + [fact_table(warehouse)]:
+        newest = newest_order_states(raw_events)
+        news = materialize(newer_than(newest, table.read(), table.key, ORDER_RECENCY))
+        items = inputs.items(order_ids=news.select("order_id"))
+        table.upsert(fact_rows(news, marts.order_item_totals(items)))
 
 
-def _loaded_after(micros: int | None) -> Column:
-    return F.lit(True) if micros is None else F.col("loaded_at") > F.timestamp_micros(F.lit(micros))
-
-
-def _newest_loads(feeds: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The newest load of each feed that has rows, in microseconds since 1970."""
-    loads = union_labelled("feed", {feed: rows.select("loaded_at") for feed, rows in feeds.items()})
-    return dict(loads.groupBy("feed").agg(F.unix_micros(F.max("loaded_at"))).collect())
-
-
-def _touched_orders(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The order ids of the staged rows. They are written out, so that joins know their size."""
-    ids = [staging.MODELS[feed].clean(rows).select("order_id") for feed, rows in feeds.items()]
-    return materialize(union_all(ids).distinct())
+class IncrementalFact:
+    """A fact ``table`` that follows new loads without going back to old ones.
 
+    The line totals of every order id are stored beside it, those without a header too. So a late
+    line is added to its order, and a late header finds its earlier lines. The table's notes name
+    the folder of that ``progress`` and the last ``run`` that it holds.
+    """
 
-def _current_headers(inputs: Inputs, fact: Table, ids: DataFrame, is_due: Column) -> DataFrame:
-    """The feed's headers of some orders, except that one merged from an event stays in force."""
-    from_events = fact.read(matching=ids).where(F.col("change_id").isNotNull())
-    other_ids = ids.join(from_events, "order_id", "left_anti")
-    from_feed = inputs.orders(["loaded_at"], order_ids=other_ids).where(is_due).drop("loaded_at")
-    return union_all(
-        [from_feed, marts.fact_as_orders(from_events).select(*from_feed.columns, *ORDER_RECENCY)]
-    )
+    def __init__(self, warehouse: Warehouse, inputs: Inputs, table: Table):
+        self.inputs = inputs
+        self.table = table
+        fresh = files.new_subfolder(warehouse.folder("state", "fact_progress"))
+        self.folder = table.notes().get("progress") or fresh
+        self._loads = LoadTracker(inputs, f"{self.folder}/loads")
+        self._totals = Table(warehouse.spark, f"{self.folder}/line_totals", key=["order_id"])
+
+    def last_run(self) -> int:
+        """The number of the last run that is in the table; 0 if it was not built by runs."""
+        notes = self.table.notes()
+        return notes["run"] if notes.get("progress") else 0
+
+    def resume(self) -> None:
+        """Finish a run that was stopped."""
+        if self._loads.last_run() > self.last_run():
+            self._apply(self._loads.last_run())
+
+    def take_loads(self, cutoffs: Mapping[str, datetime | None]) -> None:
+        """Take in the new rows of some input tables, each up to its cutoff if it has one."""
+        self.resume()
+        if self._loads.start_run(cutoffs):
+            self._apply(self._loads.last_run())
+
+    def touched_after(self, run: int) -> DataFrame:
+        """The distinct ``order_id`` of the usable headers, lines and events of later runs."""
+        rows = [self._cleaned_after(feed, run) for feed in FACT_FEEDS] + [self._events_after(run)]
+        return union_all(frame.select("order_id") for frame in rows).distinct()
+
+    def rebuild(self, order_ids: DataFrame) -> None:
+        """Work some orders out again from the raw rows; one that has none left leaves the table."""
+        raw = self._loads.all_taken if self.last_run() else self.inputs.table
+        headers, items = (
+            staging.MODELS[feed].clean(of_orders(raw(f"raw_{feed}"), order_ids))
+            for feed in FACT_FEEDS
+        )
+        # The bare id clears the stored rows of an order.
+        is_bare = F.col("line_item_count").isNull()
+        totals = marts.order_item_totals(items)
+        if self.last_run():
+            totals = self._totals.upsert(union_all([totals, order_ids]), deleted=is_bare)
+        rows = fact_rows(_with_merged_events(headers, self.table, order_ids), totals)
+        self.table.upsert(union_all([rows, order_ids]), deleted=is_bare)
+
+    def _apply(self, run: int) -> None:
+        staged = self._staged_in(run)
+        arrivals = union_all([staged["orders"], self._events_after(run - 1)])
+        new_totals = marts.order_item_totals(staged["order_items"])
+        stamp, notes = {"written_in_run": F.lit(run)}, {"progress": self.folder, "run": run}
+        if run == 1:
+            orders = _with_merged_events(arrivals, self.table).withColumns(stamp)
+            self.table.merge(fact_rows(orders, self._totals.replace(new_totals)), notes)
+            return
+        touched = materialize(self.touched_after(run - 1))
+        old_totals = self._totals.read(matching=touched, before_batch=run)
+        totals = add_to_totals(union_all([new_totals, touched]), old_totals, ["order_id"])
+        totals = self._totals.upsert(totals, batch_id=run)
+        with cached(union_all([arrivals, _headers(self.table.read(matching=touched))])) as states:
+            orders = current_orders(states).withColumns(stamp)
+            self.table.upsert(fact_rows(orders, totals), notes=notes)
+
+    def _staged_in(self, run: int) -> dict[str, DataFrame]:
+        """The cleaned rows of the newest ``run``, by feed."""
+        return {feed: self._cleaned_after(feed, run - 1) for feed in FACT_FEEDS}
+
+    def _cleaned_after(self, feed: str, run: int) -> DataFrame:
+        return staging.MODELS[feed].clean(self._loads.taken_after(f"raw_{feed}", run), ["loaded_at"])
+
+    def _events_after(self, run: int) -> DataFrame:
+        return order_events(self._loads.taken_after("order_changes", run))
+
+
+def _headers(fact: DataFrame) -> DataFrame:
+    return marts.fact_as_orders(fact).select(*staging.ORDERS.columns, *ORDER_RECENCY)
+
+
+def _with_merged_events(states: DataFrame, fact: Table, ids: DataFrame | None = None) -> DataFrame:
+    """The current orders among ``states`` and the events in the stored ``fact``, or some of it."""
+    if fact.exists():
+        states = union_all([states, _headers(fact.read(ids)).where("change_id IS NOT NULL")])
+    return current_orders(states) if "change_id" in states.columns else states

@@ -6,13 +6,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermason.functions.dates import midnight_after
+from ordermason.functions.frames import union_all
 from ordermason.operators.features import churn_features
 from ordermason.operators.keys import latest_per_key
-from ordermason.operators.labels import training_set
+from ordermason.operators.labels import training_set, write_order
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 FEATURE_TABLE = ("curated", "contractor_churn_features")
+SERVING_TABLE = ("serving", "latest_features")
+TRAINING_TABLE = ("curated", "churn_training_set")
 
 # The features of the offline store, in the three types that its consumers understand.
 FEATURE_TYPES = {
@@ -83,12 +87,23 @@ class FeatureStore:
         self.features = features
         self.retired = retired
         self._table = warehouse.snapshots("curated", "feature_store", "snapshot")
+        self._serving = warehouse.table(*SERVING_TABLE)
 
     def import_history(self, history: DataFrame) -> None:
-        """Take over all rows and columns of an earlier system. No daily snapshot replaces them."""
+        """Take over all rows and columns of an earlier system. Nothing ever replaces them.
+
+        Each import is a partition of its own, without the writes that an earlier one has brought.
+        """
         shared = [name for name in history.columns if name in self.features]
         typed = history.withColumns({name: _conform(name, self.features[name]) for name in shared})
-        self._table.write(typed.withColumn("snapshot", F.lit("imported")))
+        earlier = [name for name in self._table.folders() if name.startswith("imported")]
+        if earlier:
+            key = [name for name in (*_IDENTITY, "write_id") if name in typed.columns]
+            stored = union_all([self._table.read(), typed.limit(0)])
+            known = stored.where(F.col("snapshot").isin(earlier)).select(F.struct(*key).alias("_key"))
+            typed = typed.join(known, F.struct(*key) == F.col("_key"), "left_anti")
+        partition = F.lit(f"imported-{len(earlier) + 1}")
+        self._table.write(typed.withColumn("snapshot", partition))
 
     def append(self, rows: DataFrame) -> None:
         """Add the days in ``rows``; a day that is added again is still there only once.
@@ -107,6 +122,31 @@ class FeatureStore:
         order = dict.fromkeys([*self.features, *self.retired, *stored.columns])
         return stored.select(*[name for name in order if name in stored.columns])
 
+    def renew_serving_table(self) -> DataFrame:
+        """Bring ``serving.latest_features`` up to each contractor's newest stored row.
+
+        Only the partitions added since the last renewal are read, unless one has been replaced.
+        """
+        folders, covered = self._table.folders(), self._serving.notes().get("covers", {})
+        if covered and covered == folders:
+            return self._serving.read()
+        rows = self.read()
+        if covered and covered.items() <= folders.items():
+            added = self._table.read().where(~F.col("snapshot").isin(*covered))
+            rows = union_all([added.select(*rows.columns), self._serving.read()])
+        return self._serving.replace(_newest_rows(rows), {"covers": folders})
+
+
+def add_snapshot(warehouse: Warehouse, inputs: Inputs, snapshot: date) -> None:
+    """Store a day's features, add them to the offline store and renew the serving table.
+
+    A day's drop is loaded on the day after it. Later loads are left out, so a rerun changes nothing.
+    """
+    known = Inputs(inputs.spark, inputs.folder, loaded_before=midnight_after(snapshot, 1))
+    store = FeatureStore(warehouse)
+    store.append(store_features(warehouse, known, snapshot))
+    store.renew_serving_table()
+
 
 def _conform(name: str, data_type: str) -> Column:
     value = F.col(name).cast(data_type)
@@ -120,13 +160,39 @@ def publish_latest_features(warehouse: Warehouse, store: DataFrame) -> DataFrame
 
     The day described decides, not the time of writing; ``write_id`` only settles ties.
     """
-    recency = [name for name in ("event_time", "write_id") if name in store.columns]
-    latest = latest_per_key(store, ["record_id"], recency)
-    return warehouse.table("serving", "latest_features").replace(latest)
+    return warehouse.table(*SERVING_TABLE).replace(_newest_rows(store))
+
+
+def _newest_rows(store: DataFrame) -> DataFrame:
+    ties = write_order() if "write_id" in store.columns else []
+    return latest_per_key(store, ["record_id"], ["event_time", *ties])
 
 
 def store_training_set(warehouse: Warehouse, inputs: Inputs, observed_through: date) -> DataFrame:
-    """Replace ``curated.churn_training_set`` by the examples that the modellers have asked for."""
+    """Replace ``curated.churn_training_set`` by the requested examples, from the offline store.
+
+    Each also has the ``served_event_time`` of its contractor, to show how old its features are.
+    """
+    store = FeatureStore(warehouse)
+    requests, stored = inputs.table("label_requests"), store.read()
+    if "write_id" not in stored.columns:
+        stored = stored.withColumn("write_id", F.lit(None).cast("bigint"))
+    dated = stored.withColumn("event_time", F.col("event_time").cast("date"))
+    examples = training_set(requests, dated, inputs.orders(), observed_through)
+    served = store.renew_serving_table().selectExpr("record_id", "event_time AS served_event_time")
+    rows = examples.join(served, "record_id", "left").select(
+        *requests.columns,
+        F.col("event_time").cast("string"),
+        *examples.drop(*requests.columns, "event_time").columns,
+        "served_event_time",
+    )
+    return warehouse.table(*TRAINING_TABLE).replace(rows)
+
+
+def store_history_training_set(
+    warehouse: Warehouse, inputs: Inputs, observed_through: date
+) -> DataFrame:
+    """Like :func:`store_training_set`, straight from an earlier system's feature history."""
     requests, history = inputs.table("label_requests"), inputs.table("feature_history")
     examples = training_set(requests, history, inputs.orders(), observed_through)
-    return warehouse.table("curated", "churn_training_set").replace(examples)
+    return warehouse.table(*TRAINING_TABLE).replace(examples)

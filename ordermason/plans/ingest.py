@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ordermason.operators.ingest import clean_feed
-from ordermason.schemas import FEED_COLUMNS, FEEDS
+from ordermason.schemas import BATCH_COLUMN, DROP_DATE_COLUMN, FEED_COLUMNS, FEEDS
 from ordermason.session import side_by_side
-from ordermason.sources import parquet_files
+from ordermason.sources import batches, parquet_files
+from ordermason.sources.csv_drops import MALFORMED_SCHEMA
+from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
-from ordermason.streaming.ingest import new_rows, start_staging
+from ordermason.streaming.ingest import ingest_journal, start_ingest
 
 log = logging.getLogger(__name__)
 
@@ -27,29 +30,28 @@ class IngestCounts:
     rows_staged: int
 
 
-def ingest_feed(warehouse: Warehouse, feed: str, **csv_options: bool) -> tuple[int, int]:
-    """Stage the files that no earlier run has taken. Returns the rows read and the rows written.
+def ingest_feed(warehouse: Warehouse, feed: str) -> tuple[int, int]:
+    """Stage the files that no earlier run has taken. Returns the records read and rows written.
 
-    ``csv_options`` are those of :func:`ordermason.sources.csv_files.stream_feed`.
+    The others are either :func:`malformed_records` or were dropped by the cleaning rules.
     """
-    query = start_staging(warehouse, feed, new_rows(warehouse, feed, **csv_options))
-    query.awaitTermination()
-    batches = [batch.observedMetrics for batch in query.recentProgress if batch.observedMetrics]
-    read, written = (sum(batch[name].rows for batch in batches) for name in ("read", "written"))
+    journal = ingest_journal(warehouse, feed)
+    before = journal.latest()
+    start_ingest(warehouse, feed).awaitTermination()
+    after = journal.latest()
+    read, written = (after.get(name, 0) - before.get(name, 0) for name in ("read", "written"))
     log.info("Staged %d of %d new %s rows.", written, read, feed)
     return read, written
 
 
-def ingest_feeds(
-    warehouse: Warehouse, feeds: Sequence[str] = FEEDS, **csv_options: bool
-) -> list[IngestCounts]:
+def ingest_feeds(warehouse: Warehouse, feeds: Sequence[str] = FEEDS) -> list[IngestCounts]:
     """Run :func:`ingest_feed` for all feeds at once, and account for every row.
 
     Each feed has its own record of progress, so a run stopped between feeds picks up where it was.
     """
 
     def ingest(feed: str) -> IngestCounts:
-        read, written = ingest_feed(warehouse, feed, **csv_options)
+        read, written = ingest_feed(warehouse, feed)
         in_folder = staged(warehouse, feed, find_extras=False).count()
         return IngestCounts(feed, read, written, read - written, in_folder)
 
@@ -64,4 +66,18 @@ def staged(
         *[f"string(NULL) AS {name}" for name in FEED_COLUMNS[feed]]
     )
     folder, expected = warehouse.folder(zone, feed), clean_feed(no_rows, feed).schema
-    return parquet_files.read_growing(warehouse.spark, folder, expected, find_extras)
+    expected = StructType(list(expected)).add(DROP_DATE_COLUMN, "date")
+    rows = parquet_files.read_growing(warehouse.spark, folder, expected, find_extras)
+    kept = batches.without_withdrawn(rows, folder, DROP_DATE_COLUMN)
+    return kept.drop(BATCH_COLUMN, DROP_DATE_COLUMN)
+
+
+def malformed_records(warehouse: Warehouse, feed: str) -> DataFrame:
+    """The ``file_path``, ``problem`` and text of every ``record`` that could not be read."""
+    folder, schema = warehouse.folder("malformed", feed), StructType.fromDDL(MALFORMED_SCHEMA)
+    return parquet_files.read_growing(warehouse.spark, folder, schema, find_extras=False)
+
+
+def ingested_inputs(warehouse: Warehouse) -> Inputs:
+    """The input tables to which the ingest adds the raw values."""
+    return Inputs(warehouse.spark, warehouse.folder("inputs"))

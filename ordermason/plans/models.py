@@ -10,6 +10,7 @@ from ordermason.functions.frames import quoted, union_labelled
 from ordermason.functions.numbers import total_or_zero
 from ordermason.operators import marts, staging
 from ordermason.plans.facts import store_fact
+from ordermason.plans.published import releasing
 from ordermason.schemas import FEED_COLUMNS, FEEDS
 from ordermason.session import side_by_side
 from ordermason.sources.inputs import Inputs
@@ -68,9 +69,11 @@ def store_dimension(
     return warehouse.table("marts", "dim_contractors").replace(dim)
 
 
-def store_metrics(warehouse: Warehouse, dim: DataFrame, orders: DataFrame) -> DataFrame:
+def store_metrics(
+    warehouse: Warehouse, contractors: DataFrame, orders: DataFrame, as_of: date
+) -> DataFrame:
     """Replace ``marts.mart_contractor_metrics``."""
-    metrics = marts.contractor_metrics(dim, orders)
+    metrics = marts.contractor_metrics(contractors, orders, as_of)
     return warehouse.table("marts", "mart_contractor_metrics").replace(metrics)
 
 
@@ -80,9 +83,11 @@ def build_marts(warehouse: Warehouse, as_of: date) -> None:
     The raw orders are cleaned once, for the fact. The dimension and the mart read the stored fact.
     """
     staged = publish_staging_views(warehouse, as_of)
-    orders = marts.fact_as_orders(store_fact(warehouse, staged["orders"], staged["order_items"]))
-    dim = store_dimension(warehouse, staged["contractors"], orders, as_of)
-    store_metrics(warehouse, dim, orders)
+    with releasing(warehouse):
+        fact = store_fact(warehouse, staged["orders"], staged["order_items"])
+        orders = marts.fact_as_orders(fact)
+        dim = store_dimension(warehouse, staged["contractors"], orders, as_of)
+        store_metrics(warehouse, dim, orders, as_of)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

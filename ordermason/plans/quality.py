@@ -2,16 +2,18 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ordermason.functions.frames import literal_rows
+from ordermason.functions.frames import literal_rows, union_all
 from ordermason.operators import marts
+from ordermason.operators.changes import order_events
 from ordermason.operators.freshness import source_freshness
-from ordermason.operators.quality import check_severities, failure_counts, with_failed_checks
-from ordermason.plans.facts import FACT_PARTITIONS, fact_rows, fact_table
+from ordermason.operators.quality import SEVERITIES, failure_counts, with_failed_checks
+from ordermason.plans.facts import FACT_LAYOUT, fact_table, rebuilt_fact
+from ordermason.plans.published import releasing
 from ordermason.session import materialize
 from ordermason.sources import files
 from ordermason.sources.inputs import Inputs
@@ -31,30 +33,20 @@ class Outcome:
     passed: bool
 
 
-@dataclass(frozen=True)
-class CheckResult:
-    """One data test. Its ``status`` is ``pass``, or else its severity: ``error`` or ``warn``."""
-
-    check_name: str
-    severity: str
-    failures: int
-    status: str
-
-
 class CandidateMarts:
     """The three marts, built in a folder of their own where no reader looks."""
 
     def __init__(self, warehouse: Warehouse, folder: str):
         self.warehouse = warehouse
-        self.fact = Table(warehouse.spark, f"{folder}/fct_orders", partition_by=FACT_PARTITIONS)
+        self.fact = Table(warehouse.spark, f"{folder}/fct_orders", **FACT_LAYOUT)
         self.dim = Table(warehouse.spark, f"{folder}/dim_contractors")
         self.metrics = Table(warehouse.spark, f"{folder}/mart_contractor_metrics")
 
-    def build(self, inputs: Inputs, as_of: date) -> None:
-        """Store the fact, then the dimension from it, then the mart from both."""
-        orders = marts.fact_as_orders(self.fact.replace(fact_rows(inputs.orders(), inputs.items())))
-        dim = self.dim.replace(marts.dim_contractors(inputs.contractors(as_of), orders, as_of))
-        self.metrics.replace(marts.contractor_metrics(dim, orders))
+    def build_from_fact(self, contractors: DataFrame, as_of: date) -> None:
+        """Once the fact is stored, store the dimension from it and then the mart from both."""
+        orders = marts.fact_as_orders(self.fact.read())
+        dim = self.dim.replace(marts.dim_contractors(contractors, orders, as_of))
+        self.metrics.replace(marts.contractor_metrics(dim, orders, as_of))
 
     def read(self) -> dict[str, DataFrame]:
         """The built marts by name."""
@@ -66,22 +58,38 @@ class CandidateMarts:
 
     def publish(self) -> None:
         """Point the names of the ``marts`` zone at these files."""
-        fact_table(self.warehouse).adopt(self.fact)
-        self.warehouse.table("marts", "dim_contractors").adopt(self.dim)
-        self.warehouse.table("marts", "mart_contractor_metrics").adopt(self.metrics)
+        with releasing(self.warehouse):
+            fact_table(self.warehouse).adopt(self.fact)
+            self.warehouse.table("marts", "dim_contractors").adopt(self.dim)
+            self.warehouse.table("marts", "mart_contractor_metrics").adopt(self.metrics)
 
 
-def run_checks(models: Mapping[str, DataFrame], now: datetime) -> list[CheckResult]:
-    """Run and log every data test of the six models; a failing one does not stop the others."""
+def run_checks(
+    models: Mapping[str, DataFrame], now: datetime, violations: DataFrame | None = None
+) -> dict[str, int]:
+    """Run and log every data test of the six models, and return the failures of each."""
     # There is at most one row per check, whatever the size of the data.
-    failures = dict(failure_counts(models, now).collect())
-    results = [
-        CheckResult(name, severity, failures.get(name, 0), severity if name in failures else "pass")
-        for name, severity in check_severities(now).items()
+    found = dict(failure_counts(models, now, violations).collect())
+    failures = dict.fromkeys(SEVERITIES, 0) | found
+    for name, count in failures.items():
+        log.log(_LOG_LEVELS[_status(name, count)], "%s: %d failures", name, count)
+    return failures
+
+
+def check_report(spark: SparkSession, failures: Mapping[str, int], published: bool) -> DataFrame:
+    """One row per data test. Its ``status`` is ``pass``, or else its severity."""
+    rows = [
+        {
+            "check_name": name,
+            "severity": SEVERITIES[name],
+            "failures": count,
+            "status": _status(name, count),
+            "published": published,
+        }
+        for name, count in failures.items()
     ]
-    for result in results:
-        log.log(_LOG_LEVELS[result.status], "%s: %d failures", result.check_name, result.failures)
-    return results
+    schema = "check_name string, severity string, failures bigint, status string, published boolean"
+    return literal_rows(spark, rows, schema)
 
 
 def quality_gate(warehouse: Warehouse, inputs: Inputs, now: datetime) -> Outcome:
@@ -90,17 +98,13 @@ def quality_gate(warehouse: Warehouse, inputs: Inputs, now: datetime) -> Outcome
     When publishing is blocked, readers keep the marts of the last good run. The report is stored as
     ``quality.report`` either way.
     """
-    candidate = CandidateMarts(warehouse, files.new_subfolder(warehouse.folder("candidates")))
-    candidate.build(inputs, now.date())
-    results = run_checks(inputs.staging_models(now.date()) | candidate.read(), now)
-    passed = all(result.status != "error" for result in results)
+    fact = rebuilt_fact(warehouse, inputs.orders(), inputs.items())
+    candidate = _candidate(warehouse, inputs, fact, now.date())
+    failures = run_checks(inputs.staging_models(now.date()) | candidate.read(), now)
+    passed = all(_status(name, count) != "error" for name, count in failures.items())
     if passed:
         candidate.publish()
-    report = literal_rows(
-        warehouse.spark,
-        [{**asdict(result), "published": passed} for result in results],
-        "check_name string, severity string, failures bigint, status string, published boolean",
-    )
+    report = check_report(warehouse.spark, failures, passed)
     return Outcome(warehouse.table("quality", "report").replace(report), passed)
 
 
@@ -119,9 +123,39 @@ def quarantine_fact(warehouse: Warehouse, inputs: Inputs, now: datetime) -> Data
     Both tables are replaced, the quarantine first, so a row never leaves the fact without a trace.
     Returns the quarantine.
     """
-    fact = fact_rows(inputs.orders(), inputs.items())
+    quarantine, sound = _set_aside(warehouse, inputs, inputs.orders(), now)
+    fact_table(warehouse).replace(sound)
+    return quarantine
+
+
+def publish_sound_marts(warehouse: Warehouse, inputs: Inputs, now: datetime) -> DataFrame:
+    """Merge the order events, quarantine what then fails, and publish all marts from the rest.
+
+    Returns the quarantine.
+    """
+    events = [order_events(inputs.table("order_changes"))] if inputs.has("order_changes") else []
+    quarantine, sound = _set_aside(warehouse, inputs, union_all([inputs.orders(), *events]), now)
+    _candidate(warehouse, inputs, sound, now.date()).publish()
+    return quarantine
+
+
+def _set_aside(
+    warehouse: Warehouse, inputs: Inputs, orders: DataFrame, now: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the quarantine by the failing fact rows. Returns it, and the sound rows."""
+    fact = rebuilt_fact(warehouse, orders, inputs.items())
     judged = materialize(with_failed_checks(fact, inputs.contractors(now.date()), now))
     failing = judged.where("failed_checks != ''").select(*marts.FACT_COLUMNS, "failed_checks")
     quarantine = warehouse.table("quality", "fct_orders_quarantine").replace(failing)
-    fact_table(warehouse).replace(judged.where("failed_checks = ''").drop("failed_checks"))
-    return quarantine
+    return quarantine, judged.where("failed_checks = ''").drop("failed_checks")
+
+
+def _candidate(warehouse: Warehouse, inputs: Inputs, fact: DataFrame, day: date) -> CandidateMarts:
+    candidate = CandidateMarts(warehouse, files.new_subfolder(warehouse.folder("candidates")))
+    candidate.fact.replace(fact)
+    candidate.build_from_fact(inputs.contractors(day), day)
+    return candidate
+
+
+def _status(check: str, failures: int) -> str:
+    return SEVERITIES[check] if failures else "pass"

@@ -3,9 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermason.functions.dates import weekly_dates
+from ordermason.functions.dates import month_ends, weekly_dates
 from ordermason.operators import labels
 from ordermason.plans import features
 from ordermason.queries import REPORT_DATE
@@ -13,6 +12,7 @@ from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
 _BACKFILL_WEEKS = 26
+_SNAPSHOT_MONTHS = 6
 
 
 def churn_features(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -36,7 +36,8 @@ def churn_labels(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
 
 def churn_training_set(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each requested contractor and date, with the features known by then and its label."""
-    return features.store_training_set(Warehouse.scratch(spark), Inputs(spark, data_dir), as_of)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    return features.store_history_training_set(warehouse, inputs, as_of)
 
 
 def feature_store_daily_append(
@@ -62,4 +63,13 @@ def feature_store_evolve(
     inputs, store = Inputs(spark, data_dir), features.FeatureStore(Warehouse.scratch(spark))
     store.import_history(inputs.table("feature_history"))
     store.append(features.features_on(inputs, as_of))
-    return store.read().withColumn("event_time", F.col("event_time").cast("date"))
+    return store.read()
+
+
+def feature_store_cycle(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The requested training examples, from a store of the old history and six month ends."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    features.FeatureStore(warehouse).import_history(inputs.table("feature_history"))
+    for snapshot in month_ends(as_of, _SNAPSHOT_MONTHS):
+        features.add_snapshot(warehouse, inputs, snapshot)
+    return features.store_training_set(warehouse, inputs, as_of)

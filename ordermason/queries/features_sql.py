@@ -1,6 +1,9 @@
 """The results of :mod:`ordermason.queries.features` in DuckDB SQL."""
 
-from ordermason.queries.staging_sql import WITH_STAGING, ratio, total
+from datetime import date, timedelta
+
+from ordermason.functions.dates import month_ends
+from ordermason.queries.staging_sql import WITH_STAGING, over_inputs_through, ratio, total
 
 _SUNDAYS = "[DATE '2024-01-07' + 7 * week_no::INTEGER FOR week_no IN range(26)]"
 
@@ -47,11 +50,11 @@ def features_of(orders: str, dates: str) -> str:
     """
 
 
-def _in_store_types(dates: str, time_type: str) -> str:
+def _in_store_types(dates: str) -> str:
     whole = ("plan_tier", "days_on_platform", "months_on_platform", "days_since_last_order")
     money = ("spend_l30d", "spend_l90d", "spend_lifetime", "spend_mom_delta")
     types = dict.fromkeys(whole, "BIGINT") | dict.fromkeys(money, "DOUBLE")
-    types["event_time"] = time_type
+    types["event_time"] = "VARCHAR"
     casts = ", ".join(f"{name}::{data_type} AS {name}" for name, data_type in types.items())
     return f"SELECT * REPLACE ({casts}) FROM ({features_of('staged_orders', dates)})"
 
@@ -89,7 +92,7 @@ CHURN_TRAINING_SET = f"""
 """
 
 FEATURE_STORE_DAILY_APPEND = WITH_STAGING + _in_store_types(
-    "[DATE '2024-06-28', DATE '2024-06-29', DATE '2024-06-30']", "VARCHAR"
+    "[DATE '2024-06-28', DATE '2024-06-29', DATE '2024-06-30']"
 )
 
 FEATURE_STORE_LATEST = """
@@ -100,6 +103,30 @@ FEATURE_STORE_LATEST = """
 """
 
 FEATURE_STORE_EVOLVE = f"""
-    {WITH_STAGING} {_in_store_types(REPORT_DAY, "DATE")}
+    {WITH_STAGING} {_in_store_types(REPORT_DAY)}
     UNION ALL BY NAME SELECT * EXCLUDE (write_id), write_id FROM feature_history
 """
+
+
+def _snapshot_as_known(day: date) -> str:
+    features = WITH_STAGING + _in_store_types(f"[DATE '{day}']")
+    return f"FROM ({over_inputs_through(features, str(day + timedelta(days=1)))})"
+
+
+FEATURE_STORE_CYCLE = f"""
+    WITH store AS MATERIALIZED (
+        {" UNION ALL ".join(map(_snapshot_as_known, month_ends(date(2024, 6, 30), 6)))}
+        UNION ALL BY NAME SELECT * REPLACE (event_time::VARCHAR AS event_time) FROM feature_history
+    )
+    FROM (
+        {WITH_STAGING}
+        SELECT request_id, r.record_id, label_date, event_time, write_id,
+               s.* EXCLUDE (record_id, event_time, write_id), {_churned("label_date")} AS churned,
+               (SELECT max(n.event_time) FROM store n WHERE n.record_id = r.record_id)
+                   AS served_event_time
+        FROM label_requests r
+        LEFT JOIN store s ON s.record_id = r.record_id AND event_time::DATE <= label_date
+        QUALIFY row_number() OVER (
+            PARTITION BY request_id ORDER BY event_time DESC, write_id DESC NULLS FIRST) = 1
+    )
+"""

@@ -32,7 +32,7 @@ _WITH_CELLS = f"""
     header_columns AS (
         SELECT feed, file_path, lower(trim(name, ' ')) AS column_name, min(place) AS place
         FROM (SELECT *, unnest(names) AS name, generate_subscripts(names, 1) AS place FROM headers)
-        WHERE trim(name, ' ') <> '' GROUP BY ALL
+        GROUP BY ALL
     ),
     body AS (
         SELECT *, coalesce(len(fields) = len(names), false) AS is_record

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ordermason.queries import (
     churn,
+    cycle,
     features,
     feeds,
     live,
@@ -17,9 +18,11 @@ from ordermason.queries import (
     revenue,
 )
 
+_MODULES = (feeds, models, cycle, quality, revenue, retention, features, churn, live, monitoring)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (feeds, models, quality, revenue, retention, features, churn, live, monitoring)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -45,9 +45,8 @@ def mart_contractor_metrics(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Order volume, spend, cadence and cancellations per contractor, biggest spender first."""
-    inputs = Inputs(spark, data_dir)
-    dim = marts.dim_contractors(inputs.contractors(as_of), inputs.orders(), as_of)
-    stored = models.store_metrics(Warehouse.scratch(spark), dim, inputs.orders())
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    stored = models.store_metrics(warehouse, inputs.contractors(as_of), inputs.orders(), as_of)
     return sort_spreading_ties(stored, F.desc("total_spend"))
 
 

@@ -28,17 +28,18 @@ def activity_status(idle_days: str) -> str:
     """
 
 
-# Like WITH_STAGING, and also names the six models.
-WITH_MODELS = f"""
+def with_models(orders: str, day: str) -> str:
+    """Like ``WITH_STAGING``, and also names the six models of ``day``, with marts of ``orders``."""
+    return f"""
     {WITH_STAGING},
     stg_orders AS (SELECT * EXCLUDE (loaded_at) FROM staged_orders),
     stg_order_items AS (SELECT * EXCLUDE (loaded_at) FROM staged_items),
     stg_contractors AS (
         SELECT contractor_id, contractor_name, region, plan_type, created_date,
-               (DATE '2024-06-30' - created_date)::INTEGER AS days_on_platform, plan_tier
+               (DATE '{day}' - created_date)::INTEGER AS days_on_platform, plan_tier
         FROM staged_contractors
     ),
-    fct_orders AS ({fact_of("staged_orders")}),
+    fct_orders AS ({fact_of(orders)}),
     dim_contractors AS (
         SELECT contractor_id, contractor_name, region, plan_type, plan_tier,
                created_date AS contractor_created_date, days_on_platform,
@@ -49,13 +50,13 @@ WITH_MODELS = f"""
         FROM stg_contractors
         LEFT JOIN (SELECT contractor_id, min(created_date) AS earliest, max(created_date) AS latest,
                           count(*) AS bought, sum(total_amount) AS spend,
-                          (DATE '2024-06-30' - max(created_date))::INTEGER AS idle
-                   FROM staged_orders WHERE is_completed GROUP BY 1) USING (contractor_id)
+                          (DATE '{day}' - max(created_date))::INTEGER AS idle
+                   FROM {orders} WHERE is_completed GROUP BY 1) USING (contractor_id)
     ),
     order_gaps AS (
         SELECT contractor_id, created_date - lag(created_date)
                    OVER (PARTITION BY contractor_id ORDER BY created_date) AS gap
-        FROM purchases
+        FROM {orders} WHERE is_completed AND created_date IS NOT NULL
     ),
     mart_contractor_metrics AS (
         SELECT contractor_id, contractor_name, region, plan_type, plan_tier,
@@ -75,11 +76,14 @@ WITH_MODELS = f"""
                           min(total_amount) FILTER (is_completed) AS smallest,
                           max(total_amount) FILTER (is_completed) AS largest,
                           min(created_date) AS earliest, max(created_date) AS latest
-                   FROM staged_orders GROUP BY contractor_id) USING (contractor_id)
+                   FROM {orders} GROUP BY contractor_id) USING (contractor_id)
         LEFT JOIN (SELECT contractor_id, {ratio("sum(gap)", "count(gap)", 1)}::DOUBLE AS mean_gap
                    FROM order_gaps GROUP BY contractor_id) USING (contractor_id)
     )
-"""
+    """
+
+
+WITH_MODELS = with_models("staged_orders", "2024-06-30")
 
 STG_ORDERS = f"{WITH_MODELS} SELECT * FROM stg_orders"
 STG_CONTRACTORS = f"{WITH_MODELS} SELECT * FROM stg_contractors"

@@ -41,7 +41,7 @@ def fact_quarantine(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
 
 def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that occur more than once in any of the six models."""
-    return _declared_checks(spark, data_dir).unique()
+    return _declared_checks(spark, data_dir, dated=[]).unique()
 
 
 def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +53,17 @@ def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a null in a column that their model declares as required."""
-    return _declared_checks(spark, data_dir).not_null()
+    return _declared_checks(spark, data_dir, dated=["stg_orders", "fct_orders"]).not_null()
 
 
 def accepted_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses, regions, plans and activity labels outside their declared sets."""
-    return _declared_checks(spark, data_dir).accepted_values()
+    return _declared_checks(spark, data_dir, dated=["dim_contractors"]).accepted_values()
 
 
 def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines without an order, and orders without a contractor."""
-    return _declared_checks(spark, data_dir).relationships()
+    return _declared_checks(spark, data_dir, dated=[]).relationships()
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -92,7 +92,7 @@ def spike_factor_backtest(
 
 def amount_variance_by_contractor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose order headers disagree with their lines, by how much, and the worst order of each."""
-    return marts.amount_variance_by_contractor(Inputs(spark, data_dir).fact())
+    return marts.amount_variance_by_contractor(Inputs(spark, data_dir).fact(dated=False))
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +100,10 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.unit_price_outliers(Inputs(spark, data_dir).items())
 
 
-def _declared_checks(spark: SparkSession, data_dir: str) -> DeclaredChecks:
-    return DeclaredChecks(Inputs(spark, data_dir).models(REPORT_DATE), quality.MODEL_CONSTRAINTS)
+def _declared_checks(spark: SparkSession, data_dir: str, dated: list[str]) -> DeclaredChecks:
+    """The checks over all six models, of which only the ``dated`` ones read the order times."""
+    inputs = Inputs(spark, data_dir)
+    models = inputs.models(REPORT_DATE, dated=False)
+    if dated:
+        models |= {name: rows for name, rows in inputs.models(REPORT_DATE).items() if name in dated}
+    return DeclaredChecks(models, quality.MODEL_CONSTRAINTS)

@@ -114,6 +114,21 @@ def _counted(checks: dict[str, str], level: str) -> str:
     )
 
 
+def failures_by_kind(day: str) -> str:
+    """A select list of the failures of the three kinds of check, on a ``day`` in June 2024."""
+    kinds = {
+        "declared_failures": _UNIQUE | _NOT_NULL | _ACCEPTED_VALUES | _RELATIONSHIPS,
+        "fact_errors": {name: sql.replace("2024-06-30", day) for name, sql in _ERRORS.items()},
+        "fact_warnings": _WARNINGS,
+    }
+    return ", ".join(
+        f"(SELECT sum(failures)::BIGINT FROM ({_counted(checks, kind)})) AS {kind}"
+        for kind, checks in kinds.items()
+    )
+
+
+IS_SOUND_FACT_ROW = " AND ".join(f"({fails}) IS NOT TRUE" for fails in _FAILS_WHEN.values())
+
 UNIQUE_KEY_CHECKS = _all_of(_UNIQUE)
 NOT_NULL_CHECKS = _all_of(_NOT_NULL)
 ACCEPTED_VALUE_CHECKS = _all_of(_ACCEPTED_VALUES)

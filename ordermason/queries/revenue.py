@@ -3,13 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from ordermason.functions.dates import end_of_day
+from ordermason.functions.frames import union_labelled
+from ordermason.functions.numbers import MONEY_TOTAL
 from ordermason.operators import estimates, plan_history, products, revenue
 from ordermason.plans.contractors import store_plan_history
+from ordermason.plans.published import deliver_report
+from ordermason.plans.quality import publish_sound_marts
 from ordermason.queries import REPORT_DATE
+from ordermason.session import side_by_side
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
+_BUSINESS_REPORTS = ("mrr_trend", "regional_aov", "retention_by_plan", "lapsed_contractors")
+
 
 def mrr_trend(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Revenue over the last six months, with growth, buyers and average order value."""
@@ -45,7 +55,7 @@ def daily_revenue_calendar(
 def regional_aov(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by the average value of their completed orders."""
     inputs = Inputs(spark, data_dir)
-    return revenue.regional_aov(inputs.orders(), inputs.contractors(REPORT_DATE))
+    return revenue.regional_aov(inputs.orders(dated=False), inputs.contractors(REPORT_DATE))
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +80,28 @@ def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value per region and plan."""
     inputs = Inputs(spark, data_dir)
-    return estimates.order_value_quantiles(inputs.orders(), inputs.current_contractors())
+    return estimates.order_value_quantiles(inputs.orders(dated=False), inputs.current_contractors())
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products on which each region's contractors spend most."""
     inputs = Inputs(spark, data_dir)
-    contractors = inputs.current_contractors()
-    return products.top_products_by_region(inputs.items(), inputs.orders(), contractors)
+    orders, contractors = inputs.orders(dated=False), inputs.current_contractors()
+    return products.top_products_by_region(inputs.items(), orders, contractors)
+
+
+def published_mart_reports(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Every figure of the four business reports, as delivered from freshly published sound marts."""
+    warehouse = Warehouse.scratch(spark)
+    publish_sound_marts(warehouse, Inputs(spark, data_dir), end_of_day(as_of))
+
+    def figures(name: str) -> DataFrame:
+        report = deliver_report(warehouse, name, as_of)
+        numbers = [field.name for field in report.schema if isinstance(field.dataType, NumericType)]
+        key = F.col(report.columns[0]).alias("row_key")
+        wide = report.select(key, *[F.col(number).cast(MONEY_TOTAL) for number in numbers])
+        return wide.distinct().unpivot("row_key", numbers, "measure", "figure")
+
+    return union_labelled("report", side_by_side(spark, figures, _BUSINESS_REPORTS))

@@ -1,6 +1,8 @@
 """The results of :mod:`ordermason.queries.revenue` in DuckDB SQL."""
 
-from ordermason.queries.models_sql import WITH_PLAN_PERIODS
+from ordermason.queries.models_sql import WITH_PLAN_PERIODS, with_models
+from ordermason.queries.quality_sql import IS_SOUND_FACT_ROW
+from ordermason.queries.retention_sql import LAPSED_CONTRACTORS, RETENTION_BY_PLAN
 from ordermason.queries.staging_sql import WITH_STAGING, ratio, total
 
 MRR_TREND = f"""
@@ -143,3 +145,32 @@ TOP_PRODUCTS_BY_REGION = f"""
     WINDOW by_spend AS (PARTITION BY region ORDER BY sum(line_amount) DESC, product_id)
     QUALIFY spend_rank <= 10
 """
+
+
+def _figures(report: str, statement: str, key: str, measures: str) -> str:
+    return f"""
+        SELECT '{report}' AS report, *
+        FROM (SELECT DISTINCT {key} AS row_key, COLUMNS({measures})::DECIMAL(38, 2)
+              FROM ({statement}))
+        UNPIVOT INCLUDE NULLS (figure FOR measure IN (COLUMNS(* EXCLUDE row_key)))
+    """
+
+
+# The sound rows of the fact stand in for the feed, and the four reports run unchanged.
+PUBLISHED_MART_REPORTS = f"""
+    WITH sound AS MATERIALIZED (
+        {with_models("orders_after_events", "2024-06-30")}
+        SELECT order_id, contractor_id, created_at::VARCHAR AS created_at, status,
+               order_total_amount::VARCHAR AS total_amount, now() AS loaded_at
+        FROM fct_orders WHERE {IS_SOUND_FACT_ROW}
+    )
+    FROM (
+        WITH raw_orders AS (FROM sound)
+        {_figures("mrr_trend", MRR_TREND, "month", "* EXCLUDE month")}
+        UNION ALL {_figures("regional_aov", REGIONAL_AOV, "region", "* EXCLUDE region")}
+        UNION ALL
+        {_figures("retention_by_plan", RETENTION_BY_PLAN, "plan_type", "* EXCLUDE plan_type")}
+        UNION ALL
+        {_figures("lapsed_contractors", LAPSED_CONTRACTORS, "contractor_id", "'^days_since'")}
+    )
+"""

@@ -95,6 +95,16 @@ def clean_contractors(source: str, extra: str) -> str:
     """
 
 
+def over_inputs_through(statement: str, loaded: str, changed: str = "infinity") -> str:
+    """``statement`` over only the raw rows and the order events up to the end of those days."""
+    feeds = ", ".join(
+        f"raw_{feed} AS (FROM main.raw_{feed} WHERE {utc('loaded_at')}::DATE <= DATE '{loaded}')"
+        for feed in ("orders", "contractors", "order_items")
+    )
+    events = f"FROM main.order_changes WHERE {utc('changed_at')}::DATE <= DATE '{changed}'"
+    return f"WITH {feeds}, order_changes AS ({events}) FROM ({statement})"
+
+
 _LOADED_AT = f"{utc('loaded_at')} AS loaded_at"
 
 # The opening of a statement that names the cleaned inputs; a statement may add further names.

@@ -8,6 +8,18 @@ FEED_COLUMNS = {
 }
 FEEDS = tuple(FEED_COLUMNS)
 
+# Where a staged row came from: the batch that took it in, and the day on which its drop was loaded.
+BATCH_COLUMN = "ingest_batch"
+DROP_DATE_COLUMN = "_drop_date"
+
+# The time up to which a run can be asked to take the rows of an input table.
+ARRIVAL_COLUMNS = {**{f"raw_{feed}": "loaded_at" for feed in FEEDS}, "order_changes": "changed_at"}
+
+
+def stored_name(header_name: str) -> str:
+    """The column in which the values under a CSV header name are kept. A column needs a name."""
+    return header_name or "_unnamed"
+
 
 def feed_schema(feed: str) -> str:
     """The declared columns of ``feed`` as a DDL string."""

@@ -80,14 +80,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, up_front: bool = True) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for one block; lost partitions are recomputed.
 
-    They are computed up front, so that Spark knows their true size when it plans a join with them.
+    Computing them ``up_front`` tells Spark their true size before it plans a join with them.
     """
     rows.persist()
     try:
-        rows.count()
+        if up_front:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,20 +1,9 @@
-"""Headered CSV files: the daily feeds on the way in, results on the way out."""
+"""Headered CSV files for results on their way out."""
 
-import csv
-from collections.abc import Mapping, Sequence
-from itertools import chain
-from urllib.parse import unquote
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from ordermason.schemas import FEED_COLUMNS
-from ordermason.session import side_by_side
 from ordermason.sources import files
 
-_FILE_PATH = "_metadata.file_path"
-
 # Quotes inside a field are doubled, and padding is data.
 _DIALECT = {
     "header": True,
@@ -22,14 +11,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {
-    **_DIALECT,
-    "recursiveFileLookup": True,
-    # Spark places fields by position. This makes it fail on a file with another header.
-    "enforceSchema": False,
-    # With a marker that never occurs, an empty field is null while "" stays empty text.
-    "nullValue": "\u0000",
-}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -37,81 +18,10 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, folder: str, schema: StructType | str, multiline: bool = False
-) -> DataFrame:
-    """Read headered CSV files that all have the columns of ``schema``.
-
-    ``multiline`` allows line breaks in quoted fields, at the price that no file can be split.
-    """
-    return spark.read.schema(schema).options(**_READING, multiLine=multiline).csv(folder)
-
-
 def export_result(rows: DataFrame, results: str) -> DataFrame:
     """Store a query result as CSV in a new folder under ``results``, and return it as stored."""
     folder = files.new_subfolder(results)
     write_csv(rows, folder)
-    return read_csv(rows.sparkSession, folder, rows.schema, multiline=True)
-
-
-def stream_feed(
-    spark: SparkSession,
-    folder: str,
-    feed: str,
-    multiline: bool = False,
-    mixed_headers: bool = False,
-) -> DataFrame:
-    """The new CSV files of ``feed`` under ``folder``, as text columns with lower-case names.
-
-    A header must name all the feed's columns and may add others, and a file must not change once it
-    is there. The stream fails on a new file whose header is not that of the newest one. Starting it
-    again with ``mixed_headers`` takes such a backlog, at the price of opening every file.
-    """
-    paths = _newest_files(spark, folder, count=None if mixed_headers else 1)
-    if not paths:
-        raise FileNotFoundError(f"The {feed} feed has no file in {folder}.")
-    headers = side_by_side(spark, lambda path: _header(spark, unquote(path), feed), paths)
-    reader = spark.readStream.options(**_READING, multiLine=multiline, maxFileAge=files.ANY_AGE)
-    if not mixed_headers:
-        (header,) = headers.values()
-        return reader.csv(folder, _text_schema(header)).toDF(*map(_clean_name, header))
-    positions = [f"field_{position}" for position in range(max(map(len, headers.values())))]
-    return _by_own_header(reader.csv(folder, _text_schema(positions), enforceSchema=True), headers)
-
-
-def _newest_files(spark: SparkSession, folder: str, count: int | None) -> list[str]:
-    """The URIs of the ``count`` newest files, or of all; a file stream keeps such a list anyway."""
-    if not files.exists(spark, folder):
-        return []
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    paths = listing.orderBy(F.desc("modificationTime"), F.desc("path")).select(_FILE_PATH)
-    return [path for (path,) in (paths.take(count) if count else paths.collect())]
-
-
-def _header(spark: SparkSession, path: str, feed: str) -> list[str]:
-    header = next(csv.reader([files.first_line(spark, path)]))
-    if missing := set(FEED_COLUMNS[feed]) - set(map(_clean_name, header)):
-        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}.")
-    return header
-
-
-def _by_own_header(rows: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Give fields that were read by position the names in their own file's header."""
-    names = {path: list(map(_clean_name, header)) for path, header in headers.items()}
-    layouts = rows.sparkSession.createDataFrame(names.items(), "path string, names array<string>")
-    too_late = F.raise_error("A file arrived after the headers were read; start again.")
-    own_names = F.coalesce("names", too_late)
-    columns = [
-        F.get("fields", (F.array_position(own_names, name) - 1).cast("int")).alias(name)
-        for name in dict.fromkeys(chain(*names.values()))
-    ]
-    fields = rows.select(F.col(_FILE_PATH).alias("path"), F.array(*rows.columns).alias("fields"))
-    return fields.join(layouts, "path", "left").select(*columns)
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _clean_name(name: str) -> str:
-    return name.strip(" ").lower()
+    # With a marker for null that never occurs, an empty field is null while "" stays empty text.
+    reader = rows.sparkSession.read.options(**_DIALECT, multiLine=True, nullValue="\u0000")
+    return reader.csv(folder, rows.schema)

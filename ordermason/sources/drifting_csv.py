@@ -14,44 +14,23 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermason.operators.keys import lookup
+from ordermason.schemas import stored_name
 from ordermason.session import materialize
-from ordermason.sources import files
-
-# More distinct names than this mean that data lines are being taken for headers.
-MAX_COLUMNS = 10_000
-
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+from ordermason.sources import csv_lines, files
 
 
 def read_lines(spark: SparkSession, root: str, drops: Sequence[str] = ("",)) -> DataFrame:
-    """The numbered lines of the CSV files in some ``drops`` under ``root``, with relative paths.
-
-    A task sees only its own block of a file, so it numbers lines on from where the blocks before it
-    end. The lines are written out once, because a second read could cut the blocks differently.
-    """
+    """The numbered lines of the CSV files in some ``drops`` under ``root``, with relative paths."""
     root = files.qualified(spark, root)
     folders = [f"{root}/{drop}" for drop in drops]
     text = spark.read.text(folders, recursiveFileLookup=True, pathGlobFilter="*.csv")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     # Spark may spell the scheme's slashes differently, so the root is dropped by its depth.
     depth = len([part for part in root.split("/") if part])
-    lines = materialize(
-        text.select(
-            F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = lines.groupBy("file_path", "block").agg((lines_so_far - F.max("id")).alias("shift"))
-    return lookup(lines, shifts, ["file_path", "block"], "inner").select(
-        "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    return csv_lines.number_lines(text, F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", ""))
 
 
 def in_feeds(*feeds: str) -> Column:
@@ -64,14 +43,6 @@ def drop_folder() -> Column:
     return F.substring_index("file_path", "/", 2).alias("drop_folder")
 
 
-def collect_columns(columns: DataFrame) -> list[Row]:
-    """Fetch a list with a row per column, refusing one too long to be a schema."""
-    found = columns.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files name over {MAX_COLUMNS} columns; do they all have a header?")
-    return found
-
-
 class DriftingFiles:
     """A set of CSV files, given as their lines. Creating it finds every file's header."""
 
@@ -87,7 +58,7 @@ class DriftingFiles:
         """:meth:`files`, once per ``column_name``; of a repeated name, the first counts."""
         return (
             self._headers.select("*", F.posexplode("names").alias("position", "column_name"))
-            .where("column_name != '' AND position = array_position(names, column_name) - 1")
+            .where("position = array_position(names, column_name) - 1")
             .select("feed", "drop_folder", "file_path", "position", "column_name")
         )
 
@@ -104,7 +75,7 @@ class DriftingFiles:
             .withColumn("is_current", is_current)
         )
         names: dict[str, dict[str, bool]] = {}
-        for column in collect_columns(appearances.orderBy("first_seen")):
+        for column in appearances.orderBy("first_seen").collect():
             names.setdefault(column.feed, {})[column.column_name] = column.is_current
         return names
 
@@ -118,7 +89,7 @@ class DriftingFiles:
 
         def field(name: str, data_type: str) -> Column:
             text = F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-            return F.nullif(text, F.lit("")).try_cast(data_type).alias(name)
+            return F.nullif(text, F.lit("")).try_cast(data_type).alias(stored_name(name))
 
         path = [F.col("file_path").alias(source)] if source else []
         return (
@@ -137,12 +108,9 @@ class DriftingFiles:
 
     def malformed_lines(self) -> DataFrame:
         """The lines that are left out of every table, with what is wrong with each."""
-        found, expected = F.array_size("fields"), F.array_size("names")
-        problem = (
-            F.when(expected.isNull(), "broken_header")
-            .when(found.isNull(), "broken_quoting")
-            .when(found < expected, "too_few_fields")
-            .otherwise("too_many_fields")
+        expected = F.array_size("names")
+        problem = F.when(expected.isNull(), "broken_header").otherwise(
+            csv_lines.problem_of(F.col("fields"), expected)
         )
         return (
             self._body()
@@ -176,12 +144,4 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _split_fields(line: Column) -> Column:
     """The fields of a line without their quoting, or null if the quoting is broken."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    is_well_quoted = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    plain_fields, quoted_fields = F.split(line, ","), F.transform(as_written, unquoted)
-    return F.when(~line.contains('"'), plain_fields).when(is_well_quoted, quoted_fields)
+    return F.transform(csv_lines.written_fields(line), csv_lines.unquoted)

@@ -1,6 +1,7 @@
 """Listing and small text files on any file system that Spark can reach. Nothing here deletes."""
 
 import json
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -19,6 +20,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """``path`` in a form that Spark's readers do not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def new_subfolder(parent: str) -> str:
     """Name a folder under ``parent`` that no other write will use."""
     return f"{parent}/{datetime.now(timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -74,14 +80,20 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    output = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    output = file_system.create(location, False)
     try:
         output.write(content)
     finally:
         output.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that has just been written its final ``path``, which must be free."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another run.")
 
 

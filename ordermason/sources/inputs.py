@@ -1,7 +1,8 @@
 """The input tables of the jobs, raw and staged."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,48 +11,61 @@ from ordermason.operators import marts, staging
 from ordermason.operators.keys import lookup
 from ordermason.schemas import FEEDS, INPUT_SCHEMAS
 from ordermason.session import configure
-from ordermason.sources import files
+from ordermason.sources import batches, files
 
 
 class Inputs:
-    """A folder in which each input table is a Parquet file or folder named ``<table>.parquet``."""
+    """A folder in which each input table is a Parquet file or folder named ``<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``loaded_before``, the raw feeds are seen as they stood at that time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, loaded_before: datetime | None = None):
         self.spark = configure(spark)
         self.folder = files.qualified(spark, str(folder))
+        self.loaded_before = loaded_before
 
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def table(self, table: str) -> DataFrame:
-        """``table`` as delivered, with its declared schema."""
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+    def has(self, table: str) -> bool:
+        """Whether ``table`` has been delivered."""
+        return files.exists(self.spark, self.path(table))
+
+    def files(self, table: str) -> list[str]:
+        """The URIs of the files of ``table``."""
+        return self.table(table).inputFiles()
 
-    def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
+    def table(self, table: str, only_files: Sequence[str] = ()) -> DataFrame:
+        """``table``, or some of its :meth:`files`, as delivered and with its declared schema."""
+        paths = [files.literal(unquote(uri)) for uri in only_files] or [self.path(table)]
+        reader = self.spark.read.schema(INPUT_SCHEMAS[table])
+        return self._visible(table, reader.parquet(*paths, recursiveFileLookup=True))
+
+    def stream(self, table: str, files_per_batch: int | None = 1000) -> DataFrame:
         """``table`` as a stream of its files, oldest first."""
         path = self.path(table)
         if files.is_file(self.spark, path):
             # The file source takes a single file only through a glob. A folder must go without,
             # or files that another stream has not finished writing would be read too.
             path = self.path(f"{{{table}}}")
-        return (
-            self.spark.readStream.schema(INPUT_SCHEMAS[table])
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
-            .parquet(path)
-        )
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).options(maxFileAge=files.ANY_AGE)
+        if files_per_batch:
+            reader = reader.options(maxFilesPerTrigger=files_per_batch)
+        return self._visible(table, reader.parquet(path, recursiveFileLookup=True))
 
     def raw_feeds(self) -> dict[str, DataFrame]:
         """The raw table of each feed."""
         return {feed: self.table(f"raw_{feed}") for feed in FEEDS}
 
-    def orders(self, keep: Sequence[str] = (), order_ids: DataFrame | None = None) -> DataFrame:
-        """The staged orders, or those in ``order_ids``, with the raw columns in ``keep``."""
-        return staging.stg_orders(_of_orders(self.table("raw_orders"), order_ids), keep)
+    def orders(self, keep: Sequence[str] = (), dated: bool = True) -> DataFrame:
+        """The staged orders, with the raw columns in ``keep``; see :func:`staging.stg_orders`."""
+        return staging.stg_orders(self.table("raw_orders"), keep, dated)
 
     def items(self, keep: Sequence[str] = (), order_ids: DataFrame | None = None) -> DataFrame:
         """The staged order lines, or those of ``order_ids``, with the raw columns in ``keep``."""
-        return staging.stg_order_items(_of_orders(self.table("raw_order_items"), order_ids), keep)
+        return staging.stg_order_items(of_orders(self.table("raw_order_items"), order_ids), keep)
 
     def contractors(self, as_of: date) -> DataFrame:
         """The staged contractor rows, repeated ids included."""
@@ -61,31 +75,36 @@ class Inputs:
         """One staged row per contractor."""
         return staging.current_contractors(self.table("raw_contractors"))
 
-    def fact(self) -> DataFrame:
+    def fact(self, dated: bool = True) -> DataFrame:
         """The order fact, computed on the fly."""
-        return marts.fct_orders(self.orders(), self.items())
+        return marts.fct_orders(self.orders(dated=dated), self.items())
 
-    def staging_models(self, as_of: date) -> dict[str, DataFrame]:
+    def staging_models(self, as_of: date, dated: bool = True) -> dict[str, DataFrame]:
         """The three staging models by name."""
         return {
-            "stg_orders": self.orders(),
+            "stg_orders": self.orders(dated=dated),
             "stg_contractors": self.contractors(as_of),
             "stg_order_items": self.items(),
         }
 
-    def models(self, as_of: date) -> dict[str, DataFrame]:
+    def models(self, as_of: date, dated: bool = True) -> dict[str, DataFrame]:
         """The three staging models and the three marts by name, all computed on the fly."""
-        staged = self.staging_models(as_of)
+        staged = self.staging_models(as_of, dated)
         orders, contractors, items = staged.values()
-        dim = marts.dim_contractors(contractors, orders, as_of)
         return staged | {
             "fct_orders": marts.fct_orders(orders, items),
-            "dim_contractors": dim,
-            "mart_contractor_metrics": marts.contractor_metrics(dim, orders),
+            "dim_contractors": marts.dim_contractors(contractors, orders, as_of),
+            "mart_contractor_metrics": marts.contractor_metrics(contractors, orders, as_of),
         }
 
+    def _visible(self, table: str, rows: DataFrame) -> DataFrame:
+        if not table.startswith("raw_"):
+            return rows
+        rows = batches.without_withdrawn(rows, self.path(table))
+        return rows.where(F.col("loaded_at") < self.loaded_before) if self.loaded_before else rows
+
 
-def _of_orders(raw: DataFrame, order_ids: DataFrame | None) -> DataFrame:
+def of_orders(raw: DataFrame, order_ids: DataFrame | None) -> DataFrame:
     """Pick raw rows before they are cleaned, so that the others are never parsed."""
     if order_ids is None:
         return raw

@@ -27,6 +27,10 @@ class SnapshotTable:
         """All columns ever written; none before the first write."""
         return StructType.fromJson(self._journal.latest().get("schema", {"fields": []}))
 
+    def folders(self) -> dict[str, str]:
+        """Where each snapshot lies. Writing one again gives it another folder."""
+        return self._journal.latest().get("snapshots", {})
+
     def read(self) -> DataFrame:
         """The rows of all snapshots."""
         if not self._journal.latest():
@@ -57,7 +61,7 @@ class SnapshotTable:
 
     def publish(self, replaced: Iterable[str] = ()) -> None:
         """Bring the catalog's columns and partitions in line with the journal."""
-        schema, folders = self.schema(), self._journal.latest()["snapshots"]
+        schema, folders = self.schema(), self.folders()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({self.snapshot_column}) LOCATION '{self.folder}'"

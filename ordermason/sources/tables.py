@@ -59,6 +59,10 @@ class Table:
         """Whether any write has been completed."""
         return bool(self._journal.latest())
 
+    def version(self) -> int:
+        """The number of completed writes."""
+        return self._journal.latest().get("number", 0)
+
     def notes(self) -> dict:
         """What the writers have recorded together with the rows, such as how far loading came."""
         return self._journal.latest().get("notes", {})
@@ -67,15 +71,21 @@ class Table:
         """Whether the last write came from that stream batch."""
         return batch_id is not None and self._journal.latest().get("batch_id") == batch_id
 
-    def read(self, matching: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
+    def read(
+        self,
+        matching: DataFrame | None = None,
+        before_batch: int | None = None,
+        version: int | None = None,
+    ) -> DataFrame:
         """The stored rows, or those that agree with a row of ``matching`` in all its columns.
 
         With ``before_batch``, the rows as they were before that stream batch wrote any, so that a
-        batch repeated after a stop sees what it saw the first time.
+        batch repeated after a stop sees what it saw the first time. With ``version``, those that
+        the table had at that :meth:`version`.
         """
-        state = self._journal.latest()
         if self.has_batch(before_batch):
-            state = self._journal.entry(state["number"] - 1)
+            version = self.version() - 1
+        state = self._journal.latest() if version is None else self._journal.entry(version)
         if not state:
             raise FileNotFoundError(f"No table has been written to {self.folder}.")
         return self._rows(state, matching)
@@ -120,10 +130,7 @@ class Table:
 
     def adopt(self, candidate: "Table") -> None:
         """Publish a table that was built and checked elsewhere, without copying its files."""
-        built = candidate._journal.latest()
-        if built["upserts"]:
-            built = self._write_base(candidate.read())
-        self._commit(self._journal.latest(), built, notes={})
+        self._commit(self._journal.latest(), candidate._journal.latest(), notes={})
 
     def publish(self) -> None:
         """Enter the table in the catalog. Writes do so too, but not every catalog is persistent."""
@@ -131,15 +138,19 @@ class Table:
             query = self._view_sql(self._journal.latest())
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
 
+    def _write_folder(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        return parquet_files.write_new_folder(rows, self.folder, partition_by)
+
     def _write_base(self, rows: DataFrame) -> dict:
-        folder = parquet_files.write_new_folder(rows, self.folder, self.partition_by)
+        folder = self._write_folder(rows, self.partition_by)
         schema = parquet_files.schema_json(rows.schema)
         return {"schema": schema, "base": folder, "upserts": [], "written": folder}
 
     def _write_upsert(self, state: dict, rows: DataFrame, is_gone: Column) -> dict:
-        marked = rows.withColumns({"_write": F.lit(state["number"] + 1), "_deleted": is_gone})
-        folder = parquet_files.write_new_folder(marked.to(self._file_schema(state)), self.folder)
-        state = {**state, "upserts": [*state["upserts"], folder]}
+        write = state.get("last_write", state["number"]) + 1
+        marked = rows.withColumns({"_write": F.lit(write), "_deleted": is_gone})
+        folder = self._write_folder(marked.to(self._file_schema(state)))
+        state = {**state, "upserts": [*state["upserts"], folder], "last_write": write}
         if len(state["upserts"]) > MAX_UPSERT_FOLDERS:
             state |= self._compact(state)
         return {**state, "written": folder}
@@ -149,7 +160,7 @@ class Table:
         if upsert_bytes > REWRITE_SHARE * files.size(self.spark, state["base"]):
             return self._write_base(self._rows(state))
         upserts = self._scan(state, state["upserts"])
-        return {"upserts": [parquet_files.write_new_folder(upserts, self.folder)]}
+        return {"upserts": [self._write_folder(upserts)]}
 
     def _commit(
         self, previous: dict, written: dict, notes: Mapping, batch_id: int | None = None
@@ -205,6 +216,7 @@ def _same_key(key: Sequence[str]) -> str:
     return " AND ".join(f"old.{name} <=> new.{name}" for name in key)
 
 
-def _as_glob(siblings: Sequence[str]) -> str:
-    names = ",".join(map(posixpath.basename, siblings))
-    return f"{posixpath.dirname(siblings[0])}/{{{names}}}"
+def _as_glob(folders: Sequence[str]) -> str:
+    parent = posixpath.commonprefix(folders).rpartition("/")[0]
+    names = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
+    return f"{parent}/{{{names}}}"

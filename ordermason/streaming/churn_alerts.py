@@ -1,14 +1,17 @@
 """Alert when a contractor has gone too long without a completed order."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.domain import CHURN_RISK_DAYS
+from ordermason.functions.dates import calendar
 from ordermason.functions.frames import union_all
 from ordermason.operators import staging
+from ordermason.operators.keys import latest_per_key
 from ordermason.operators.orders import purchases
+from ordermason.session import cached
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.job import StreamJob
@@ -38,12 +41,30 @@ def alerts_on(calendars: DataFrame, clock: date) -> DataFrame:
     )
 
 
+def agenda_after(calendars: DataFrame, clock: date) -> DataFrame:
+    """Each calendar once per ``due_date`` after ``clock`` on which an alert begins or ends.
+
+    A date on which one could have, but for a purchase in between, has a row without ``days``.
+    """
+    day, silence = F.col("day"), CHURN_RISK_DAYS + 1
+    before, after = (F.get("days", F.col("position") + step) for step in (-1, 1))
+    begins = after.isNull() | (F.datediff(after, day) > silence)
+    ends = F.datediff(day, before) > silence
+    turns = F.stack(F.lit(2), F.date_add(day, silence), begins, day, ends)
+    return (
+        calendars.select("*", F.posexplode("days").alias("position", "day"))
+        .select("contractor_id", "days", turns.alias("due_date", "is_due"))
+        .where(F.col("due_date") > clock)
+        .select("due_date", "contractor_id", F.when(F.col("is_due"), F.col("days")).alias("days"))
+    )
+
+
 class ChurnRiskAlerts(StreamJob):
     """Keeps ``live.churn_risk_alerts``. A late order withdraws or corrects the alert it disproves.
 
     While a backlog is worked off, the clock is the latest purchase date seen up to ``today``, so
     that orders still waiting in the stream are not mistaken for silence. Once the job has caught
-    up, the clock moves on to ``today``.
+    up, the clock moves on to ``today``. An agenda by date tells whom the passing days concern.
     """
 
     name = "churn_risk_alerts"
@@ -52,21 +73,23 @@ class ChurnRiskAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, inputs: Inputs, today: date):
         super().__init__(warehouse, inputs)
         self.today = today
-        self.calendars = self.state("calendars", "contractor_id")
+        self.agenda = self.state("agenda", "due_date", "contractor_id")
 
     def stream(self) -> DataFrame:
         return purchase_calendars(staging.stg_orders(self.inputs.stream("raw_orders")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.calendars.upsert(batch, batch_id=batch_id)
-        so_far = F.filter("days", lambda day: day <= self.today)
-        latest = changed.agg(F.max(F.array_max(so_far))).first()[0] or _CLOCK_START
-        self._update(max(latest, self._clock()), changed, batch_id)
+        with cached(batch, up_front=False):
+            so_far = F.filter("days", lambda day: day <= self.today)
+            latest = batch.agg(F.max(F.array_max(so_far))).first()[0] or _CLOCK_START
+            clock = max(latest, self._clock())
+            self.agenda.upsert(agenda_after(batch, clock), F.col("days").isNull(), batch_id)
+            self._update(clock, batch, batch_id)
 
     def catch_up(self) -> DataFrame:
         self.start().awaitTermination()
         if self._clock() < self.today:
-            self._update(self.today, changed=self.calendars.read().limit(0))
+            self._update(self.today, changed=self.agenda.read().drop("due_date").limit(0))
         return self.table.read()
 
     def _clock(self) -> date:
@@ -75,10 +98,11 @@ class ChurnRiskAlerts(StreamJob):
     def _update(self, clock: date, changed: DataFrame, batch_id: int | None = None) -> None:
         """Rewrite the alerts of contractors that sent orders, or that the clock has overtaken."""
         if self.table.exists() and clock > self._clock():
-            has_come_due = F.greatest("alert_date", "recovered_date") > self._clock()
-            due = alerts_on(self.calendars.read(), clock).where(has_come_due)
-            ids = changed.select(*self.key).union(due.select(*self.key)).distinct()
-            changed = self.calendars.read(matching=ids)
+            tomorrow = self._clock() + timedelta(days=1)
+            passed = calendar(self.warehouse.spark, "due_date", tomorrow, clock, "day")
+            due = self.agenda.read(matching=passed).drop("due_date")
+            # A calendar only grows, so the longest is the newest.
+            changed = latest_per_key(changed.unionByName(due), self.key, [F.size("days")])
         # The bare id clears the stored alerts of a contractor that has none left.
         self.table.upsert(
             union_all([alerts_on(changed, clock), changed.select(*self.key)]),

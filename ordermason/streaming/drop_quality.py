@@ -7,9 +7,10 @@ from ordermason.domain import ORDER_STATUSES
 from ordermason.functions.frames import union_all
 from ordermason.operators import staging
 from ordermason.operators.keys import lookup
+from ordermason.session import cached
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
-from ordermason.streaming.job import StreamJob
+from ordermason.streaming.job import StreamJob, stored_before
 
 
 class DropQuality(StreamJob):
@@ -31,18 +32,16 @@ class DropQuality(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = F.count("*")
-        staged = staging.stg_orders(batch, keep=["loaded_at"])
-        # Rows count as dropped until they turn up staged, and as repeats until they turn out first.
-        differences = [
-            batch.groupBy("loaded_at").agg(rows.alias("row_count"), rows.alias("dropped_rows")),
-            self._staged_figures(staged),
-            self._first_sightings(staged, batch_id),
-        ]
-        self.table.upsert(self.new_totals(union_all(differences)), batch_id=batch_id)
+        delivered = batch.groupBy("loaded_at").agg(rows.alias("row_count"), rows.alias("dropped_rows"))
+        with cached(staging.stg_orders(batch, keep=["loaded_at"]), up_front=False) as staged:
+            # Rows count as dropped until they turn up staged, and as repeats until they are first.
+            corrections = self._staged_figures(staged), self._first_sightings(staged, batch_id)
+            totals = self.new_totals(union_all([delivered, *corrections]))
+            self.table.upsert(totals, batch_id=batch_id)
 
     def _staged_figures(self, staged: DataFrame) -> DataFrame:
-        contractors = staging.CONTRACTORS.clean(self.inputs.table("raw_contractors"))
-        known = contractors.select("contractor_id", F.lit(True).alias("is_known")).distinct()
+        contractors = self.contractors().read(matching=staged.select("contractor_id").distinct())
+        known = contractors.select("contractor_id", F.lit(True).alias("is_known"))
         per_contractor = staged.groupBy("loaded_at", "contractor_id").agg(
             F.count("*").alias("rows"),
             F.count_if(F.col("created_at").isNull()).alias("undated_rows"),
@@ -60,7 +59,7 @@ class DropQuality(StreamJob):
     def _first_sightings(self, staged: DataFrame, batch_id: int) -> DataFrame:
         """One repeat less for the first drop of each id, and one more for the drop that held it."""
         sightings = staged.groupBy("order_id").agg(F.min("loaded_at").alias("first_drop"))
-        stored = self.first_drops.read() if self.first_drops.exists() else sightings.limit(0)
+        stored = stored_before(self.first_drops, sightings, batch_id)
         held = stored.selectExpr("order_id", "first_drop AS displaced_drop")
         first, displaced = F.col("first_drop"), F.col("displaced_drop")
         is_first = displaced.isNull() | (first < displaced)

@@ -1,58 +1,85 @@
 """Take each CSV file of a daily feed exactly once, as it lands in ``drops/<feed>``.
 
-The checkpoint remembers the files that were read, and the Parquet sink's own log lists the files
-that belong to finished batches, so a restart neither loses nor repeats a row.
+The stream's checkpoint remembers the files that were taken, and each output takes a batch once, so
+a restart neither loses nor repeats a row. A file must not change once it is there.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermason.functions import parsing
 from ordermason.operators.ingest import STAGED_PARTITIONS, clean_feed
-from ordermason.schemas import FEED_COLUMNS
-from ordermason.sources.csv_files import stream_feed
+from ordermason.schemas import DROP_DATE_COLUMN, FEED_COLUMNS
+from ordermason.session import cached, side_by_side
+from ordermason.sources import batches, csv_drops, files
+from ordermason.sources.csv_drops import MALFORMED
+from ordermason.sources.journal import Journal
 from ordermason.sources.warehouse import Warehouse
 from ordermason.streaming.job import triggered
 
-
-def new_rows(warehouse: Warehouse, feed: str, **csv_options: bool) -> DataFrame:
-    """The stream of a feed's drops; ``csv_options`` are those of :func:`stream_feed`."""
-    return stream_feed(warehouse.spark, warehouse.folder("drops", feed), feed, **csv_options)
+log = logging.getLogger(__name__)
 
 
-def start_staging(
-    warehouse: Warehouse, feed: str, raw: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Clean the stream ``raw`` and append it to ``staging/<feed>``.
+def start_ingest(warehouse: Warehouse, feed: str, every: str | None = None) -> StreamingQuery:
+    """Start or resume the ingest of ``feed``; see :func:`triggered` for ``every``.
 
-    Each batch reports the observed metrics ``read`` and ``written``, both with a field ``rows``.
-    A drop holds few months, so the rows are written where they are read, without a shuffle.
+    Cleaned rows go to ``staging/<feed>`` and malformed records to ``malformed/<feed>``. The models
+    are built from raw values, so these are also kept, as the input table ``inputs/raw_<feed>``.
+    Their ``loaded_at`` is the time of the batch, unless the drop states its own.
     """
-    rows = F.count("*").alias("rows")
-    staged = clean_feed(raw.observe("read", rows), feed).observe("written", rows)
-    return triggered(staged.writeStream, every).start(
-        warehouse.folder("staging", feed),
-        format="parquet",
-        partitionBy=STAGED_PARTITIONS[feed],
-        compression="snappy",
-        checkpointLocation=warehouse.folder("state", "staging", feed),
+    drops = warehouse.folder("drops", feed)
+    if not files.exists(warehouse.spark, drops):
+        raise FileNotFoundError(f"The {feed} feed has no file in {drops}.")
+    writer = (
+        csv_drops.stream_paths(warehouse.spark, drops)
+        .withColumn("batch_micros", F.unix_micros(F.current_timestamp()))
+        .writeStream.foreachBatch(partial(_take_files, warehouse, feed))
+        .option("checkpointLocation", warehouse.folder("state", "ingest", feed, "checkpoint"))
     )
+    return triggered(writer, every).start()
 
 
-def start_archiving(
-    warehouse: Warehouse, feed: str, raw: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append the stream ``raw``, values untouched, to the input table ``inputs/raw_<feed>``.
+def ingest_journal(warehouse: Warehouse, feed: str) -> Journal:
+    """An entry per batch, with the records ``read`` and the rows ``written`` so far."""
+    return Journal(warehouse.spark, warehouse.folder("state", "ingest", feed))
 
-    The models are built from raw values, and this spares them parsing every CSV file again each
-    day. ``loaded_at`` is the time of the batch, unless the drop states its own.
-    """
+
+def _take_files(warehouse: Warehouse, feed: str, batch: DataFrame, number: int) -> None:
+    spark, journal = warehouse.spark, ingest_journal(warehouse, feed)
+    so_far = journal.latest()
+    if so_far.get("batch") == number:
+        return
+    # A batch has a bounded number of files.
+    listed = batch.collect()
+    now = F.timestamp_micros(F.lit(listed[0].batch_micros if listed else 0))
+    records = csv_drops.read_records(spark, [row.path for row in listed], FEED_COLUMNS[feed])
+    raw = records.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
     stated = F.expr(parsing.iso_time("loaded_at")) if "loaded_at" in raw.columns else F.lit(None)
-    loaded_at = F.coalesce(stated, F.current_timestamp()).alias("loaded_at")
-    return triggered(raw.select(*FEED_COLUMNS[feed], loaded_at).writeStream, every).start(
-        warehouse.folder("inputs", f"raw_{feed}.parquet"),
-        format="parquet",
-        compression="snappy",
-        checkpointLocation=warehouse.folder("state", "inputs", feed),
-    )
+    loaded_at = F.coalesce(stated, now)
+
+    def stage() -> int:
+        # A drop holds few months, so the rows are written where they are read, without a shuffle.
+        rows = clean_feed(raw.withColumn(DROP_DATE_COLUMN, F.to_date(loaded_at)), feed, now)
+        path = batches.add(rows, warehouse.folder("staging", feed), number, STAGED_PARTITIONS[feed])
+        return spark.read.schema(rows.schema).parquet(path).count()
+
+    def archive() -> None:
+        rows = raw.select(*FEED_COLUMNS[feed], loaded_at.alias("loaded_at"))
+        batches.add(rows, warehouse.folder("inputs", f"raw_{feed}.parquet"), number)
+
+    def account() -> int:
+        read, malformed = records.agg(F.count("*"), F.count(MALFORMED)).first()
+        if malformed:
+            rows = records.where(F.col(MALFORMED).isNotNull()).select(f"{MALFORMED}.*")
+            path = batches.add(rows, warehouse.folder("malformed", feed), number)
+            log.warning("%d malformed %s records are kept in %s.", malformed, feed, path)
+        return read
+
+    with cached(records, up_front=False):
+        counts = side_by_side(spark, lambda step: step(), (stage, archive, account))
+    totals = {"read": counts[account], "written": counts[stage]}
+    journal.add(so_far, {"batch": number, **{k: so_far.get(k, 0) + n for k, n in totals.items()}})

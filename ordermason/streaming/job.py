@@ -1,11 +1,13 @@
 """What all streaming jobs share: where they keep their progress, and how they are run."""
 
+import hashlib
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermason.operators.keys import add_to_totals
+from ordermason.sources.buckets import BucketedTable
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.tables import Table
 from ordermason.sources.warehouse import Warehouse
@@ -16,6 +18,14 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def stored_before(state: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """What ``state`` held for the keys of ``rows`` before that batch, in the columns of ``rows``."""
+    try:
+        return state.read(rows.select(*state.key).distinct(), batch_id).select(*rows.columns)
+    except FileNotFoundError:
+        return rows.limit(0)
+
+
 class StreamJob(ABC):
     """Keeps one table of the ``live`` zone current from a stream of input files.
 
@@ -60,12 +70,22 @@ class StreamJob(ABC):
         self.table.upsert(batch, batch_id=batch_id)
 
     def state(self, name: str, *key: str) -> Table:
-        """A table that only this job reads."""
+        """A table that only this job reads, by its first ``key`` column."""
         folder = self.warehouse.folder("state", self.name, name)
-        table = Table(self.warehouse.spark, folder, key=key)
+        table = BucketedTable(self.warehouse.spark, folder, key=key)
         self._tables.append(table)
         return table
 
+    def contractors(self) -> Table:
+        """One row per known contractor. They are cleaned again only when their feed has grown."""
+        folder = self.warehouse.folder("state", self.name, "contractors")
+        table = BucketedTable(self.warehouse.spark, folder, key=["contractor_id"])
+        paths = "\n".join(sorted(self.inputs.files("raw_contractors")))
+        notes = {"files": hashlib.sha256(paths.encode()).hexdigest()}
+        if table.notes() != notes:
+            table.replace(self.inputs.current_contractors(), notes)
+        return table
+
     def new_totals(self, differences: DataFrame) -> DataFrame:
         """The table's rows that ``differences`` change, with those added to their figures."""
         stored = self.table.read() if self.table.exists() else differences.limit(0)

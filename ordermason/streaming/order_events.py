@@ -1,7 +1,9 @@
-"""Tables that follow order events: monthly revenue, serving features and churn scores.
+"""Tables that follow orders: monthly revenue, serving features and churn scores.
 
-Each job starts from the daily feed and keeps its own copy of the orders' current states. An event
-replaces all rows of its order unless a newer one has been applied, so arrival order is irrelevant.
+Each job streams the daily feed and the order events, and keeps the current state of every order
+and the totals of every contractor and day. An event replaces all rows of its order unless a newer
+one has been applied, so arrival order is irrelevant. A batch reads only the buckets of that state
+which hold its own orders and their contractors.
 """
 
 from abc import abstractmethod
@@ -11,97 +13,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.functions.dates import month_label
-from ordermason.functions.numbers import or_zero, total
+from ordermason.functions.frames import union_all
+from ordermason.functions.numbers import total, total_or_zero
 from ordermason.ml.churn_model import score
 from ordermason.ml.model_store import ModelStore
-from ordermason.operators.changes import ORDER_RECENCY, order_events
-from ordermason.operators.features import churn_features
-from ordermason.operators.keys import latest_per_key, newer_than
-from ordermason.operators.orders import purchases
-from ordermason.operators.revenue import monthly_revenue
+from ordermason.operators import staging
+from ordermason.operators.changes import ORDER_RECENCY, current_orders, order_events
+from ordermason.operators.features import features_of
+from ordermason.operators.order_history import DAY_COUNTS, DAY_KEY, day_figures, history_on
 from ordermason.session import cached
 from ordermason.sources.inputs import Inputs
+from ordermason.sources.journal import Journal
 from ordermason.sources.warehouse import Warehouse
-from ordermason.streaming.job import StreamJob
+from ordermason.streaming.job import StreamJob, stored_before
 
 _ORDER_STATE = (
     "order_id",
     "contractor_id",
     "created_date",
-    "created_month",
     "is_completed",
     "is_cancelled",
     "total_amount",
+    *ORDER_RECENCY,
 )
-_BUYER_IN_MONTH = ["created_month", "contractor_id"]
 
 
 class OrderEventJob(StreamJob):
-    """A job that reads ``order_changes`` and tracks the current state of every order."""
+    """A job that reads ``raw_orders`` and ``order_changes`` and tracks what the orders add up to.
+
+    A batch is applied in two numbered steps, first its feed rows and then its events.
+    """
 
     def __init__(self, warehouse: Warehouse, inputs: Inputs):
         super().__init__(warehouse, inputs)
         self.orders = self.state("orders", "order_id")
-
-    def prepare(self) -> None:
-        if not self.orders.exists():
-            no_event = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
-            self.orders.replace(self.inputs.orders().selectExpr(*_ORDER_STATE, *no_event))
+        self.days = self.state("days", "contractor_id")
+        self._steps = Journal(warehouse.spark, warehouse.folder("state", self.name, "steps"))
 
     def stream(self) -> DataFrame:
+        # The feed is never split over batches, so no event overtakes the loads that are waiting.
+        feed = staging.stg_orders(self.inputs.stream("raw_orders", files_per_batch=None))
         events = order_events(self.inputs.stream("order_changes"))
-        return events.select(*_ORDER_STATE, *ORDER_RECENCY)
+        return union_all([feed, events]).select(*_ORDER_STATE)
 
-    def apply_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Upsert a batch. Returns the rows that came (``sign`` 1) and that went (``sign`` -1)."""
-        newest = latest_per_key(batch, ["order_id"], ORDER_RECENCY)
-        stored = self.orders.read(before_batch=batch_id)
-        news = newer_than(newest, stored, ["order_id"], ORDER_RECENCY)
-        came = self.orders.upsert(news, batch_id=batch_id)
-        went = self.orders.read(matching=came.select("order_id"), before_batch=batch_id)
-        return came.withColumn("sign", F.lit(1)).union(went.withColumn("sign", F.lit(-1)))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        step_of_row = 2 * batch_id + F.col("change_id").isNotNull().cast("int")
+        with cached(batch, up_front=False):
+            # Step 0 creates the tables, so it is taken even without rows.
+            steps = {0, *(step for (step,) in batch.select(step_of_row).distinct().collect())}
+            for step in sorted(steps):
+                if step > self._steps.latest().get("finished", -1):
+                    self._take_step(batch.where(step_of_row == step), step)
+                    self._steps.add(self._steps.latest(), {"finished": step})
+
+    @abstractmethod
+    def follow(self, before: DataFrame, after: DataFrame, step: int) -> None:
+        """Update the table, given all days of the affected contractors before and after a step."""
+
+    def _take_step(self, arrivals: DataFrame, step: int) -> None:
+        with cached(stored_before(self.orders, arrivals, step)) as went:
+            came = self.orders.upsert(current_orders(went.union(arrivals)), batch_id=step)
+            differences = day_differences(came, went)
+            with cached(differences), cached(stored_before(self.days, differences, step)) as before:
+                after = self.days.upsert(_per_day(before.union(differences)), batch_id=step)
+                self.follow(before, after, step)
 
 
 class LiveRevenue(OrderEventJob):
-    """Keeps ``live.monthly_revenue`` by adding each batch's difference to the stored months."""
+    """Keeps ``live.monthly_revenue`` by adding each step's difference to the stored months."""
 
     name = "monthly_revenue"
     key = ("month",)
 
-    def prepare(self) -> None:
-        super().prepare()
-        if not self.table.exists():
-            self.table.replace(monthly_revenue(self.orders.read()))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        moves = purchases(self.apply_events(batch, batch_id))
-        net = moves.groupBy(*_BUYER_IN_MONTH).agg(
-            total(F.col("total_amount") * F.col("sign")).alias("mrr"),
-            F.sum("sign").alias("order_count"),
-        )
-        with cached(net):
-            months = self.new_totals(self._with_buyer_changes(net))
-            self.table.upsert(months, deleted=F.col("order_count") == 0, batch_id=batch_id)
-
-    def _with_buyer_changes(self, net: DataFrame) -> DataFrame:
-        """A contractor joins or leaves a month's buyers when its orders there start or end at 0."""
-        recounted = net.where(F.col("order_count") != 0).select(*_BUYER_IN_MONTH)
-        counts = purchases(self.orders.read(matching=recounted)).groupBy(*_BUYER_IN_MONTH).count()
-        now = or_zero("count")
-        is_buyer, was_buyer = now > 0, now - F.col("order_count") > 0
-        return net.join(counts, _BUYER_IN_MONTH, "left").select(
-            month_label("created_month").alias("month"),
-            "mrr",
-            "order_count",
-            (is_buyer.cast("int") - was_buyer.cast("int")).alias("active_contractors"),
-        )
+    def follow(self, before: DataFrame, after: DataFrame, step: int) -> None:
+        differences = _per_month(after).union(_negated(_per_month(before), *self.key))
+        is_empty = F.col("order_count") == 0
+        self.table.upsert(self.new_totals(differences), deleted=is_empty, batch_id=step)
 
 
 class FeatureJob(OrderEventJob):
     """A job that works out the churn features again for the contractors that a batch affects.
 
-    Its table describes the day ``snapshot``. Time alone changes everybody's features, so a start
-    with another day first rebuilds the whole table from the stored orders.
+    Its table describes the day ``snapshot``. Time alone changes everybody's features, so another
+    day, like a new load of contractors, first rebuilds the whole table from the stored totals.
     """
 
     key = ("record_id",)
@@ -111,26 +105,32 @@ class FeatureJob(OrderEventJob):
         self.snapshot = snapshot
 
     def prepare(self) -> None:
-        super().prepare()
-        if self.table.notes().get("snapshot") != str(self.snapshot):
-            contractors = self.inputs.current_contractors()
-            features = churn_features(contractors, self.orders.read(), [self.snapshot])
-            self.start_day(features, notes={"snapshot": str(self.snapshot)})
+        if self.days.exists():
+            self._start_day_if_due()
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        affected = self.apply_events(batch, batch_id).select("contractor_id").distinct()
-        with cached(affected):
-            contractors = self.inputs.current_contractors().join(affected, "contractor_id", "semi")
-            orders = self.orders.read(matching=affected)
-            self.update(churn_features(contractors, orders, [self.snapshot]), batch_id)
+    def follow(self, before: DataFrame, after: DataFrame, step: int) -> None:
+        if not self._start_day_if_due():
+            affected = self.contractors().read(matching=after.select("contractor_id").distinct())
+            self.update(self._features(affected, after), step)
 
     @abstractmethod
     def start_day(self, features: DataFrame, notes: dict) -> None:
         """Replace the table, together with ``notes``, from the features of all contractors."""
 
     @abstractmethod
-    def update(self, features: DataFrame, batch_id: int) -> None:
-        """Upsert the rows of the contractors that gained or lost an order in a batch."""
+    def update(self, features: DataFrame, step: int) -> None:
+        """Upsert the rows of the contractors whose orders have changed in a step."""
+
+    def _start_day_if_due(self) -> bool:
+        contractors = self.contractors()
+        notes = {"snapshot": str(self.snapshot), "contractors": contractors.version()}
+        is_due = not notes.items() <= self.table.notes().items()
+        if is_due:
+            self.start_day(self._features(contractors.read(), self.days.read()), notes)
+        return is_due
+
+    def _features(self, contractors: DataFrame, days: DataFrame) -> DataFrame:
+        return features_of(history_on(contractors, days.where("placed > 0"), self.snapshot))
 
 
 class LiveFeatures(FeatureJob):
@@ -141,8 +141,8 @@ class LiveFeatures(FeatureJob):
     def start_day(self, features: DataFrame, notes: dict) -> None:
         self.table.replace(features, notes)
 
-    def update(self, features: DataFrame, batch_id: int) -> None:
-        self.table.upsert(features, batch_id=batch_id)
+    def update(self, features: DataFrame, step: int) -> None:
+        self.table.upsert(features, batch_id=step)
 
 
 class LiveChurnScores(FeatureJob):
@@ -160,15 +160,19 @@ class LiveChurnScores(FeatureJob):
         is_same_day = notes.get("snapshot") == str(snapshot)
         self.model_version = notes["model"] if is_same_day else models.current_version()
         self.model = models.load(self.model_version)
+        self.first_scores = self.state("first_scores", "record_id")
 
     def start_day(self, features: DataFrame, notes: dict) -> None:
         scores = score(self.model, features).withColumn("initial_probability", F.lit(None))
-        self.table.replace(self._score_rows(scores), {**notes, "model": self.model_version})
+        stored = self.first_scores.replace(self._score_rows(scores))
+        self.table.replace(stored, {**notes, "model": self.model_version})
 
-    def update(self, features: DataFrame, batch_id: int) -> None:
-        initial = self.table.read().select("record_id", "initial_probability")
-        scores = score(self.model, features).join(initial, "record_id", "left")
-        self.table.upsert(self._score_rows(scores), batch_id=batch_id)
+    def update(self, features: DataFrame, step: int) -> None:
+        with cached(features):
+            first = self.first_scores.read(matching=features.select("record_id"))
+            initial = first.select("record_id", "initial_probability")
+            scores = score(self.model, features).join(initial, "record_id", "left")
+            self.table.upsert(self._score_rows(scores), batch_id=step)
 
     @staticmethod
     def _score_rows(scores: DataFrame) -> DataFrame:
@@ -180,3 +184,31 @@ class LiveChurnScores(FeatureJob):
             F.coalesce("initial_probability", "churn_probability").alias("initial_probability"),
             "churn_probability",
         )
+
+
+def day_differences(came: DataFrame, went: DataFrame) -> DataFrame:
+    """By how much the totals of a contractor and day change, where they do, as orders are replaced."""
+    moves = day_figures(came).union(_negated(day_figures(went), *DAY_KEY))
+    has_changed = " OR ".join(f"{name} != 0" for name in (*DAY_COUNTS, "spend"))
+    return _per_day(moves.where("day IS NOT NULL")).where(has_changed)
+
+
+def _per_day(figures: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in DAY_COUNTS]
+    return figures.groupBy(*DAY_KEY).agg(*counts, total_or_zero("spend").alias("spend"))
+
+
+def _per_month(days: DataFrame) -> DataFrame:
+    return (
+        days.where("orders > 0")
+        .groupBy(month_label("day").alias("month"))
+        .agg(
+            total("spend").alias("mrr"),
+            F.sum("orders").alias("order_count"),
+            F.count_distinct("contractor_id").alias("active_contractors"),
+        )
+    )
+
+
+def _negated(figures: DataFrame, *key: str) -> DataFrame:
+    return figures.withColumns({name: -F.col(name) for name in figures.columns if name not in key})

@@ -66,7 +66,7 @@ BRANCH_FILES = {
         "I2,O1,0.004,2,P1",
     ],
     "order_items/2024-06-02/a.csv": ['item_id,"order_id', "I3,O1"],
-    "order_items/2024-06-03/a.csv": ["item_id,order_id", "I4,O1"],
+    "order_items/2024-06-03/a.csv": ["item_id, ,order_id", "I4,under a blank name,O1"],
     "invoices/2024-06-01/a.csv": ["invoice_id", "1", "2"],
 }
 

@@ -107,6 +107,13 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def spoil_files(inputs, *tables: str) -> None:
+    """Make the files delivered so far unreadable, so that a job which opens one fails."""
+    for table in tables:
+        for path in local(inputs.path(table)).glob("*.parquet"):
+            path.write_text("spoilt on purpose")
+
+
 def write_text_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
     for path, lines in files.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
@@ -158,6 +165,28 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executions_of(spark, work: Callable[[], object]) -> list:
+    """Spark's record of each SQL execution that ``work`` starts, writes and stream batches too."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def next_id() -> int:
+        spark.range(0).collect()
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1
+
+    first = next_id()
+    work()
+    found = map(store.execution, range(first, next_id()))
+    return [execution.get() for execution in found if execution.isDefined()]
+
+
+def stages_of(spark, work: Callable[[], object]) -> list:
+    """Spark's record of each stage that ``work`` runs."""
+    lists = (execution.stages().mkString(" ") for execution in executions_of(spark, work))
+    numbers = {int(number) for listed in lists for number in listed.split()}
+    return [spark._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+
+
 def run_ahead(request, test: Callable, work: Callable) -> Iterator[dict]:
     """For a fixture: the future of ``work`` for each selected case of a parametrised ``test``.
 

@@ -24,8 +24,11 @@ def test_sound_day_is_released_in_the_chosen_environment(spark, run, tmp_path):
 
     assert run("--env", "PROD", "ingest") == 0
     assert run("--env", "PROD", "daily", *DAY) == 0
+    assert run("--env", "PROD", "update", "--as-of", "2024-07-01") == 0
     assert run("--env", "PROD", "freshness") == 0
     assert spark.table("prod_marts.fct_orders").count() == 1
+    assert run("--env", "PROD", "withdraw", "today") == 0
+    assert spark.table("prod_marts.fct_orders").count() == 0
     assert not (tmp_path / "dev").exists()
 
 
@@ -39,6 +42,7 @@ def test_all_other_commands_work_on_one_warehouse(spark, run, folders, tmp_path)
         "rejects": [],
         "quality-gate": NOW,
         "quarantine": NOW,
+        "publish-sound": NOW,
         "freshness": ["--now", "2030-01-01"],
         "import-features": [],
         "features": DAY,
@@ -56,7 +60,7 @@ def test_all_other_commands_work_on_one_warehouse(spark, run, folders, tmp_path)
         "combine-branches": [branches, "orders"],
         "ingest-branches": [branches],
     }
-    assert set(commands) == set(COMMANDS) - {"ingest", "daily"}
+    assert set(commands) == set(COMMANDS) - {"ingest", "daily", "update", "withdraw"}
 
     inputs = ["--inputs", folders["awkward"]]
     statuses = {name: run(*inputs, name, *options) for name, options in commands.items()}

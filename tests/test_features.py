@@ -147,3 +147,11 @@ def test_store_gains_columns_without_rewriting_history_and_never_loses_one(wareh
         FeatureStore(warehouse, retired=["write_id"]).append(snapshot)
     with pytest.raises(ValueError, match="plan_tier .* cannot change its type"):
         FeatureStore(warehouse, {**FEATURE_TYPES, "plan_tier": "string"}).append(snapshot)
+
+
+def test_second_import_adds_its_new_writes_to_the_first(warehouse, one_buyer):
+    store, first = FeatureStore(warehouse), one_buyer.table("feature_history")
+    second = first.withColumn("write_id", F.col("write_id") + 100)
+    for history in (first, second, first.union(second)):
+        store.import_history(history)
+    assert rows_of(store.read(), "write_id") == rows_of(first.union(second), "write_id")

@@ -16,6 +16,7 @@ from tests.support import (
     item,
     order,
     rows_of,
+    spoil_files,
     stopping_at,
 )
 
@@ -61,6 +62,29 @@ def test_each_feed_has_its_own_record_of_progress(warehouse, deliver):
     assert rows_of(fact_table(warehouse).read(), "line_item_count") == [(2,)]
 
 
+def test_late_file_of_a_drop_is_taken_without_opening_the_others(warehouse, deliver):
+    inputs = deliver(raw_orders=[order("O1")], raw_order_items=[item("O1"), item("O2")])
+    refresh_fact(warehouse, inputs)
+    spoil_files(inputs, "raw_orders", "raw_order_items")
+    deliver(raw_orders=[order("O2")], raw_order_items=[item("O1")])
+    refresh_fact(warehouse, inputs)
+    assert by_key(fact_table(warehouse).read(), "order_id", "line_item_count") == {"O1": 2, "O2": 1}
+
+
+def test_full_build_keeps_merged_events_and_no_later_refresh_doubles_its_rows(warehouse, deliver):
+    cancellation = change(1, "2024-06-30", status="cancelled")
+    inputs = deliver(raw_orders=[order()], order_changes=[cancellation])
+    refresh_fact(warehouse, inputs)
+    merge_order_changes(warehouse, inputs, inputs.table("order_changes"))
+    deliver(raw_orders=[order("O2")])
+    expected = {"O1": "cancelled", "O2": "completed"}
+
+    built = store_fact(warehouse, inputs.orders(), inputs.items())
+    assert by_key(built, "order_id", "status") == expected
+    refresh_fact(warehouse, inputs)
+    assert by_key(fact_table(warehouse).read(), "order_id", "status") == expected
+
+
 def test_newest_event_holds_against_older_events_and_later_refreshes(warehouse, deliver):
     inputs = deliver(
         raw_orders=[order(), order()],
@@ -116,3 +140,15 @@ def test_each_notification_is_queued_once_and_not_before_its_period_ends(warehou
     ]
     assert queue_notifications(warehouse, inputs).isEmpty()
     assert warehouse.read("monitoring", "outbox").count() == 3
+
+
+def test_late_lines_that_widen_a_series_of_breaches_do_not_notify_again(warehouse, deliver):
+    def queued_after(*minutes: int) -> list[tuple]:
+        # The log lines are made up for this test.
+        lines = [(n, at(f"2024-06-01 10:{n:02}"), "load", 1, "Job failed") for n in minutes]
+        queued = queue_notifications(warehouse, deliver(job_logs=lines))
+        return [(when.minute, state) for when, state in rows_of(queued, "notified_at", "state")]
+
+    assert queued_after(6) == [(10, "ALARM"), (15, "OK")]
+    assert queued_after(1, 11) == []
+    assert queued_after(31) == [(35, "ALARM"), (40, "OK")]

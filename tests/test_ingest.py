@@ -5,15 +5,23 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from ordermason.plans.daily import DailyRefresh
+from ordermason.plans.facts import fact_table, refresh_fact
 from ordermason.plans.features import FEATURE_TABLE
-from ordermason.plans.ingest import IngestCounts, ingest_feed, ingest_feeds, staged
+from ordermason.plans.ingest import (
+    IngestCounts,
+    ingest_feed,
+    ingest_feeds,
+    ingested_inputs,
+    malformed_records,
+    staged,
+)
+from ordermason.plans.withdrawal import withdraw_drop
 from ordermason.schemas import FEED_COLUMNS
-from ordermason.sources.inputs import Inputs
+from ordermason.sources import files
+from ordermason.sources.tables import Table
 from ordermason.streaming.drop_quality import DropQuality
-from ordermason.streaming.ingest import new_rows, start_archiving
 from tests.support import (
     TODAY,
     by_key,
@@ -22,8 +30,10 @@ from tests.support import (
     local,
     order,
     rows_of,
+    settings,
     stopping_at,
     write_csv_file,
+    write_text_files,
 )
 
 
@@ -54,15 +64,15 @@ def test_orders_are_staged_as_snappy_files_by_month(warehouse, drop):
         "O2": (None, None),
     }
     assert orders.where("staged_at IS NULL").isEmpty()
-    (june,) = local(warehouse.folder("staging", "orders")).glob("created_month=2024-06-01/part*")
+    (june,) = local(warehouse.folder("staging", "orders")).glob("*/created_month=2024-06-01/part*")
     assert pq.read_metadata(june).row_group(0).column(0).compression == "SNAPPY"
 
 
 def test_quoted_names_and_lines_without_a_product_survive(warehouse, drop):
-    names = ['"Big" Joe, Inc.', "Żuraw 建設", "two\nlines", "back\\slash"]
+    names = ['"Big" Joe, Inc.', "Żuraw 建設", "two\nlines", 'a\r\n\n"b"\n', "back\\slash"]
     drop("contractors", "day 1", [contractor(name=name) for name in names])
     drop("order_items", "day 1", [item(product=None, quantity="3", price="0.005")])
-    ingest_feeds(warehouse, ["contractors", "order_items"], multiline=True)
+    ingest_feeds(warehouse, ["contractors", "order_items"])
 
     assert {name for (name,) in rows_of(staged(warehouse, "contractors"), "name")} == set(names)
     ((product, amount),) = rows_of(staged(warehouse, "order_items"), "product_id", "line_amount")
@@ -83,18 +93,16 @@ def test_later_drop_may_reorder_and_add_columns(warehouse, drop):
     }
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_backlog_with_mixed_headers_is_refused_until_it_is_asked_for(warehouse, drop, multiline):
+def test_each_new_file_is_read_by_its_own_header_and_no_old_one_is_opened(warehouse, drop):
     drop("orders", "day 1", [order("O1")])
     header = [*reversed(FEED_COLUMNS["orders"]), "Channel"]
     drop("orders", "day 2", [(*reversed(order("O2", amount="7")[:5]), "web")], header)
-    with pytest.raises(StreamingQueryException):
-        ingest_feed(warehouse, "orders", multiline=multiline)
-    assert staged(warehouse, "orders").isEmpty()
+    assert ingest_feed(warehouse, "orders") == (2, 2)
+    drop("orders", "day [3]", [order("O3")])
+    with patch.object(files, "first_line", wraps=files.first_line) as opened:
+        assert ingest_feed(warehouse, "orders") == (1, 1)
 
-    assert ingest_feed(warehouse, "orders", multiline=multiline, mixed_headers=True) == (2, 2)
-    drop("orders", "day 3", [order("O3")])
-    assert ingest_feed(warehouse, "orders", multiline=multiline) == (1, 1)
+    assert sum(call.args[1].endswith(".csv") for call in opened.call_args_list) == 1
     assert by_key(staged(warehouse, "orders"), "order_id", "total_amount", "channel") == {
         "O1": (10, None),
         "O2": (7, "web"),
@@ -102,12 +110,45 @@ def test_backlog_with_mixed_headers_is_refused_until_it_is_asked_for(warehouse,
     }
 
 
-def test_missing_feed_or_column_is_a_clear_error(warehouse, drop):
+def test_malformed_records_are_counted_and_kept_and_spoil_no_other(spark, warehouse):
+    sound = [f"O{number},C1,,pending,1" for number in range(100)]
+    lines = [
+        ",".join(FEED_COLUMNS["orders"]),
+        "long,C1,,completed,1,204.50",
+        'unclosed,"C1,,completed,5',
+        *sound[:50],
+        'broken,C1,,"two',
+        "inside,C1,,pending,1",
+        'lines",7',
+        'stray,"C1,,completed,5',
+        *sound[50:],
+        'inches,C1,,pending,12"',
+        "",
+        "short,C1",
+    ]
+    write_text_files(local(warehouse.folder("drops", "orders")), {"day.csv": lines})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert ingest_feed(warehouse, "orders") == (106, 101)
+
+    statuses = by_key(staged(warehouse, "orders"), "order_id", "status")
+    assert statuses.pop("broken") == "two\ninside,c1,,pending,1\nlines"
+    assert statuses == {f"O{number}": "pending" for number in range(100)}
+    rejects = malformed_records(warehouse, "orders").collect()
+    assert {row.record.split(",")[0]: row.problem for row in rejects} == {
+        "long": "too_many_fields",
+        "short": "too_few_fields",
+        **dict.fromkeys(["unclosed", "stray", "inches"], "broken_quoting"),
+    }
+    assert all(row.file_path.endswith("/day.csv") for row in rejects)
+
+
+def test_missing_feed_is_an_error_but_a_missing_column_stops_nothing(warehouse, drop):
     with pytest.raises(FileNotFoundError, match="orders feed has no file"):
         ingest_feed(warehouse, "orders")
     drop("orders", "day 1", [order()], FEED_COLUMNS["orders"][:4])
-    with pytest.raises(ValueError, match="lacks the columns total_amount"):
-        ingest_feed(warehouse, "orders")
+    drop("orders", "day 2", [order()])
+    assert ingest_feed(warehouse, "orders") == (2, 1)
+    assert rows_of(malformed_records(warehouse, "orders"), "problem") == [("missing_columns",)]
 
 
 def test_run_stopped_between_feeds_neither_loses_nor_repeats_a_row(warehouse, drop, sound_drops):
@@ -124,13 +165,13 @@ def test_run_stopped_between_feeds_neither_loses_nor_repeats_a_row(warehouse, dr
     assert set(local(warehouse.folder("staging")).rglob("*")) == before
 
 
-def test_leftover_of_an_unfinished_archiving_batch_is_never_read(warehouse, sound_drops):
-    for feed in ("orders", "contractors"):
-        start_archiving(warehouse, feed, new_rows(warehouse, feed)).awaitTermination()
-    inputs = Inputs(warehouse.spark, warehouse.folder("inputs"))
-    (archived,) = local(inputs.path("raw_orders")).glob("part*")
-    archived.with_name("leftover.parquet").write_bytes(archived.read_bytes())
+def test_leftovers_of_unfinished_batches_are_never_read(warehouse, sound_drops):
+    for step in ("publish", "write_json"):
+        with stopping_at(files, step):
+            ingest_feed(warehouse, "orders")
+    assert ingest_feeds(warehouse, ["orders", "contractors"])[0] == IngestCounts("orders", 1, 1, 0, 1)
 
+    inputs = ingested_inputs(warehouse)
     assert inputs.table("raw_orders").count() == 1
     assert rows_of(DropQuality(warehouse, inputs).catch_up(), "row_count") == [(1,)]
 
@@ -164,3 +205,34 @@ def test_day_with_errors_is_built_but_readers_keep_the_day_before(warehouse, dro
     assert rows_of(errors) == [("O2", "missing_contractor_in_dim")]
     assert rows_of(warehouse.read("marts", "fct_orders"), "order_id") == [("O1",)]
     assert rows_of(warehouse.read(*FEATURE_TABLE), "event_time") == [(TODAY,)]
+
+
+def test_withdrawn_drop_leaves_for_good_and_can_be_delivered_anew(warehouse, drop):
+    def deliver(name: str, loaded: str, orders: list[str], lines: list[str]) -> None:
+        rows = {"orders": map(order, orders), "order_items": map(item, lines)}
+        for feed in rows:
+            dated = [(*row[:5], loaded) for row in rows[feed]]
+            drop(feed, name, dated, [*FEED_COLUMNS[feed], "loaded_at"])
+
+    def catch_up() -> list[tuple]:
+        ingest_feeds(warehouse, ["orders", "order_items"])
+        refresh_fact(warehouse, ingested_inputs(warehouse))
+        return rows_of(fact_table(warehouse).read(), "order_id", "line_item_count")
+
+    bad_day, bad_rows = date(2024, 6, 13), (["copied", "only"], ["copied", "orphan"])
+    deliver("good", "2024-06-12", ["copied", "other"], ["copied", "only"])
+    deliver("bad", str(bad_day), *bad_rows)
+    whole = catch_up()
+    with stopping_at(Table, "upsert", call=2):
+        withdraw_drop(warehouse, bad_day)
+
+    assert rows_of(withdraw_drop(warehouse, bad_day)) == [
+        ("copied", "corrected", 2, 1, 20, 10, 40, 10),
+        ("only", "removed", 1, 0, 10, 0, 10, 0),
+    ]
+    assert withdraw_drop(warehouse, bad_day).isEmpty()
+    assert catch_up() == [("copied", 1), ("other", 0)]
+    assert rows_of(staged(warehouse, "orders"), "order_id") == [("copied",), ("other",)]
+    assert rows_of(staged(warehouse, "order_items"), "order_id") == [("copied",), ("only",)]
+    deliver("again", str(bad_day), *bad_rows)
+    assert catch_up() == whole

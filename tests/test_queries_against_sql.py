@@ -5,7 +5,8 @@ from importlib import import_module
 import pytest
 
 from ordermason.queries.index import QUERIES
-from tests.support import assert_same_rows, plan_of, run_ahead, run_sql
+from ordermason.session import side_by_side
+from tests.support import assert_same_rows, executions_of, plan_of, run_ahead, run_sql
 
 STATEMENTS = {
     name: statement
@@ -55,6 +56,22 @@ def test_query_gives_the_rows_of_its_statement(results, folders, name, tables):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+def test_jobs_use_no_unscalable_operator_before_they_write(spark, folders):
+    jobs = (
+        *("build_marts", "fct_orders_incremental", "order_changes_upsert", "published_mart_reports"),
+        *("contractor_updates_merge", "contractor_plan_history", "churn_training_set"),
+        *("ingest_drifting_feeds", "alarm_notifications", "mrr_stream", "drop_quality_stream"),
+    )
+
+    def run(name: str) -> None:
+        QUERIES[name](spark, folders["awkward"])
+
+    executions = executions_of(spark, lambda: side_by_side(spark, run, jobs))
+    plans = "".join(execution.physicalPlanDescription() for execution in executions)
+    assert "WriteFiles" in plans
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
+
+
 def test_only_estimates_and_fitted_models_have_no_statement():
     assert set(QUERIES) - set(STATEMENTS) == {
         "active_contractors",

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.functions.dates import weekly_dates
+from ordermason.functions.frames import union_all
 from ordermason.operators import changes, labels, marts, plan_history, revenue
 from ordermason.operators.alarms import failure_periods
 from ordermason.plans.facts import store_fact
 from ordermason.plans.features import features_on
 from ordermason.queries.index import QUERIES
 from ordermason.schemas import INPUT_SCHEMAS
-from ordermason.session import materialize
+from ordermason.session import materialize, scratch_folder
+from ordermason.sources.buckets import BucketedTable
 from ordermason.sources.inputs import Inputs
+from ordermason.streaming.order_events import day_differences
 from tests.support import TODAY, plan_of, run_ahead, settings
 
 ROWS = 60_000
@@ -46,6 +49,18 @@ def plan_periods(inputs: Inputs, edited_at: str = "updated_at") -> DataFrame:
     return plan_history.plan_history(inputs.current_contractors(), edits)
 
 
+def orders_and_events(inputs: Inputs) -> DataFrame:
+    events = inputs.orders(["loaded_at AS changed_at", "xxhash64(loaded_at) AS change_id"])
+    return union_all([inputs.orders(), events])
+
+
+def state_lookup(inputs: Inputs) -> DataFrame:
+    table = BucketedTable(inputs.spark, scratch_folder(inputs.spark), key=["order_id"])
+    ids = table.replace(inputs.orders().select("order_id", "total_amount")).select("order_id")
+    table.upsert(table.read().where("order_id = 'O1'"))
+    return table.read(matching=ids.distinct())
+
+
 # The work inside the jobs, whose own plans end in a write.
 JOB_CORES = {
     "fact": Inputs.fact,
@@ -61,6 +76,9 @@ JOB_CORES = {
         inputs.orders(), materialize(plan_periods(inputs))
     ),
     "failures": lambda inputs: failure_periods(inputs.table("job_logs")),
+    "stream_orders": lambda inputs: changes.current_orders(orders_and_events(inputs)),
+    "stream_days": lambda inputs: day_differences(orders_and_events(inputs), inputs.orders()),
+    "stream_state": state_lookup,
 }
 
 
@@ -152,6 +170,25 @@ def test_each_text_is_parsed_once_however_many_filters_use_it(spark, folders):
     assert plan.count("try_cast(created_at") == plan.count("try_cast(total_amount") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("regional_aov", "top_products_by_region", "order_value_quantiles", "unique_key_checks"),
+        *("amount_variance_by_contractor", "relationship_checks", "accepted_value_checks"),
+    ],
+)
+def test_order_times_are_read_only_where_they_are_needed(spark, folders, name):
+    plan = plan_of(QUERIES[name](spark, folders["typical"]))
+    scans = re.findall(r"ReadSchema: \S*total_amount", plan)
+    # The accepted values include the activity status, which depends on dates.
+    assert scans and sum("created_at" in scan for scan in scans) == (name == "accepted_value_checks")
+
+
+def test_metrics_mart_scans_the_orders_once(spark, folders):
+    mart = Inputs(spark, folders["typical"]).models(TODAY)["mart_contractor_metrics"]
+    assert plan_of(mart).count("raw_orders.parquet") == 1
+
+
 def test_filter_on_the_load_time_reaches_the_scan_through_staging(spark, folders):
     orders = Inputs(spark, folders["typical"]).orders(keep=["loaded_at"])
     new_loads = orders.where(orders.loaded_at > date(2024, 6, 1))

@@ -133,6 +133,24 @@ def test_start_with_a_later_day_ages_all_features_and_keeps_earlier_events(wareh
     assert rows_of(later, "days_since_last_order", "orders_l30d", "orders_l60d") == [(32, 0, 1)]
 
 
+def test_next_day_follows_new_drops_of_orders_and_contractors_and_events_win(warehouse, deliver):
+    inputs = deliver(
+        raw_orders=[order("old", created="2024-04-21")],
+        raw_contractors=[contractor()],
+        order_changes=[change(1, "2024-06-30", order_id="off", status="cancelled")],
+    )
+    LiveFeatures(warehouse, inputs, TODAY).catch_up()
+    deliver(
+        raw_orders=[order("new", created="2024-07-01"), order("off"), order("first", "C2")],
+        raw_contractors=[contractor("C2")],
+    )
+    later = LiveFeatures(warehouse, inputs, date(2024, 7, 2)).catch_up()
+    assert by_key(later, "record_id", "days_since_last_order", "orders_lifetime") == {
+        "C1": (1, 2),
+        "C2": (2, 1),
+    }
+
+
 def test_order_leaves_the_open_list_when_late_rows_put_it_right(warehouse, deliver):
     job = OrderReconciliation(warehouse, deliver(raw_order_items=[item(price="4")]))
     assert rows_of(job.catch_up(), "issue") == [("no_header",)]
