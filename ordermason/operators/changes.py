@@ -29,7 +29,7 @@ def newest_order_states(raw_events: DataFrame) -> DataFrame:
 
 
 def current_orders(states: DataFrame) -> DataFrame:
-    """Of cleaned feed rows and events together: each order's newest event, or else its feed rows."""
+    """Of cleaned feed rows and events: each order's newest event, or else its feed rows."""
     events = states.where("change_id IS NOT NULL")
     changed = events.select("order_id").distinct()
     unchanged = lookup(states.where("change_id IS NULL"), changed, ["order_id"], "left_anti")

@@ -58,7 +58,7 @@ def labelled_features(
 
 
 def write_order() -> list[Column]:
-    """Imported feature rows were written by ``write_id``; appended ones have none and came later."""
+    """Imported rows were written by ``write_id``; appended ones have none and came later."""
     return [F.col("write_id").isNull(), F.col("write_id")]
 
 

@@ -87,7 +87,7 @@ class WarehouseCycle:
     def run(self) -> Outcome:
         """Finish all stages, then release the marts and features unless a blocking check failed."""
         started = self._once("start", lambda: {"after_run": self.working.last_run()})
-        self._once("model", self.build_models)
+        built = self._once("model", lambda: self.build_models(started["after_run"]))
         failures = self._once("test", self.test_models)
         self._once("features", self.build_features)
         passed = self.may_release(failures)
@@ -95,13 +95,18 @@ class WarehouseCycle:
             self._once("release", self.release)
         else:
             log.error("Blocking checks failed; marts and features of %s are held back.", self.as_of)
-        return Outcome(self.report(started["after_run"], failures), passed)
+        return Outcome(self.report(built["orders_touched"], failures), passed)
 
-    def build_models(self) -> None:
-        """Update the working fact, and build the other marts from it where no reader sees them."""
+    def build_models(self, after_run: int) -> dict[str, int]:
+        """Update the working fact, and build the other marts from it where no reader sees them.
+
+        Returns the number of orders touched since the working fact stood at ``after_run``.
+        """
         self.working.take_loads(self.cutoffs)
         self.marts.fact.adopt(self.working.table)
-        self.marts.build_from_fact(self._contractors(), self.as_of)
+        contractors = staging.with_tenure(self.working.staged("contractors"), self.as_of)
+        self.marts.build_from_fact(contractors, self.as_of)
+        return {"orders_touched": self.working.touched_after(after_run).count()}
 
     def test_models(self) -> dict[str, int]:
         """Run every data test, publish the findings in the ``quality`` zone, and count them."""
@@ -114,9 +119,9 @@ class WarehouseCycle:
         models = {f"stg_{feed}": self.working.staged(feed) for feed in FEEDS} | marts
         failures = run_checks(models, now, self.errors.read().union(self.warnings.read()))
         self.checks.replace(check_report(self.spark, failures, self.may_release(failures)))
-        findings = {"fact_errors": self.errors, "fact_warnings": self.warnings, "report": self.checks}
-        for name, table in findings.items():
-            self.warehouse.table("quality", name).adopt(table)
+        self.warehouse.table("quality", "fact_errors").adopt(self.errors)
+        self.warehouse.table("quality", "fact_warnings").adopt(self.warnings)
+        self.warehouse.table("quality", "report").adopt(self.checks)
         return failures
 
     def build_features(self) -> None:
@@ -137,7 +142,7 @@ class WarehouseCycle:
         store.append(self.features.read())
         store.renew_serving_table()
 
-    def report(self, after_run: int, failures: Mapping[str, int]) -> DataFrame:
+    def report(self, orders_touched: int, failures: Mapping[str, int]) -> DataFrame:
         """One row: how many orders were touched, the fact's totals, and the failures by kind."""
         kinds = {
             "declared_failures": quality.DECLARED_CHECKS,
@@ -145,7 +150,6 @@ class WarehouseCycle:
             "fact_warnings": quality.FACT_WARNINGS,
         }
         counts = {kind: sum(failures[name] for name in names) for kind, names in kinds.items()}
-        touched = self._once("count", lambda: {"ids": self.working.touched_after(after_run).count()})
         at_risk = self.marts.dim.read().agg(F.count_if("is_at_churn_risk")).scalar()
         totals = self.marts.fact.read().agg(
             F.count("*").alias("fact_rows"),
@@ -154,16 +158,13 @@ class WarehouseCycle:
         )
         return totals.select(
             F.lit(self.as_of).alias("run_date"),
-            F.lit(touched["ids"]).cast("bigint").alias("orders_touched"),
+            F.lit(orders_touched).cast("bigint").alias("orders_touched"),
             "*",
             at_risk.alias("churn_risk_rows"),
             *[F.lit(count).cast("bigint").alias(kind) for kind, count in counts.items()],
             F.lit(self.may_release(failures)).alias("released"),
         )
 
-    def _contractors(self) -> DataFrame:
-        return staging.with_tenure(self.working.staged("contractors"), self.as_of)
-
     def _once(self, stage: str, work: Callable[[], dict | None]) -> dict:
         """Do ``work`` unless an earlier start has finished it. Returns what it returned."""
         marker = f"{self.folder}/_finished/{stage}.json"

@@ -37,7 +37,7 @@ class DailyRefresh(WarehouseCycle):
     def may_release(self, failures: Mapping[str, int]) -> bool:
         return not any(failures[name] for name in FACT_ERRORS)
 
-    def report(self, after_run: int, failures: Mapping[str, int]) -> DataFrame:
+    def report(self, orders_touched: int, failures: Mapping[str, int]) -> DataFrame:
         """The rows of every output, including those that are held back."""
         passed = self.may_release(failures)
         ingested = {

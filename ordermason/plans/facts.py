@@ -80,8 +80,8 @@ def merge_order_changes(warehouse: Warehouse, inputs: Inputs, raw_events: DataFr
     The time of the event is stored with the row, so an older event that comes in a later merge
     changes nothing. The daily runs' own fact gets the events too, so their next release has them.
     """
-    working = working_fact_table(warehouse)
-    for table in [working] * working.exists() + [fact_table(warehouse)]:
+    working, published = working_fact_table(warehouse), fact_table(warehouse)
+    for table in (working, published) if working.exists() else (published,):
         newest = newest_order_states(raw_events)
         news = materialize(newer_than(newest, table.read(), table.key, ORDER_RECENCY))
         items = inputs.items(order_ids=news.select("order_id"))
@@ -162,7 +162,8 @@ class IncrementalFact:
         return {feed: self._cleaned_after(feed, run - 1) for feed in FACT_FEEDS}
 
     def _cleaned_after(self, feed: str, run: int) -> DataFrame:
-        return staging.MODELS[feed].clean(self._loads.taken_after(f"raw_{feed}", run), ["loaded_at"])
+        raw = self._loads.taken_after(f"raw_{feed}", run)
+        return staging.MODELS[feed].clean(raw, keep=["loaded_at"])
 
     def _events_after(self, run: int) -> DataFrame:
         return order_events(self._loads.taken_after("order_changes", run))

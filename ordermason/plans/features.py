@@ -98,10 +98,10 @@ class FeatureStore:
         typed = history.withColumns({name: _conform(name, self.features[name]) for name in shared})
         earlier = [name for name in self._table.folders() if name.startswith("imported")]
         if earlier:
-            key = [name for name in (*_IDENTITY, "write_id") if name in typed.columns]
+            write = F.struct(*[name for name in (*_IDENTITY, "write_id") if name in typed.columns])
             stored = union_all([self._table.read(), typed.limit(0)])
-            known = stored.where(F.col("snapshot").isin(earlier)).select(F.struct(*key).alias("_key"))
-            typed = typed.join(known, F.struct(*key) == F.col("_key"), "left_anti")
+            known = stored.where(F.col("snapshot").isin(earlier)).select(write.alias("_write"))
+            typed = typed.join(known, write == F.col("_write"), "left_anti")
         partition = F.lit(f"imported-{len(earlier) + 1}")
         self._table.write(typed.withColumn("snapshot", partition))
 
@@ -140,7 +140,7 @@ class FeatureStore:
 def add_snapshot(warehouse: Warehouse, inputs: Inputs, snapshot: date) -> None:
     """Store a day's features, add them to the offline store and renew the serving table.
 
-    A day's drop is loaded on the day after it. Later loads are left out, so a rerun changes nothing.
+    A day's drop is loaded the next day. Later loads are left out, so a rerun changes nothing.
     """
     known = Inputs(inputs.spark, inputs.folder, loaded_before=midnight_after(snapshot, 1))
     store = FeatureStore(warehouse)

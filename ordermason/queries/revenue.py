@@ -93,7 +93,7 @@ def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_mart_reports(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Every figure of the four business reports, as delivered from freshly published sound marts."""
+    """Every figure of the four business reports, as delivered from newly published sound marts."""
     warehouse = Warehouse.scratch(spark)
     publish_sound_marts(warehouse, Inputs(spark, data_dir), end_of_day(as_of))
 

@@ -78,13 +78,13 @@ def _by_header(rows: DataFrame, header: str, required: Sequence[str]) -> DataFra
         return F.when(field != "", csv_lines.unquoted(field)).alias(name)
 
     record = _without_return(F.col("line_text"))
-    malformed = F.when(problem.isNotNull(), F.struct("file_path", problem.alias("problem"), "record"))
+    malformed = F.struct("file_path", problem.alias("problem"), "record")
     return (
         rows.where((F.trim(record) != "") & (record != header))
         .withColumns({"record": record, "fields": csv_lines.written_fields(record)})
         .select(
             *map(value, dict.fromkeys(names if is_complete else required)),
-            malformed.alias(MALFORMED),
+            F.when(problem.isNotNull(), malformed).alias(MALFORMED),
         )
     )
 
@@ -93,7 +93,7 @@ def _join_quoted_breaks(lines: DataFrame, width: int) -> DataFrame:
     """Make one row of the lines from an opening quote to its close, if they are a sound record."""
     line, in_file = F.col("line_text"), Window.partitionBy("file_path").orderBy("line_no")
     fits_next = line.rlike(_OPENS_QUOTE) & F.lead(line.rlike(_CLOSES_QUOTE), 1, False).over(in_file)
-    # A line that closes one record cannot open the next, so in a row of fits every other one counts.
+    # A line that closes one record cannot open the next, so every other fit in a row counts.
     last_misfit = F.max(F.when(~F.col("fits_next"), F.col("place")).otherwise(0)).over(in_file)
     spans = (
         lines.where(_has_odd_quotes(line))
@@ -106,11 +106,12 @@ def _join_quoted_breaks(lines: DataFrame, width: int) -> DataFrame:
     )
     together = F.array_join("lines", "\n")
     is_sound = F.array_size(csv_lines.written_fields(_without_return(together))) == width
+    records = F.when(is_sound, F.array(together)).otherwise(F.col("lines"))
     return (
         lines.join(spans.withColumnRenamed("no", "line_no"), ["file_path", "line_no"], "left")
         .groupBy("file_path", F.coalesce("first_no", "line_no"))
         .agg(F.sort_array(F.collect_list(F.struct("line_no", line)))["line_text"].alias("lines"))
-        .select("file_path", F.explode(F.when(is_sound, F.array(together)).otherwise(F.col("lines"))))
+        .select("file_path", F.explode(records))
     )
 
 

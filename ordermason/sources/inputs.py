@@ -50,10 +50,11 @@ class Inputs:
             # The file source takes a single file only through a glob. A folder must go without,
             # or files that another stream has not finished writing would be read too.
             path = self.path(f"{{{table}}}")
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).options(maxFileAge=files.ANY_AGE)
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         if files_per_batch:
             reader = reader.options(maxFilesPerTrigger=files_per_batch)
-        return self._visible(table, reader.parquet(path, recursiveFileLookup=True))
+        reader = reader.options(maxFileAge=files.ANY_AGE, recursiveFileLookup=True)
+        return self._visible(table, reader.parquet(path))
 
     def raw_feeds(self) -> dict[str, DataFrame]:
         """The raw table of each feed."""

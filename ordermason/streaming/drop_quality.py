@@ -31,8 +31,8 @@ class DropQuality(StreamJob):
         return self.inputs.stream("raw_orders")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = F.count("*")
-        delivered = batch.groupBy("loaded_at").agg(rows.alias("row_count"), rows.alias("dropped_rows"))
+        counts = [F.count("*").alias(name) for name in ("row_count", "dropped_rows")]
+        delivered = batch.groupBy("loaded_at").agg(*counts)
         with cached(staging.stg_orders(batch, keep=["loaded_at"]), up_front=False) as staged:
             # Rows count as dropped until they turn up staged, and as repeats until they are first.
             corrections = self._staged_figures(staged), self._first_sightings(staged, batch_id)

@@ -19,7 +19,7 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 
 
 def stored_before(state: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """What ``state`` held for the keys of ``rows`` before that batch, in the columns of ``rows``."""
+    """What ``state`` held for the keys of ``rows`` before that batch, in the same columns."""
     try:
         return state.read(rows.select(*state.key).distinct(), batch_id).select(*rows.columns)
     except FileNotFoundError:

@@ -187,7 +187,7 @@ class LiveChurnScores(FeatureJob):
 
 
 def day_differences(came: DataFrame, went: DataFrame) -> DataFrame:
-    """By how much the totals of a contractor and day change, where they do, as orders are replaced."""
+    """By how much replacing orders changes the totals of a contractor and day, where it does."""
     moves = day_figures(came).union(_negated(day_figures(went), *DAY_KEY))
     has_changed = " OR ".join(f"{name} != 0" for name in (*DAY_COUNTS, "spend"))
     return _per_day(moves.where("day IS NOT NULL")).where(has_changed)

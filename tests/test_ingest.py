@@ -169,7 +169,8 @@ def test_leftovers_of_unfinished_batches_are_never_read(warehouse, sound_drops):
     for step in ("publish", "write_json"):
         with stopping_at(files, step):
             ingest_feed(warehouse, "orders")
-    assert ingest_feeds(warehouse, ["orders", "contractors"])[0] == IngestCounts("orders", 1, 1, 0, 1)
+    counts, _ = ingest_feeds(warehouse, ["orders", "contractors"])
+    assert counts == IngestCounts("orders", 1, 1, 0, 1)
 
     inputs = ingested_inputs(warehouse)
     assert inputs.table("raw_orders").count() == 1

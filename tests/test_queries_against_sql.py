@@ -58,9 +58,10 @@ def test_query_gives_the_rows_of_its_statement(results, folders, name, tables):
 
 def test_jobs_use_no_unscalable_operator_before_they_write(spark, folders):
     jobs = (
-        *("build_marts", "fct_orders_incremental", "order_changes_upsert", "published_mart_reports"),
+        *("build_marts", "fct_orders_incremental", "order_changes_upsert", "mrr_stream"),
         *("contractor_updates_merge", "contractor_plan_history", "churn_training_set"),
-        *("ingest_drifting_feeds", "alarm_notifications", "mrr_stream", "drop_quality_stream"),
+        *("ingest_drifting_feeds", "alarm_notifications", "drop_quality_stream"),
+        "published_mart_reports",
     )
 
     def run(name: str) -> None:

@@ -181,7 +181,8 @@ def test_order_times_are_read_only_where_they_are_needed(spark, folders, name):
     plan = plan_of(QUERIES[name](spark, folders["typical"]))
     scans = re.findall(r"ReadSchema: \S*total_amount", plan)
     # The accepted values include the activity status, which depends on dates.
-    assert scans and sum("created_at" in scan for scan in scans) == (name == "accepted_value_checks")
+    dated_scans = int(name == "accepted_value_checks")
+    assert scans and sum("created_at" in scan for scan in scans) == dated_scans
 
 
 def test_metrics_mart_scans_the_orders_once(spark, folders):

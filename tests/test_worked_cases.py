@@ -35,7 +35,10 @@ LOGS = {
         (2, at("2024-06-01 10:00"), None, 7, None),
         (3, at("2024-06-01 10:05"), "load", None, "job failed"),
     ],
-    "job_metrics": [(7, at("2024-06-01 09:00"), "ingest", 3_600_000), (8, at("2024-06-02"), "x", -1)],
+    "job_metrics": [
+        (7, at("2024-06-01 09:00"), "ingest", 3_600_000),
+        (8, at("2024-06-02"), "x", -1),
+    ],
 }
 FILES = {
     "feed_lines": lines_of(
@@ -55,7 +58,9 @@ CASES = {
             (JUN, "region_plan", "west", "starter", 2, 0, 0.0, TWENTY, 1),
             (JUN, "region", "west", None, 2, 0, 0.0, TWENTY, 1),
             (JUN, "plan", None, "starter", 2, 0, 0.0, TWENTY, 1),
-            *[(JUN, by, None, None, 1, 1, 100.0, ZERO, 0) for by in ("region_plan", "region", "plan")],
+            (JUN, "region_plan", None, None, 1, 1, 100.0, ZERO, 0),
+            (JUN, "region", None, None, 1, 1, 100.0, ZERO, 0),
+            (JUN, "plan", None, None, 1, 1, 100.0, ZERO, 0),
         ],
     ),
     "cohort_retention_matrix": (
@@ -136,7 +141,13 @@ CASES = {
             for name, kind in (("order_id", "string"), ("", "bigint"), ("status", "string"))
         ],
     ),
-    "read_drifting_orders": (FILES, [("orders/1/a.csv", "O1", None, None, "ok", None, "7")]),
+    "ingest_drifting_feeds": (
+        {"feed_lines": lines_of({"contractors/1/a.csv": ["contractor_id,,name", "1,7,A", "2,,B"]})},
+        [
+            ("contractors", "", 2, 1, True),
+            *[("contractors", name, 2, 2, False) for name in ("contractor_id", "name")],
+        ],
+    ),
     "drop_quality_stream": (
         {
             "raw_orders": [
