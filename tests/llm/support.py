@@ -21,9 +21,9 @@ PAGES = "page_id long, url string, html string"
 
 # Names that the operators use inside or give to their results, and some that need quoting.
 CLASHING = (
-    *("key", "_key", "facts", "FACTS_", "id", "digest", "locator", "node", "size", "row", "identity"),
+    *("key", "_key", "facts", "FACTS_", "id", "digest", "locator", "node", "size", "row"),
     *("position", "score", "spans", "label", "host", "rule", "token_ids", "shared_words", "word"),
-    *("component_id", "n_shingles", "kept", "_metadata", "a.b", "two words"),
+    *("component_id", "n_shingles", "kept", "identity", "_metadata", "a.b", "two words"),
 )
 
 

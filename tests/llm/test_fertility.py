@@ -11,7 +11,15 @@ import sentencepiece
 from ordermason.llm import queries
 from ordermason.llm.fertility import FertilityRules
 from ordermason.llm.vocabularies import vocabulary_file
-from tests.llm.support import ODD_DOCUMENTS, document, frame, prose, read_rows, with_clashes, words_of
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    document,
+    frame,
+    prose,
+    read_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support import assert_same_rows, by_key
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -22,7 +30,7 @@ def base_measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     uses = Counter(windows)
-    repeats = {start + n for start, window in enumerate(windows) if uses[window] > 1 for n in range(5)}
+    repeats = {start + n for start, run in enumerate(windows) if uses[run] > 1 for n in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -34,7 +42,7 @@ def base_measures(text: str | None) -> tuple:
 
 
 def in_ethiopic(text: str) -> str:
-    return "".join(chr(0x1200 + ord(symbol) - 97) if symbol.isalpha() else symbol for symbol in text)
+    return "".join(chr(0x1200 + ord(char) - 97) if char.isalpha() else char for char in text)
 
 
 def test_base_measures_of_odd_rows(spark):
@@ -86,6 +94,7 @@ def test_query_counts_right_and_its_bands_spare_good_documents(spark, corpus):
     for row in read_rows(corpus, "documents"):
         assert found[row["doc_id"]][:-1] == base_measures(row["text"])
 
-    outcomes = Counter((row["quality"], *found[row["doc_id"]][-2:]) for row in read_rows(corpus, "labels"))
+    labels = read_rows(corpus, "labels")
+    outcomes = Counter((row["quality"], *found[row["doc_id"]][-2:]) for row in labels)
     assert outcomes[1, False, False] <= 0.01 * outcomes[1, False, True]
     assert outcomes[0, False, False] > outcomes[0, False, True]

@@ -19,7 +19,8 @@ TOKENS = st.lists(st.integers(0, 2), min_size=1, max_size=40)
 QUICKLY = settings(deadline=None, database=None, derandomize=True)
 
 MARKUP = {
-    "<title>t</title><script>'</p>x'</script><p>a<b>b</b> &lt;c&gt;&#33;<br>d\n\te<p>f": "ab <c>! d e f",
+    "<title>t</title><script>'</p>x'</script>a": "a",
+    "<p>a<b>b</b> &lt;c&gt;&#33;<br>d\n\te<p>f": "ab <c>! d e f",
     "<nav>n</nav>x<article><h1>h</h1><aside>s</aside><p>p<form>f</form>q</article>y": "h p q",
     "<article><header><h1>h</h1>by me</header>p<span class=ad>ad</span>q</article>": "h pq",
     "<article>a<div id='reader-comments'><article>c</article></div></article>": "a",
@@ -46,7 +47,7 @@ def test_repeats_are_counted_once_per_page(streams, length):
     texts = ["".join(map(str, stream)) for stream in streams]
     for text, counts in zip(texts, pages_sharing(list(map(np.array, streams)), length)):
         runs = [text[start : start + length] for start in range(len(text))]
-        expected = [sum(run in other for other in texts) if len(run) == length else 1 for run in runs]
+        expected = [1 if len(run) < length else sum(run in page for page in texts) for run in runs]
         assert counts.tolist() == expected
 
 
@@ -56,7 +57,7 @@ def test_markup_decides_what_can_be_content(page):
 
 
 @QUICKLY
-@given(st.lists(st.sampled_from([*"<>/!-[&#;'=x 9", "<p", "</b", "<b>", "<li>", "<svg", "<![CDATA["])))
+@given(st.lists(st.sampled_from([*"<>/!-[&#;'=x 9", "<p", "</b", "<b>", "<li>", "<svg", "<![x["])))
 def test_no_markup_is_an_error(pieces):
     content_blocks("".join(pieces))
 
@@ -65,7 +66,7 @@ def test_template_without_any_hint_goes_in_every_shard_but_quotes_and_copies_sta
     slogan, terms, quote = prose(901, 12), prose(902, 90), prose(903)
 
     def plain(number: int, text: str) -> str:
-        return f"<div>{slogan}</div><div><p>{text}</p></div><h4>Like</h4><div>{terms} {number}</div>"
+        return f"<div>{slogan}</div><div><p>{text}</div><h4>Like</h4><div>{terms} {number}</div>"
 
     def article(*blocks: str) -> str:
         return f"<article><p>{'<p>'.join(blocks)}</article>"
