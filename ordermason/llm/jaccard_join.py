@@ -300,7 +300,7 @@ class JaccardJoin:
 
 
 def _with_centres(entries: DataFrame) -> DataFrame:
-    """Take the most central probing entry out of each key, and give it to the key's other entries."""
+    """Take the most central probing entry out of each key, and give it to the others there."""
     leeway = F.col("entry.reach") - F.col("entry.size")
     centrality = F.struct("outsider", leeway, -F.col("own"), -F.col("entry.node"))
     centre = F.max_by("entry", centrality).alias("centre")

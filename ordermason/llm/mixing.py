@@ -74,7 +74,7 @@ class SourceMixer:
         )
 
     def usage(self, docs: DataFrame) -> DataFrame:
-        """Per row: its id, ``size``, ``source_size``, ``target``, the words ``taken``, ``source``."""
+        """Per row: its id, ``size``, ``source_size``, ``target``, words ``taken``, ``source``."""
         laid_out, sources = self._lay_out(docs)
         taken = self._pieces(laid_out, sources).groupBy("row").agg(F.sum("words").alias("taken"))
         return (

@@ -49,7 +49,7 @@ class Candidate(NamedTuple):
 
 
 class Anchor(NamedTuple):
-    """Where an anchor lies in the lower-cased ``text``, and the ``floor`` for walking to the left."""
+    """Where an anchor lies in the lower-cased ``text``, and the ``floor`` for walking left."""
 
     text: str
     original: str

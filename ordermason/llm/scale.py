@@ -55,7 +55,7 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 def with_offsets(
     rows: DataFrame, key: str, chunk: Column, order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
-    """Add the total ``amount`` of the rows that come earlier in ``order`` and have the same ``key``.
+    """Add the total ``amount`` of the rows with the same ``key`` that come earlier in ``order``.
 
     ``chunk`` must not decrease along ``order``. Each chunk is summed on its own and only the
     chunks' totals meet per key, so a hot key is spread over many tasks.
@@ -73,8 +73,8 @@ def with_offsets(
 def attach(rows: DataFrame, key: Column, facts: DataFrame) -> tuple[DataFrame, str]:
     """Look up ``key`` in the first column of the stored ``facts``, which is unique.
 
-    Returns ``rows`` with the match, or null, as one more column, and the name of that struct column.
-    It clashes with none of the caller's.
+    Returns ``rows`` with the match, or null, as one more struct column, and the name of that,
+    which clashes with none of the caller's.
     """
     name, on = spare_name(rows, "facts"), spare_name(rows, "key")
     packed = broadcast_if_small(facts).select(facts.columns[0], F.struct("*")).toDF(on, name)

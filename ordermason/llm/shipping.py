@@ -27,7 +27,8 @@ def ship_library(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                name = module.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, module.read_bytes())
         path = f"{scratch_folder(spark)}/{_ARCHIVE}"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)

@@ -101,7 +101,7 @@ class StreamingDeduplicator:
         return found.where(F.col(copy).isNull()).drop(copy)
 
     def _changes(self, source: DataFrame) -> DataFrame:
-        """The arriving rows, which have a ``locator``, and the new state of each of their digests."""
+        """The arriving rows, which have a ``locator``, and the new state of their digests."""
         arrivals = source.select(
             self._digest(self._text).alias("digest"),
             column(self._id).alias("id"),

@@ -64,7 +64,7 @@ def window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
 
 
 def covered(starts: np.ndarray, width: int, length: int) -> np.ndarray:
-    """Which of ``length`` positions lie in a window of ``width`` that begins at one of ``starts``."""
+    """Which of ``length`` positions lie in a window of ``width`` from one of the ``starts``."""
     mask = np.zeros(length, bool)
     for shift in range(width):
         mask[starts + shift] = True

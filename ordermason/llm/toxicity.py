@@ -188,7 +188,8 @@ def _texts_per_term(texts: DataFrame) -> DataFrame:
         if counts:
             yield pa.record_batch({"term": list(counts), "texts": list(counts.values())})
 
-    partial = texts.select(F.col("text").cast("binary")).mapInArrow(count, "term string, texts long")
+    encoded = texts.select(F.col("text").cast("binary"))
+    partial = encoded.mapInArrow(count, "term string, texts long")
     return partial.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 

@@ -20,9 +20,7 @@ from ordermason.operators.keys import lookup
 ALLOW, BLOCK = "allow", "block"
 
 # Comments and scripts are matched too, but not captured, so that tags inside them do not count.
-_LINK_OR_META = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
-)
+_LINK_OR_META = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
 _IS_CANONICAL = r"""(?is)^link.*\srel\s*=\s*["']?\s*canonical\b"""
 _IS_REFRESH = r"""(?is)^meta.*\shttp-equiv\s*=\s*["']?\s*refresh\b"""
 _CANONICAL_TARGET = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s]*)"""
@@ -99,7 +97,7 @@ def _declared_aliases(pages: DataFrame, url: Column, html: Column) -> DataFrame:
 
 
 def _rules_by_host(known: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each host of the ``known`` URLs with the ``rules`` for it or a domain above it, best first."""
+    """Each ``known`` host with the ``rules`` for it or a domain above it, best first."""
     path = F.coalesce("path", F.lit(""))
     name = F.concat("domain", path)
     ranked = F.struct(

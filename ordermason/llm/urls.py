@@ -11,7 +11,7 @@ _TRACKING_PARAMETER = r"^(utm_[a-z]+|fbclid|gclid)="
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
     return lower_ascii(_part(url, 1))
 
 
