@@ -1,21 +1,24 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-A word is an array of its bytes, written in hex. ``aggregate`` folds merges over it, lowest rank
-first, looking ranks up in a literal map. The distinct words of the corpus are counted, and the
-most frequent are folded once and shared by all tasks; a rarer word is folded where it stands.
-Texts and tokens are therefore never shuffled, and no Python runs on the executors.
+A word starts as the array of its bytes' ids. ``aggregate`` folds merges over it, lowest rank first,
+looking each pair up in a literal map. The distinct words of the corpus are counted, and the most
+frequent are folded once and shared by all tasks; a rarer word is folded where it stands. Texts and
+tokens are therefore never shuffled.
 """
 
 import base64
+import hashlib
 import json
-import zlib
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermason.llm.columns import spare_name
-from ordermason.llm.scale import stored
+from ordermason.llm.scale import overridden, stored
+from ordermason.llm.shipping import ship_library
 from ordermason.llm.texts import text_of
 from ordermason.llm.vocabularies import SPLIT_PATTERN
 
@@ -23,8 +26,10 @@ from ordermason.llm.vocabularies import SPLIT_PATTERN
 SHARED_WORDS = 500_000
 LONGEST_SHARED_WORD = 32
 
-# Spark searches a map from its start, so a large one is kept as an array of small ones, by hash.
-_KEYS_PER_BUCKET = 3
+_WORDS_PER_BUCKET = 3
+_PAIR_HASH_FACTOR = 1021
+# In a longer word, a step merges its pair everywhere, so that a long run takes few steps.
+_LONG_WORD_PARTS = 64
 
 
 class BytePairCodec:
@@ -38,6 +43,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
         self._ranks = ranks
+        self._size = max(ranks.values()) + 1
         self._pattern = f"(?U){pattern}"
 
     def encode(
@@ -51,16 +57,30 @@ class BytePairCodec:
         grows as its length times the number of different merges in it.
         """
         words = F.regexp_extract_all(text_of(text_column), F.lit(self._pattern), 0)
-        rank_of = self._rank_lookup()
-        frequent = stored(
-            _most_frequent(docs.select(F.explode(words).alias("word")), shared_words)
-            .withColumn("ids", _fold_merges(F.col("word"), rank_of))
-        )
+        # The keys of a map can be cast to numbers only in this mode, which is Spark's default.
+        with overridden(docs.sparkSession, "spark.sql.ansi.enabled", "true"):
+            return self._encode(docs, words, shared_words)
+
+    def decode(self, token_ids: Column) -> Column:
+        """The bytes of ``token_ids``. Null gives null, and an id without a token is an error."""
+        pieces = [None] * self._size
+        for token, rank in self._ranks.items():
+            pieces[rank] = base64.b64encode(token).decode()
+        # Casts between bytes and text change nothing, and only texts can be joined in one step.
+        table = _literal(pieces, "array<binary>").cast("array<string>")
+        unknown = F.raise_error(F.lit("A token id is not in the vocabulary."))
+        found = F.transform(token_ids, lambda rank: F.coalesce(F.get(table, rank), unknown))
+        return F.array_join(found, "").cast("binary")
+
+    def _encode(self, docs: DataFrame, words: Column, shared_words: int) -> DataFrame:
+        fold = self._fold()
+        distinct = _most_frequent(docs.select(F.explode(words).alias("word")), shared_words)
+        frequent = stored(distinct.withColumn("ids", fold(F.col("word"))))
         shared = spare_name(docs, "shared_words")
-        buckets = frequent.count() // _KEYS_PER_BUCKET + 1
+        buckets = frequent.count() // _WORDS_PER_BUCKET + 1
 
         def ids_of(word: Column) -> Column:
-            return F.coalesce(_find(F.col(shared), buckets, word), _fold_merges(word, rank_of))
+            return F.coalesce(F.col(shared)[_bucket(word, buckets)][word], fold(word))
 
         # A subquery may not be written inside a lambda. Used once, it is moved there by Spark.
         return (
@@ -69,75 +89,87 @@ class BytePairCodec:
             .drop(shared)
         )
 
-    def decode(self, token_ids: Column) -> Column:
-        """The bytes of ``token_ids``. Null gives null, and an id without a token is an error."""
-        pieces = [None] * (max(self._ranks.values()) + 1)
-        for token, rank in self._ranks.items():
-            pieces[rank] = base64.b64encode(token).decode()
-        # Casts between bytes and text change nothing, and only texts can be joined in one step.
-        table = _literal(pieces, "array<binary>").cast("array<string>")
-        unknown = F.raise_error(F.lit("A token id is not in the vocabulary."))
-        found = F.transform(token_ids, lambda rank: F.coalesce(F.get(table, rank), unknown))
-        return F.array_join(found, "").cast("binary")
+    def _fold(self) -> Callable[[Column], Column]:
+        """A function from a word that is not empty to its token ids."""
+        buckets = _literal(_Merges.buckets(self._ranks, self._size), "array<map<string, long>>")
+        table = buckets.cast("array<map<int, long>>")
+        byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
-    def pack(self, token_ids: Column) -> Column:
-        """``token_ids`` as little-endian unsigned 32-bit integers, the form that trainers load."""
-        packed = [rank.to_bytes(4, "little") for rank in range(max(self._ranks.values()) + 1)]
-        encoded = [base64.b64encode(value).decode() for value in packed]
-        table = _literal(encoded, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(token_ids, lambda rank: table[rank]), "").cast("binary")
+        def fold(word: Column) -> Column:
+            octets = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+            ids = F.transform(octets, lambda octet: byte_ids[F.ascii(octet)])
+            return _let(table, lambda ranks: _let(ids, _Merges(ranks, self._size).apply_all))
 
-    def _rank_lookup(self) -> Callable[[Column], Column]:
-        """A function from a token in hex to its rank, or to null."""
-        buckets = [{} for _ in range(len(self._ranks) // _KEYS_PER_BUCKET)]
-        for token, rank in self._ranks.items():
-            key = token.hex().upper()
-            buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
-        table = _literal(buckets, "array<map<string, int>>")
-        return lambda token: _find(table, len(buckets), token)
+        return fold
 
 
-def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The token ids of a ``word`` that is not empty."""
+def ids_sha256(token_ids: Column) -> Column:
+    """The SHA-256, in hex, of ``token_ids`` as little-endian unsigned 32-bit integers."""
 
-    def state(parts: Column, done: bool) -> Column:
-        return F.struct(parts.alias("parts"), F.lit(done).alias("done"))
+    def digests(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(content).hexdigest() for content in packed], pa.string())
 
-    def merge_best(before: Column, _: Column) -> Column:
-        parts = before["parts"]
-        pairs = F.transform(parts, lambda part, place: F.concat(part, F.get(parts, place + 1)))
-        best = _let(
-            F.transform(pairs, rank_of),
-            lambda ranks: F.array_position(ranks, F.array_min(ranks)).cast("int"),
-        )
-        after = _let(
-            best,
-            lambda at: F.when(at.isNull(), state(parts, True)).otherwise(
-                state(_merge_everywhere(parts, parts[at - 1], parts[at]), False)
-            ),
-        )
-        return F.when(before["done"], before).otherwise(after)
+    ship_library(SparkSession.active())
+    return F.arrow_udf(digests, "string")(token_ids)
 
-    return F.aggregate(
-        F.array_repeat(F.lit(0), F.octet_length(word) - 1),
-        state(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), False),
-        merge_best,
-        lambda last: F.transform(last["parts"], rank_of),
-    )
 
+@dataclass(frozen=True)
+class _Merges:
+    """The rank of each pair of ids, which is also the id of the token that the pair becomes.
 
-def _merge_everywhere(parts: Column, left: Column, right: Column) -> Column:
-    """Join each ``left`` that is followed by ``right``, from the start and without overlaps."""
-    space, gap = F.lit(" "), F.lit("  ")
-    spaced = F.concat(space, F.array_join(parts, "  "), space)
-    merged = F.replace(
-        spaced, F.concat(space, left, gap, right, space), F.concat(space, left, right, space)
-    )
-    return F.split(F.trim(F.replace(merged, gap, space)), " ")
+    Spark searches a map from its start, so the ``table`` is an array of small maps, by hash. There
+    is one per id, within which the left id alone tells the pair. Ranks are stored in the upper half
+    of a long, so that with a pair's place added, the least value names the next merge.
+    """
+
+    table: Column
+    size: int
+
+    @staticmethod
+    def buckets(ranks: Mapping[bytes, int], size: int) -> list[dict[int, int]]:
+        """The content of the table: every way to cut a token into two others."""
+        buckets = [{} for _ in range(size)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    buckets[(left * _PAIR_HASH_FACTOR + right) % size][left] = rank << 32
+        return buckets
+
+    def apply_all(self, ids: Column) -> Column:
+        """Merge until no pair has a rank. A word cannot take more steps than it has bytes."""
+        return F.aggregate(ids, self._with_next_merge(ids), self._step, lambda word: word["ids"])
+
+    def _with_next_merge(self, ids: Column) -> Column:
+        def merge_at(left: Column, place: Column) -> Column:
+            bucket = (left * _PAIR_HASH_FACTOR + F.get(ids, place + 1)) % self.size
+            return self.table[bucket][left] + place
+
+        return F.struct(ids.alias("ids"), F.array_min(F.transform(ids, merge_at)).alias("merge"))
+
+    def _step(self, word: Column, _: Column) -> Column:
+        ids, merge = word["ids"], word["merge"]
+        token, place = F.shiftright(merge, 32).cast("int"), merge.bitwiseAND(2**32 - 1).cast("int")
+        before, after = F.slice(ids, 1, place), F.slice(ids, place + 3, F.size(ids))
+        once = F.concat(before, F.array(token), after)
+        everywhere = _replace_pair(ids, ids[place], ids[place + 1], token)
+        merged = F.when(F.size(ids) > _LONG_WORD_PARTS, everywhere).otherwise(once)
+        return F.when(merge.isNull(), word).otherwise(_let(merged, self._with_next_merge))
+
+
+def _replace_pair(ids: Column, left: Column, right: Column, token: Column) -> Column:
+    """Put ``token`` for each ``left`` that ``right`` follows, from the start on."""
+
+    def written(parts: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(parts.cast("array<string>"), "  "), F.lit(" "))
+
+    replaced = F.replace(written(ids), written(F.array(left, right)), written(F.array(token)))
+    return F.split(F.trim(replaced), "  ").cast("array<int>")
 
 
 def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
-    """The short words that occur at least n > 1 times, for the least n that gives at most ``limit``."""
+    """The short words used n > 1 times or more, for the least n that gives at most ``limit``."""
     repeated = stored(
         words.where(F.octet_length("word") <= LONGEST_SHARED_WORD)
         .groupBy("word")
@@ -148,12 +180,14 @@ def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
     from_the_top = F.expr("sum(count(*)) OVER (ORDER BY uses DESC)").alias("words")
     fitting = repeated.groupBy("uses").agg(from_the_top).where(F.col("words") <= limit)
     least = fitting.agg(F.min("uses")).scalar()
-    return repeated.where(F.col("uses") >= least).select("word")
+    return repeated.where(F.col("uses") >= least)
 
 
 def _in_buckets(encoded: DataFrame, buckets: int) -> DataFrame:
     """One row that holds the bounded table of ``encoded`` words as an array of small maps."""
-    entries = F.map_from_entries(F.collect_list(F.struct("word", "ids"))).alias("words")
+    # The most used word comes first, where a search ends at once.
+    by_use = F.sort_array(F.collect_list(F.struct("uses", "word", "ids")), asc=False)
+    entries = F.map_from_arrays(by_use["word"], by_use["ids"]).alias("words")
     filled = encoded.groupBy(_bucket(F.col("word"), buckets).alias("id")).agg(entries)
     every = encoded.sparkSession.range(buckets).join(filled, "id", "left")
     in_order = F.array_sort(
@@ -162,12 +196,8 @@ def _in_buckets(encoded: DataFrame, buckets: int) -> DataFrame:
     return every.agg(in_order["words"])
 
 
-def _bucket(key: Column, buckets: int) -> Column:
-    return F.crc32(key.cast("binary")) % buckets
-
-
-def _find(table: Column, buckets: int, key: Column) -> Column:
-    return table[_bucket(key, buckets)][key]
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(buckets))
 
 
 def _literal(value: list, data_type: str) -> Column:

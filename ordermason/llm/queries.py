@@ -7,7 +7,7 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermason.llm.bpe import BytePairCodec
+from ordermason.llm.bpe import BytePairCodec, ids_sha256
 from ordermason.llm.cotraining import CoTrainedQuality
 from ordermason.llm.fertility import FertilityRules
 from ordermason.llm.jaccard_join import JaccardJoin
@@ -121,7 +121,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode(read_table(spark, folder, "documents")).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        sha256(bpe.pack(ids)).alias("ids_sha256"),
+        ids_sha256(ids).alias("ids_sha256"),
         sha256(bpe.decode(ids)).alias("decoded_sha256"),
     )
 

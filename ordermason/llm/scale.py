@@ -26,6 +26,17 @@ def settings(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """For one block, give a setting that has a default the ``value`` which the block needs."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space, and free the shuffle files that led to them."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -5,7 +5,7 @@ import os
 from pathlib import Path
 
 # How a text is cut into words before byte-level merges, for the public rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
