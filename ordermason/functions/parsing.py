@@ -38,7 +38,7 @@ def money(column: str) -> str:
     )
     is_number = matches(text, rf"\s*{NUMBER_PATTERN}\s*")
     # The cast refuses 0e50 and fails on 1e-999999999. As a double, any exponent shows the size.
-    size = f"CASE WHEN {is_number} THEN abs(try_cast({text} AS double)) END"
+    size = f"CASE WHEN {is_number} THEN abs(double({text})) END"
     return (
         f"CASE WHEN ({is_usual}) OR ({size} >= 1e-3 AND {size} < 1e17) "
         f"THEN try_cast({text} AS {MONEY}) WHEN {size} < 1e-3 THEN CAST(0 AS {MONEY}) END"

@@ -13,6 +13,7 @@ from ordermason.plans.facts import store_fact
 from ordermason.plans.published import releasing
 from ordermason.schemas import FEED_COLUMNS, FEEDS
 from ordermason.session import side_by_side
+from ordermason.sources import batches
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ _CONTROLS = {
 def register_raw_table(warehouse: Warehouse, inputs: Inputs, feed: str) -> None:
     """Make the feed's input table known as ``raw.<feed>``, without copying it."""
     path = inputs.path(f"raw_{feed}")
-    warehouse.publish_view("raw", feed, f"SELECT * FROM parquet.{quoted(path)}")
+    kept = batches.is_kept(warehouse.spark, path) or "true"
+    warehouse.publish_view("raw", feed, f"SELECT * FROM parquet.{quoted(path)} WHERE {kept}")
 
 
 def ensure_raw_tables(warehouse: Warehouse, inputs: Inputs) -> None:

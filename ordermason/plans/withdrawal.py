@@ -10,6 +10,7 @@ from ordermason.functions.numbers import total_or_zero
 from ordermason.plans.cycle import WorkingModels
 from ordermason.plans.facts import FACT_FEEDS, IncrementalFact, fact_table
 from ordermason.plans.ingest import ingested_inputs
+from ordermason.plans.models import register_raw_table
 from ordermason.session import materialize
 from ordermason.sources import batches
 from ordermason.sources.tables import Table
@@ -52,6 +53,9 @@ def withdraw_drop(warehouse: Warehouse, day: date) -> DataFrame:
 
     for folder, last_batch in record.notes()["last_batches"].items():
         batches.withdraw(spark, folder, day, last_batch)
+    for feed in FACT_FEEDS:
+        if not warehouse.table("raw", feed).exists():
+            register_raw_table(warehouse, inputs, feed)
     before = record.read()
     for fact in facts:
         fact.rebuild(before.select("order_id"))

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermason.schemas import BATCH_COLUMN
 from ordermason.sources import files
@@ -38,9 +37,16 @@ def withdraw(spark: SparkSession, folder: str, day: date, last_batch: int) -> No
     journal.add(latest, {"withdrawn": {**latest.get("withdrawn", {}), str(day): last_batch}})
 
 
+def is_kept(spark: SparkSession, folder: str, loaded: str = "loaded_at") -> str:
+    """SQL for whether a row of a file under ``folder`` still counts; empty if all do."""
+    number = f"try_cast(regexp_extract(_metadata.file_path, '/{BATCH_COLUMN}=([0-9]+)/') AS bigint)"
+    return " AND ".join(
+        f"(date({loaded}) != DATE '{day}' OR {number} > {last})"
+        for day, last in Journal(spark, folder).latest().get("withdrawn", {}).items()
+    )
+
+
 def without_withdrawn(rows: DataFrame, folder: str, loaded: str = "loaded_at") -> DataFrame:
     """``rows``, as just read from files under ``folder``, less those that were taken back."""
-    for day, last in Journal(rows.sparkSession, folder).latest().get("withdrawn", {}).items():
-        number = F.regexp_extract("_metadata.file_path", rf"/{BATCH_COLUMN}=(\d+)/", 1)
-        rows = rows.where((F.to_date(loaded) != day) | (number.try_cast("bigint") > last))
-    return rows
+    condition = is_kept(rows.sparkSession, folder, loaded)
+    return rows.where(condition) if condition else rows

@@ -76,7 +76,7 @@ class Warehouse:
             entry = Journal(self.spark, self.folder(zone, table)).latest()
             if "snapshot_column" in entry:
                 self.snapshots(zone, table, entry["snapshot_column"]).publish()
-            elif entry and zone not in _UNPUBLISHED:
+            elif "base" in entry and zone not in _UNPUBLISHED:
                 self.table(zone, table).publish()
 
     def _create_namespace(self, zone: str) -> None:

@@ -60,12 +60,11 @@ def _take_files(warehouse: Warehouse, feed: str, batch: DataFrame, number: int)
     raw = records.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
     stated = F.expr(parsing.iso_time("loaded_at")) if "loaded_at" in raw.columns else F.lit(None)
     loaded_at = F.coalesce(stated, now)
+    cleaned = clean_feed(raw.withColumn(DROP_DATE_COLUMN, F.to_date(loaded_at)), feed, now)
 
-    def stage() -> int:
+    def stage() -> None:
         # A drop holds few months, so the rows are written where they are read, without a shuffle.
-        rows = clean_feed(raw.withColumn(DROP_DATE_COLUMN, F.to_date(loaded_at)), feed, now)
-        path = batches.add(rows, warehouse.folder("staging", feed), number, STAGED_PARTITIONS[feed])
-        return spark.read.schema(rows.schema).parquet(path).count()
+        batches.add(cleaned, warehouse.folder("staging", feed), number, STAGED_PARTITIONS[feed])
 
     def archive() -> None:
         rows = raw.select(*FEED_COLUMNS[feed], loaded_at.alias("loaded_at"))
@@ -80,6 +79,7 @@ def _take_files(warehouse: Warehouse, feed: str, batch: DataFrame, number: int)
         return read
 
     with cached(records, up_front=False):
-        counts = side_by_side(spark, lambda step: step(), (stage, archive, account))
-    totals = {"read": counts[account], "written": counts[stage]}
-    journal.add(so_far, {"batch": number, **{k: so_far.get(k, 0) + n for k, n in totals.items()}})
+        steps = {"stage": stage, "archive": archive, "read": account, "written": cleaned.count}
+        results = side_by_side(spark, lambda name: steps[name](), steps)
+    totals = {name: so_far.get(name, 0) + results[name] for name in ("read", "written")}
+    journal.add(so_far, {"batch": number, **totals})

@@ -235,5 +235,7 @@ def test_withdrawn_drop_leaves_for_good_and_can_be_delivered_anew(warehouse, dro
     assert catch_up() == [("copied", 1), ("other", 0)]
     assert rows_of(staged(warehouse, "orders"), "order_id") == [("copied",), ("other",)]
     assert rows_of(staged(warehouse, "order_items"), "order_id") == [("copied",), ("only",)]
+    warehouse.publish_stored_tables()
+    assert rows_of(warehouse.read("raw", "orders"), "order_id") == [("copied",), ("other",)]
     deliver("again", str(bad_day), *bad_rows)
     assert catch_up() == whole

@@ -57,7 +57,7 @@ def orders_and_events(inputs: Inputs) -> DataFrame:
 def state_lookup(inputs: Inputs) -> DataFrame:
     table = BucketedTable(inputs.spark, scratch_folder(inputs.spark), key=["order_id"])
     ids = table.replace(inputs.orders().select("order_id", "total_amount")).select("order_id")
-    table.upsert(table.read().where("order_id = 'O1'"))
+    table.upsert(table.read().where("order_id LIKE 'O1%'"))
     return table.read(matching=ids.distinct())
 
 
