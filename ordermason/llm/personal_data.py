@@ -33,6 +33,7 @@ _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIALLED = re.compile(r"[ ().0-9-]*[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]++:[^\s/?#@]++(?=@)")
 _AFTER_CUE = re.compile(r"""(?: (?:number|no\b\.?|id\b))?(?: is\b)?[ \t"':=#]{1,6}""")
+_ASSIGNMENT = re.compile(r"""["']?[ \t]*+[:=]++[ \t]*+["']?""")
 _IBAN = re.compile(r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}")
 _ACCOUNT = re.compile(r"[a-z]{0,3}[0-9](?:[ -]?[0-9]){5,33}\b")
 _SECRET = re.compile(r"""[^\s"',;]{6,}""")
@@ -63,11 +64,11 @@ class Anchor(NamedTuple):
             end -= 1
         return end
 
-    def cued(self, value: re.Pattern) -> re.Match | None:
+    def cued(self, value: re.Pattern, between: re.Pattern = _AFTER_CUE) -> re.Match | None:
         """The ``value`` that follows this anchor, if the anchor is a whole word."""
         if self.text[self.start - 1 : self.start].isalnum():
             return None
-        gap = _AFTER_CUE.match(self.text, self.end)
+        gap = between.match(self.text, self.end)
         return gap and value.match(self.text, gap.end())
 
 
@@ -130,8 +131,7 @@ def _account(anchor: Anchor) -> Candidate | None:
 
 def _secret(anchor: Anchor) -> Candidate | None:
     """A value that is assigned to the cue and has both letters and digits, unlike a word."""
-    value = anchor.cued(_SECRET)
-    if not value or not {":", "="} & set(anchor.text[anchor.end : value.start()]):
+    if not (value := anchor.cued(_SECRET, _ASSIGNMENT)):
         return None
     return Candidate(*value.span(), bool(_digits(value[0])) and any(map(str.isalpha, value[0])))
 

@@ -15,7 +15,7 @@ from tests.llm.support import ODD_DOCUMENTS, frame, numbered, read_rows, with_cl
 from tests.support import by_key
 
 
-def reference(name: str) -> tiktoken.Encoding:
+def encoding_of(name: str) -> tiktoken.Encoding:
     ranks = read_ranks(vocabulary_file(name))
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -27,7 +27,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, name):
     random = Random(4)
     texts = ["".join(random.choices(pieces, k=random.randint(1, 40))) for _ in range(400)]
     texts += ["a" * 20_001, "ab" * 5000, " " * 3000 + "x", "=" * 777]
-    codec, expected = BytePairCodec(read_ranks(vocabulary_file(name))), reference(name)
+    codec, expected = BytePairCodec(read_ranks(vocabulary_file(name))), encoding_of(name)
 
     docs = with_clashes(frame(spark, ODD_DOCUMENTS + numbered(texts)))
     encoded = codec.encode(docs, shared_words=500)
@@ -47,7 +47,7 @@ def test_incomplete_vocabulary_and_unknown_id_are_errors(spark):
 
 
 def test_query_digests_the_ids_of_tiktoken(spark, corpus):
-    expected, digests = reference("byte_bpe_50k.tiktoken"), ("ids_sha256", "decoded_sha256")
+    expected, digests = encoding_of("byte_bpe_50k.tiktoken"), ("ids_sha256", "decoded_sha256")
     found = by_key(queries.token_round_trip(spark, corpus), "doc_id", "n_tokens", *digests)
     for row in read_rows(corpus, "documents"):
         ids = expected.encode_ordinary(row["text"])

@@ -71,7 +71,8 @@ def test_cues_and_schemes_reveal_more_and_ordinary_words_stay(spark):
 
 
 def test_odd_rows_and_texts_full_of_anchors(spark):
-    crowded = [piece * 50_000 + " a@b.cd" for piece in ("1", "@", "a", "+1x", "x@y", "tel ", "://")]
+    pieces = "1", "@", "a", "+1x", "x@y", "tel ", "://", "token#"
+    crowded = [piece * 50_000 + " a@b.cd" for piece in pieces]
     docs = with_clashes(frame(spark, ODD_DOCUMENTS + numbered(crowded)))
     found = find_personal_data(docs)
 
