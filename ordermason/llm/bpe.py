@@ -6,13 +6,13 @@ frequent are folded once and shared by all tasks; a rarer word is folded where i
 tokens are therefore never shuffled.
 """
 
-import base64
 import hashlib
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ _WORDS_PER_BUCKET = 3
 _PAIR_HASH_FACTOR = 1021
 # In a longer word, a step merges its pair everywhere, so that a long run takes few steps.
 _LONG_WORD_PARTS = 64
+# Work inside a task is done for this many rows at a time.
+_ROWS_DECODED = 256
+_ROWS_COUNTED = 5000
 
 
 class BytePairCodec:
@@ -56,25 +59,36 @@ class BytePairCodec:
         tie in rank, the leftmost merges first. A word of any length is encoded, in a time that
         grows as its length times the number of different merges in it.
         """
-        words = F.regexp_extract_all(text_of(text_column), F.lit(self._pattern), 0)
         # The keys of a map can be cast to numbers only in this mode, which is Spark's default.
         with overridden(docs.sparkSession, "spark.sql.ansi.enabled", "true"):
-            return self._encode(docs, words, shared_words)
+            return self._encode(docs, text_of(text_column), shared_words)
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes of ``token_ids``. Null gives null, and an id without a token is an error."""
-        pieces = [None] * self._size
-        for token, rank in self._ranks.items():
-            pieces[rank] = base64.b64encode(token).decode()
-        # Casts between bytes and text change nothing, and only texts can be joined in one step.
-        table = _literal(pieces, "array<binary>").cast("array<string>")
-        unknown = F.raise_error(F.lit("A token id is not in the vocabulary."))
-        found = F.transform(token_ids, lambda rank: F.coalesce(F.get(table, rank), unknown))
-        return F.array_join(found, "").cast("binary")
-
-    def _encode(self, docs: DataFrame, words: Column, shared_words: int) -> DataFrame:
+        tokens = {rank: token for token, rank in self._ranks.items()}
+        table = pa.array(map(tokens.get, range(self._size)), pa.binary())
+
+        def concatenated(lists: pa.Array) -> pa.Array:
+            ids = lists.flatten()
+            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
+            pieces = table.take(pc.if_else(is_known, ids, None))
+            if pieces.null_count:
+                raise ValueError("A token id is not in the vocabulary.")
+            offsets = pc.subtract(lists.offsets, lists.offsets[0])
+            per_text = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
+            return pc.binary_join(per_text, b"")
+
+        def decoded(lists: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(concatenated, _slices(lists, _ROWS_DECODED))))
+
+        ship_library(SparkSession.active())
+        return F.arrow_udf(decoded, "binary")(token_ids)
+
+    def _encode(self, docs: DataFrame, text: Column, limit: int) -> DataFrame:
         fold = self._fold()
-        distinct = _most_frequent(docs.select(F.explode(words).alias("word")), shared_words)
+        # Counts only choose which words to share, so cutting at spaces first is exact enough.
+        in_run = F.explode(self._words(F.concat(F.lit(" "), "run"))).alias("word")
+        distinct = _most_frequent(_runs_between_spaces(docs, text).select(in_run, "uses"), limit)
         frequent = stored(distinct.withColumn("ids", fold(F.col("word"))))
         shared = spare_name(docs, "shared_words")
         buckets = frequent.count() // _WORDS_PER_BUCKET + 1
@@ -85,10 +99,13 @@ class BytePairCodec:
         # A subquery may not be written inside a lambda. Used once, it is moved there by Spark.
         return (
             docs.withColumn(shared, _in_buckets(frequent, buckets).scalar())
-            .withColumn("token_ids", F.flatten(F.transform(words, ids_of)))
+            .withColumn("token_ids", F.flatten(F.transform(self._words(text), ids_of)))
             .drop(shared)
         )
 
+    def _words(self, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(self._pattern), 0)
+
     def _fold(self) -> Callable[[Column], Column]:
         """A function from a word that is not empty to its token ids."""
         buckets = _literal(_Merges.buckets(self._ranks, self._size), "array<map<string, long>>")
@@ -152,7 +169,7 @@ class _Merges:
         ids, merge = word["ids"], word["merge"]
         token, place = F.shiftright(merge, 32).cast("int"), merge.bitwiseAND(2**32 - 1).cast("int")
         before, after = F.slice(ids, 1, place), F.slice(ids, place + 3, F.size(ids))
-        once = F.concat(before, F.array(token), after)
+        once = F.flatten(F.array(before, F.array(token), after))
         everywhere = _replace_pair(ids, ids[place], ids[place + 1], token)
         merged = F.when(F.size(ids) > _LONG_WORD_PARTS, everywhere).otherwise(once)
         return F.when(merge.isNull(), word).otherwise(_let(merged, self._with_next_merge))
@@ -168,12 +185,25 @@ def _replace_pair(ids: Column, left: Column, right: Column, token: Column) -> Co
     return F.split(F.trim(replaced), "  ").cast("array<int>")
 
 
+def _runs_between_spaces(docs: DataFrame, text: Column) -> DataFrame:
+    """Each ``run`` of text between two spaces, with its ``uses`` in some of the rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in _slices(batch[0], _ROWS_COUNTED):
+                counts = pc.split_pattern(texts, " ").flatten().value_counts()
+                yield pa.record_batch(counts.flatten(), ["run", "uses"])
+
+    ship_library(docs.sparkSession)
+    return docs.select(text).mapInArrow(count, "run string, uses long")
+
+
 def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
     """The short words used n > 1 times or more, for the least n that gives at most ``limit``."""
     repeated = stored(
         words.where(F.octet_length("word") <= LONGEST_SHARED_WORD)
         .groupBy("word")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.sum("uses").alias("uses"))
         .where("uses > 1")
     )
     # There are fewer distinct counts than the square root of twice the number of words.
@@ -200,6 +230,10 @@ def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.hash(word), F.lit(buckets))
 
 
+def _slices(values: pa.Array, rows: int) -> Iterator[pa.Array]:
+    return (values.slice(start, rows) for start in range(0, max(len(values), 1), rows))
+
+
 def _literal(value: list, data_type: str) -> Column:
     """A large constant. It goes to Spark as one text, which the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
