@@ -55,9 +55,14 @@ def orders_and_events(inputs: Inputs) -> DataFrame:
 
 
 def state_lookup(inputs: Inputs) -> DataFrame:
-    table = BucketedTable(inputs.spark, scratch_folder(inputs.spark), key=["order_id"])
-    ids = table.replace(inputs.orders().select("order_id", "total_amount")).select("order_id")
-    table.upsert(table.read().where("order_id LIKE 'O1%'"))
+    # A key's files lie together, and at this size they would all fit in one input split.
+    spark = inputs.spark.newSession()
+    for key, value in {**LIKE_A_CLUSTER, "spark.sql.files.maxPartitionBytes": "1m"}.items():
+        spark.conf.set(key, value)
+    table = BucketedTable(spark, scratch_folder(spark), key=["order_id"])
+    orders = inputs.orders().select("order_id", "total_amount")
+    ids = table.replace(orders).select("order_id")
+    table.upsert(orders.where("order_id LIKE 'O1%'"))
     return table.read(matching=ids.distinct())
 
 
