@@ -15,6 +15,10 @@ from ordermason.llm.scale import stored
 from ordermason.llm.stream_dedup import drop_exact_copies
 from ordermason.llm.texts import text_of
 
+# The encoded words shared with the tasks pass through this process, which by the last stage
+# has grown. Sharing fewer costs the executors some time, and changes no token.
+_SHARED_WORDS = 100_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents scores at 0.5 or more. Repeats stay."""
@@ -46,7 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids``, ``n_tokens`` and whether they decode to it."""
     bpe, ids = queries.codec(), F.col("token_ids")
     return (
-        bpe.encode(docs)
+        bpe.encode(docs, shared_words=_SHARED_WORDS)
         .withColumn("n_tokens", F.size(ids).cast("long"))
         .withColumn("round_trip", bpe.decode(ids) == text_of("text").cast("binary"))
         .drop("text")

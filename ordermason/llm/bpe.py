@@ -96,9 +96,11 @@ class BytePairCodec:
         def ids_of(word: Column) -> Column:
             return F.coalesce(F.col(shared)[_bucket(word, buckets)][word], fold(word))
 
+        # Stored first, since every stage of a query makes Spark report its plan, ranks and all.
+        table = stored(_in_buckets(frequent, buckets))
         # A subquery may not be written inside a lambda. Used once, it is moved there by Spark.
         return (
-            docs.withColumn(shared, _in_buckets(frequent, buckets).scalar())
+            docs.withColumn(shared, table.scalar())
             .withColumn("token_ids", F.flatten(F.transform(self._words(text), ids_of)))
             .drop(shared)
         )
@@ -209,8 +211,8 @@ def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
     # There are fewer distinct counts than the square root of twice the number of words.
     from_the_top = F.expr("sum(count(*)) OVER (ORDER BY uses DESC)").alias("words")
     fitting = repeated.groupBy("uses").agg(from_the_top).where(F.col("words") <= limit)
-    least = fitting.agg(F.min("uses")).scalar()
-    return repeated.where(F.col("uses") >= least)
+    least = fitting.agg(F.min("uses")).first()[0]
+    return repeated.where(F.col("uses") >= F.lit(least))
 
 
 def _in_buckets(encoded: DataFrame, buckets: int) -> DataFrame:
@@ -223,7 +225,7 @@ def _in_buckets(encoded: DataFrame, buckets: int) -> DataFrame:
     in_order = F.array_sort(
         F.collect_list(F.struct("id", "words")), lambda a, b: (a["id"] - b["id"]).cast("int")
     )
-    return every.agg(in_order["words"])
+    return every.agg(in_order["words"].alias("buckets"))
 
 
 def _bucket(word: Column, buckets: int) -> Column:
