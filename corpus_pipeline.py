@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids``, ``n_tokens`` and whether they decode to it."""
-    bpe, ids = queries.codec(), F.col("token_ids")
+    bpe, ids = queries.codec(inline_ranks=False), F.col("token_ids")
     return (
         bpe.encode(docs, shared_words=_SHARED_WORDS)
         .withColumn("n_tokens", F.size(ids).cast("long"))

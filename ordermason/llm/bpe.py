@@ -39,13 +39,18 @@ class BytePairCodec:
     """Encodes texts by the ``ranks`` of a trained byte-level vocabulary, and decodes them again.
 
     Each match of ``pattern`` is encoded on its own, and there are no special tokens. Which
-    characters are letters or numbers follows the Unicode version of the JVM.
+    characters are letters or numbers follows the Unicode version of the JVM. The ranks are a
+    literal in the plan. With ``inline_ranks=False`` a subquery gives the same constant, which is
+    slower to search but keeps the plans, and so the application's process, smaller.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, inline_ranks: bool = True
+    ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
         self._ranks = ranks
+        self._inline_ranks = inline_ranks
         self._size = max(ranks.values()) + 1
         self._pattern = f"(?U){pattern}"
 
@@ -85,11 +90,14 @@ class BytePairCodec:
         return F.arrow_udf(decoded, "binary")(token_ids)
 
     def _encode(self, docs: DataFrame, text: Column, limit: int) -> DataFrame:
-        fold = self._fold()
+        ranks, rank_map = spare_name(docs, "ranks"), self._rank_map(docs.sparkSession)
+        fold = self._fold(rank_map if self._inline_ranks else F.col(ranks))
+        as_column = {} if self._inline_ranks else {ranks: rank_map}
         # Counts only choose which words to share, so cutting at spaces first is exact enough.
         in_run = F.explode(self._words(F.concat(F.lit(" "), "run"))).alias("word")
         distinct = _most_frequent(_runs_between_spaces(docs, text).select(in_run, "uses"), limit)
-        frequent = stored(distinct.withColumn("ids", fold(F.col("word"))))
+        ids = fold(F.col("word")).alias("ids")
+        frequent = stored(distinct.withColumns(as_column).select("word", "uses", ids))
         shared = spare_name(docs, "shared_words")
         buckets = frequent.count() // _WORDS_PER_BUCKET + 1
 
@@ -100,18 +108,24 @@ class BytePairCodec:
         table = stored(_in_buckets(frequent, buckets))
         # A subquery may not be written inside a lambda. Used once, it is moved there by Spark.
         return (
-            docs.withColumn(shared, table.scalar())
+            docs.withColumns({shared: table.scalar(), **as_column})
             .withColumn("token_ids", F.flatten(F.transform(self._words(text), ids_of)))
-            .drop(shared)
+            .drop(shared, ranks)
         )
 
     def _words(self, text: Column) -> Column:
         return F.regexp_extract_all(text, F.lit(self._pattern), 0)
 
-    def _fold(self) -> Callable[[Column], Column]:
-        """A function from a word that is not empty to its token ids."""
-        buckets = _literal(_Merges.buckets(self._ranks, self._size), "array<map<string, long>>")
-        table = buckets.cast("array<map<int, long>>")
+    def _rank_map(self, spark: SparkSession) -> Column:
+        buckets = _Merges.buckets(self._ranks, self._size)
+        if self._inline_ranks:
+            return _literal(buckets, "array<map<string, long>>").cast("array<map<int, long>>")
+        entries = [list(bucket.items()) for bucket in buckets]
+        row = pa.table({"ranks": pa.array([entries], pa.list_(pa.map_(pa.int32(), pa.int64())))})
+        return stored(spark.createDataFrame(row)).scalar()
+
+    def _fold(self, table: Column) -> Callable[[Column], Column]:
+        """A function from a word that is not empty to its token ids, by a ``table`` of ranks."""
         byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
         def fold(word: Column) -> Column:

@@ -56,9 +56,10 @@ def source_mixer() -> SourceMixer:
     return SourceMixer(weights_in_turn(*SOURCE_WEIGHTS), budget=1.0, max_epochs=3)
 
 
-def codec(tokenizer_dir: str | None = None) -> BytePairCodec:
+def codec(tokenizer_dir: str | None = None, inline_ranks: bool = True) -> BytePairCodec:
     """The public byte-level vocabulary of 50,256 tokens."""
-    return BytePairCodec(read_ranks(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir)))
+    ranks = read_ranks(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return BytePairCodec(ranks, inline_ranks=inline_ranks)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

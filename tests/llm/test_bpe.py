@@ -20,14 +20,17 @@ def encoding_of(name: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
-def test_ids_equal_tiktoken_and_decode_to_the_text(spark, name):
+@pytest.mark.parametrize(
+    ("name", "inline"), [("byte_bpe_50k.tiktoken", False), ("byte_bpe_multi_50k.tiktoken", True)]
+)
+def test_ids_equal_tiktoken_and_decode_to_the_text(spark, name, inline):
     pieces = [*"aaeeo   ..--00\n\n\t\r\x00\x1c\x85\xa0\u2028\u3000\ufeff", "'s", "'LL", "th", "ing"]
     pieces += ["é", "e\u0301", "ß", "Ж", "漢", "한", "😀", "½", "٣", "<|endoftext|>"]
     random = Random(4)
     texts = ["".join(random.choices(pieces, k=random.randint(1, 40))) for _ in range(400)]
     texts += ["a" * 20_001, "ab" * 5000, " " * 3000 + "x", "=" * 777]
-    codec, expected = BytePairCodec(read_ranks(vocabulary_file(name))), encoding_of(name)
+    codec = BytePairCodec(read_ranks(vocabulary_file(name)), inline_ranks=inline)
+    expected = encoding_of(name)
 
     docs = with_clashes(frame(spark, ODD_DOCUMENTS + numbered(texts)))
     encoded = codec.encode(docs, shared_words=500)
