@@ -1,14 +1,17 @@
 """The main text of web pages, told from their host's template with a suffix array.
 
-Markup, and whatever it declares to be furniture, goes before the shuffle. The remaining words of
-a host's pages are then put end to end, and a suffix array finds the long runs that many different
-pages have in common. A block that such runs mostly cover is boilerplate. The unique runs stay.
+Markup, and whatever it declares to be furniture, goes first. The remaining words of a host's pages
+are then put end to end, and a suffix array finds the long runs that different pages have in common.
+A block that such runs mostly cover is boilerplate. The unique runs stay.
 
-A large host is dealt by hash into shards of bounded size, each a fair sample of its pages, and the
-limits are shares of a shard. So a template shows in every shard, and no task holds a whole host.
+A suffix array spans one shard of bounded size, so no task holds a whole host. The counts of every
+run are summed over all shards before anything is removed, so the shards never change a text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,15 @@ from ordermason.llm.columns import column
 from ordermason.llm.html_blocks import Block, content_blocks
 from ordermason.llm.scale import attach, stored
 from ordermason.llm.suffix_array import pages_sharing
-from ordermason.llm.texts import covered, per_text, text_of, window_hashes
+from ordermason.llm.texts import covered, per_text, sha256, text_of, window_hashes
 from ordermason.llm.urls import host_of
 
-_PARSED = "blocks array<struct<text: string, place: long>>, is_article boolean"
+_PARSED = "blocks array<struct<text: string, place: long>>, is_article boolean, bytes long"
+_COUNTS = "shard long, runs array<long>, pages array<long>"
+# Runs are dealt by their hash into slots, each with as many as this much text has.
+_SLOT_BYTES = 8 * 2**20
 
-Page = tuple[tuple[Block, ...], bool]
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -63,74 +69,157 @@ class MainTextExtractor:
         Ids may be null or repeat, and a repeated row gives a repeated result. Empty input gives
         empty output. Other columns are left out, whatever their names.
         """
-        rows = pages.select(
-            column(self.id_column).alias("id"),
-            column(self.url_column).cast("string").alias("url"),
-            text_of(self.html_column).alias("html"),
-        ).withColumn("host", host_of(F.col("url")))
-        shards = F.greatest(
-            F.count("*") / self.shard_pages, F.sum(F.octet_length("html")) / self.shard_bytes
+        url = column(self.url_column).cast("string")
+        rows = (
+            pages.select(
+                column(self.id_column).alias("id"),
+                url.alias("url"),
+                F.when(host_of(url) != "", F.xxhash64(host_of(url))).alias("host"),
+                per_text(_parse, _PARSED, text_of(self.html_column)).alias("page"),
+            )
+            .sortWithinPartitions("host")
+            .withColumn("row", F.monotonically_increasing_id())
         )
-        large_hosts = rows.groupBy("host").agg(F.ceil(shards).alias("shards")).where("shards > 1")
-        rows, large = attach(rows, F.col("host"), stored(large_hosts))
-        shard = F.pmod(F.xxhash64("id", "url", "html"), F.col(large)["shards"])
-        parsed = per_text(_parse, _PARSED, F.col("html"))
+        with_shard = StructType([*rows.schema]).add("shard", "long")
+        rows = stored(rows.mapInArrow(self._sharded, with_shard))
         result = StructType([*rows.select("id", "url").schema, StructField("text", StringType())])
 
-        def clean(group: pa.Table) -> pa.Table:
-            return group.select(["id", "url"]).append_column("text", self._texts(group))
+        def clean(shard: pa.Table, repeats: pa.Table) -> pa.Table:
+            return shard.select(["id", "url"]).append_column("text", self._texts(shard, repeats))
 
         return (
-            rows.select("id", "url", "host", shard.alias("shard"), parsed.alias("page"))
-            .groupBy("host", "shard")
+            rows.groupBy("shard")
+            .cogroup(self._repeats(rows).groupBy("shard"))
             .applyInArrow(clean, result)
             .withColumn("n_chars", F.length("text").cast("long"))
             .toDF(self.id_column, self.url_column, "text", "n_chars")
         )
 
-    def _texts(self, shard: pa.Table) -> pa.Array:
-        pages = [
-            (tuple(Block(**block) for block in page["blocks"]), page["is_article"])
-            for page in shard["page"].to_pylist()
-        ]
-        kept = {page: page[0] for page in pages if page[0]}
-        if len(kept) > 1 and shard["host"][0].as_py():
-            kept = dict(zip(kept, self._without_template(list(kept))))
-        texts = (" ".join(block.text for block in kept.get(page, ())) for page in pages)
+    def _sharded(self, batches: Batches) -> Batches:
+        """Cut successive pages into shards, each named after its first ``row``."""
+        shard, pages, size = None, 0, 0
+        for batch in batches:
+            shards, sizes = [], batch["page"].field("bytes").to_pylist()
+            for row, more in zip(batch["row"].to_pylist(), sizes):
+                if shard is None or pages >= self.shard_pages or size + more > self.shard_bytes:
+                    shard, pages, size = row, 0, 0
+                pages, size = pages + 1, size + more
+                shards.append(shard)
+            yield batch.append_column("shard", pa.array(shards, pa.int64()))
+
+    def _repeats(self, rows: DataFrame) -> DataFrame:
+        """Per ``shard``, its repeated ``runs`` and how many ``pages`` of their host hold each."""
+        slots = max(
+            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            (rows.agg(F.sum("page.bytes")).first()[0] or 0) // _SLOT_BYTES,
+        )
+
+        def count(batches: Batches) -> Batches:
+            pages = (row.as_py() for batch in batches for row in batch.to_struct_array())
+            for shard, members in groupby(pages, itemgetter("shard")):
+                runs, holders = self._counts(sorted(members, key=itemgetter("is_copy")))
+                counts = _grouped("slot", runs % slots, runs, holders)
+                yield counts.append_column("shard", pa.array(np.full(len(counts), shard)))
+
+        rows, copies = attach(rows, F.col("shard"), stored(_later_copies(rows)))
+        is_copy = F.array_contains(F.col(copies)["rows"], F.col("row")).eqNullSafe(True)
+        return stored(
+            rows.where("host IS NOT NULL AND page.bytes > 0")
+            .select("shard", "host", "page", is_copy.alias("is_copy"))
+            .mapInArrow(count, "slot long, runs array<long>, pages array<long>, shard long")
+            .groupBy("slot")
+            .applyInArrow(_summed, _COUNTS)
+        )
+
+    def _counts(self, shard: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """Every run in a shard, and how many pages hold it. Copies come last, and add nothing."""
+        streams, runs = [], []
+        for row in shard:
+            tokens, _ = self._tokens(row["page"])
+            runs.append(window_hashes(tokens, self.run_tokens) ^ row["host"])
+            if not row["is_copy"]:
+                streams.append((window_hashes(tokens, 1) ^ row["host"]) & (2**63 - 1))
+        sharing = pages_sharing(streams, self.run_tokens) if streams else []
+        holders = [counts[: len(found)] for counts, found in zip(sharing, runs)]
+        holders += map(np.zeros_like, runs[len(streams) :])
+        distinct, first = np.unique(np.concatenate(runs), return_index=True)
+        return distinct, np.concatenate(holders)[first]
+
+    def _texts(self, shard: pa.Table, repeats: pa.Table) -> pa.Array:
+        repeated, first = np.unique(_flat(repeats["runs"]), return_index=True)
+        totals, texts = _flat(repeats["pages"])[first], []
+        for host, page in zip(shard["host"].to_pylist(), shard["page"].to_pylist()):
+            blocks = page["blocks"]
+            if blocks and host is not None and len(repeated):
+                tokens, sizes = self._tokens(page)
+                runs = window_hashes(tokens, self.run_tokens) ^ host
+                found = np.searchsorted(repeated[:-1], runs)
+                sharing = np.where(repeated[found] == runs, totals[found], 1)
+                is_template = self._is_template(page, sizes, sharing)
+                blocks = [block for block, drop in zip(blocks, is_template) if not drop]
+            texts.append(" ".join(block["text"] for block in blocks))
         return pa.array(texts, pa.string())
 
-    def _without_template(self, pages: list[Page]) -> list[list[Block]]:
-        """The blocks that stay of each of the distinct ``pages`` of one shard."""
-        streams, sizes_of = zip(*map(self._tokens, pages))
-        results = []
-        for (blocks, is_article), sizes, sharing in zip(
-            pages, sizes_of, pages_sharing(streams, self.run_tokens)
-        ):
-            limit = self.in_article if is_article else self.elsewhere
-            starts = np.flatnonzero(sharing >= max(2, limit.pages, limit.share * len(pages)))
-            is_repeat = covered(starts, self.run_tokens, len(sharing))
-            repeats = np.add.reduceat(is_repeat, np.cumsum(sizes) - sizes, dtype=np.int64)
-            is_template = 2 * repeats > sizes
-            is_copy = is_article and 2 * sizes[is_template].sum() > sizes.sum()
-            results.append([b for b, drop in zip(blocks, is_template) if is_copy or not drop])
-        return results
-
-    def _tokens(self, page: Page) -> tuple[np.ndarray, np.ndarray]:
-        """The token stream of a page, and the number of tokens in each of its blocks.
+    def _is_template(self, page: dict, sizes: np.ndarray, sharing: np.ndarray) -> np.ndarray:
+        """Which blocks of a page go, given how many pages of the host hold each of its runs."""
+        host_pages, sharing = sharing[-1], sharing[: -self.run_tokens]
+        limit = self.in_article if page["is_article"] else self.elsewhere
+        starts = np.flatnonzero(sharing >= max(2, limit.pages, limit.share * host_pages))
+        is_repeat = covered(starts, self.run_tokens, sizes.sum())
+        is_template = 2 * np.add.reduceat(is_repeat, np.cumsum(sizes) - sizes, dtype=int) > sizes
+        is_copy = page["is_article"] and 2 * sizes[is_template].sum() > sizes.sum()
+        return is_template & (not is_copy)
+
+    def _tokens(self, page: dict) -> tuple[list[bytes], np.ndarray]:
+        """The tokens of a page, and the number of them in each of its blocks.
 
         Outside an article a short block is filled up with a token for its place in the markup, so
-        that a label which always stands in the same place is a long repeat too.
+        that a label which always stands in the same place is a long repeat too. Every page ends in
+        one run of empty tokens, whose count is thus the number of its host's pages.
         """
-        blocks, is_article = page
         tokens, sizes = [], []
-        for block in blocks:
-            words = block.text.encode().split()
-            if not is_article:
-                words += [b" %d" % block.place] * (self.run_tokens - len(words))
+        for block in page["blocks"]:
+            words = block["text"].encode().split()
+            if not page["is_article"]:
+                words += [b" %d" % block["place"]] * (self.run_tokens - len(words))
             tokens += words
             sizes.append(len(words))
-        return window_hashes(tokens, 1) & (2**63 - 1), np.array(sizes)
+        return tokens + [b""] * self.run_tokens, np.array(sizes)
+
+
+def _parse(html: bytes) -> tuple[list[Block], bool, int]:
+    blocks, is_article = content_blocks(html.decode(errors="replace"))
+    return blocks, is_article, sum(len(block.text.encode()) + 1 for block in blocks)
+
+
+def _later_copies(rows: DataFrame) -> DataFrame:
+    """Per ``shard``, its ``rows`` whose page equals an earlier one of the same host."""
+    digest = sha256(F.to_json(F.struct("host", "page")))
+    pages = stored(rows.select("shard", "row", F.unhex(digest).alias("digest")))
+    firsts = pages.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("equal"))
+    copied = stored(firsts.where("equal > 1"))
+    later = pages.join(copied, "digest").where(F.col("row") != F.col("first"))
+    return later.groupBy("shard").agg(F.collect_list("row").alias("rows"))
+
+
+def _summed(slot: pa.Table) -> pa.Table:
+    """Sum the counts of a slot's runs, and address each repeat to the shards that hold it."""
+    runs = _flat(slot["runs"])
+    shards = slot["shard"].to_numpy()[slot["runs"].combine_chunks().value_parent_indices()]
+    _, kinds = np.unique(runs, return_inverse=True)
+    totals = np.bincount(kinds, _flat(slot["pages"])).astype(np.int64)[kinds]
+    repeats = totals > 1
+    return pa.table(_grouped("shard", shards[repeats], runs[repeats], totals[repeats]))
+
+
+def _grouped(name: str, keys: np.ndarray, runs: np.ndarray, pages: np.ndarray) -> pa.RecordBatch:
+    """One row per key, with its runs and their counts as arrays, which are cheap to shuffle."""
+    order = np.argsort(keys)
+    distinct, starts = np.unique(keys[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(keys)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (runs, pages)]
+    return pa.record_batch([pa.array(distinct), *lists], [name, "runs", "pages"])
 
 
-def _parse(html: bytes) -> tuple[list[Block], bool]:
-    return content_blocks(html.decode(errors="replace"))
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()

@@ -81,6 +81,19 @@ def test_template_without_any_hint_goes_in_every_shard_but_quotes_and_copies_sta
     assert by_key(found, "page_id", "text") == {n: page[2] for n, page in enumerate(pages)}
 
 
+@pytest.mark.parametrize("shards", [{}, {"shard_pages": 1}, {"shard_bytes": 1500}])
+def test_size_of_shards_never_changes_a_text(spark, shards):
+    slogan = prose(901, 12)
+    pages = [("news", n, prose(n)) for n in range(12)]
+    pages += [("few", n % 4, f"{prose(n % 4)} {slogan}") for n in range(12)]
+    rows = [
+        (n, f"http://{host}.test/{n}", f"<article><p>{prose(seed)}<p>{slogan}</article>")
+        for n, (host, seed, _) in enumerate(pages)
+    ]
+    found = MainTextExtractor(**shards).extract(frame(spark, rows, PAGES))
+    assert by_key(found, "page_id", "text") == {n: page[2] for n, page in enumerate(pages)}
+
+
 def test_odd_rows(spark):
     url, nested = "http://a.test/", "<div><b>" * 20_000
     cases = [
