@@ -23,7 +23,7 @@ from ordermason.llm.columns import column
 from ordermason.llm.html_blocks import Block, content_blocks
 from ordermason.llm.scale import attach, stored
 from ordermason.llm.suffix_array import pages_sharing
-from ordermason.llm.texts import covered, per_text, sha256, text_of, window_hashes
+from ordermason.llm.texts import per_text, sha256, text_of, window_hashes
 from ordermason.llm.urls import host_of
 
 _PARSED = "blocks array<struct<text: string, place: long>>, is_article boolean, bytes long"
@@ -34,26 +34,19 @@ _SLOT_BYTES = 8 * 2**20
 Batches = Iterator[pa.RecordBatch]
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """A run is part of the template if at least so many ``pages``, and this ``share``, have it."""
-
-    pages: int
-    share: float
-
-
 @dataclass(frozen=True)
 class MainTextExtractor:
     """Extracts articles, without menus, notices, adverts, forms, scripts or reader comments.
 
-    Repeated runs count from ``run_tokens`` tokens. Articles quote and copy each other, so inside
-    a declared article it takes the stronger evidence ``in_article`` to remove one, and an article
-    that is mostly repeats is a copy and stays whole. Equal pages count as one, whatever their URL.
+    A run of ``run_tokens`` tokens is template once ``elsewhere`` pages of its host hold it, however
+    large the host. Articles quote each other, so inside a declared article it takes ``in_article``
+    pages. A page that is mostly repeats is a copy: it keeps its text, and loses only what twice as
+    many pages hold. Equal pages count as one, whatever their URL.
     """
 
     run_tokens: int = 8
-    elsewhere: Repeats = Repeats(pages=2, share=0.5)
-    in_article: Repeats = Repeats(pages=5, share=0.8)
+    elsewhere: int = 2
+    in_article: int = 5
     shard_pages: int = 256
     shard_bytes: int = 8 * 2**20
     id_column: str = "page_id"
@@ -163,12 +156,26 @@ class MainTextExtractor:
     def _is_template(self, page: dict, sizes: np.ndarray, sharing: np.ndarray) -> np.ndarray:
         """Which blocks of a page go, given how many pages of the host hold each of its runs."""
         host_pages, sharing = sharing[-1], sharing[: -self.run_tokens]
-        limit = self.in_article if page["is_article"] else self.elsewhere
-        starts = np.flatnonzero(sharing >= max(2, limit.pages, limit.share * host_pages))
-        is_repeat = covered(starts, self.run_tokens, sizes.sum())
-        is_template = 2 * np.add.reduceat(is_repeat, np.cumsum(sizes) - sizes, dtype=int) > sizes
-        is_copy = page["is_article"] and 2 * sizes[is_template].sum() > sizes.sum()
-        return is_template & (not is_copy)
+        if sharing.max(initial=1) < 2:
+            return np.zeros(len(sizes), bool)
+        words = [block["text"].count(" ") + 1 for block in page["blocks"]]
+        holders = self._holders(sharing, sizes, words)
+        tenth, half = np.quantile(np.repeat(holders, words), [0.1, 0.5], method="lower")
+        if page["is_article"]:
+            return holders >= max(self.in_article, 2 * half)
+        # Here a template may outweigh the text. It is still no copy if many pages hold it and a
+        # tenth of the words are far rarer, or if half of the host holds it.
+        beyond_copies = min(2 * half, max(self.in_article, 2 * tenth), host_pages / 2)
+        return holders >= max(2, self.elsewhere, beyond_copies)
+
+    def _holders(self, sharing: np.ndarray, sizes: np.ndarray, words: list[int]) -> np.ndarray:
+        """Per block, the most pages whose runs cover over half of its words. Filling is no word."""
+        by_token = np.ones(sizes.sum(), np.int64)
+        for shift in range(self.run_tokens):
+            window = by_token[shift : shift + len(sharing)]
+            np.maximum(window, sharing, out=window)
+        spans = zip(np.cumsum(sizes) - sizes, words)
+        return np.array([np.sort(by_token[at : at + n])[(n - 1) // 2] for at, n in spans])
 
     def _tokens(self, page: dict) -> tuple[list[bytes], np.ndarray]:
         """The tokens of a page, and the number of them in each of its blocks.

@@ -94,6 +94,20 @@ def test_size_of_shards_never_changes_a_text(spark, shards):
     assert by_key(found, "page_id", "text") == {n: page[2] for n, page in enumerate(pages)}
 
 
+def test_template_on_a_tenth_of_a_large_host_goes_but_copied_texts_stay(spark):
+    notice = prose(901, 20)
+    pages = [([prose(n)] + [notice] * (n % 10 == 0), prose(n)) for n in range(600)]
+    for text, copies in ((prose(902), 2), (prose(903), 9)):
+        pages += [([text, f"v{n}", notice], f"{text} v{n}") for n in range(copies)]
+    cases = [(tag, *page) for tag in ("article", "div") for page in pages]
+    rows = [
+        (n, f"http://{tag}.test/{n}", f"<{tag}><p>{'<p>'.join(blocks)}</{tag}>")
+        for n, (tag, blocks, _) in enumerate(cases)
+    ]
+    found = MainTextExtractor().extract(frame(spark, rows, PAGES))
+    assert by_key(found, "page_id", "text") == {n: case[2] for n, case in enumerate(cases)}
+
+
 def test_odd_rows(spark):
     url, nested = "http://a.test/", "<div><b>" * 20_000
     cases = [
