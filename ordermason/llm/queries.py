@@ -16,7 +16,7 @@ from ordermason.llm.mixing import SourceMixer, weights_in_turn
 from ordermason.llm.personal_data import BASE_KINDS, find_personal_data
 from ordermason.llm.scale import broadcast_if_small
 from ordermason.llm.stream_dedup import StreamingDeduplicator
-from ordermason.llm.texts import sha256
+from ordermason.llm.texts import sha256, text_of
 from ordermason.llm.toxicity import PositiveUnlabelledTrainer, ToxicityModel
 from ordermason.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from ordermason.llm.vocabularies import read_ranks, vocabulary_file
@@ -46,7 +46,10 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """Fit on the documents labelled toxic. Labels of 0 only help to estimate the toxic share."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~is_held_out() & F.col("toxic").isin(0, 1))
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    # The fit counts equal texts once, so the share has to as well.
+    hashes = docs.select("doc_id", F.xxhash64(text_of("text")).alias("hash"))
+    by_text = hashes.join(labels, "doc_id").groupBy("hash").agg(F.avg("toxic").alias("toxic"))
+    prior = by_text.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = broadcast_if_small(labels.where("toxic = 1").select("doc_id"))
     return PositiveUnlabelledTrainer().fit(docs.join(confirmed, "doc_id", "left_semi"), docs, prior)
 

@@ -6,8 +6,8 @@ the loss on unlabelled texts less that share of the loss on toxic ones. Training
 estimate at zero or above, as in Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator" (2017), which keeps the model from learning the confirmed examples by heart.
 
-Spark counts words and stems over the whole corpus and picks the *cues*, those that confirmed texts
-have far more often than chance. NumPy then fits their weights on a bounded sample.
+Spark counts words and stems over all distinct texts and picks the *cues*, those that confirmed
+texts have far more often than chance. NumPy then fits their weights on a bounded sample.
 """
 
 import math
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.llm.logistic import sigmoid
-from ordermason.llm.scale import bounded_sample, stored
+from ordermason.llm.scale import bounded_sample, broadcast_if_small, stored
 from ordermason.llm.texts import WordCache, per_text, text_of
 
 # A word counts as itself and as its first letters, which its inflected forms share.
@@ -87,18 +87,20 @@ class PositiveUnlabelledTrainer:
     ) -> ToxicityModel:
         """Learn from ``toxic`` texts and a corpus, of which the share ``prior`` is toxic.
 
-        The corpus may include the confirmed texts. Null texts count as empty. If there is nothing
-        to tell toxic texts by, as without examples, the model calls no text toxic.
+        Equal texts count once, in that share too. The corpus may include the confirmed texts. Null
+        texts count as empty. If there is nothing to tell toxic texts by, as without examples, the
+        model calls no text toxic.
         """
         if not 0 <= prior <= 1:
             raise ValueError("The prior is a share, from 0 to 1.")
-        corpus = unlabelled.select(text_of(text_column).alias("text"))
-        positives = stored(self._sample(toxic.select(text_of(text_column).alias("text"))))
+        text = text_of(text_column).alias("text")
+        corpus = _distinct(unlabelled.select(text))
+        positives = stored(toxic.select(text).distinct())
         cues = self._cues(positives, corpus)
         if not cues or not prior:
             return ToxicityModel([], np.zeros(0), _log_odds(min(prior, 0.25)))
         counter = _CueCounter(cues)
-        samples = [_Sample(rows, counter) for rows in (positives, self._sample(corpus))]
+        samples = [_Sample(self._sample(rows), counter) for rows in (positives, corpus)]
         *weights, bias = self._minimise_risk(*samples, prior)
         used = np.flatnonzero(weights)
         return ToxicityModel([cues[index] for index in used], np.array(weights)[used], bias)
@@ -174,6 +176,15 @@ class _Sample:
         return scores.mean(), np.append(by_cue, slopes.sum())
 
 
+def _distinct(texts: DataFrame) -> DataFrame:
+    """Each text once. Only those whose hash repeats are shuffled to be compared."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    repeated = broadcast_if_small(stored(repeated))
+    copied = stored(hashed.join(repeated, "hash", "left_semi").select("text").distinct())
+    return hashed.join(repeated, "hash", "left_anti").select("text").union(copied)
+
+
 def _texts_per_term(texts: DataFrame) -> DataFrame:
     """In how many ``texts`` each ``term`` occurs."""
 

@@ -58,6 +58,16 @@ def test_toxicity_is_learned_from_a_few_confirmed_texts_and_no_clean_one(spark):
     assert model.score(docs).where("score BETWEEN 0 AND 1").count() == len(clean + toxic)
 
 
+def test_toxic_text_in_a_third_of_the_rows_is_still_toxic(spark, tmp_path):
+    texts = [(insulting(n), 1) if n % 5 == 0 else (prose(n), 0) for n in range(1, 401)]
+    # This much-copied abuse is made up for the test.
+    texts += [(" ".join(INSULTS), 1)] * 200
+    labels = {doc_id: toxic for doc_id, (_, toxic) in enumerate(texts)}
+    add_file(tmp_path / "documents.parquet", numbered((text for text, _ in texts), first=0))
+    add_file(tmp_path / "labels.parquet", labels.items(), "doc_id long, toxic int")
+    assert by_key(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "predicted") == labels
+
+
 def test_toxicity_model_without_examples_calls_nothing_toxic(spark):
     nothing, docs = frame(spark, []), frame(spark, numbered([insulting(1)]))
     model = PositiveUnlabelledTrainer().fit(nothing, nothing, prior=0.9)
