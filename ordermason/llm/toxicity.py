@@ -7,7 +7,8 @@ estimate at zero or above, as in Kiryo et al., "Positive-Unlabeled Learning with
 Estimator" (2017), which keeps the model from learning the confirmed examples by heart.
 
 Spark counts words and stems over all distinct texts and picks the *cues*, those that confirmed
-texts have far more often than chance. NumPy then fits their weights on a bounded sample.
+texts have far more often than chance. NumPy then fits their weights on a bounded sample. The
+strongest cues have a weight each, and all others share a fixed number of weights by their hash.
 """
 
 import math
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ordermason.llm.logistic import sigmoid
 from ordermason.llm.scale import bounded_sample, broadcast_if_small, stored
@@ -32,15 +34,23 @@ _STEM_LENGTHS = (4, 6)
 # The least log-likelihood ratio against chance for a cue, and the most terms counted at a time.
 _LEAST_EVIDENCE = 4.5
 _TERMS_IN_MEMORY = 300_000
+# The weights that the further cues share, and the shape of the Bloom filter that remembers those.
+_SHARED_WEIGHTS = 1024
+_FILTER_BITS = 2**26
+_FILTER_PROBES = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model of the log-odds over ``log(1 + n)``, for the n uses of each cue in a text."""
+    """A linear model of the log-odds over ``log(1 + n)``, for the n uses of each cue in a text.
+
+    If there is a Bloom filter of ``further`` cues, their shared weights follow those of ``cues``.
+    """
 
     cues: Sequence[str]
     weights: np.ndarray
     bias: float
+    further: bytes = b""
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """``docs`` with a ``score`` from 0 to 1, which replaces a column of that name.
@@ -58,7 +68,7 @@ class ToxicityModel:
         return docs.where(self._score(text_column) < threshold)
 
     def _score(self, text_column: str) -> Column:
-        counter = _CueCounter(self.cues)
+        counter = _CueCounter(self.cues, self.further)
 
         def score(text: bytes) -> float:
             cues, values = counter.features(text)
@@ -72,7 +82,8 @@ class PositiveUnlabelledTrainer:
     """Fits a :class:`ToxicityModel`.
 
     The fit sees at most ``sample_size`` confirmed and as many unlabelled texts, each reduced to its
-    counts of at most ``max_cues`` cues. The penalties on a weight count missed examples.
+    counts of cues. Those beyond the strongest ``max_cues`` share weights. The penalties on a weight
+    count missed examples.
     """
 
     sample_size: int = 20_000
@@ -96,33 +107,37 @@ class PositiveUnlabelledTrainer:
         text = text_of(text_column).alias("text")
         corpus = _distinct(unlabelled.select(text))
         positives = stored(toxic.select(text).distinct())
-        cues = self._cues(positives, corpus)
-        if not cues or not prior:
+        cues, further = self._cues(positives, corpus)
+        if not (cues or further) or not prior:
             return ToxicityModel([], np.zeros(0), _log_odds(min(prior, 0.25)))
-        counter = _CueCounter(cues)
+        counter = _CueCounter(cues, further)
         samples = [_Sample(self._sample(rows), counter) for rows in (positives, corpus)]
-        *weights, bias = self._minimise_risk(*samples, prior)
-        used = np.flatnonzero(weights)
-        return ToxicityModel([cues[index] for index in used], np.array(weights)[used], bias)
+        own, shared, (bias,) = np.split(self._minimise_risk(*samples, prior), [len(cues), -1])
+        used = np.flatnonzero(own)
+        weights = np.append(own[used], shared)
+        return ToxicityModel([cues[index] for index in used], weights, bias, further)
 
     def _sample(self, texts: DataFrame) -> DataFrame:
         return bounded_sample(texts, self.sample_size)
 
-    def _cues(self, positives: DataFrame, corpus: DataFrame) -> list[str]:
-        """The terms whose excess in the confirmed texts is least likely to be chance."""
+    def _cues(self, positives: DataFrame, corpus: DataFrame) -> tuple[list[str], bytes]:
+        """The terms in excess in the confirmed texts: the surest, and a filter of all others."""
         share = positives.count() / max(corpus.count(), 1)
         seen, expected = F.col("seen"), share * F.greatest("seen", "texts")
         evidence = seen * F.log(seen / expected) - (seen - expected)
-        best = (
+        found = stored(
             _texts_per_term(positives)
             .toDF("term", "seen")
             .where(seen > 1)
             .join(_texts_per_term(corpus), "term", "left")
             .where((seen > 2 * expected) & (evidence >= _LEAST_EVIDENCE))
-            .orderBy(evidence.desc(), "term")
-            .limit(self.max_cues)
+            .select("term", evidence.alias("evidence"))
         )
-        return [row.term for row in best.select("term").collect()]
+        best = found.orderBy(F.desc("evidence"), "term").limit(self.max_cues).select("term")
+        cues = [row.term for row in best.collect()]
+        if found.count() == len(cues):
+            return cues, b""
+        return cues, _bloom_filter(found.join(best, "term", "left_anti"))
 
     def _minimise_risk(self, toxic: "_Sample", unlabelled: "_Sample", prior: float) -> np.ndarray:
         """The weights, then the bias, by Adam steps on the non-negative risk with sigmoid loss."""
@@ -142,12 +157,20 @@ class PositiveUnlabelledTrainer:
 
 
 class _CueCounter:
-    def __init__(self, cues: Sequence[str]):
-        self.width = len(cues)
+    def __init__(self, cues: Sequence[str], further: bytes):
+        self.width = len(cues) + (_SHARED_WEIGHTS if further else 0)
         places = {cue: place for place, cue in enumerate(cues)}
-        self._cues_in = WordCache(
-            lambda word: tuple(places[term] for term in _terms(word) if term in places)
-        )
+
+        def places_of(word: str) -> Iterator[int]:
+            for term in _terms(word):
+                if term in places:
+                    yield places[term]
+                elif further:
+                    bits = _filter_bits(term.encode())
+                    if all(further[bit // 8] >> bit % 8 & 1 for bit in bits):
+                        yield len(places) + bits[0] % _SHARED_WEIGHTS
+
+        self._cues_in = WordCache(lambda word: tuple(places_of(word)))
 
     def features(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The places of the cues that ``text`` has, and a value for each."""
@@ -176,6 +199,20 @@ class _Sample:
         return scores.mean(), np.append(by_cue, slopes.sum())
 
 
+def _filter_bits(term: bytes) -> list[int]:
+    return [xxh3_64_intdigest(term, probe) % _FILTER_BITS for probe in range(_FILTER_PROBES)]
+
+
+def _bloom_filter(terms: DataFrame) -> bytes:
+    """A fixed number of bits that know every ``term``, and seldom take another for one."""
+    bits = terms.select(F.explode(per_text(_filter_bits, "array<int>", F.col("term"))).alias("bit"))
+    mask = F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("mask")
+    filled = bits.groupBy(F.shiftright("bit", 6).alias("place")).agg(mask).toArrow()
+    masks = np.zeros(_FILTER_BITS // 64, "<i8")
+    masks[filled["place"].to_numpy()] = filled["mask"].to_numpy()
+    return masks.tobytes()
+
+
 def _distinct(texts: DataFrame) -> DataFrame:
     """Each text once. Only those whose hash repeats are shuffled to be compared."""
     hashed = texts.withColumn("hash", F.xxhash64("text"))

@@ -68,6 +68,17 @@ def test_toxic_text_in_a_third_of_the_rows_is_still_toxic(spark, tmp_path):
     assert by_key(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "predicted") == labels
 
 
+def test_cues_beyond_those_with_a_weight_of_their_own_still_count(spark):
+    unlabelled = numbered(insulting(n) if n % 5 == 0 else prose(n) for n in range(1, 401))
+    confirmed = frame(spark, numbered(map(insulting, range(5, 150, 5))))
+    model = PositiveUnlabelledTrainer(max_cues=3).fit(confirmed, frame(spark, unlabelled), 0.2)
+
+    clean = numbered(map(prose, range(1000, 1050)))
+    toxic = numbered((f"{prose(1000)} {insult} {insult}" for insult in INSULTS), first=500)
+    assert len(model.cues) <= 3
+    assert rows_of(model.drop_toxic(frame(spark, clean + toxic))) == rows_of(frame(spark, clean))
+
+
 def test_toxicity_model_without_examples_calls_nothing_toxic(spark):
     nothing, docs = frame(spark, []), frame(spark, numbered([insulting(1)]))
     model = PositiveUnlabelledTrainer().fit(nothing, nothing, prior=0.9)
