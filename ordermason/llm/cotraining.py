@@ -47,15 +47,14 @@ _LONGEST_WORD_LENGTH = 16
 class CoTrainedQuality:
     """Scores documents by the chance that they are of good quality.
 
-    At most ``sample_size`` labelled documents are fitted on. In each of the ``exchanges``, each
-    view gives the other at most ``lessons`` documents to whose class it gives a chance of
+    At most ``sample_size`` labelled documents are fitted on. Each view gives the other up to as
+    many again, split evenly over the ``exchanges``: documents to whose class it gives a chance of
     ``confidence`` or more. ``categories`` and ``numbers`` name the columns of the metadata view.
     """
 
     categories: Sequence[str] = ("lang", "source")
     numbers: Sequence[str] = ("n_chars",)
     exchanges: int = 3
-    lessons: int = 500
     confidence: float = 0.97
     sample_size: int = 20_000
     penalty: float = 3.0
@@ -154,7 +153,7 @@ class CoTrainedQuality:
             F.lit(draw).alias("draw"), "id", student, chance.alias("chance")
         ).where(F.abs(F.col("chance") - 0.5) >= self.confidence - 0.5)
         labelled = sure.withColumn("label", F.round("chance")).drop("chance")
-        return bounded_sample(labelled, self.lessons).toArrow()
+        return bounded_sample(labelled, self.sample_size // self.exchanges).toArrow()
 
 
 class _Learner:

@@ -121,6 +121,16 @@ def test_metadata_view_teaches_the_content_view_a_kind_of_junk_that_has_no_label
     assert content_score(exchanges=0) > 0.5 > content_score(exchanges=1)
 
 
+def test_number_of_lessons_follows_the_sample_size(spark):
+    kinds = [(str.upper, "farm"), (str.lower, "library")]
+    rows = [document(n, kinds[n % 2][0](prose(n)), source=kinds[n % 2][1]) for n in range(2400)]
+    labels = frame(spark, [(n, n % 2) for n in range(200)], LABELS)
+    with patch.object(cotraining._Learner, "learn") as learn:
+        CoTrainedQuality(exchanges=1, sample_size=1500).score(frame(spark, rows), labels)
+
+    assert [1300 < len(call.args[1]) <= 1500 for call in learn.call_args_list] == [True, True]
+
+
 def test_quality_of_odd_rows_with_odd_labels(spark):
     labels = frame(spark, [(4, 1), (4, 1), (1, 0), (6, 0), (6, 1), (None, 1), (8, None)], LABELS)
     docs = with_clashes(frame(spark, ODD_DOCUMENTS))
