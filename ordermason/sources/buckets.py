@@ -1,12 +1,12 @@
 """Tables that are looked up by key, such as the state of a stream."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermason.sources import files
+from ordermason.sources import files, parquet_files
 from ordermason.sources.tables import Table
 
 LEAST_BUCKETS = 32
@@ -32,12 +32,15 @@ class BucketedTable(Table):
 
     def _rows(self, state: dict, matching: DataFrame | None = None) -> DataFrame:
         if matching is not None:
-            buckets = matching.select(self._bucket.cast("string")).distinct().collect()
+            buckets = matching.select(self._bucket).distinct().collect()
             state = {**state, "only_buckets": {bucket for (bucket,) in buckets}}
         return super()._rows(state, matching)
 
     def _scan(self, state: dict, folders: Sequence[str]) -> DataFrame:
-        paths = [path for folder in folders for path in files.matching(self.spark, f"{folder}/*=*")]
+        schema = self._file_schema(state).add("_bucket", "long")
+        # Spark finds partitions under one root at a time.
+        scans = [parquet_files.read(self.spark, [folder], schema) for folder in folders]
+        rows = reduce(DataFrame.union, scans)
         if "only_buckets" in state:
-            paths = [path for path in paths if path.rpartition("=")[2] in state["only_buckets"]]
-        return super()._scan(state, paths)
+            rows = rows.where(F.col("_bucket").isin(state["only_buckets"]))
+        return rows.drop("_bucket")

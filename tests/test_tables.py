@@ -1,5 +1,6 @@
 """Stored tables: upserts, repeated batches, stopped writes, and what the catalog shows."""
 
+import re
 from random import Random
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermason.functions.frames import literal_rows
 from ordermason.sources import files, tables
+from ordermason.sources.buckets import BucketedTable
 from ordermason.sources.journal import Journal
 from ordermason.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, rows_of, stopping_at
@@ -112,3 +114,14 @@ def test_environment_is_dev_unless_prod_is_asked_for(spark, tmp_path):
     assert Warehouse.for_environment(spark, str(tmp_path), "PROD").name("raw", "x") == "prod_raw.x"
     with pytest.raises(ValueError, match="Unknown environment"):
         Warehouse.for_environment(spark, str(tmp_path), "test")
+
+
+def test_lookup_by_key_is_pruned_by_a_partition_filter(spark, tmp_path, frame, capsys):
+    state = BucketedTable(spark, str(tmp_path / "state"), key=["id"])
+    state.replace(frame((0, "none")).limit(0))
+    state.upsert(frame((1, "old"), (2, "other")))
+    state.upsert(frame((1, "new")))
+    found = state.read(matching=frame((1, "any")).select("id"))
+    assert_same_rows(found.collect(), [(1, "new")])
+    found.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*_bucket", capsys.readouterr().out)
