@@ -6,34 +6,55 @@ A block that such runs mostly cover is boilerplate. The unique runs stay.
 
 A suffix array spans one shard of bounded size, so no task holds a whole host. The counts of every
 run are summed over all shards before anything is removed, so the shards never change a text.
+
+To spare the disks, a shard is stored and shuffled as one compressed value, and the hashes of the
+runs, which outweigh the text, are summed in several passes that each free their shuffle files.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ordermason.functions.frames import union_all
 from ordermason.llm.columns import column
 from ordermason.llm.html_blocks import Block, content_blocks
-from ordermason.llm.scale import attach, stored
+from ordermason.llm.scale import attach, settings, stored
 from ordermason.llm.suffix_array import pages_sharing
-from ordermason.llm.texts import per_text, sha256, text_of, window_hashes
+from ordermason.llm.texts import combined_hashes, per_text, sha256, text_of, window_hashes
 from ordermason.llm.urls import host_of
 
 _PARSED = "blocks array<struct<text: string, place: long>>, is_article boolean, bytes long"
+_SHARDS = "shard long, bytes long, digests array<binary>, content binary, holders binary"
+_SLOTS = "slot long, runs array<long>, pages array<long>, shard long"
 _COUNTS = "shard long, runs array<long>, pages array<long>"
 # Runs are dealt by their hash into slots, each with as many as this much text has.
 _SLOT_BYTES = 8 * 2**20
+_PASSES = 3
+# A shard is a large value, so Parquet must look at the size of a row group after every row.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
+# Odd numbers with well mixed bits, and the masks of the lowest 0 to 8 bytes of a number.
+_MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Hashed(NamedTuple):
+    """The hashes of a page's tokens and runs, and the number of tokens in each of its blocks."""
+
+    tokens: np.ndarray
+    runs: np.ndarray
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class MainTextExtractor:
     """Extracts articles, without menus, notices, adverts, forms, scripts or reader comments.
@@ -72,80 +93,103 @@ class MainTextExtractor:
             )
             .sortWithinPartitions("host")
             .withColumn("row", F.monotonically_increasing_id())
+            .withColumn("digest", F.unhex(sha256(F.to_json(F.struct("host", "page")))))
         )
-        with_shard = StructType([*rows.schema]).add("shard", "long")
-        rows = stored(rows.mapInArrow(self._sharded, with_shard))
+        with settings(pages.sparkSession, _SMALL_ROW_GROUPS):
+            shards = stored(rows.mapInArrow(self._packed_shards, _SHARDS))
         result = StructType([*rows.select("id", "url").schema, StructField("text", StringType())])
 
-        def clean(shard: pa.Table, repeats: pa.Table) -> pa.Table:
+        def clean(packed: pa.Table, repeats: pa.Table) -> pa.Table:
+            shard = _unpack(packed["content"][0].as_py())
             return shard.select(["id", "url"]).append_column("text", self._texts(shard, repeats))
 
         return (
-            rows.groupBy("shard")
-            .cogroup(self._repeats(rows).groupBy("shard"))
+            shards.select("shard", "content")
+            .groupBy("shard")
+            .cogroup(self._repeats(shards).groupBy("shard"))
             .applyInArrow(clean, result)
             .withColumn("n_chars", F.length("text").cast("long"))
             .toDF(self.id_column, self.url_column, "text", "n_chars")
         )
 
-    def _sharded(self, batches: Batches) -> Batches:
-        """Cut successive pages into shards, each named after its first ``row``."""
-        shard, pages, size = None, 0, 0
+    def _sharded(self, batches: Batches) -> Iterator[pa.Table]:
+        """Cut successive pages into shards."""
+        held, pages, size = [], 0, 0
         for batch in batches:
-            shards, sizes = [], batch["page"].field("bytes").to_pylist()
-            for row, more in zip(batch["row"].to_pylist(), sizes):
-                if shard is None or pages >= self.shard_pages or size + more > self.shard_bytes:
-                    shard, pages, size = row, 0, 0
+            start = 0
+            for at, more in enumerate(batch["page"].field("bytes").to_pylist()):
+                if pages and (pages >= self.shard_pages or size + more > self.shard_bytes):
+                    yield pa.Table.from_batches([*held, batch[start:at]])
+                    held, start, pages, size = [], at, 0, 0
                 pages, size = pages + 1, size + more
-                shards.append(shard)
-            yield batch.append_column("shard", pa.array(shards, pa.int64()))
-
-    def _repeats(self, rows: DataFrame) -> DataFrame:
+            held.append(batch[start:])
+        if pages:
+            yield pa.Table.from_batches(held)
+
+    def _packed_shards(self, batches: Batches) -> Batches:
+        """One row per shard, which is named after its first ``row``."""
+        for shard in self._sharded(batches):
+            packed = {
+                "shard": shard["row"][0].as_py(),
+                "bytes": pc.sum(pc.struct_field(shard["page"], "bytes")).as_py(),
+                "digests": shard["digest"].to_pylist(),
+                "content": _pack(shard.drop_columns("digest")),
+                "holders": _pack(pa.table({"pages": self._counts(shard)})),
+            }
+            yield pa.RecordBatch.from_pylist([packed])
+
+    def _repeats(self, shards: DataFrame) -> DataFrame:
         """Per ``shard``, its repeated ``runs`` and how many ``pages`` of their host hold each."""
         slots = max(
-            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-            (rows.agg(F.sum("page.bytes")).first()[0] or 0) // _SLOT_BYTES,
+            int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PASSES,
+            (shards.agg(F.sum("bytes")).first()[0] or 0) // _SLOT_BYTES,
         )
 
-        def count(batches: Batches) -> Batches:
-            pages = (row.as_py() for batch in batches for row in batch.to_struct_array())
-            for shard, members in groupby(pages, itemgetter("shard")):
-                runs, holders = self._counts(sorted(members, key=itemgetter("is_copy")))
-                counts = _grouped("slot", runs % slots, runs, holders)
-                yield counts.append_column("shard", pa.array(np.full(len(counts), shard)))
-
-        rows, copies = attach(rows, F.col("shard"), stored(_later_copies(rows)))
-        is_copy = F.array_contains(F.col(copies)["rows"], F.col("row")).eqNullSafe(True)
-        return stored(
-            rows.where("host IS NOT NULL AND page.bytes > 0")
-            .select("shard", "host", "page", is_copy.alias("is_copy"))
-            .mapInArrow(count, "slot long, runs array<long>, pages array<long>, shard long")
-            .groupBy("slot")
-            .applyInArrow(_summed, _COUNTS)
+        def count(turn: int, batches: Batches) -> Batches:
+            for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+                runs, holders = self._counts_without_copies(shard)
+                due = np.flatnonzero(runs % slots % _PASSES == turn)
+                counts = _grouped("slot", runs[due] % slots, runs[due], holders[due])
+                yield counts.append_column("shard", pa.array(np.full(len(counts), shard["shard"])))
+
+        shards, copies = attach(shards, F.col("shard"), stored(_later_copies(shards)))
+        shards = shards.select("shard", "content", "holders", F.col(copies)["rows"].alias("copies"))
+        passes = [shards.mapInArrow(partial(count, turn), _SLOTS) for turn in range(_PASSES)]
+        return union_all(
+            stored(counts.groupBy("slot").applyInArrow(_summed, _COUNTS)) for counts in passes
         )
 
-    def _counts(self, shard: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """Every run in a shard, and how many pages hold it. Copies come last, and add nothing."""
-        streams, runs = [], []
-        for row in shard:
-            tokens, _ = self._tokens(row["page"])
-            runs.append(window_hashes(tokens, self.run_tokens) ^ row["host"])
-            if not row["is_copy"]:
-                streams.append((window_hashes(tokens, 1) ^ row["host"]) & (2**63 - 1))
-        sharing = pages_sharing(streams, self.run_tokens) if streams else []
-        holders = [counts[: len(found)] for counts, found in zip(sharing, runs)]
-        holders += map(np.zeros_like, runs[len(streams) :])
-        distinct, first = np.unique(np.concatenate(runs), return_index=True)
-        return distinct, np.concatenate(holders)[first]
+    def _counts(self, shard: pa.Table) -> np.ndarray:
+        """How many pages of a shard hold each of its distinct runs, in the order of the hashes."""
+        pages = self._hashed(shard).values()
+        if not pages:
+            return np.empty(0, np.int64)
+        sharing = pages_sharing([page.tokens & (2**63 - 1) for page in pages], self.run_tokens)
+        holders = [counts[: len(page.runs)] for counts, page in zip(sharing, pages)]
+        runs = np.concatenate([page.runs for page in pages])
+        order = np.argsort(runs)
+        return np.concatenate(holders)[order[_is_first(runs[order])]]
+
+    def _counts_without_copies(self, shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Every run in a packed shard, and how many pages other than its ``copies`` hold it."""
+        pages = self._hashed(_unpack(shard["content"]))
+        if not pages:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        runs = np.sort(np.concatenate([page.runs for page in pages.values()]))
+        runs, holders = runs[_is_first(runs)], _unpack(shard["holders"])["pages"].to_numpy().copy()
+        for row in pages.keys() & (shard["copies"] or ()):
+            # An index that is given twice is lowered once, as the page was counted once.
+            holders[np.searchsorted(runs, pages[row].runs)] -= 1
+        return runs, holders
 
     def _texts(self, shard: pa.Table, repeats: pa.Table) -> pa.Array:
         repeated, first = np.unique(_flat(repeats["runs"]), return_index=True)
         totals, texts = _flat(repeats["pages"])[first], []
-        for host, page in zip(shard["host"].to_pylist(), shard["page"].to_pylist()):
+        hashed = self._hashed(shard) if len(repeated) else {}
+        for row, page in zip(shard["row"].to_pylist(), shard["page"].to_pylist()):
             blocks = page["blocks"]
-            if blocks and host is not None and len(repeated):
-                tokens, sizes = self._tokens(page)
-                runs = window_hashes(tokens, self.run_tokens) ^ host
+            if row in hashed:
+                _, runs, sizes = hashed[row]
                 found = np.searchsorted(repeated[:-1], runs)
                 sharing = np.where(repeated[found] == runs, totals[found], 1)
                 is_template = self._is_template(page, sizes, sharing)
@@ -177,21 +221,37 @@ class MainTextExtractor:
         spans = zip(np.cumsum(sizes) - sizes, words)
         return np.array([np.sort(by_token[at : at + n])[(n - 1) // 2] for at, n in spans])
 
-    def _tokens(self, page: dict) -> tuple[list[bytes], np.ndarray]:
-        """The tokens of a page, and the number of them in each of its blocks.
+    def _hashed(self, shard: pa.Table) -> dict[int, _Hashed]:
+        """By ``row``, the pages that have a host and a text. Each host has hashes of its own.
 
         Outside an article a short block is filled up with a token for its place in the markup, so
         that a label which always stands in the same place is a long repeat too. Every page ends in
         one run of empty tokens, whose count is thus the number of its host's pages.
         """
-        tokens, sizes = [], []
-        for block in page["blocks"]:
-            words = block["text"].encode().split()
-            if not page["is_article"]:
-                words += [b" %d" % block["place"]] * (self.run_tokens - len(words))
-            tokens += words
-            sizes.append(len(words))
-        return tokens + [b""] * self.run_tokens, np.array(sizes)
+        shard = shard.filter(pc.is_valid(shard["host"]))
+        pages, width = shard["page"].combine_chunks(), self.run_tokens
+        blocks = pages.field("blocks").flatten()
+        if not len(blocks):
+            return {}
+        owners = pages.field("blocks").value_parent_indices().to_numpy()
+        tokens, words = _word_hashes(blocks.field("text"))
+        in_article = pages.field("is_article").to_numpy(zero_copy_only=False)[owners]
+        sizes = np.where(in_article, words, np.maximum(words, width))
+        short = np.flatnonzero(sizes > words)
+        places = window_hashes([b" %d" % at for at in blocks.field("place").to_numpy()[short]], 1)
+        missing = (sizes - words)[short]
+        tokens = np.insert(tokens, np.cumsum(words)[short].repeat(missing), places.repeat(missing))
+
+        lengths = np.bincount(owners, sizes, len(pages)).astype(np.int64)
+        tokens = np.insert(tokens, np.cumsum(lengths).repeat(width), window_hashes([b""], 1))
+        runs, starts = combined_hashes(tokens, width), np.cumsum(lengths + width) - lengths - width
+        by_page = np.split(sizes, np.searchsorted(owners, np.arange(1, len(pages))))
+        spans = zip(shard["row"].to_pylist(), shard["host"].to_pylist(), starts, lengths, by_page)
+        return {
+            row: _Hashed(tokens[at : at + n + width] ^ host, runs[at : at + n + 1] ^ host, own)
+            for row, host, at, n, own in spans
+            if n
+        }
 
 
 def _parse(html: bytes) -> tuple[list[Block], bool, int]:
@@ -199,10 +259,48 @@ def _parse(html: bytes) -> tuple[list[Block], bool, int]:
     return blocks, is_article, sum(len(block.text.encode()) + 1 for block in blocks)
 
 
-def _later_copies(rows: DataFrame) -> DataFrame:
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of some blocks, end to end, and the number of words in each block.
+
+    Words of up to 16 bytes are read as two numbers and mixed all at once, longer ones one by one.
+    """
+    data = " ".join(texts.to_pylist()).encode() + b" " + bytes(16)
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+    starts = np.append(0, ends[:-1] + 1)
+    lengths, numbers = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = lengths.astype(np.uint64) * _MIXERS[0]
+    for skip in (0, 8):
+        hashes ^= numbers[starts + skip] & _LOW_BYTES.take(lengths - skip, mode="clip")
+        for mixer in _MIXERS:
+            hashes *= mixer
+            hashes ^= hashes >> 32
+    long = np.flatnonzero(lengths > 16)
+    hashes = hashes.view(np.int64)
+    hashes[long] = window_hashes([data[at:end] for at, end in zip(starts[long], ends[long])], 1)
+    block_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+    return hashes, np.diff(np.searchsorted(ends, block_ends), prepend=0)
+
+
+def _is_first(ascending: np.ndarray) -> np.ndarray:
+    return np.append(True, ascending[1:] != ascending[:-1])
+
+
+def _pack(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def _later_copies(shards: DataFrame) -> DataFrame:
     """Per ``shard``, its ``rows`` whose page equals an earlier one of the same host."""
-    digest = sha256(F.to_json(F.struct("host", "page")))
-    pages = stored(rows.select("shard", "row", F.unhex(digest).alias("digest")))
+    pages = shards.select("shard", F.posexplode("digests").alias("at", "digest"))
+    pages = stored(pages.selectExpr("shard", "shard + at AS row", "digest"))
     firsts = pages.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("equal"))
     copied = stored(firsts.where("equal > 1"))
     later = pages.join(copied, "digest").where(F.col("row") != F.col("first"))

@@ -55,8 +55,12 @@ def per_text(function: Callable[[bytes], Any], returns: str, text: Column) -> Co
 
 def window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
     """A 64-bit hash of every run of ``width`` successive words, in order."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - width + 1, 0)
+    return combined_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), width)
+
+
+def combined_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """:func:`window_hashes` from the 64-bit hashes of the single words."""
+    hashes, count = hashes.view(np.uint64), max(len(hashes) - width + 1, 0)
     windows = hashes[:count]
     for shift in range(1, width):
         windows = windows * _WINDOW_MULTIPLIER + hashes[shift : shift + count]

@@ -4,16 +4,17 @@ import html
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordermason.llm import queries
 from ordermason.llm.html_blocks import content_blocks
-from ordermason.llm.main_text import MainTextExtractor
+from ordermason.llm.main_text import MainTextExtractor, _word_hashes
 from ordermason.llm.suffix_array import pages_sharing, suffix_array
 from tests.llm.support import LONG_TEXT, PAGES, frame, prose, read_rows, with_clashes
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, stages_of
 
 TOKENS = st.lists(st.integers(0, 2), min_size=1, max_size=40)
 QUICKLY = settings(deadline=None, database=None, derandomize=True)
@@ -51,6 +52,13 @@ def test_repeats_are_counted_once_per_page(streams, length):
         assert counts.tolist() == expected
 
 
+def test_words_share_a_hash_only_if_they_are_equal():
+    words = ["a" * length + last for length in range(20) for last in "ab\0é😀"]
+    hashes, counts = _word_hashes(pa.array([" ".join(words), *reversed(words)]))
+    assert counts.tolist() == [len(words)] + [1] * len(words)
+    assert hashes.tolist() == hashes.tolist()[::-1] and len(set(hashes)) == len(words)
+
+
 @pytest.mark.parametrize("page", MARKUP)
 def test_markup_decides_what_can_be_content(page):
     assert " ".join(block.text for block in content_blocks(page)[0]) == MARKUP[page]
@@ -108,6 +116,17 @@ def test_template_on_a_tenth_of_a_large_host_goes_but_copied_texts_stay(spark):
     assert by_key(found, "page_id", "text") == {n: case[2] for n, case in enumerate(cases)}
 
 
+def test_no_shuffle_holds_the_hashes_of_all_runs_or_the_uncompressed_texts(spark):
+    texts = {n: prose(n, 2000).replace(" ", "-and-so-forth ") for n in range(64)}
+    rows = [(n, f"http://a.test/{n}", f"<article>{text}</article>") for n, text in texts.items()]
+    pages, found = frame(spark, rows, PAGES), {}
+    stages = stages_of(
+        spark, lambda: found.update(by_key(MainTextExtractor().extract(pages), "page_id", "text"))
+    )
+    assert found == texts
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 8 * 2000 * len(texts)
+
+
 def test_odd_rows(spark):
     url, nested = "http://a.test/", "<div><b>" * 20_000
     cases = [
