@@ -10,6 +10,28 @@ from ordermason.functions.frames import union_all
 from ordermason.functions.numbers import or_zero
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+_TABLE = "LogicalRelation"
+_UNKNOWN_SIZE = 2**63 - 1
+# Compressed input grows some twentyfold in the hash tables and sort buffers of a task.
+INPUT_BYTES_PER_TASK = 8 * 2**20
+
+
+def partitions_for(rows: DataFrame, extra_bytes: int = 0) -> int:
+    """A number of shuffle partitions that grows with the input, so that a task's share does not.
+
+    Adaptive execution cannot exceed the session's number, and merges by compressed size.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, (input_bytes(rows) + extra_bytes) // INPUT_BYTES_PER_TASK)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows``, as far as Spark knows it without reading them."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    # The size of any other source, such as a cached join, can be a guess that is far too high.
+    tables = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == _TABLE]
+    sizes = [int(str(table.stats().sizeInBytes())) for table in tables]
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
 def lookup(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermason.functions.frames import union_all
 from ordermason.functions.numbers import MONEY_TOTAL, or_zero, total
+from ordermason.operators.keys import input_bytes, partitions_for
 
 WINDOW_DAYS = (30, 60, 90)
 
@@ -92,7 +93,7 @@ def history_over(contractors: DataFrame, orders: DataFrame, dates: Sequence[date
     turning_points = F.array_distinct(F.array(*turns))
     snapshots = F.when(day.isNotNull(), turning_points).otherwise(F.lit(list(dates)))
     history = (
-        _order_days(contractors, orders, through=dates[-1])
+        _order_days(contractors, orders, dates)
         .withColumns(turns)
         .withColumn("event_time", F.explode(snapshots))
         .where(F.col("event_time").isNotNull())
@@ -145,13 +146,14 @@ def _squared_gaps(days: Column) -> Column:
     return F.aggregate(gaps, zero, lambda so_far, gap: so_far + or_zero(gap.cast("bigint") * gap))
 
 
-def _order_days(contractors: DataFrame, orders: DataFrame, through: date) -> DataFrame:
-    """One row per contractor and day with orders.
+def _order_days(contractors: DataFrame, orders: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """One row per contractor and day with orders, up to the last of ``dates``.
 
-    Every contractor also has a row without a day, which gives it a place in every snapshot.
+    Every contractor also has a row without a day, which gives it a place in every snapshot. The
+    partitions are small enough for a task to hold all snapshots of its contractors.
     """
     daily = (
-        orders.where(F.col("created_date") <= through)
+        orders.where(F.col("created_date") <= dates[-1])
         .groupBy("contractor_id", F.col("created_date").alias("day"))
         .agg(
             F.count("*").alias("placed"),
@@ -165,4 +167,5 @@ def _order_days(contractors: DataFrame, orders: DataFrame, through: date) -> Dat
     last_bought = F.max("bought_on").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.datediff("bought_on", last_bought).cast("bigint")
     days = union_all([daily, contractors.select("contractor_id")])
-    return days.withColumn("squared_gap", gap * gap)
+    partitions = partitions_for(orders, extra_bytes=input_bytes(contractors) * len(dates))
+    return days.repartition(partitions, "contractor_id").withColumn("squared_gap", gap * gap)

@@ -6,6 +6,8 @@ from statistics import mean, stdev
 import pytest
 from pyspark.sql import functions as F
 
+from ordermason.functions.dates import weekly_dates
+from ordermason.operators import keys
 from ordermason.operators.features import churn_features
 from ordermason.operators.labels import churn_labels
 from ordermason.plans.features import (
@@ -68,6 +70,19 @@ def test_backfill_equals_what_each_day_gave_before_later_orders_were_known(spark
         assert_same_rows([row for row in backfill if row.event_time == day], then.collect())
 
 
+def test_longer_backfill_takes_more_tasks_instead_of_larger_ones(deliver, monkeypatch):
+    monkeypatch.setattr(keys, "INPUT_BYTES_PER_TASK", 4096, raising=False)
+    inputs = deliver(raw_contractors=[contractor(f"C{n}") for n in range(1000)])
+
+    def largest_task(weeks: int) -> int:
+        rows = features_on(inputs, *weekly_dates(TODAY, weeks))
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 1000 * weeks
+        return max(sizes)
+
+    assert largest_task(20) < 2 * largest_task(5)
+
+
 def test_label_covers_ninety_days_after_the_snapshot_and_waits_for_them(deliver):
     ages = {"same_day": 100, "last_day": 10, "too_late": 9}
     inputs = deliver(
