@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermason.functions.frames import union_all, union_labelled
-from ordermason.operators.keys import lookup
+from ordermason.functions.numbers import or_zero
+from ordermason.operators.keys import lookup, partitions_for
 
 
 @dataclass(frozen=True)
@@ -76,11 +77,24 @@ def failing_rows(rows: DataFrame, conditions: Mapping[str, Column], name: str) -
 
 
 def repeated_keys(rows: DataFrame, column: str) -> DataFrame:
-    """The values of ``column`` that occur in more than one row, with their ``row_count``."""
+    """The values of ``column`` that occur in more than one row, with their ``row_count``.
+
+    Nearly every row has a value of its own, so the number of tasks follows the size of the input.
+    Values are first counted per input partition, which keeps a hot one from meeting in one task.
+    """
+    values = rows.where(F.col(column).isNotNull()).select(
+        F.col(column).cast("string").alias("key_value")
+    )
+    partitions = partitions_for(values)
     return (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("key_value"))
-        .agg(F.count("*").alias("row_count"))
+        values.withColumn("_origin", F.spark_partition_id())
+        .repartition(partitions, "key_value", "_origin")
+        .groupBy("key_value", "_origin")
+        .count()
+        .drop("_origin")
+        .repartition(partitions, "key_value")
+        .groupBy("key_value")
+        .agg(or_zero(F.sum("count")).alias("row_count"))
         .where(F.col("row_count") > 1)
         .select(F.lit(column).alias("column_name"), "key_value", "row_count")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermason.functions.dates import end_of_day
 from ordermason.functions.frames import literal_rows, union_all
+from ordermason.operators import keys
 from ordermason.operators.constraints import Constraints, DeclaredChecks, key_conflicts
 from ordermason.operators.quality import error_suite
 from ordermason.plans.facts import fact_table
@@ -159,3 +160,18 @@ def test_load_gap_is_a_pause_of_more_than_a_day(ask):
         48: ("warn", 2),
         48.5: ("error", 1),
     }
+
+
+def test_more_keys_are_counted_by_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "INPUT_BYTES_PER_TASK", 8192, raising=False)
+
+    def largest_task(count: int) -> int:
+        folder = str(tmp_path / str(count))
+        twice = spark.range(2 * count, numPartitions=2).selectExpr("md5(string(id DIV 2)) AS code")
+        twice.write.parquet(folder)
+        checks = DeclaredChecks({"t": spark.read.parquet(folder)}, {"t": Constraints("code")})
+        tasks = checks.unique().groupBy(F.spark_partition_id(), "row_count").count().collect()
+        assert sum(size for _, copies, size in tasks if copies == 2) == count
+        return max(size for *_, size in tasks)
+
+    assert largest_task(8000) < 2 * largest_task(2000)
