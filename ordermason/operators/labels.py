@@ -84,14 +84,13 @@ def training_set(
     distinct pair is worked out once, so a contractor's timeline has at most two rows a day.
     """
     pairs = requests.select(*_REQUEST_KEY).dropna().distinct()
-    known = point_in_time_join(pairs, history)
-    examples = _with_next_purchase(known, orders, observed_through)
     came_back = F.datediff("next_purchase", "label_date") <= horizon
-    labelled = examples.select(
-        *known.columns, _churned(came_back, "label_date", observed_through, horizon)
+    # Labels come first, so that the many purchase days are sorted among narrow rows.
+    labelled = _with_next_purchase(pairs, orders, observed_through).select(
+        *_REQUEST_KEY, _churned(came_back, "label_date", observed_through, horizon)
     )
     features = history.drop("record_id", "write_id", "event_time").columns
-    return lookup(requests, labelled, _REQUEST_KEY).select(
+    return lookup(requests, point_in_time_join(labelled, history), _REQUEST_KEY).select(
         *requests.columns, "write_id", "event_time", *features, "churned"
     )
 

@@ -103,7 +103,7 @@ class FeatureStore:
             known = stored.where(F.col("snapshot").isin(earlier)).select(write.alias("_write"))
             typed = typed.join(known, write == F.col("_write"), "left_anti")
         partition = F.lit(f"imported-{len(earlier) + 1}")
-        self._table.write(typed.withColumn("snapshot", partition))
+        self._table.write(typed.withColumn("snapshot", partition), gather=False)
 
     def append(self, rows: DataFrame) -> None:
         """Add the days in ``rows``; a day that is added again is still there only once.
@@ -114,7 +114,8 @@ class FeatureStore:
         if deleted := ", ".join(name for name in self._table.schema().names if name not in allowed):
             raise ValueError(f"Stored features can be retired but not deleted: {deleted}.")
         typed = rows.select(*[_conform(*feature) for feature in self.features.items()])
-        self._table.write(typed.withColumn("snapshot", F.col("event_time").cast("string")))
+        partition = F.col("event_time").cast("string")
+        self._table.write(typed.withColumn("snapshot", partition), gather=False)
 
     def read(self) -> DataFrame:
         """All rows of the store: the declared features first, then the retired ones."""
@@ -142,7 +143,7 @@ def add_snapshot(warehouse: Warehouse, inputs: Inputs, snapshot: date) -> None:
 
     A day's drop is loaded the next day. Later loads are left out, so a rerun changes nothing.
     """
-    known = Inputs(inputs.spark, inputs.folder, loaded_before=midnight_after(snapshot, 1))
+    known = inputs.as_loaded_before(midnight_after(snapshot, 1))
     store = FeatureStore(warehouse)
     store.append(store_features(warehouse, known, snapshot))
     store.renew_serving_table()

@@ -68,7 +68,7 @@ def feature_store_evolve(
 
 def feature_store_cycle(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The requested training examples, from a store of the old history and six month ends."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, data_dir).with_orders_cleaned(), Warehouse.scratch(spark)
     features.FeatureStore(warehouse).import_history(inputs.table("feature_history"))
     for snapshot in month_ends(as_of, _SNAPSHOT_MONTHS):
         features.add_snapshot(warehouse, inputs, snapshot)

@@ -1,7 +1,9 @@
 """The input tables of the jobs, raw and staged."""
 
 from collections.abc import Sequence
+from copy import copy
 from datetime import date, datetime
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermason.operators import marts, staging
 from ordermason.operators.keys import lookup
 from ordermason.schemas import FEEDS, INPUT_SCHEMAS
-from ordermason.session import configure
+from ordermason.session import configure, materialize
 from ordermason.sources import batches, files
 
 
@@ -24,6 +26,22 @@ class Inputs:
         self.spark = configure(spark)
         self.folder = files.qualified(spark, str(folder))
         self.loaded_before = loaded_before
+        self._cleaned_orders: DataFrame | None = None
+
+    def as_loaded_before(self, moment: datetime | None) -> Self:
+        """These inputs with another ``loaded_before``."""
+        inputs = copy(self)
+        inputs.loaded_before = moment
+        return inputs
+
+    def with_orders_cleaned(self) -> Self:
+        """These inputs for a series of jobs: the orders delivered so far are parsed only once.
+
+        They are kept in scratch space, each file in the order in which features group them.
+        """
+        inputs, orders = copy(self), self.as_loaded_before(None).orders(keep=["loaded_at"])
+        inputs._cleaned_orders = materialize(orders.sortWithinPartitions("contractor_id"))
+        return inputs
 
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
@@ -62,6 +80,8 @@ class Inputs:
 
     def orders(self, keep: Sequence[str] = (), dated: bool = True) -> DataFrame:
         """The staged orders, with the raw columns in ``keep``; see :func:`staging.stg_orders`."""
+        if self._cleaned_orders is not None and dated and not keep:
+            return self._loaded(self._cleaned_orders).drop("loaded_at")
         return staging.stg_orders(self.table("raw_orders"), keep, dated)
 
     def items(self, keep: Sequence[str] = (), order_ids: DataFrame | None = None) -> DataFrame:
@@ -101,7 +121,9 @@ class Inputs:
     def _visible(self, table: str, rows: DataFrame) -> DataFrame:
         if not table.startswith("raw_"):
             return rows
-        rows = batches.without_withdrawn(rows, self.path(table))
+        return self._loaded(batches.without_withdrawn(rows, self.path(table)))
+
+    def _loaded(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("loaded_at") < self.loaded_before) if self.loaded_before else rows
 
 

@@ -10,18 +10,25 @@ from ordermason.functions.frames import quoted
 from ordermason.sources import files
 
 
-def append(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Add ``rows`` to ``folder``. Rows with a null partition value get a partition too."""
-    if partition_by:
+def append(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), gather: bool = True
+) -> None:
+    """Add ``rows`` to ``folder``. Rows with a null partition value get a partition too.
+
+    With ``gather=False`` every task writes its own rows, which suits rows of a single partition.
+    """
+    if partition_by and gather:
         # Rebalancing gathers each partition's rows into few files, yet splits a large partition.
         rows = rows.hint("rebalance", *partition_by)
     rows.write.parquet(folder, mode="append", partitionBy=list(partition_by), compression="snappy")
 
 
-def write_new_folder(rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> str:
+def write_new_folder(
+    rows: DataFrame, parent: str, partition_by: Sequence[str] = (), gather: bool = True
+) -> str:
     """Write ``rows`` to a new folder under ``parent`` and return that folder."""
     folder = files.new_subfolder(parent)
-    append(rows, folder, partition_by)
+    append(rows, folder, partition_by, gather)
     if partition_by and not files.matching(rows.sparkSession, f"{folder}/*=*", last=1):
         # A partitioned write of no rows leaves no file from which a reader could take the schema.
         append(rows.limit(0), folder)

@@ -39,15 +39,18 @@ class SnapshotTable:
             self.publish()
         return self.spark.table(self.name).select(*self.schema().names)
 
-    def write(self, rows: DataFrame) -> None:
-        """Store the snapshots found in ``rows``; refuses to change the type of a stored column."""
+    def write(self, rows: DataFrame, gather: bool = True) -> None:
+        """Store the snapshots found in ``rows``; refuses to change the type of a stored column.
+
+        See :func:`parquet_files.append` for ``gather``.
+        """
         previous = self._journal.latest()
         fields = {field.name: field for field in self.schema()}
         for field in rows.schema:
             if fields.setdefault(field.name, field).dataType != field.dataType:
                 raise ValueError(f"Column {field.name} of {self.name} cannot change its type.")
 
-        folder = parquet_files.write_new_folder(rows, self.folder, [self.snapshot_column])
+        folder = parquet_files.write_new_folder(rows, self.folder, [self.snapshot_column], gather)
         paths = files.matching(self.spark, f"{folder}/{self.snapshot_column}=*")
         written = {path.rpartition("=")[2]: path for path in paths}
         stored = previous.get("snapshots", {})
