@@ -156,14 +156,19 @@ def feed_conflicts(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def failure_counts(
-    models: Mapping[str, DataFrame], now: datetime, violations: DataFrame | None = None
+    models: Mapping[str, DataFrame],
+    now: datetime,
+    violations: DataFrame | None = None,
+    declared: DataFrame | None = None,
 ) -> DataFrame:
     """The ``check_name`` and number of ``failures`` of every data test that the six models fail.
 
-    ``violations`` are the rows of both suites, if the caller has them already.
+    ``violations`` are the rows of both suites, and ``declared`` the counts of the declared checks,
+    if the caller has them already.
     """
     if violations is None:
         fact, dim = models["fct_orders"], models["dim_contractors"]
         violations = error_suite(fact, dim, now).union(warning_suite(fact, now.date()))
-    declared = DeclaredChecks(models, MODEL_CONSTRAINTS).failure_counts()
+    if declared is None:
+        declared = DeclaredChecks(models, MODEL_CONSTRAINTS).failure_counts()
     return declared.union(violations.groupBy("test_name").count())

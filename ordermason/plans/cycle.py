@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermason.functions.dates import end_of_day
 from ordermason.functions.numbers import total_or_zero
 from ordermason.operators import quality, staging
+from ordermason.operators.constraints import DeclaredChecks
 from ordermason.operators.features import churn_features
 from ordermason.operators.marts import fact_as_orders
 from ordermason.plans.facts import IncrementalFact, working_fact_table
@@ -52,6 +55,11 @@ class WorkingModels(IncrementalFact):
 
         return side_by_side(self.inputs.spark, store, FEEDS)
 
+    def _staged_after(self, feed: str, run: int) -> DataFrame:
+        if later := range(run + 1, self._loads.last_run() + 1):
+            return batches.read(self.inputs.spark, self.staged_folder(feed), later)
+        return super()._staged_after(feed, run)
+
 
 class WarehouseCycle:
     """One run for ``as_of`` over the raw tables and order events, kept in ``runs/<run_id>``.
@@ -81,6 +89,7 @@ class WarehouseCycle:
         self.marts = CandidateMarts(warehouse, self.folder)
         self.errors = Table(self.spark, f"{self.folder}/fact_error_suite")
         self.warnings = Table(self.spark, f"{self.folder}/fact_warning_suite")
+        self.declared = Table(self.spark, f"{self.folder}/declared_failures")
         self.checks = Table(self.spark, f"{self.folder}/checks")
         self.features = Table(self.spark, f"{self.folder}/churn_features")
 
@@ -105,19 +114,22 @@ class WarehouseCycle:
         self.working.take_loads(self.cutoffs)
         self.marts.fact.adopt(self.working.table)
         contractors = staging.with_tenure(self.working.staged("contractors"), self.as_of)
-        self.marts.build_from_fact(contractors, self.as_of)
-        return {"orders_touched": self.working.touched_after(after_run).count()}
+        count = self.working.touched_after(after_run).count
+        build = partial(self.marts.build_from_fact, contractors, self.as_of)
+        return {"orders_touched": side_by_side(self.spark, call, [build, count])[count]}
 
     def test_models(self) -> dict[str, int]:
         """Run every data test, publish the findings in the ``quality`` zone, and count them."""
         now, marts = end_of_day(self.as_of), self.marts.read()
+        models = {f"stg_{feed}": self.working.staged(feed) for feed in FEEDS} | marts
         suites = {
+            self.declared: DeclaredChecks(models, quality.MODEL_CONSTRAINTS).failure_counts(),
             self.errors: quality.error_suite(marts["fct_orders"], marts["dim_contractors"], now),
             self.warnings: quality.warning_suite(marts["fct_orders"], self.as_of),
         }
         side_by_side(self.spark, lambda table: table.replace(suites[table]), suites)
-        models = {f"stg_{feed}": self.working.staged(feed) for feed in FEEDS} | marts
-        failures = run_checks(models, now, self.errors.read().union(self.warnings.read()))
+        violations = self.errors.read().union(self.warnings.read())
+        failures = run_checks(models, now, violations, self.declared.read())
         self.checks.replace(check_report(self.spark, failures, self.may_release(failures)))
         self.warehouse.table("quality", "fact_errors").adopt(self.errors)
         self.warehouse.table("quality", "fact_warnings").adopt(self.warnings)

@@ -122,7 +122,7 @@ class IncrementalFact:
 
     def touched_after(self, run: int) -> DataFrame:
         """The distinct ``order_id`` of the usable headers, lines and events of later runs."""
-        rows = [self._cleaned_after(feed, run) for feed in FACT_FEEDS] + [self._events_after(run)]
+        rows = [self._staged_after(feed, run) for feed in FACT_FEEDS] + [self._events_after(run)]
         return union_all(frame.select("order_id") for frame in rows).distinct()
 
     def rebuild(self, order_ids: DataFrame) -> None:
@@ -161,6 +161,10 @@ class IncrementalFact:
         """The cleaned rows of the newest ``run``, by feed."""
         return {feed: self._cleaned_after(feed, run - 1) for feed in FACT_FEEDS}
 
+    def _staged_after(self, feed: str, run: int) -> DataFrame:
+        """The cleaned rows of the later runs, once :meth:`_staged_in` has seen them."""
+        return self._cleaned_after(feed, run)
+
     def _cleaned_after(self, feed: str, run: int) -> DataFrame:
         raw = self._loads.taken_after(f"raw_{feed}", run)
         return staging.MODELS[feed].clean(raw, keep=["loaded_at"])

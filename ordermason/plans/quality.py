@@ -14,7 +14,7 @@ from ordermason.operators.freshness import source_freshness
 from ordermason.operators.quality import SEVERITIES, failure_counts, with_failed_checks
 from ordermason.plans.facts import FACT_LAYOUT, fact_table, rebuilt_fact
 from ordermason.plans.published import releasing
-from ordermason.session import materialize
+from ordermason.session import materialize, side_by_side
 from ordermason.sources import files
 from ordermason.sources.inputs import Inputs
 from ordermason.sources.tables import Table
@@ -43,10 +43,13 @@ class CandidateMarts:
         self.metrics = Table(warehouse.spark, f"{folder}/mart_contractor_metrics")
 
     def build_from_fact(self, contractors: DataFrame, as_of: date) -> None:
-        """Once the fact is stored, store the dimension from it and then the mart from both."""
+        """Once the fact is stored, store the dimension and the mart from it, side by side."""
         orders = marts.fact_as_orders(self.fact.read())
-        dim = self.dim.replace(marts.dim_contractors(contractors, orders, as_of))
-        self.metrics.replace(marts.contractor_metrics(dim, orders, as_of))
+        rows = {
+            self.dim: marts.dim_contractors(contractors, orders, as_of),
+            self.metrics: marts.contractor_metrics(contractors, orders, as_of),
+        }
+        side_by_side(self.warehouse.spark, lambda table: table.replace(rows[table]), rows)
 
     def read(self) -> dict[str, DataFrame]:
         """The built marts by name."""
@@ -65,11 +68,14 @@ class CandidateMarts:
 
 
 def run_checks(
-    models: Mapping[str, DataFrame], now: datetime, violations: DataFrame | None = None
+    models: Mapping[str, DataFrame],
+    now: datetime,
+    violations: DataFrame | None = None,
+    declared: DataFrame | None = None,
 ) -> dict[str, int]:
     """Run and log every data test of the six models, and return the failures of each."""
     # There is at most one row per check, whatever the size of the data.
-    found = dict(failure_counts(models, now, violations).collect())
+    found = dict(failure_counts(models, now, violations, declared).collect())
     failures = dict.fromkeys(SEVERITIES, 0) | found
     for name, count in failures.items():
         log.log(_LOG_LEVELS[_status(name, count)], "%s: %d failures", name, count)

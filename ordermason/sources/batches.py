@@ -24,6 +24,12 @@ def add(rows: DataFrame, folder: str, number: int, partition_by: Sequence[str] =
     return path
 
 
+def read(spark: SparkSession, folder: str, numbers: Sequence[int]) -> DataFrame:
+    """The rows of some unpartitioned batches, less those that were taken back."""
+    paths = [files.literal(f"{folder}/{BATCH_COLUMN}={number}") for number in numbers]
+    return without_withdrawn(spark.read.parquet(*paths, recursiveFileLookup=True), folder)
+
+
 def last_number(spark: SparkSession, folder: str) -> int:
     """The number of the newest batch; -1 if there is none."""
     paths = files.matching(spark, f"{folder}/{BATCH_COLUMN}=*")

@@ -20,6 +20,7 @@ from tests.support import (
     by_key,
     change,
     contractor,
+    executions_of,
     item,
     order,
     plan_of,
@@ -123,3 +124,16 @@ def test_unfinished_release_never_shows_in_a_report_but_a_merged_event_does(ware
     with stopping_at(Table, "adopt", call=2):
         publish_sound_marts(warehouse, inputs, now)
     assert spend_by_region() == {"west": 10}
+
+
+def test_each_load_is_parsed_once_and_a_run_without_news_touches_nothing(spark, warehouse, deliver):
+    touched = []
+
+    def build(tables: dict, after_run: int) -> None:
+        cycle = WarehouseCycle(warehouse, deliver(**tables), TODAY, run_id=str(after_run))
+        touched.append(cycle.build_models(after_run)["orders_touched"])
+
+    loads = [DAYS[TODAY], DAYS[date(2024, 7, 1)], {}]
+    jobs = executions_of(spark, lambda: [build(tables, run) for run, tables in enumerate(loads)])
+    assert touched == [3, 3, 0]
+    assert sum("raw_order_items.parquet" in job.physicalPlanDescription() for job in jobs) == 2
