@@ -30,9 +30,10 @@ _WORDS_PER_BUCKET = 3
 _PAIR_HASH_FACTOR = 1021
 # In a longer word, a step merges its pair everywhere, so that a long run takes few steps.
 _LONG_WORD_PARTS = 64
-# Work inside a task is done for this many rows at a time.
+# Work inside a task is done for this much at a time.
 _ROWS_DECODED = 256
-_ROWS_COUNTED = 5000
+_BYTES_COUNTED = 32 * 2**20
+_COUNTS_RETURNED = 50_000
 
 
 class BytePairCodec:
@@ -204,11 +205,20 @@ def _replace_pair(ids: Column, left: Column, right: Column, token: Column) -> Co
 def _runs_between_spaces(docs: DataFrame, text: Column) -> DataFrame:
     """Each ``run`` of text between two spaces, with its ``uses`` in some of the rows."""
 
+    def counted(runs: list[pa.Array]) -> list[pa.RecordBatch]:
+        counts = pa.chunked_array(runs).value_counts()
+        return pa.table(counts.flatten(), ["run", "uses"]).to_batches(_COUNTS_RETURNED)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for texts in _slices(batch[0], _ROWS_COUNTED):
-                counts = pc.split_pattern(texts, " ").flatten().value_counts()
-                yield pa.record_batch(counts.flatten(), ["run", "uses"])
+            held.append(pc.split_pattern(batch[0], " ").flatten())
+            size += held[-1].nbytes
+            if size >= _BYTES_COUNTED:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
+            yield from counted(held)
 
     ship_library(docs.sparkSession)
     return docs.select(text).mapInArrow(count, "run string, uses long")

@@ -226,10 +226,9 @@ def _texts_per_term(texts: DataFrame) -> DataFrame:
     """In how many ``texts`` each ``term`` occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms_of, counts = WordCache(_terms), Counter()
+        counts = Counter()
         for text in chain.from_iterable(batch[0] for batch in batches):
-            words = set(_words(text.as_py()))
-            counts.update(set(chain.from_iterable(map(terms_of.__getitem__, words))))
+            counts.update(set(_terms(*set(_words(text.as_py())))))
             if len(counts) >= _TERMS_IN_MEMORY:
                 yield pa.record_batch({"term": list(counts), "texts": list(counts.values())})
                 counts.clear()
@@ -245,8 +244,9 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").casefold())
 
 
-def _terms(word: str) -> tuple[str, ...]:
-    return word, *(f"{word[:length]}-" for length in _STEM_LENGTHS if len(word) > length)
+def _terms(*words: str) -> tuple[str, ...]:
+    stems = [f"{word[:size]}-" for size in _STEM_LENGTHS for word in words if len(word) > size]
+    return *words, *stems
 
 
 def _log_odds(share: float) -> float:

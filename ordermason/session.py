@@ -28,6 +28,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batches for Python are copied several times outside the heap, and the allocators of both
+    # processes keep that memory afterwards. By default a batch of long texts grows to 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # No event is too late for the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
