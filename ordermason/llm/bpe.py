@@ -10,6 +10,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +31,8 @@ _WORDS_PER_BUCKET = 3
 _PAIR_HASH_FACTOR = 1021
 # In a longer word, a step merges its pair everywhere, so that a long run takes few steps.
 _LONG_WORD_PARTS = 64
+_ID_BITS = 24
+_NO_RANK = 2**62
 # Work inside a task is done for this much at a time.
 _ROWS_DECODED = 256
 _BYTES_COUNTED = 32 * 2**20
@@ -173,23 +176,77 @@ class _Merges:
 
     def apply_all(self, ids: Column) -> Column:
         """Merge until no pair has a rank. A word cannot take more steps than it has bytes."""
-        return F.aggregate(ids, self._with_next_merge(ids), self._step, lambda word: word["ids"])
+
+        def finished(rest: Column) -> Column:
+            return F.when(_is_long(rest), rest).otherwise(self._one_by_one(rest))
+
+        shortened = F.aggregate(ids, self._with_next_merge(ids), self._merge_everywhere)["ids"]
+        return _let(F.when(_is_long(ids), shortened).otherwise(ids), finished)
+
+    def _rank(self, left: Column, right: Column) -> Column:
+        return self.table[(left * _PAIR_HASH_FACTOR + right) % self.size][left.cast("int")]
 
     def _with_next_merge(self, ids: Column) -> Column:
         def merge_at(left: Column, place: Column) -> Column:
-            bucket = (left * _PAIR_HASH_FACTOR + F.get(ids, place + 1)) % self.size
-            return self.table[bucket][left] + place
+            return self._rank(left, F.get(ids, place + 1)) + place
 
         return F.struct(ids.alias("ids"), F.array_min(F.transform(ids, merge_at)).alias("merge"))
 
-    def _step(self, word: Column, _: Column) -> Column:
+    def _merge_everywhere(self, word: Column, _: Column) -> Column:
         ids, merge = word["ids"], word["merge"]
         token, place = F.shiftright(merge, 32).cast("int"), merge.bitwiseAND(2**32 - 1).cast("int")
-        before, after = F.slice(ids, 1, place), F.slice(ids, place + 3, F.size(ids))
-        once = F.flatten(F.array(before, F.array(token), after))
-        everywhere = _replace_pair(ids, ids[place], ids[place + 1], token)
-        merged = F.when(F.size(ids) > _LONG_WORD_PARTS, everywhere).otherwise(once)
-        return F.when(merge.isNull(), word).otherwise(_let(merged, self._with_next_merge))
+        merged = _let(_replace_pair(ids, ids[place], ids[place + 1], token), self._with_next_merge)
+        return F.when(merge.isNotNull() & _is_long(ids), merged).otherwise(word)
+
+    def _one_by_one(self, ids: Column) -> Column:
+        """Merge a short word. Its parts keep their ranks, so a merge looks up only two new pairs.
+
+        A part is a long of three fields: the rank of the pair that it begins, its first place, and
+        its id. The word is led by a part that pairs with nothing, so every merge has one before it.
+        """
+
+        def part(own: Column, place: Column) -> Column:
+            placed = F.shiftleft(place, _ID_BITS).bitwiseOR(own)
+            return self._ranked(placed, own, F.get(ids, place + 1))
+
+        def tokens(parts: Column) -> Column:
+            return F.transform(F.slice(parts, 2, _LONG_WORD_PARTS), lambda p: _id_of(p).cast("int"))
+
+        parts = _joined(F.array(F.lit(_NO_RANK + self.size)), F.transform(ids, part))
+        return F.aggregate(ids, parts, self._merge_least, tokens)
+
+    def _merge_least(self, parts: Column, _: Column) -> Column:
+        def merged(least: Column, before: Column) -> Column:
+            token, left = F.shiftright(least, 32), parts[before]
+            placed = least.bitwiseAND(2**32 - 2**_ID_BITS).bitwiseOR(token)
+            changed = F.array(
+                self._ranked(left.bitwiseAND(2**32 - 1), _id_of(left), token),
+                self._ranked(placed, token, _id_of(F.get(parts, before + 3))),
+            )
+            after = F.slice(parts, before + 4, _LONG_WORD_PARTS)
+            return _joined(F.slice(parts, 1, before), changed, after)
+
+        def step(least: Column) -> Column:
+            before = F.array_position(parts, least).cast("int") - 2
+            return F.when(least < _NO_RANK, _let(before, partial(merged, least))).otherwise(parts)
+
+        return _let(F.array_min(parts), step)
+
+    def _ranked(self, placed: Column, left: Column, right: Column) -> Column:
+        return F.coalesce(self._rank(left, right), F.lit(_NO_RANK)).bitwiseOR(placed)
+
+
+def _is_long(ids: Column) -> Column:
+    return F.size(ids) > _LONG_WORD_PARTS
+
+
+def _id_of(part: Column) -> Column:
+    return part.bitwiseAND(2**_ID_BITS - 1)
+
+
+def _joined(*arrays: Column) -> Column:
+    """The same as ``concat``, which is several times slower inside a lambda."""
+    return F.flatten(F.array(*arrays))
 
 
 def _replace_pair(ids: Column, left: Column, right: Column, token: Column) -> Column:
@@ -203,7 +260,7 @@ def _replace_pair(ids: Column, left: Column, right: Column, token: Column) -> Co
 
 
 def _runs_between_spaces(docs: DataFrame, text: Column) -> DataFrame:
-    """Each ``run`` of text between two spaces, with its ``uses`` in some of the rows."""
+    """Each ``run`` of text up to a space or line feed, with its ``uses`` in some of the rows."""
 
     def counted(runs: list[pa.Array]) -> list[pa.RecordBatch]:
         counts = pa.chunked_array(runs).value_counts()
@@ -212,7 +269,9 @@ def _runs_between_spaces(docs: DataFrame, text: Column) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            held.append(pc.split_pattern(batch[0], " ").flatten())
+            # Otherwise the last word of a line and the first of the next would be one rare run.
+            spaced = pc.replace_substring(batch[0], "\n", " \n")
+            held.append(pc.split_pattern(spaced, " ").flatten())
             size += held[-1].nbytes
             if size >= _BYTES_COUNTED:
                 yield from counted(held)
@@ -267,4 +326,4 @@ def _literal(value: list, data_type: str) -> Column:
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once; Spark shares no expressions inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, use)
