warehouse_daily_cycle: share results between the steps of a day

Symptom: Each day scanned the stored fact nine times and worked out the touched orders again just to count them.
Evidence: The dimension, the mart and the report each summed the fact. The error suite shuffled 43 MB a day to find repeated ids and unknown contractors that the declared tests also find. The first day's count read 4.1 million rows.
Fix: Steps hand on what they already know: totals per contractor, the values that fail declared tests, the touched ids and the schema of the cleaned rows. All 44 tests still cover every row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2563 -> 2556 s, shuffle 5.58 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 6.74 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 11892 -> 9548 s, shuffle 42.87 -> 32.26 GB, spill 6.37 -> 1.03 GB, read 46.97 -> 41.50 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1275 -> 885 MB; with hot keys, at 1 GB of input CPU 2649 -> 2334 s, shuffle 5.55 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 6.73 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -93,62 +93,91 @@ def activity_status(idle_days: Column) -> Column:
     )
 
 
-def order_activity(orders: DataFrame, as_of: date) -> DataFrame:
+def order_totals(orders: DataFrame, *more: Column) -> DataFrame:
+    """The counts, sums and dates of each contractor id's orders, and any ``more`` aggregates.
+
+    The dimension and the mart are both made from these. A job that builds both stores them and
+    passes them on as ``totals``, so that the orders are scanned and grouped once.
+    """
+    amount = F.when(F.col("is_completed"), F.col("total_amount"))
+    bought_on = F.when(F.col("is_completed"), F.col("created_date"))
+    return orders.groupBy("contractor_id").agg(
+        F.count("*").alias("total_orders"),
+        F.count_if("is_completed").alias("completed_orders"),
+        F.count_if("is_cancelled").alias("cancelled_orders"),
+        total(amount).alias("total_spend"),
+        F.min(amount).alias("min_order_amount"),
+        F.max(amount).alias("max_order_amount"),
+        F.min("created_date").alias("first_order_date"),
+        F.max("created_date").alias("last_order_date"),
+        F.count(bought_on).alias("dated_purchases"),
+        F.min(bought_on).alias("first_bought"),
+        F.max(bought_on).alias("last_bought"),
+        *more,
+    )
+
+
+def order_activity(orders: DataFrame, as_of: date, totals: DataFrame | None = None) -> DataFrame:
     """Per contractor with completed orders: their dates, number and spend, and the days since."""
-    return (
-        orders.where("is_completed")
-        .groupBy("contractor_id")
-        .agg(
-            F.min("created_date").alias("first_order_date"),
-            F.max("created_date").alias("last_order_date"),
-            F.count("*").alias("lifetime_order_count"),
-            total("total_amount").alias("lifetime_spend"),
-        )
-        .withColumn("days_since_last_order", days_until(as_of, "last_order_date"))
+    if totals is None:
+        totals = order_totals(orders.where("is_completed"))
+    return totals.where("completed_orders > 0").select(
+        "contractor_id",
+        F.col("first_bought").alias("first_order_date"),
+        F.col("last_bought").alias("last_order_date"),
+        F.col("completed_orders").alias("lifetime_order_count"),
+        F.col("total_spend").alias("lifetime_spend"),
+        days_until(as_of, "last_bought").alias("days_since_last_order"),
     )
 
 
-def dim_contractors(contractors: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+def dim_contractors(
+    contractors: DataFrame, orders: DataFrame, as_of: date, totals: DataFrame | None = None
+) -> DataFrame:
     """Every staged contractor row with its activity, churn-risk flag and status on ``as_of``.
 
     The activity columns are null, and the flag is set, for a contractor that never bought.
+    ``totals`` are the :func:`order_totals` of ``orders``, if the caller has them already.
     """
-    return _with_activity(contractors, order_activity(orders, as_of))
+    return _with_activity(contractors, order_activity(orders, as_of, totals))
 
 
-def order_summary(orders: DataFrame, as_of: date) -> DataFrame:
+def order_summary(orders: DataFrame, as_of: date, totals: DataFrame | None = None) -> DataFrame:
     """Volume, spend, cadence and cancellations of each contractor that has orders.
 
     Amounts, cadence and the days since cover completed orders, and the two dates cover any status.
     The gaps between successive orders add up to the span from the first to the last, so their mean
     needs no sorting.
     """
-    completed, cancelled = F.count_if("is_completed"), F.count_if("is_cancelled")
-    amount = F.when(F.col("is_completed"), F.col("total_amount"))
-    bought_on = F.when(F.col("is_completed"), F.col("created_date"))
-    span = F.datediff(F.max(bought_on), F.min(bought_on)).cast("bigint")
-    return orders.groupBy("contractor_id").agg(
-        F.count("*").alias("total_orders"),
-        completed.alias("completed_orders"),
-        cancelled.alias("cancelled_orders"),
-        total(amount).alias("total_spend"),
-        F.min(amount).alias("min_order_amount"),
-        F.max(amount).alias("max_order_amount"),
-        average_amount(total(amount), completed).alias("avg_order_value"),
-        rounded_ratio(span, F.count(bought_on) - 1, 1).alias("avg_days_between_orders"),
-        percentage(cancelled, F.count("*")).alias("cancellation_rate_pct"),
-        F.min("created_date").alias("first_order_date"),
-        F.max("created_date").alias("last_order_date"),
-        days_until(as_of, F.max(bought_on)).alias("days_since_last_order"),
+    if totals is None:
+        totals = order_totals(orders)
+    span = F.datediff("last_bought", "first_bought").cast("bigint")
+    return totals.select(
+        "contractor_id",
+        "total_orders",
+        "completed_orders",
+        "cancelled_orders",
+        "total_spend",
+        "min_order_amount",
+        "max_order_amount",
+        average_amount(F.col("total_spend"), F.col("completed_orders")).alias("avg_order_value"),
+        rounded_ratio(span, F.col("dated_purchases") - 1, 1).alias("avg_days_between_orders"),
+        percentage(F.col("cancelled_orders"), F.col("total_orders")).alias("cancellation_rate_pct"),
+        "first_order_date",
+        "last_order_date",
+        days_until(as_of, "last_bought").alias("days_since_last_order"),
     )
 
 
-def contractor_metrics(contractors: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+def contractor_metrics(
+    contractors: DataFrame, orders: DataFrame, as_of: date, totals: DataFrame | None = None
+) -> DataFrame:
     """The reporting table: every staged contractor or dimension row with its :func:`order_summary`.
 
-    Counts and spend are 0 without orders, while averages and rates stay null.
+    Counts and spend are 0 without orders, while averages and rates stay null. ``totals`` are the
+    :func:`order_totals` of ``orders``, if the caller has them already.
     """
-    summary = order_summary(orders, as_of)
+    summary = order_summary(orders, as_of, totals)
     additive = ("total_orders", "completed_orders", "cancelled_orders", "total_spend")
     return (
         _with_activity(contractors, summary)

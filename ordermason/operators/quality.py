@@ -17,6 +17,7 @@ from ordermason.domain import (
 from ordermason.functions.frames import union_all
 from ordermason.operators import staging
 from ordermason.operators.constraints import (
+    Check,
     Constraints,
     DeclaredChecks,
     declared_checks,
@@ -27,6 +28,7 @@ from ordermason.operators.constraints import (
 from ordermason.operators.keys import lookup
 from ordermason.operators.spikes import monthly_volume_spikes
 from ordermason.schemas import FEED_COLUMNS
+from ordermason.session import materialize
 
 _DELIVERED_FIELDS = {
     **FEED_COLUMNS,
@@ -95,29 +97,51 @@ def _row_errors(now: datetime) -> dict[str, Column]:
     return {name: F.expr(check.format(now=now)) for name, check in _ROW_ERRORS.items()}
 
 
-def _with_known_contractors(fact: DataFrame, contractors: DataFrame) -> DataFrame:
-    known = contractors.select("contractor_id").distinct().withColumn("_is_known", F.lit(True))
-    return lookup(fact, known, ["contractor_id"])
+def _is_fact_check(kind: str, column: str) -> Column:
+    return F.col("check_name") == Check(kind, "fct_orders", column).name
 
 
-def _repeated_orders(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
+def _with_known_contractors(
+    fact: DataFrame, contractors: DataFrame, failing: DataFrame | None = None
+) -> DataFrame:
+    if failing is None:
+        known = contractors.select("contractor_id").distinct().withColumn("_is_known", F.lit(True))
+        return lookup(fact, known, ["contractor_id"])
+    orphans = failing.where(_is_fact_check("relationships", "contractor_id"))
+    # Stored apart, these ids have a known size, so Spark shuffles the fact only if they are many.
+    unknown = materialize(orphans.selectExpr("value AS contractor_id", "true AS _is_unknown"))
+    is_known = F.when(F.col("contractor_id").isNotNull() & F.col("_is_unknown").isNull(), True)
+    return lookup(fact, unknown, ["contractor_id"]).withColumn("_is_known", is_known)
+
+
+def _repeated_orders(fact: DataFrame, failing: DataFrame | None = None) -> DataFrame:
+    if failing is None:
+        return fact.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
+    # The declared check of the key passes over nulls, but here they repeat like any other id.
+    repeated_null = _is_fact_check("not_null", "order_id") & (F.col("failures") > 1)
+    repeated = failing.where(_is_fact_check("unique", "order_id") | repeated_null)
+    return repeated.selectExpr("value AS order_id")
 
 
 def _violations(rows: DataFrame, key: str, test_name: Column) -> DataFrame:
     return rows.select(F.col(key).alias("failing_key"), test_name.alias("test_name"))
 
 
-def error_suite(fact: DataFrame, contractors: DataFrame, now: datetime) -> DataFrame:
+def error_suite(
+    fact: DataFrame, contractors: DataFrame, now: datetime, failing: DataFrame | None = None
+) -> DataFrame:
     """Every violation of the ten blocking checks, as the order's id and the check's name.
 
-    A repeated id is listed once; any other check lists each failing row.
+    A repeated id is listed once; any other check lists each failing row. ``failing`` are the values
+    of the same tables that fail ``MODEL_CONSTRAINTS``, if the caller has them already. Repeated ids
+    and unknown contractors are among them, and are then not searched for a second time.
     """
-    failing = failing_rows(_with_known_contractors(fact, contractors), _row_errors(now), "check")
+    marked = _with_known_contractors(fact, contractors, failing)
+    errors = failing_rows(marked, _row_errors(now), "check")
     return union_all(
         [
-            _violations(failing, "order_id", F.col("check")),
-            _violations(_repeated_orders(fact), "order_id", F.lit(DUPLICATE_ORDER)),
+            _violations(errors, "order_id", F.col("check")),
+            _violations(_repeated_orders(fact, failing), "order_id", F.lit(DUPLICATE_ORDER)),
         ]
     )
 

@@ -8,9 +8,10 @@ from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermason.functions.dates import end_of_day
-from ordermason.functions.numbers import total_or_zero
+from ordermason.functions.numbers import or_zero, total_or_zero
 from ordermason.operators import quality, staging
 from ordermason.operators.constraints import DeclaredChecks
 from ordermason.operators.features import churn_features
@@ -43,8 +44,8 @@ class WorkingModels(IncrementalFact):
 
     def staged(self, feed: str) -> DataFrame:
         """The cleaned rows of ``feed``, with their ``loaded_at``."""
-        folder = self.staged_folder(feed)
-        rows = self.inputs.spark.read.parquet(folder, recursiveFileLookup=True)
+        folder, schema = self.staged_folder(feed), self._schema(feed)
+        rows = self.inputs.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
         return batches.without_withdrawn(rows, folder)
 
     def _staged_in(self, run: int) -> dict[str, DataFrame]:
@@ -57,9 +58,14 @@ class WorkingModels(IncrementalFact):
 
     def _staged_after(self, feed: str, run: int) -> DataFrame:
         if later := range(run + 1, self._loads.last_run() + 1):
-            return batches.read(self.inputs.spark, self.staged_folder(feed), later)
+            folder = self.staged_folder(feed)
+            return batches.read(self.inputs.spark, folder, later, self._schema(feed))
         return super()._staged_after(feed, run)
 
+    def _schema(self, feed: str) -> StructType:
+        """The columns of the cleaned rows. Spark would start a job to find them in the files."""
+        return self._cleaned_after(feed, self._loads.last_run()).schema
+
 
 class WarehouseCycle:
     """One run for ``as_of`` over the raw tables and order events, kept in ``runs/<run_id>``.
@@ -89,7 +95,7 @@ class WarehouseCycle:
         self.marts = CandidateMarts(warehouse, self.folder)
         self.errors = Table(self.spark, f"{self.folder}/fact_error_suite")
         self.warnings = Table(self.spark, f"{self.folder}/fact_warning_suite")
-        self.declared = Table(self.spark, f"{self.folder}/declared_failures")
+        self.declared = Table(self.spark, f"{self.folder}/failing_values")
         self.checks = Table(self.spark, f"{self.folder}/checks")
         self.features = Table(self.spark, f"{self.folder}/churn_features")
 
@@ -122,14 +128,20 @@ class WarehouseCycle:
         """Run every data test, publish the findings in the ``quality`` zone, and count them."""
         now, marts = end_of_day(self.as_of), self.marts.read()
         models = {f"stg_{feed}": self.working.staged(feed) for feed in FEEDS} | marts
-        suites = {
-            self.declared: DeclaredChecks(models, quality.MODEL_CONSTRAINTS).failure_counts(),
-            self.errors: quality.error_suite(marts["fct_orders"], marts["dim_contractors"], now),
-            self.warnings: quality.warning_suite(marts["fct_orders"], self.as_of),
-        }
-        side_by_side(self.spark, lambda table: table.replace(suites[table]), suites)
+        fact, dim = marts["fct_orders"], marts["dim_contractors"]
+        declared = DeclaredChecks(models, quality.MODEL_CONSTRAINTS)
+
+        def find_errors() -> None:
+            failing = self.declared.replace(declared.failing_values())
+            self.errors.replace(quality.error_suite(fact, dim, now, failing))
+
+        def find_warnings() -> None:
+            self.warnings.replace(quality.warning_suite(fact, self.as_of))
+
+        side_by_side(self.spark, call, [find_errors, find_warnings])
         violations = self.errors.read().union(self.warnings.read())
-        failures = run_checks(models, now, violations, self.declared.read())
+        counts = declared.failure_counts(self.declared.read())
+        failures = run_checks(models, now, violations, counts)
         self.checks.replace(check_report(self.spark, failures, self.may_release(failures)))
         self.warehouse.table("quality", "fact_errors").adopt(self.errors)
         self.warehouse.table("quality", "fact_warnings").adopt(self.warnings)
@@ -163,10 +175,10 @@ class WarehouseCycle:
         }
         counts = {kind: sum(failures[name] for name in names) for kind, names in kinds.items()}
         at_risk = self.marts.dim.read().agg(F.count_if("is_at_churn_risk")).scalar()
-        totals = self.marts.fact.read().agg(
-            F.count("*").alias("fact_rows"),
-            total_or_zero("order_total_amount", F.col("is_completed")).alias("spend"),
-            total_or_zero("calculated_total_amount").alias("line_total"),
+        totals = self.marts.totals().agg(
+            or_zero(F.sum("total_orders")).alias("fact_rows"),
+            total_or_zero("total_spend").alias("spend"),
+            total_or_zero("line_total").alias("line_total"),
         )
         return totals.select(
             F.lit(self.as_of).alias("run_date"),

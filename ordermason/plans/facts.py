@@ -103,6 +103,7 @@ class IncrementalFact:
         self.folder = table.notes().get("progress") or fresh
         self._loads = LoadTracker(inputs, f"{self.folder}/loads")
         self._totals = Table(warehouse.spark, f"{self.folder}/line_totals", key=["order_id"])
+        self._touched_in: dict[int, DataFrame] = {}
 
     def last_run(self) -> int:
         """The number of the last run that is in the table; 0 if it was not built by runs."""
@@ -122,6 +123,14 @@ class IncrementalFact:
 
     def touched_after(self, run: int) -> DataFrame:
         """The distinct ``order_id`` of the usable headers, lines and events of later runs."""
+        newest = self._loads.last_run()
+        if run + 1 == newest == self.last_run():
+            if newest in self._touched_in:
+                return self._touched_in[newest]
+            if self.table.version() == 1:
+                # Only that run is stored, and each of its orders has one row of totals or no lines.
+                lineless = self.table.read().where("line_item_count = 0").select("order_id")
+                return self._totals.read().select("order_id").union(lineless.distinct())
         rows = [self._staged_after(feed, run) for feed in FACT_FEEDS] + [self._events_after(run)]
         return union_all(frame.select("order_id") for frame in rows).distinct()
 
@@ -149,7 +158,7 @@ class IncrementalFact:
             orders = _with_merged_events(arrivals, self.table).withColumns(stamp)
             self.table.merge(fact_rows(orders, self._totals.replace(new_totals)), notes)
             return
-        touched = materialize(self.touched_after(run - 1))
+        touched = self._touched_in[run] = materialize(self.touched_after(run - 1))
         old_totals = self._totals.read(matching=touched, before_batch=run)
         totals = add_to_totals(union_all([new_totals, touched]), old_totals, ["order_id"])
         totals = self._totals.upsert(totals, batch_id=run)

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermason.functions.frames import literal_rows, union_all
+from ordermason.functions.numbers import total
 from ordermason.operators import marts
 from ordermason.operators.changes import order_events
 from ordermason.operators.freshness import source_freshness
@@ -41,16 +42,24 @@ class CandidateMarts:
         self.fact = Table(warehouse.spark, f"{folder}/fct_orders", **FACT_LAYOUT)
         self.dim = Table(warehouse.spark, f"{folder}/dim_contractors")
         self.metrics = Table(warehouse.spark, f"{folder}/mart_contractor_metrics")
+        self._totals = Table(warehouse.spark, f"{folder}/order_totals")
 
     def build_from_fact(self, contractors: DataFrame, as_of: date) -> None:
-        """Once the fact is stored, store the dimension and the mart from it, side by side."""
+        """Once the fact is stored, store the dimension and the mart from one pass over it."""
         orders = marts.fact_as_orders(self.fact.read())
+        totals = self._store_totals(orders)
         rows = {
-            self.dim: marts.dim_contractors(contractors, orders, as_of),
-            self.metrics: marts.contractor_metrics(contractors, orders, as_of),
+            self.dim: marts.dim_contractors(contractors, orders, as_of, totals),
+            self.metrics: marts.contractor_metrics(contractors, orders, as_of, totals),
         }
         side_by_side(self.warehouse.spark, lambda table: table.replace(rows[table]), rows)
 
+    def totals(self) -> DataFrame:
+        """The fact's :func:`marts.order_totals`, with the ``line_total`` of each contractor id."""
+        if self._totals.exists():
+            return self._totals.read()
+        return self._store_totals(marts.fact_as_orders(self.fact.read()))
+
     def read(self) -> dict[str, DataFrame]:
         """The built marts by name."""
         return {
@@ -66,6 +75,10 @@ class CandidateMarts:
             self.warehouse.table("marts", "dim_contractors").adopt(self.dim)
             self.warehouse.table("marts", "mart_contractor_metrics").adopt(self.metrics)
 
+    def _store_totals(self, orders: DataFrame) -> DataFrame:
+        line_total = total("calculated_total_amount").alias("line_total")
+        return self._totals.replace(marts.order_totals(orders, line_total))
+
 
 def run_checks(
     models: Mapping[str, DataFrame],

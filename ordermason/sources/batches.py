@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermason.schemas import BATCH_COLUMN
 from ordermason.sources import files
@@ -24,10 +25,11 @@ def add(rows: DataFrame, folder: str, number: int, partition_by: Sequence[str] =
     return path
 
 
-def read(spark: SparkSession, folder: str, numbers: Sequence[int]) -> DataFrame:
+def read(spark: SparkSession, folder: str, numbers: Sequence[int], schema: StructType) -> DataFrame:
     """The rows of some unpartitioned batches, less those that were taken back."""
     paths = [files.literal(f"{folder}/{BATCH_COLUMN}={number}") for number in numbers]
-    return without_withdrawn(spark.read.parquet(*paths, recursiveFileLookup=True), folder)
+    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return without_withdrawn(rows, folder)
 
 
 def last_number(spark: SparkSession, folder: str) -> int:

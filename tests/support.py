@@ -187,6 +187,18 @@ def stages_of(spark, work: Callable[[], object]) -> list:
     return [spark._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
 
 
+def steps_of(spark, work: Callable[[], object]) -> list[str]:
+    """The description of each step in the final plans that ``work`` runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    plans = [store.planGraph(job.executionId()).allNodes() for job in executions_of(spark, work)]
+    return [plan.apply(index).desc() for plan in plans for index in range(plan.size())]
+
+
+def scans_of(steps: Iterable[str], folder: str) -> list[str]:
+    """Those of the :func:`steps_of` that read files under ``folder``."""
+    return [step for step in steps if step.startswith("FileScan") and folder in step]
+
+
 def run_ahead(request, test: Callable, work: Callable) -> Iterator[dict]:
     """For a fixture: the future of ``work`` for each selected case of a parametrised ``test``.
 
