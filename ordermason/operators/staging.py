@@ -42,6 +42,16 @@ class StagingModel:
         """The staged rows of ``raw``, followed by the raw columns named in ``keep``."""
         return self._parse(raw).where(self._accepted()).selectExpr(*self._select_list(), *keep)
 
+    def with_verdict(self, raw: DataFrame) -> DataFrame:
+        """Every row of ``raw`` with ``is_accepted``: whether :meth:`clean` keeps it.
+
+        Only the values that a requirement looks at are parsed.
+        """
+        accepted = self._accepted()
+        needed = {name: rule for name, rule in self.parsed.items() if name in accepted}
+        parsed = raw.selectExpr("*", parsing.parse_once(needed))
+        return parsed.withColumn("is_accepted", F.expr(accepted)).drop(*needed)
+
     def view_sql(self, raw_table: str) -> str:
         """A query for the staged rows of a catalog table."""
         return (

@@ -34,10 +34,13 @@ class DailyRefresh(WarehouseCycle):
         """Stage the new drops, and keep their raw values for the models."""
         side_by_side(self.spark, partial(ingest_feed, self.warehouse), FEEDS)
 
+    def count_touched(self, after_run: int) -> None:
+        """The touched orders are not counted, since this report does not show them."""
+
     def may_release(self, failures: Mapping[str, int]) -> bool:
         return not any(failures[name] for name in FACT_ERRORS)
 
-    def report(self, orders_touched: int, failures: Mapping[str, int]) -> DataFrame:
+    def report(self, orders_touched: int | None, failures: Mapping[str, int]) -> DataFrame:
         """The rows of every output, including those that are held back."""
         passed = self.may_release(failures)
         ingested = {

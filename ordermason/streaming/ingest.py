@@ -6,13 +6,14 @@ a restart neither loses nor repeats a row. A file must not change once it is the
 
 import logging
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermason.functions import parsing
-from ordermason.operators.ingest import STAGED_PARTITIONS, clean_feed
+from ordermason.operators.ingest import RULES, STAGED_PARTITIONS, clean_feed
 from ordermason.schemas import DROP_DATE_COLUMN, FEED_COLUMNS
 from ordermason.session import cached, side_by_side
 from ordermason.sources import batches, csv_drops, files
@@ -70,16 +71,20 @@ def _take_files(warehouse: Warehouse, feed: str, batch: DataFrame, number: int)
         rows = raw.select(*FEED_COLUMNS[feed], loaded_at.alias("loaded_at"))
         batches.add(rows, warehouse.folder("inputs", f"raw_{feed}.parquet"), number)
 
-    def account() -> int:
-        read, malformed = records.agg(F.count("*"), F.count(MALFORMED)).first()
+    def account() -> dict[str, int]:
+        judged = RULES[feed].with_verdict(records.select(*FEED_COLUMNS[feed], MALFORMED))
+        is_written = F.col(MALFORMED).isNull() & F.col("is_accepted")
+        figures = F.count("*"), F.count(MALFORMED), F.count_if(is_written)
+        read, malformed, written = judged.agg(*figures).first()
         if malformed:
             rows = records.where(F.col(MALFORMED).isNotNull()).select(f"{MALFORMED}.*")
             path = batches.add(rows, warehouse.folder("malformed", feed), number)
             log.warning("%d malformed %s records are kept in %s.", malformed, feed, path)
-        return read
+        return {"read": read, "written": written}
 
     with cached(records, up_front=False):
-        steps = {"stage": stage, "archive": archive, "read": account, "written": cleaned.count}
-        results = side_by_side(spark, lambda name: steps[name](), steps)
-    totals = {name: so_far.get(name, 0) + results[name] for name in ("read", "written")}
+        # Counting fills the cache. A write that started beside it would parse the same files again.
+        counts = account()
+        side_by_side(spark, call, [stage, archive])
+    totals = {name: so_far.get(name, 0) + count for name, count in counts.items()}
     journal.add(so_far, {"batch": number, **totals})

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from ordermason.plans.cycle import WarehouseCycle, WorkingModels
 from ordermason.plans.daily import DailyRefresh
 from ordermason.plans.facts import fact_table, refresh_fact
 from ordermason.plans.features import FEATURE_TABLE
@@ -19,7 +20,7 @@ from ordermason.plans.ingest import (
 )
 from ordermason.plans.withdrawal import withdraw_drop
 from ordermason.schemas import FEED_COLUMNS
-from ordermason.sources import files
+from ordermason.sources import batches, files
 from ordermason.sources.tables import Table
 from ordermason.streaming.drop_quality import DropQuality
 from tests.support import (
@@ -31,6 +32,7 @@ from tests.support import (
     order,
     rows_of,
     settings,
+    steps_of,
     stopping_at,
     write_csv_file,
     write_text_files,
@@ -151,6 +153,44 @@ def test_missing_feed_is_an_error_but_a_missing_column_stops_nothing(warehouse,
     assert rows_of(malformed_records(warehouse, "orders"), "problem") == [("missing_columns",)]
 
 
+def test_records_are_counted_in_one_pass_and_cleaned_once(spark, warehouse, drop):
+    kept = [order(), order(), order("undated", created=None, status=None)]
+    dropped = [order(None), order(contractor=None), order(amount=None), order(amount="-1")]
+    drop("orders", "day 1", kept + dropped)
+    # This record is made up to have sound values but one field too many.
+    too_long = [",".join(FEED_COLUMNS["orders"]), "long,C1,,completed,1,204.50"]
+    write_text_files(local(warehouse.folder("drops", "orders")), {"day 2.csv": too_long})
+
+    counts = []
+    steps = steps_of(spark, lambda: counts.extend(ingest_feeds(warehouse, ["orders"])))
+    assert counts == [IngestCounts("orders", 8, 3, 5, 3)]
+    # One pass counts, and one each writes the staged, the raw and the malformed rows.
+    assert sum(step.startswith("InMemoryTableScan") for step in steps) == 4
+    assert sum(step.startswith("Generate inline(array(named_struct(_time") for step in steps) == 1
+
+
+def test_writes_start_once_the_parsed_records_are_cached(spark, warehouse, sound_drops):
+    def cached_ids() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {stored.id() for stored in spark._jsc.sc().getRDDStorageInfo()}
+
+    def add(*args):
+        newly_cached.append(len(cached_ids() - others))
+        return original(*args)
+
+    original, others, newly_cached = batches.add, cached_ids(), []
+    with patch.object(batches, "add", add):
+        ingest_feed(warehouse, "orders")
+    assert newly_cached == [1, 1]
+
+
+def test_drop_without_a_usable_record_is_accounted_for(warehouse, drop):
+    drop("orders", "day 1", [])
+    assert ingest_feed(warehouse, "orders") == (0, 0)
+    drop("orders", "day 2", [order()], FEED_COLUMNS["orders"][:4])
+    assert ingest_feed(warehouse, "orders") == (1, 0)
+
+
 def test_run_stopped_between_feeds_neither_loses_nor_repeats_a_row(warehouse, drop, sound_drops):
     ingest_feed(warehouse, "orders")
     drop("orders", "day 2", [order(), order(amount="-1")])
@@ -195,6 +235,14 @@ def test_day_resumes_at_its_first_unfinished_stage(warehouse, sound_drops):
     ]
 
 
+def test_touched_orders_are_counted_only_for_a_report_that_shows_them(warehouse, sound_drops):
+    with patch.object(WorkingModels, "touched_after") as touched:
+        assert DailyRefresh(warehouse, TODAY).run().passed
+    touched.assert_not_called()
+    same_run = WarehouseCycle(warehouse, ingested_inputs(warehouse), TODAY).run()
+    assert rows_of(same_run.report, "orders_touched") == [(1,)]
+
+
 def test_day_with_errors_is_built_but_readers_keep_the_day_before(warehouse, drop, sound_drops):
     DailyRefresh(warehouse, TODAY).run()
     drop("orders", "day 2", [order("O2", "stranger", status="pending")])
