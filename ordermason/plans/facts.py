@@ -134,8 +134,11 @@ class IncrementalFact:
         rows = [self._staged_after(feed, run) for feed in FACT_FEEDS] + [self._events_after(run)]
         return union_all(frame.select("order_id") for frame in rows).distinct()
 
-    def rebuild(self, order_ids: DataFrame) -> None:
-        """Work some orders out again from the raw rows; one that has none left leaves the table."""
+    def rebuild(self, order_ids: DataFrame) -> DataFrame:
+        """Work some orders out again from the raw rows; one that has none left leaves the table.
+
+        Returns the rows that the table now has for them, from the files just written.
+        """
         raw = self._loads.all_taken if self.last_run() else self.inputs.table
         headers, items = (
             staging.MODELS[feed].clean(of_orders(raw(f"raw_{feed}"), order_ids))
@@ -147,7 +150,7 @@ class IncrementalFact:
         if self.last_run():
             totals = self._totals.upsert(union_all([totals, order_ids]), deleted=is_bare)
         rows = fact_rows(_with_merged_events(headers, self.table, order_ids), totals)
-        self.table.upsert(union_all([rows, order_ids]), deleted=is_bare)
+        return self.table.upsert(union_all([rows, order_ids]), deleted=is_bare)
 
     def _apply(self, run: int) -> None:
         staged = self._staged_in(run)
@@ -189,5 +192,7 @@ def _headers(fact: DataFrame) -> DataFrame:
 def _with_merged_events(states: DataFrame, fact: Table, ids: DataFrame | None = None) -> DataFrame:
     """The current orders among ``states`` and the events in the stored ``fact``, or some of it."""
     if fact.exists():
-        states = union_all([states, _headers(fact.read(ids)).where("change_id IS NOT NULL")])
+        events = _headers(fact.read(ids)).where("change_id IS NOT NULL")
+        # They are used three times below, which would mean three searches of the fact for ``ids``.
+        states = union_all([states, events if ids is None else materialize(events)])
     return current_orders(states) if "change_id" in states.columns else states

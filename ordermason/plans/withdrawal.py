@@ -49,7 +49,8 @@ def withdraw_drop(warehouse: Warehouse, day: date) -> DataFrame:
         last_batches = {folder: batches.last_number(spark, folder) for folder in folders}
         rows = union_all([inputs.orders(["loaded_at"]), inputs.items(["loaded_at"])])
         ids = materialize(rows.where(F.to_date("loaded_at") == day).select("order_id").distinct())
-        record.replace(_figures(facts[0].table, ids, "before"), {"last_batches": last_batches})
+        stored = facts[0].table.read(matching=ids)
+        record.replace(_figures(stored, ids, "before"), {"last_batches": last_batches})
 
     for folder, last_batch in record.notes()["last_batches"].items():
         batches.withdraw(spark, folder, day, last_batch)
@@ -57,21 +58,20 @@ def withdraw_drop(warehouse: Warehouse, day: date) -> DataFrame:
         if not warehouse.table("raw", feed).exists():
             register_raw_table(warehouse, inputs, feed)
     before = record.read()
-    for fact in facts:
-        fact.rebuild(before.select("order_id"))
-    after = _figures(facts[0].table, before.select("order_id"), "after")
-    changes = before.where("rows_before > 0").join(after, "order_id")
+    rebuilt = [fact.rebuild(before.select("order_id")) for fact in facts]
+    changes = _figures(rebuilt[0], before, "after").where("rows_before > 0")
     action = F.when(F.col("rows_after") == 0, "removed").otherwise("corrected").alias("action")
     figures = [f"{figure}_{moment}" for figure in _FIGURES for moment in ("before", "after")]
     return record.replace(changes.select("order_id", action, *figures))
 
 
-def _figures(fact: Table, order_ids: DataFrame, moment: str) -> DataFrame:
-    """The ``_FIGURES`` of each of the orders in the stored ``fact``; they are 0 without rows."""
-    amount = F.col("order_total_amount")
+def _figures(fact: DataFrame, orders: DataFrame, moment: str) -> DataFrame:
+    """``orders``, one row per id, with the ``_FIGURES`` of their ``fact`` rows; 0 without any."""
+    amount, known = F.col("order_total_amount"), orders.drop("order_id").columns
+    figures = F.count(amount), total_or_zero(amount), total_or_zero("calculated_total_amount")
     return (
-        union_all([fact.read(matching=order_ids), order_ids])
+        union_all([fact, orders])
         .groupBy("order_id")
-        .agg(F.count(amount), total_or_zero(amount), total_or_zero("calculated_total_amount"))
-        .toDF("order_id", *[f"{figure}_{moment}" for figure in _FIGURES])
+        .agg(*map(F.max, known), *figures)
+        .toDF("order_id", *known, *[f"{figure}_{moment}" for figure in _FIGURES])
     )

@@ -8,7 +8,7 @@ import pytest
 
 from ordermason.plans.cycle import WarehouseCycle, WorkingModels
 from ordermason.plans.daily import DailyRefresh
-from ordermason.plans.facts import fact_table, refresh_fact
+from ordermason.plans.facts import fact_table, merge_order_changes, refresh_fact
 from ordermason.plans.features import FEATURE_TABLE
 from ordermason.plans.ingest import (
     IngestCounts,
@@ -26,11 +26,13 @@ from ordermason.streaming.drop_quality import DropQuality
 from tests.support import (
     TODAY,
     by_key,
+    change,
     contractor,
     item,
     local,
     order,
     rows_of,
+    scans_of,
     settings,
     steps_of,
     stopping_at,
@@ -287,3 +289,28 @@ def test_withdrawn_drop_leaves_for_good_and_can_be_delivered_anew(warehouse, dro
     assert rows_of(warehouse.read("raw", "orders"), "order_id") == [("copied",), ("other",)]
     deliver("again", str(bad_day), *bad_rows)
     assert catch_up() == whole
+
+
+def test_withdrawal_scans_the_fact_twice_and_keeps_events(spark, warehouse, drop, deliver):
+    ids = {"2024-06-12": ["copied", "other"], "2024-06-13": [" copied ", "event", " ", " ", None]}
+    for day in ids:
+        for feed, row in (("orders", order), ("order_items", item)):
+            rows = [(*row(name)[:5], day) for name in ids[day]]
+            drop(feed, day, rows, [*FEED_COLUMNS[feed], "loaded_at"])
+    ingest_feeds(warehouse, ["orders", "order_items"])
+    inputs = ingested_inputs(warehouse)
+    refresh_fact(warehouse, inputs)
+    first_build = fact_table(warehouse).read().inputFiles()[0].split("/")[-3]
+    events = deliver(order_changes=[change(1, "2024-06-20", order_id="event", amount="7")])
+    merge_order_changes(warehouse, inputs, events.table("order_changes"))
+
+    changes = []
+    steps = steps_of(spark, lambda: changes.append(withdraw_drop(warehouse, date(2024, 6, 13))))
+    assert rows_of(changes[0]) == [
+        ("", "removed", 2, 0, 20, 0, 40, 0),
+        ("copied", "corrected", 2, 1, 20, 10, 40, 10),
+        ("event", "corrected", 1, 1, 7, 7, 10, 0),
+    ]
+    amounts = by_key(fact_table(warehouse).read(), "order_id", "order_total_amount")
+    assert amounts == {"copied": 10, "event": 7, "other": 10}
+    assert len(scans_of(steps, first_build)) == 2
